@@ -1,0 +1,147 @@
+"""Migrating a country's listings and references into the catalog and the lookup table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from relist.model import (
+    CATALOG_SEGMENTS,
+    MIGRATION_STEPS,
+    REFERENCES_STEP,
+    STATE,
+    segment_name,
+)
+from relist.operators import reshape, scopes
+from relist.operators.catalog_checks import country_rows, missing_keys
+from relist.operators.history import History
+from relist.operators.keys import among, not_among, stacked
+from relist.operators.progress import log_gaps
+from relist.operators.scopes import EVERYTHING, Scope
+from relist.plans.run import Outcome, Result, Run, by_table, job, log
+from relist.plans.validation import validate_catalog
+from relist.session import concurrently
+from relist.sources.keyed_table import Change
+
+
+class IncompleteMigrationError(RuntimeError):
+    """A listing of the scope has source rows that were not written."""
+
+
+@job
+def migrate(
+    run: Run,
+    scope: Scope = EVERYTHING,
+    steps: Sequence[str] = MIGRATION_STEPS,
+    clean_first: bool = False,
+) -> Result:
+    """Put the scope's references and current segment rows into the targets, replacing whole rows.
+
+    Both changes are computed and checked before either table is touched. `clean_first` also
+    removes what the targets held for the scope, in the same commit, so readers never see it empty.
+    The counts are the rows written by each step, and the details are the scope's listings.
+    """
+    if unknown := set(steps) - set(MIGRATION_STEPS):
+        raise ValueError(f"unknown migration steps: {sorted(unknown)}")
+    selection = run.select(scope)
+    if selection.is_void:
+        return Result(Outcome.STOPPED)
+
+    segments = [segment for segment in CATALOG_SEGMENTS if segment_name(segment) in steps]
+    stagings = []
+    if REFERENCES_STEP in steps:
+        stagings.append(partial(_stage_references, run, scope, selection.listings, clean_first))
+    if segments:
+        history = run.history.only(selection.listings)
+        stagings.append(partial(stage_segments, run, history, segments, clean_first))
+    changes = concurrently(run.spark, *stagings)
+    concurrently(run.spark, *(change.commit for change in changes))
+    counts = {step: rows for change in changes for step, rows in change.metrics.items()}
+    return Result(Outcome.MIGRATED, counts, by_table(*changes), selection.listings)
+
+
+def stage_segments(
+    run: Run,
+    history: History,
+    segments: Sequence[str] = CATALOG_SEGMENTS,
+    clean_first: bool = False,
+    carry: Sequence[str] = (),
+) -> Change:
+    """Stage the catalog rows of a history: one scan and one shuffle for all segments."""
+    # Rows without a segment stay in, so that the key check fails on them.
+    wanted = ", ".join(f"'{segment}'" for segment in segments)
+    source = replace(history, rows=history.rows.where(f"segment IS NULL OR segment IN ({wanted})"))
+    rows = reshape.catalog_rows(
+        source.current(columns=[*reshape.carried_columns(segments), *carry]),
+        run.country,
+        run.states if STATE in segments else None,
+        segments,
+        clean_attributes=not run.typed_source,
+        extra=carry,
+    )
+    cleared = None
+    if clean_first:
+        only = None if len(segments) == len(CATALOG_SEGMENTS) else segments
+        cleared = scopes.catalog_rows_of(run.catalog.read(), run.country, history.listing_ids, only)
+    per_step = {segment_name(segment): f"segment = '{segment}'" for segment in segments}
+    change = run.catalog.stage(rows, clearing=cleared, tally=per_step, carry=carry)
+    if history.listing_ids is not None:
+        written = country_rows(change.puts, run.country)
+        _require_none(missing_keys(source, written, run.country).select("catalog_id"))
+    return change
+
+
+def _stage_references(
+    run: Run, scope: Scope, listings: DataFrame | None, clean_first: bool
+) -> Change:
+    source = reshape.source_references(run.references)
+    if scope.is_by_clients:
+        source = scopes.references_of_clients(source, scope.client_ids)
+    if listings is not None:
+        source = among(source, "listing_id", listings)
+    cleared = scopes.lookup_rows_of(run.lookup.read(), run.country, scope) if clean_first else None
+    rows = reshape.lookup_rows(source, run.country)
+    change = run.lookup.stage(rows, clearing=cleared, tally={REFERENCES_STEP: "true"})
+    if listings is not None:
+        expected = rows.select("catalog_id").distinct()
+        _require_none(not_among(expected, "catalog_id", change.puts.select("catalog_id").distinct()))
+    return change
+
+
+def _require_none(unprocessed: DataFrame) -> None:
+    if examples := unprocessed.take(5):
+        named = ", ".join(sorted({row.catalog_id for row in examples}))
+        raise IncompleteMigrationError(f"listings of the scope were left unprocessed: {named}")
+
+
+@job
+def migrate_and_validate(
+    run: Run, scope: Scope = EVERYTHING, steps: Sequence[str] = MIGRATION_STEPS
+) -> Result:
+    """Migrate, then validate the catalog as written. A failing validation is only logged."""
+    migrated = migrate(run, scope, steps)
+    if migrated.outcome is not Outcome.MIGRATED:
+        return migrated
+    try:
+        checked = validate_catalog(run, scope)
+    except Exception:
+        log.exception("the migration is complete, but validating it failed")
+        return migrated
+    counts = migrated.counts | checked.counts
+    return replace(migrated, counts=counts, details=checked.details, report=checked.report)
+
+
+def resume(run: Run, listing_ids: DataFrame, progress_log: DataFrame) -> Result:
+    """Migrate the listings for which the log of a stopped run shows an unfinished step."""
+    open_steps = log_gaps(progress_log, listing_ids).where("gap <> 'unexpected'")
+    return migrate(run, Scope(open_steps.select("listing_id").distinct()))
+
+
+@job
+def put_changes(run: Run, changes: DataFrame) -> Result:
+    """Put a batch of feed changes into the catalog. The last write replaces the whole row."""
+    change = run.catalog.put(reshape.puts_from_changes(changes, run.country))
+    return Result(Outcome.MIGRATED, {"rows": change.count}, by_table(change))

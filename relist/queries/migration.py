@@ -1,0 +1,239 @@
+"""Migrations into the catalog and the lookup table. Results are read back from what was written."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from relist.functions.payloads import BIGINT, DOUBLE, TEXT, read_payload
+from relist.model import (
+    AMENITIES,
+    ATTRIBUTES,
+    CATALOG_SEGMENTS,
+    DESCRIPTION,
+    METADATA,
+    PRICE,
+    REFERENCES_STEP,
+    STATE,
+    Country,
+    segment_name,
+)
+from relist.operators.keys import stacked
+from relist.operators.progress import log_gaps
+from relist.operators.scopes import Scope
+from relist.plans import ingestion, migration
+from relist.plans.run import Outcome, Result
+from relist.queries import rehearsal
+from relist.sources.folders import new_folder
+from relist.sources.keyed_table import Change
+from relist.sources.tables import CATALOG, CHANGES, EXPORT_LINES, LOOKUP, MIGRATION_LOG
+
+
+def _both_tables(result: Result) -> DataFrame:
+    """Every row of both targets with what the migration did to it."""
+    segments = result.changes[CATALOG.name].table_with_actions()
+    references = result.changes[LOOKUP.name].table_with_actions()
+    return stacked(
+        [
+            CATALOG.labelled(segments, "action", "created_at", "updated_at", "state_type"),
+            LOOKUP.labelled(references, "action", "created_at"),
+        ]
+    )
+
+
+def _keys_put(result: Result) -> DataFrame:
+    """The keys put into both targets, and whether each was there before."""
+    segments = result.changes[CATALOG.name].with_replaced()
+    references = result.changes[LOOKUP.name].with_replaced()
+    return stacked(
+        [
+            CATALOG.labelled(segments, "catalog_id", "updated_at", "replaced"),
+            LOOKUP.labelled(references, "catalog_id", "replaced"),
+        ]
+    )
+
+
+def _migrate_segment(spark: SparkSession, data_dir: str, segment: str) -> Change:
+    run = rehearsal.new_run(spark, data_dir)
+    return migration.migrate(run, steps=[segment_name(segment)]).changes[CATALOG.name]
+
+
+def migrate_country(spark: SparkSession, data_dir: str, country: str = " ae ") -> DataFrame:
+    """Migrate a whole country; list both targets with each row inserted, replaced or kept."""
+    return _both_tables(migration.migrate(rehearsal.new_run(spark, data_dir, Country.parse(country))))
+
+
+def clean_and_migrate_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate a country afresh, so that nothing of earlier runs survives; list both targets."""
+    return _both_tables(migration.migrate(rehearsal.new_run(spark, data_dir), clean_first=True))
+
+
+def migrate_listing_scope(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
+    """Migrate only the listings on a stored id list; list the keys put."""
+    listings = Scope(listing_ids=rehearsal.listing_ids(spark, data_dir, scope))
+    return _keys_put(migration.migrate(rehearsal.new_run(spark, data_dir), listings))
+
+
+def migrate_client_scope(spark: SparkSession, data_dir: str, scope: str = "agencies") -> DataFrame:
+    """Migrate what chosen agencies own now; list the keys put, with their listing's owner."""
+    run = rehearsal.new_run(spark, data_dir)
+    result = migration.migrate(run, Scope(client_ids=rehearsal.client_ids(spark, data_dir, scope)))
+    texts = ("target", "hash_key", "range_key", "owner_id", "updated_at")
+    if result.outcome is Outcome.STOPPED:
+        return spark.range(0).selectExpr(*(f"'' AS {name}" for name in texts), "false AS replaced")
+    owners = result.details.select(run.country.prefixed("listing_id"), "client_id")
+    owned = _keys_put(result).join(owners.toDF("catalog_id", "owner_id"), "catalog_id")
+    return owned.selectExpr(*texts, "replaced")
+
+
+def migration_log_gaps(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
+    """The steps and listings that a stopped run left undone, or did although it shouldn't have."""
+    progress_log = rehearsal.read(spark, data_dir, MIGRATION_LOG)
+    return log_gaps(progress_log, rehearsal.listing_ids(spark, data_dir, scope))
+
+
+def resume_migration(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
+    """Finish a stopped run from its progress log; list the keys put."""
+    result = migration.resume(
+        rehearsal.new_run(spark, data_dir),
+        rehearsal.listing_ids(spark, data_dir, scope),
+        rehearsal.read(spark, data_dir, MIGRATION_LOG),
+    )
+    return _keys_put(result)
+
+
+def migrate_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the agencies' reference rows to the shared lookup table, under prefixed keys."""
+    result = migration.migrate(rehearsal.new_run(spark, data_dir), steps=[REFERENCES_STEP])
+    return result.changes[LOOKUP.name].with_replaced()
+
+
+def migrate_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the amenity lists, unwrapped; an empty or unusable list becomes null."""
+    return _migrate_segment(spark, data_dir, AMENITIES).rows.selectExpr(
+        *CATALOG.key,
+        "version",
+        "created_at",
+        "updated_at",
+        "from_json(data, 'array<string>') AS amenities",
+    )
+
+
+def migrate_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the cleaned attributes, showing some members of each written payload."""
+    shape = {"size": DOUBLE, "street.width": BIGINT, "street.direction": TEXT, "title.en": TEXT}
+    written = _migrate_segment(spark, data_dir, ATTRIBUTES).rows
+    return written.withColumn("shown", read_payload("data", shape)).selectExpr(
+        *CATALOG.key,
+        "bathrooms",
+        "bedrooms",
+        "category",
+        "type",
+        "created_at",
+        "updated_at",
+        "data",
+        "coalesce(sort_array(json_object_keys(data)), array()) AS members",
+        "shown.*",
+    )
+
+
+def migrate_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the descriptions character for character, without their unused payload."""
+    return _migrate_segment(spark, data_dir, DESCRIPTION).rows.selectExpr(
+        *CATALOG.key,
+        "version",
+        "created_at",
+        "updated_at",
+        "sort_array(map_keys(description)) AS languages",
+        "description['en'] AS description_en",
+        "description['ar'] AS description_ar",
+    )
+
+
+def migrate_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the price rows with their payloads untouched."""
+    written = _migrate_segment(spark, data_dir, PRICE).with_replaced()
+    return written.selectExpr(
+        *CATALOG.key, "created_at", "updated_at", "price_type", "type", "data", "replaced"
+    )
+
+
+def migrate_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the metadata, filling in the publishing time and removing noisy digests."""
+    return _migrate_segment(spark, data_dir, METADATA).rows.selectExpr(
+        *CATALOG.key,
+        "version",
+        "client_id",
+        "location_id",
+        "created_by_id",
+        "updated_by_id",
+        "assigned_to_id",
+        "broker_id",
+        "reference",
+        "listing_advertisement_number",
+        "web_id",
+        "web_ids",
+        "first_published_at",
+        "published_at",
+        "created_at",
+        "updated_at",
+        "sort_array(map_entries(hashes)) AS hashes",
+    )
+
+
+def migrate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the states into the catalog's vocabulary, however they were stored."""
+    return _migrate_segment(spark, data_dir, STATE).rows.selectExpr(
+        *CATALOG.key,
+        "version",
+        "created_at",
+        "updated_at",
+        "state_type",
+        "from_json(data, 'reasons array<struct<ar:string,en:string>>').reasons AS reasons",
+    )
+
+
+def migrate_legacy_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the segments of a typed source, showing what each kept of the shared payload."""
+    steps = [segment_name(segment) for segment in CATALOG_SEGMENTS]
+    result = migration.migrate(rehearsal.new_typed_run(spark, data_dir), steps=steps)
+    fields = "coalesce(sort_array(json_object_keys(data)), array())"
+    return result.changes[CATALOG.name].rows.selectExpr(
+        *CATALOG.key,
+        "updated_at",
+        f"if(segment IN {ATTRIBUTES, PRICE}, {fields}, NULL) AS kept_fields",
+        f"if(segment = '{AMENITIES}', from_json(data, 'array<string>'), NULL) AS amenities",
+        f"if(segment = '{STATE}', state_type, NULL) AS state_type",
+        f"if(segment = '{METADATA}', sort_array(map_keys(hashes)), NULL) AS hash_keys",
+    )
+
+
+def migrate_export_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate a country from raw export lines, naming the line that won each key."""
+    result = ingestion.migrate_export(
+        rehearsal.new_run(spark, data_dir, rehearsal.EXPORT_COUNTRY),
+        rehearsal.read(spark, data_dir, EXPORT_LINES),
+        new_folder(spark, "quarantine"),
+    )
+    return result.changes[CATALOG.name].rows.selectExpr(
+        *CATALOG.key, "line_id", "updated_at", "client_id", "state_type"
+    )
+
+
+def migrate_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate a country, then show per segment how the written catalog matches its source."""
+    result = migration.migrate_and_validate(rehearsal.new_run(spark, data_dir))
+    counts = ("expected_pairs", "target_rows", "missing_pairs", "extra_pairs")
+    if result.report is None:
+        unknown = (f"cast(NULL AS bigint) AS {name}" for name in (*counts, "state_mismatches"))
+        return spark.sql(f"SELECT explode(array{CATALOG_SEGMENTS}) AS segment").selectExpr("*", *unknown)
+    mismatches = f"if(segment = '{STATE}', {result.counts['state_mismatches']:d}L, NULL)"
+    per_segment = result.details.where("segment <> 'TOTAL'")
+    return per_segment.selectExpr("segment", *counts, f"{mismatches} AS state_mismatches")
+
+
+def upsert_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the change feed into the catalog as one batch; list the resulting catalog."""
+    changes = rehearsal.read(spark, data_dir, CHANGES)
+    result = migration.put_changes(rehearsal.new_run(spark, data_dir), changes)
+    merged = result.changes[CATALOG.name].table_with_actions()
+    return merged.selectExpr(*CATALOG.key, "data", "created_at", "updated_at", "client_id", "action")

@@ -1,0 +1,187 @@
+"""The declared schema and key of every table. Jobs never infer a schema from the data."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+STRING = StringType()
+LONG = LongType()
+TIMESTAMP = TimestampType()
+STRINGS = ArrayType(STRING)
+STRING_MAP = MapType(STRING, STRING)
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """What a table is called, which columns identify a row, and what it holds."""
+
+    name: str
+    key: tuple[str, ...]
+    columns: dict[str, DataType]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType([StructField(name, kind) for name, kind in self.columns.items()])
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read Parquet files. A declared column that they lack is null."""
+        return spark.read.schema(self.schema).parquet(path)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, but every column."""
+        return self.conform(spark.range(0).select())
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns, in order; those that `rows` lacks are null."""
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"cast({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}"
+                for name, kind in self.columns.items()
+            )
+        )
+
+    def labelled(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """target, hash_key, range_key and `columns`, so that several tables fit one listing."""
+        hash_key, range_key = self.key
+        return rows.selectExpr(
+            f"'{self.name}' AS target",
+            f"{hash_key} AS hash_key",
+            f"{range_key} AS range_key",
+            *columns,
+        )
+
+
+_SEGMENT_COLUMNS = {
+    "segment": STRING,
+    "version": LONG,
+    "client_id": STRING,
+    "created_at": STRING,
+    "updated_at": STRING,
+    "data": STRING,
+    "state_type": STRING,
+    "price_type": STRING,
+    "type": STRING,
+    "category": STRING,
+    "bedrooms": STRING,
+    "bathrooms": STRING,
+    "description": STRING_MAP,
+    "location_id": STRING,
+    "created_by_id": STRING,
+    "updated_by_id": STRING,
+    "assigned_to_id": STRING,
+    "broker_id": STRING,
+    "reference": STRING,
+    "listing_advertisement_number": STRING,
+    "first_published_at": STRING,
+    "published_at": STRING,
+    "web_id": STRING,
+    "web_ids": STRINGS,
+    "hashes": STRING_MAP,
+}
+
+LISTINGS = TableSpec(
+    "listing_segments",
+    key=("listing_id", "segment", "version"),
+    columns={"listing_id": STRING, **_SEGMENT_COLUMNS, "quality_score": DoubleType()},
+)
+
+REFERENCES = TableSpec(
+    "client_references",
+    key=("pk", "sk"),
+    columns=dict.fromkeys(("pk", "sk", "client_id", "listing_id", "created_at"), STRING),
+)
+
+EXPORT_LINES = TableSpec(
+    "export_lines",
+    key=("line_id",),
+    columns={"line_id": LONG, "file_name": STRING, "body": STRING},
+)
+
+CHANGES = TableSpec(
+    "segment_changes",
+    key=("change_id",),
+    columns={
+        "change_id": LONG,
+        "listing_id": STRING,
+        "segment": STRING,
+        "op": STRING,
+        "changed_at": TIMESTAMP,
+        "logged_at": TIMESTAMP,
+        "data": STRING,
+    },
+)
+
+RUN_SCOPES = TableSpec(
+    "run_scopes",
+    key=("scope_name", "id_kind", "id_text"),
+    columns=dict.fromkeys(("scope_name", "id_kind", "id_text"), STRING),
+)
+
+MIGRATION_LOG = TableSpec(
+    "migration_log",
+    key=("entry_id",),
+    columns={
+        "entry_id": LONG,
+        "step": STRING,
+        "batch_no": LONG,
+        "listing_id": STRING,
+        "outcome": STRING,
+        "logged_at": TIMESTAMP,
+    },
+)
+
+STATE_MAP = TableSpec(
+    "state_map",
+    key=("source_state",),
+    columns={"source_state": STRING, "catalog_state": STRING},
+)
+
+CATALOG = TableSpec(
+    "catalog_segments",
+    key=("catalog_id", "segment"),
+    columns={"catalog_id": STRING, **_SEGMENT_COLUMNS},
+)
+
+LOOKUP = TableSpec(
+    "catalog_references",
+    key=("pk", "sk"),
+    columns=dict.fromkeys(("pk", "sk", "client_id", "catalog_id", "created_at"), STRING),
+)
+
+SEARCH = TableSpec(
+    "search_documents",
+    key=("pk", "sk"),
+    columns={
+        **dict.fromkeys(("pk", "sk", "country", "data", "status", "updated_at"), STRING),
+        "version": LONG,
+    },
+)
+
+# Events, so a listing that is withdrawn twice has two; a repeated run adds none.
+TOMBSTONES = TableSpec("search_tombstones", key=("pk", "sk", "version"), columns=SEARCH.columns)
+
+EXPORT_ITEMS = TableSpec(
+    "export_items",
+    key=("line_id",),
+    columns={"line_id": LONG, **LISTINGS.columns, "undeclared": STRING},
+)
+
+QUARANTINE = TableSpec(
+    "export_quarantine",
+    key=("line_id",),
+    columns={**EXPORT_LINES.columns, "status": STRING},
+)
