@@ -69,10 +69,10 @@ def _catalog_street(stored: Any) -> Any:
     if (width := _as_integer(street.get("Width"))) is not None:
         spelled["width"] = width
     direction = street.get("Direction")
-    if is_number(direction) and is_whole(direction):
-        direction = _as_integer(direction)
-    if type(direction) in (str, int):
-        spelled["direction"] = str(direction).lower()
+    if isinstance(direction, str):
+        spelled["direction"] = direction.lower()
+    elif is_number(direction) and -(10**38) < direction < 10**38 and is_whole(direction):
+        spelled["direction"] = str(int(direction))
     return spelled
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relist.functions.payloads import TEXT, field_name, read_payload
+from relist.functions.values import null_if_empty
 
 # The agreed renaming of source states. States that are not listed keep their name.
 RENAMED_STATES = {
@@ -91,6 +92,16 @@ def first_found(members: str, places: tuple[str, ...]) -> Column:
     return F.expr("coalesce(" + ", ".join(f"{members}.{field_name(p)}" for p in places) + ")")
 
 
+def reasons(members: str) -> Column:
+    """The reasons in a struct read by `REASON_SHAPE`, null if there are none.
+
+    An element that is no object keeps its place, without texts.
+    """
+    listed = null_if_empty(first_found(members, REASON_PLACES))
+    blank = F.expr("struct(string(NULL) AS ar, string(NULL) AS en)")
+    return F.transform(listed, lambda reason: F.nvl(reason, blank))
+
+
 def with_payload_state(rows: DataFrame, text: str = "data") -> DataFrame:
     """Add `payload_state`: the state in a STATE payload, as it is spelled there."""
     return (

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from relist.functions.cleaning import catalog_attributes
 from relist.functions.payloads import TEXT, read_payload
 from relist.functions.states import (
-    REASON_PLACES,
     REASON_SHAPE,
     STATE_PLACES,
     STATE_SHAPE,
     StateMap,
     first_found,
+    reasons,
 )
 from relist.functions.times import utc_text
 from relist.functions.values import null_if_empty, stable_hashes
@@ -111,7 +111,7 @@ def _tidy_metadata(rows: DataFrame) -> DataFrame:
 
 def _map_state(rows: DataFrame, states: StateMap) -> DataFrame:
     read = rows.withColumn("members", read_payload(_data_of(STATE), STATE_SHAPE | REASON_SHAPE))
-    read = read.withColumn("reasons", null_if_empty(first_found("members", REASON_PLACES)))
+    read = read.withColumn("reasons", reasons("members"))
     state = F.nvl(first_found("members", STATE_PLACES), "state_type")
     mapped = _change(read, STATE, {"state_type": states.mapped(state)})
     return _change(mapped, STATE, {"data": F.expr("to_json(struct(state_type AS type, reasons))")})

@@ -214,7 +214,8 @@ def migrate_export_country(spark: SparkSession, data_dir: str) -> DataFrame:
         rehearsal.read(spark, data_dir, EXPORT_LINES),
         new_folder(spark, "quarantine"),
     )
-    return result.changes[CATALOG.name].rows.selectExpr(
+    written = result.changes[CATALOG.name].rows.drop("client_id")
+    return written.join(result.details.selectExpr("line_id", "client_id"), "line_id").selectExpr(
         *CATALOG.key, "line_id", "updated_at", "client_id", "state_type"
     )
 
