@@ -18,16 +18,18 @@ from pyspark.sql import SparkSession
 from relist.model import MIGRATION_STEPS, SEGMENT_PREFIX, STATE, Country, segment_name
 from relist.operators import scopes
 from relist.operators.documents import LISTING_UPDATED
+from relist.operators.keys import KeyLayout
 from relist.operators.scopes import EVERYTHING, Scope
-from relist.plans import deletion, ingestion, migration, publishing, validation
+from relist.plans import deletion, deliveries, ingestion, migration, publishing, validation
 from relist.plans.run import Locations, MissingLocationError, Outcome, Result, Run
 from relist.session import build_session
 from relist.sources.exports import read_export_files
 from relist.sources.keyed_table import KeyedTable
-from relist.sources.tables import RUN_SCOPES
+from relist.sources.tables import MIGRATION_LOG, RUN_SCOPES
 from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
 
+_TARGETS = ("catalog", "lookup", "search")
 _SOURCES = ("source_listings", "source_references")
 _CATALOG_TARGETS = ("catalog_table", "lookup_table")
 
@@ -43,6 +45,14 @@ _MODE_NEEDS = {
     "delete": ("search_table",),
 }
 
+_STREAM_TABLES = {
+    "catalog": catalog.SYNCED_CATALOG,
+    "search-fields": search.SEARCH_FIELDS,
+    "tombstones": search.OPEN_TOMBSTONES,
+    "stale-documents": monitoring.STALE_DOCUMENTS,
+    "change-rates": monitoring.CHANGE_RATES,
+}
+
 
 def _flag(text: str) -> bool:
     return text.strip().lower() in ("true", "1", "yes")
@@ -94,7 +104,8 @@ def _add_scope(parser: ArgumentParser) -> None:
 def _add_migration(parser: ArgumentParser) -> None:
     _add_scope(parser)
     _switch(parser, "run_all", "migrate the whole country even if ids are given")
-    _switch(parser, "only_state", "migrate nothing but the STATE segment")
+    _switch(parser, "only_state", "work on nothing but the STATE segment")
+    _option(parser, "segments", "work on these segments only, like PRICE,STATE", type=_list)
 
 
 def build_parser() -> ArgumentParser:
@@ -106,7 +117,7 @@ def build_parser() -> ArgumentParser:
     _switch(job, "clean_first", "remove what the targets hold for the scope while migrating it")
     _switch(job, "delete_only", "delete the scope instead of migrating it")
     _switch(job, "delete_all", "let DELETE_ONLY delete the whole country, whatever ids are given")
-    _option(job, "segments", "limit DELETE_ONLY to these, like PRICE,STATE", type=_list)
+    _option(job, "resume_log", "Parquet progress log of a stopped run of the same scope")
 
     job = _add_job(jobs, "search", _search_job)
     _add_migration(job)
@@ -122,6 +133,12 @@ def build_parser() -> ArgumentParser:
     _option(job, "quarantine_table", "folder for the unusable lines", required=True)
     _option(job, "items_table", "folder for the decoded items")
 
+    job = _add_job(jobs, "deliver", _deliver_job)
+    _option(job, "target", " | ".join(_TARGETS), choices=_TARGETS, required=True)
+    _option(job, "hash_key", "what the receiving store calls its hash key", required=True)
+    _option(job, "range_key", "what it calls its range key, if it has one")
+    _option(job, "output_dir", "new folder for the Parquet files", required=True)
+
     job = _add_job(jobs, "stream", _stream_job)
     _option(job, "keep", " | ".join(_STREAM_TABLES), choices=list(_STREAM_TABLES), required=True)
     _option(job, "table", "folder of the table to keep up to date", required=True)
@@ -156,9 +173,15 @@ def _scope(spark: SparkSession, args: Namespace) -> Scope:
     )
 
 
+def _segments(args: Namespace) -> list[str] | None:
+    names = [STATE] if args.only_state else args.segments
+    return None if names is None else [SEGMENT_PREFIX + segment_name(name) for name in names]
+
+
 def _what_to_migrate(run: Run, args: Namespace) -> tuple[Scope, Sequence[str]]:
     scope = EVERYTHING if args.run_all else _scope(run.spark, args)
-    return scope, [segment_name(STATE)] if args.only_state else MIGRATION_STEPS
+    segments = _segments(args)
+    return scope, MIGRATION_STEPS if segments is None else list(map(segment_name, segments))
 
 
 def _catalog_job(run: Run, args: Namespace) -> Result:
@@ -167,15 +190,22 @@ def _catalog_job(run: Run, args: Namespace) -> Result:
     DELETE_ONLY takes precedence over CLEAN_FIRST, and is refused without ids unless DELETE_ALL.
     """
     _require(run, *_CATALOG_TARGETS)
-    if not args.delete_only:
-        _require(run, *_SOURCES)
-        return migration.migrate(run, *_what_to_migrate(run, args), clean_first=args.clean_first)
-    if args.segments is not None:
-        segments = [SEGMENT_PREFIX + segment_name(name) for name in args.segments]
-        return deletion.delete_segments(run, _scope(run.spark, args), segments)
+    if args.delete_only:
+        return _delete(run, args)
+    _require(run, *_SOURCES)
+    scope, steps = _what_to_migrate(run, args)
+    if args.resume_log:
+        scope = migration.unfinished(run, scope, MIGRATION_LOG.read(run.spark, args.resume_log))
+    return migration.migrate(run, scope, steps, args.clean_first)
+
+
+def _delete(run: Run, args: Namespace) -> Result:
+    segments = _segments(args)
     if args.delete_all:
-        return deletion.delete_country(run)
-    return deletion.delete_listings(run, _scope(run.spark, args))
+        return deletion.delete_country(run, segments)
+    if segments is None:
+        return deletion.delete_listings(run, _scope(run.spark, args))
+    return deletion.delete_segments(run, _scope(run.spark, args), segments)
 
 
 def _search_job(run: Run, args: Namespace) -> Result:
@@ -217,13 +247,11 @@ def _export_job(run: Run, args: Namespace) -> Result:
     return ingestion.ingest(lines, args.items_table, args.quarantine_table)
 
 
-_STREAM_TABLES = {
-    "catalog": catalog.SYNCED_CATALOG,
-    "search-fields": search.SEARCH_FIELDS,
-    "tombstones": search.OPEN_TOMBSTONES,
-    "stale-documents": monitoring.STALE_DOCUMENTS,
-    "change-rates": monitoring.CHANGE_RATES,
-}
+def _deliver_job(run: Run, args: Namespace) -> Result:
+    """Write a whole target as plain Parquet, under the key names of another store."""
+    layout = KeyLayout(args.hash_key, args.range_key)
+    rows = deliveries.deliver_aligned(getattr(run, args.target), layout, args.output_dir)
+    return Result(Outcome.LOADED, {"rows": rows})
 
 
 def _stream_job(run: Run, args: Namespace) -> Result:

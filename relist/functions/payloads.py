@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 Reader: TypeAlias = Callable[[str], str]
 Shape: TypeAlias = "Reader | dict[str, Shape] | list[Shape]"
 
-# A plain decimal numeral; the group is its whole part.
-NUMERAL = r"r'\A(-?[0-9]+)(?:\.[0-9]+)?\z'"
-
 _WRAPPER = "struct<struct:variant,array:variant>"
 
 
@@ -39,6 +36,12 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def from_numeral(text: str, as_type: str) -> str:
+    """SQL for a plain decimal numeral like -12.5 as a double, or as an integer without fraction."""
+    wanted = r"(\.\d+)?\z" if as_type == "double" else r"(?=(\.\d+)?\z)"
+    return rf"try_cast(regexp_substr({text}, r'\A-?\d+{wanted}') AS {as_type})"
+
+
 def _framed(text: str) -> str:
     """Parse text inside a frame, because Spark on its own overlooks junk after the first value."""
     return f"""try_parse_json(concat('[{{"v":', {text}, '}}]'))"""
@@ -55,10 +58,12 @@ def parsed(text: str, as_type: str = "variant") -> str:
 
 def _opened(value: str, as_type: str) -> str:
     """A VARIANT as `as_type`, where a string that holds JSON stands for that JSON."""
-    from_text = parsed(f"cast({value} AS string)", as_type)
+    text = f"cast({value} AS string)"
     if as_type == "variant":
-        return f"if(schema_of_variant({value}) = 'STRING', {from_text}, {value})"
-    return f"coalesce(try_cast({value} AS {as_type}), {from_text})"
+        return f"if(schema_of_variant({value}) = 'STRING', {parsed(text)}, {value})"
+    # Ordinary words are kept from the parser, where each would cost an exception.
+    bracketed = rf"regexp_substr({text}, r'(?s)\A\s*[\[{{].*')"
+    return f"coalesce(try_cast({value} AS {as_type}), {parsed(bracketed, as_type)})"
 
 
 def _filled(value: str) -> str:
@@ -82,8 +87,10 @@ def _payload(text: str, as_type: str) -> str:
 def _text(value: str) -> str:
     kind = f"schema_of_variant({value})"
     return f"""CASE
-        WHEN {kind} IN ('STRING', 'BIGINT') OR {kind} LIKE '%,0)' THEN cast({value} AS string)
-        WHEN {kind} = 'DOUBLE' AND try_cast({value} AS double) % 1D = 0D
+        WHEN {value} IS NULL THEN NULL
+        WHEN {kind} IN ('STRING', 'BIGINT') OR {kind} LIKE 'DECIMAL(%,0)'
+            THEN cast({value} AS string)
+        WHEN {kind} = 'DOUBLE' AND cast({value} AS double) % 1D = 0D
             THEN cast(try_cast({value} AS decimal(38, 0)) AS string)
     END"""
 
@@ -93,15 +100,16 @@ def _flag(value: str) -> str:
 
 
 def _number(as_type: str, value: str) -> str:
-    places = (f"try_variant_get({value}, '$.double')", f"try_variant_get({value}, '$.long')", value)
-    first_number = " ".join(
-        f"WHEN schema_of_variant({place}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN {place}"
-        for place in places
-    )
-    part = 0 if as_type == "double" else 1
-    return f"""coalesce(
-        try_cast(CASE {first_number} END AS {as_type}),
-        try_cast(regexp_extract(cast({value} AS string), {NUMERAL}, {part}) AS {as_type}))"""
+    def if_number(place: str) -> str:
+        kind = f"substring_index(schema_of_variant({place}), '(', 1)"
+        return f"WHEN {kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE') THEN try_cast({place} AS {as_type})"
+
+    wrapper = f"try_cast({value} AS struct<double:variant,long:variant>)"
+    return f"""CASE
+        WHEN {value} IS NULL THEN NULL
+        {if_number(value)} {if_number(wrapper + ".double")} {if_number(wrapper + ".long")}
+        ELSE {from_numeral(f"cast({value} AS string)", as_type)}
+    END"""
 
 
 def _length(value: str) -> str:

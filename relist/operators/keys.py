@@ -73,6 +73,10 @@ class KeyLayout:
     hash_key: str
     range_key: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [self.hash_key, self.range_key] if self.range_key else [self.hash_key]
+
     def align(
         self, rows: DataFrame, hash_from: str, range_from: str, range_default: str | None = None
     ) -> DataFrame:

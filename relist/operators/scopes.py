@@ -17,15 +17,18 @@ from relist.operators.keys import among, stacked
 _BUCKETS = 4096
 
 
-def usable_ids(run_scopes: DataFrame) -> DataFrame:
-    """scope_name, id_kind and `id`: trimmed, not empty, and each once."""
-    trimmed = run_scopes.selectExpr("scope_name", "id_kind", "trim(id_text) AS id")
-    return trimmed.where("id <> ''").distinct()
+def _usable_ids(run_scopes: DataFrame) -> DataFrame:
+    """scope_name, id_kind and `id`: trimmed and not empty, but possibly repeated."""
+    return run_scopes.selectExpr("scope_name", "id_kind", "trim(id_text) AS id").where("id <> ''")
+
+
+def _has_usable(kind: str) -> str:
+    return f"any(id_kind = '{kind}' AND trim(id_text) <> '')"
 
 
 def _stored_ids(run_scopes: DataFrame, name: str, kind: str) -> DataFrame:
-    named = usable_ids(run_scopes).where(F.equal_null("scope_name", F.lit(name)))
-    return named.where(f"id_kind = '{kind}'").selectExpr(f"id AS {kind}_id")
+    named = _usable_ids(run_scopes).where(F.equal_null("scope_name", F.lit(name)))
+    return named.where(f"id_kind = '{kind}'").selectExpr(f"id AS {kind}_id").distinct()
 
 
 def listing_ids(run_scopes: DataFrame, name: str) -> DataFrame:
@@ -50,8 +53,8 @@ def _typed_ids(spark: SparkSession, ids: Sequence[str], column: str) -> DataFram
 class Scope:
     """The listings and the clients that a run is limited to.
 
-    None means that no such list was given; an empty list matches nothing. With neither list, a run
-    covers the whole country.
+    Each list is a frame with the one column listing_id or client_id. None means that no such list
+    was given; an empty list matches nothing. With neither list, a run covers the whole country.
     """
 
     listing_ids: DataFrame | None = None
@@ -74,11 +77,7 @@ class Scope:
         """
         rows, has_listings, has_clients = (
             run_scopes.where(F.equal_null("scope_name", F.lit(name)))
-            .selectExpr(
-                "count(*)",
-                "any(id_kind = 'listing' AND trim(id_text) <> '')",
-                "any(id_kind = 'client' AND trim(id_text) <> '')",
-            )
+            .selectExpr("count(*)", _has_usable("listing"), _has_usable("client"))
             .first()
         )
         if not rows:
@@ -147,14 +146,10 @@ def resolve_scopes(run_scopes: DataFrame, history: History) -> DataFrame:
 
     The basis is 'listings' if the scope has listing ids, else 'clients', else 'all'.
     """
-    bases = run_scopes.groupBy("scope_name").agg(
-        F.expr(
-            """CASE WHEN any(id_kind = 'listing' AND trim(id_text) <> '') THEN 'listings'
-                    WHEN any(id_kind = 'client' AND trim(id_text) <> '') THEN 'clients'
-                    ELSE 'all' END AS basis"""
-        )
-    )
-    ids = usable_ids(run_scopes)
+    basis = f"""CASE WHEN {_has_usable("listing")} THEN 'listings'
+                     WHEN {_has_usable("client")} THEN 'clients' ELSE 'all' END AS basis"""
+    bases = run_scopes.groupBy("scope_name").agg(F.expr(basis))
+    ids = _usable_ids(run_scopes).distinct()
     listed = ids.where("id_kind = 'listing'").selectExpr(
         "scope_name", "id AS listing_id", "'listings' AS basis"
     )

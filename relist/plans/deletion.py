@@ -6,6 +6,7 @@ Deleting twice equals deleting once, so a job that stopped is simply run again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,15 +68,16 @@ def delete_segments(run: Run, scope: Scope, segments: Sequence[str]) -> Result:
 
 
 @job
-def delete_country(run: Run) -> Result:
-    """Delete all of the country's catalog rows and references."""
-    catalog, lookup = run.catalog, run.lookup
-    from_catalog, from_lookup = concurrently(
-        run.spark,
-        lambda: catalog.delete_where(run.country.has_catalog_id()),
-        lambda: lookup.delete_where(run.country.has_reference()),
-    )
-    return Result(Outcome.DELETED, {catalog.spec.name: from_catalog, lookup.spec.name: from_lookup})
+def delete_country(run: Run, segments: Sequence[str] | None = None) -> Result:
+    """Delete all of the country's catalog rows and references, or only its rows of `segments`."""
+    doomed = {run.catalog: run.country.has_catalog_id()}
+    if segments is None:
+        doomed[run.lookup] = run.country.has_reference()
+    else:
+        doomed[run.catalog] &= F.col("segment").isin(list(segments))
+    deletions = (partial(table.delete_where, condition) for table, condition in doomed.items())
+    counts = zip(doomed, concurrently(run.spark, *deletions))
+    return Result(Outcome.DELETED, {table.spec.name: rows for table, rows in counts})
 
 
 @job

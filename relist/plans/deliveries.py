@@ -13,8 +13,17 @@ from relist.model import DOCUMENT_LIMIT
 from relist.operators import columns, documents, estimates
 from relist.operators.documents import SizeUnit
 from relist.operators.history import History
+from relist.operators.keys import KeyLayout, assert_keys
 from relist.session import concurrently
 from relist.sources.folders import materialize, write_new
+from relist.sources.keyed_table import KeyedTable
+
+
+def deliver_aligned(table: KeyedTable, layout: KeyLayout, folder: str) -> int:
+    """Write a target under another store's key names, for its bulk import; return the rows."""
+    aligned = layout.align(table.read(), *table.key)
+    assert_keys(aligned, layout.columns)
+    return write_new(aligned, folder).count
 
 
 def deliver_filled_columns(rows: DataFrame, folder: str) -> DataFrame:

@@ -134,10 +134,10 @@ def migrate_and_validate(
     return replace(migrated, counts=counts, details=checked.details, report=checked.report)
 
 
-def resume(run: Run, listing_ids: DataFrame, progress_log: DataFrame) -> Result:
-    """Migrate the listings for which the log of a stopped run shows an unfinished step."""
-    open_steps = log_gaps(progress_log, listing_ids).where("gap <> 'unexpected'")
-    return migrate(run, Scope(open_steps.select("listing_id").distinct()))
+def unfinished(run: Run, scope: Scope, progress_log: DataFrame) -> Scope:
+    """The listings of a scope for which the log of a stopped run shows an unfinished step."""
+    listings = run.history.listings() if scope.is_everything else run.select(scope).listings
+    return Scope(log_gaps(progress_log, listings).where("gap <> 'unexpected'").select("listing_id"))
 
 
 @job

@@ -115,11 +115,11 @@ class Run:
     def select(self, scope: Scope) -> Selection:
         """Work out once which listings a scope covers."""
         if scope.is_everything:
-            return Selection(None, is_void=False)
-        by_clients = scope.is_by_clients
-        ids = owned_by(self.history, scope.client_ids) if by_clients else scope.listing_ids
-        chosen = materialize(ids)
-        return Selection(chosen.rows, is_void=by_clients and chosen.count == 0)
+            return Selection(None)
+        if scope.is_by_clients:
+            owned = materialize(owned_by(self.history, scope.client_ids))
+            return Selection(owned.rows, is_void=owned.count == 0)
+        return Selection(materialize(scope.listing_ids.distinct()).rows)
 
     def _target(self, spec: tables.TableSpec, name: str, seed: str | None) -> KeyedTable:
         return KeyedTable(self.spark, spec, self.locations.of(name), seed)
@@ -130,7 +130,7 @@ class Selection:
     """The listings of a scope, None for all. It is void if its clients own no listing."""
 
     listings: DataFrame | None
-    is_void: bool
+    is_void: bool = False
 
 
 class Outcome(StrEnum):

@@ -93,12 +93,10 @@ def migration_log_gaps(spark: SparkSession, data_dir: str, scope: str = "pilot")
 
 def resume_migration(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
     """Finish a stopped run from its progress log; list the keys put."""
-    result = migration.resume(
-        rehearsal.new_run(spark, data_dir),
-        rehearsal.listing_ids(spark, data_dir, scope),
-        rehearsal.read(spark, data_dir, MIGRATION_LOG),
-    )
-    return _keys_put(result)
+    run = rehearsal.new_run(spark, data_dir)
+    planned = Scope(listing_ids=rehearsal.listing_ids(spark, data_dir, scope))
+    left = migration.unfinished(run, planned, rehearsal.read(spark, data_dir, MIGRATION_LOG))
+    return _keys_put(migration.migrate(run, left))
 
 
 def migrate_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relist.sources.folders import materialize
+
 # A line id is its file's place in name order times this, plus its place in the file.
 LINES_PER_FILE = 10**11
 
@@ -15,22 +17,23 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Ids rise in export order and don't depend on how Spark splits the files. Lines are counted per
     split and only those counts are put in order, so no file has to pass through a single task.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        "value AS body",
-        "_metadata.file_path AS file",
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS read_as",
-    )
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    # Written down, because a second scan might split the files differently and number them anew.
+    lines = materialize(
+        text.selectExpr(
+            "value AS body",
+            "_metadata.file_path AS file",
+            "_metadata.file_name AS file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS read_as",
+        )
+    ).rows
     splits = lines.groupBy("file", "split").agg(
         F.expr("min(read_as) AS first_read_as"), F.expr("count(*) AS lines")
     )
+    # These windows see one row per split, which is what Spark's own listing of the files holds.
+    place = F.dense_rank().over(Window.orderBy("file")) - 1
     earlier = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    file_place = F.dense_rank().over(Window.orderBy("file")).cast("bigint") - 1
-    shifts = splits.select(
-        "file",
-        "split",
-        (file_place * LINES_PER_FILE + earlier - F.col("first_read_as")).alias("shift"),
-    )
+    shifts = splits.withColumn("shift", place * LINES_PER_FILE + earlier - F.col("first_read_as"))
     numbered = lines.join(shifts, ["file", "split"])
     return numbered.selectExpr("read_as + shift AS line_id", "file_name", "body")

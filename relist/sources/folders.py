@@ -19,9 +19,12 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> Iterator[str]:
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def names(self, pattern: str = "*") -> Iterator[str]:
         """What the folder holds, from the greatest name down; nothing if it doesn't exist."""
-        entries = self._files.globStatus(self._path.suffix("/*"))
+        entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         for place in reversed(range(len(entries))):
             yield entries[place].getPath().getName()
 

@@ -1,12 +1,11 @@
 """A target table with puts and deletes by key, on plain Parquet.
 
 Parquet can't be changed in place, so every write goes to a new folder under `versions/` and counts
-only once an empty file of the same name appears under `commits/`. A job that stops midway leaves
-the table as it was, and nothing is ever overwritten or removed.
+only once an empty file that names it appears under `commits/`. A job that stops midway leaves the
+table as it was, and nothing is ever overwritten or removed.
 
-A version is either a *snapshot* of the whole table or a *patch* of changed keys. A small change
-costs only its patch; the table is merged into a new snapshot when patches pile up. A table takes
-one writer at a time.
+A version is either a *snapshot* of the whole table or a *patch* of changed keys, so that a small
+change to a huge table stays a small write. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,9 +30,13 @@ from relist.sources.tables import TableSpec
 # The boolean column that marks a row of a change as the deletion of its key.
 DELETED = "_deleted"
 
-# Patches are merged once there are this many, or once they amount to this share of the snapshot.
-MAX_PATCHES = 16
+# The kinds of version. A digest is a patch that stands for all patches before it.
+SNAPSHOT, PATCH, DIGEST = "snapshot", "patch", "digest"
+
+# Patches go into a new snapshot once they amount to this share of its rows ...
 MAX_PATCH_SHARE = 0.25
+# ... and until then into a digest whenever there are this many.
+MAX_PATCHES = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,14 +44,16 @@ class ConcurrentWriteError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Commit:
+class Version:
+    """One written folder, as its commit file names it."""
+
     number: int
     kind: str
     rows: int
     folder: str
 
     @classmethod
-    def parse(cls, name: str) -> Commit:
+    def parse(cls, name: str) -> Version:
         number, kind, rows, folder = name.split("-")
         return cls(int(number), kind, int(rows), folder)
 
@@ -59,16 +64,17 @@ class Commit:
 
 @dataclass(frozen=True)
 class Change(Written):
-    """Rows written for a table, and the table as it was before them."""
+    """Rows written for a table, and the versions that the table consisted of before them."""
 
     table: KeyedTable
-    base: tuple[Commit, ...]
-    pending: Commit
+    base: Sequence[Version]
+    version: Version
 
     def commit(self) -> Change:
         """Make the change visible. An empty one leaves the table alone."""
         if self.count:
-            self.table.record(self.pending)
+            self.table.commit(self.version)
+            self.table.merge_if_due()
         return self
 
     @property
@@ -99,7 +105,7 @@ class KeyedTable:
     """The table at `location`.
 
     Until its first commit it reads as the Parquet files at `seed`, or as empty without one. The
-    first commit makes the table's own full copy, so the seed is never changed or needed again.
+    first change writes the table's own merged copy, so the seed is never changed or needed again.
     """
 
     def __init__(
@@ -111,24 +117,24 @@ class KeyedTable:
         self.seed = seed
         self.key = list(spec.key)
         self._commits = Folder(spark, f"{self.location}/commits")
-        if not {"commits", "versions"}.issuperset(Folder(spark, self.location).names()):
-            raise ValueError(f"{location} holds other files; to start from them, pass it as a seed")
-
-    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The table as it is now. Later commits don't show in the returned frame."""
-        live = self._live() if commits is None else commits
-        patches = [commit for commit in live if commit.kind == "patch"]
+        home = Folder(spark, self.location)
+        if home.is_file() or not {"commits", "versions"}.issuperset(home.names()):
+            raise ValueError(f"{location} holds other data; to start from it, pass it as a seed")
+
+    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        """The table as it is now, or as `versions` made it. Later commits don't show."""
+        live = self._live() if versions is None else versions
+        patches = [version for version in live if version.kind != SNAPSHOT]
         start = self._path(live[0].folder) if len(live) > len(patches) else self.seed
         base = self.spec.read(self.spark, start) if start else self.spec.empty(self.spark)
         if not patches:
             return base
-        changed = self._newest(patches)
-        untouched = base.join(changed, self.key, "left_anti")
-        return _puts(changed).unionByName(untouched).selectExpr(*self.spec.columns)
+        changed = self._last_word(patches)
+        return _puts(changed).unionByName(base.join(changed, self.key, "left_anti"))
 
     def is_written(self) -> bool:
         """Whether any job has committed to the table."""
-        return bool(self._live())
+        return any(self._versions())
 
     def put(self, rows: DataFrame, carry: Sequence[str] = ()) -> Change:
         """Insert rows, each replacing the whole row of its key. See `stage`."""
@@ -145,12 +151,9 @@ class KeyedTable:
         self.replace(_puts(flagged.observe(observed, F.expr(f"count_if({DELETED}) AS deleted"))))
         return observed.get["deleted"]
 
-    def replace(self, rows: DataFrame) -> Written:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        number, folder = self._next_number(), uuid4().hex
-        written = write_new(self.spec.conform(rows), self._path(folder))
-        self.record(Commit(number, "snapshot", written.count, folder))
-        return written
+        self._write(SNAPSHOT, self.spec.conform(rows))
 
     def stage(
         self,
@@ -159,7 +162,7 @@ class KeyedTable:
         tally: Mapping[str, str] | None = None,
         carry: Sequence[str] = (),
     ) -> Change:
-        """Compute a change and check its keys, without touching the table.
+        """Compute a change and check its keys and columns, without touching the table.
 
         `rows` has one row per key. Columns that it lacks become null, and a true `_deleted` turns a
         row into a deletion. The keys of `clearing` are deleted unless they are put again. `tally`
@@ -167,8 +170,7 @@ class KeyedTable:
         but don't enter the table.
         """
         require_columns(rows, self.key)
-        if unknown := set(rows.columns) - {*self.spec.columns, *carry, DELETED}:
-            raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
+        self.spec.require_declared(rows, ignoring=[*carry, DELETED])
         if clearing is not None:
             dropped = clearing.join(rows, self.key, "left_anti")
             rows = stacked([rows, dropped.selectExpr(*self.key, f"true AS {DELETED}")])
@@ -188,46 +190,56 @@ class KeyedTable:
         # Puts into a table that has nothing yet are the whole table.
         is_whole = written.metrics.pop("_puts") == written.count and not (live or self.seed)
         number = live[-1].number + 1 if live else 1
-        pending = Commit(number, "snapshot" if is_whole else "patch", written.count, folder)
-        return Change(written.rows, written.count, written.metrics, self, tuple(live), pending)
+        version = Version(number, SNAPSHOT if is_whole else PATCH, written.count, folder)
+        return Change(written.rows, written.count, written.metrics, self, live, version)
 
-    def record(self, commit: Commit) -> None:
-        """Append a written version to the table, and merge the patches if they have piled up."""
-        if commit.number != self._next_number():
+    def commit(self, version: Version) -> None:
+        """Make a written version part of the table, unless another job got there first."""
+        if version.number != self._next_number():
             raise ConcurrentWriteError(f"{self.location} changed during the run; run it again")
-        self._commits.touch(commit.name)
+        self._commits.touch(version.name)
+
+    def merge_if_due(self) -> None:
+        """Keep reads cheap by merging patches that have grown large or many."""
         base, *patches = self._live()
         patched = sum(patch.rows for patch in patches)
-        piled_up = len(patches) >= MAX_PATCHES or patched > MAX_PATCH_SHARE * base.rows
-        if piled_up or base.kind != "snapshot":
-            self.replace(self.read())
+        if base.kind != SNAPSHOT or patched > MAX_PATCH_SHARE * base.rows:
+            self._write(SNAPSHOT, self.read())
+        elif len(patches) >= MAX_PATCHES:
+            self._write(DIGEST, self._last_word(patches))
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for the storage's retention rule."""
         live = self._live()
-        return [self._path(commit.folder) for commit in self._history() if commit not in live]
+        return [self._path(version.folder) for version in self._versions() if version not in live]
 
     def _path(self, folder: str) -> str:
         return f"{self.location}/versions/{folder}"
 
-    def _history(self) -> Iterator[Commit]:
-        """All commits, newest first."""
-        return map(Commit.parse, self._commits.names())
+    def _write(self, kind: str, rows: DataFrame) -> None:
+        number, folder = self._next_number(), uuid4().hex
+        self.commit(Version(number, kind, write_new(rows, self._path(folder)).count, folder))
+
+    def _versions(self, kind: str = "*") -> Iterator[Version]:
+        """The committed versions, newest first."""
+        return map(Version.parse, self._commits.names(f"*-{kind}-*"))
+
+    def _next_number(self) -> int:
+        return next((version.number for version in self._versions()), 0) + 1
 
-    def _live(self) -> list[Commit]:
-        """The newest snapshot and the patches after it, oldest first."""
+    def _live(self) -> list[Version]:
+        """The newest snapshot, if there is one, and the patches that apply to it, oldest first."""
         live = []
-        for commit in self._history():
-            live.insert(0, commit)
-            if commit.kind == "snapshot":
+        for version in self._versions():
+            live.insert(0, version)
+            if version.kind == DIGEST:
+                live.insert(0, next(self._versions(SNAPSHOT)))
+            if version.kind != PATCH:
                 break
         return live
 
-    def _next_number(self) -> int:
-        return next((commit.number for commit in self._history()), 0) + 1
-
-    def _newest(self, patches: list[Commit]) -> DataFrame:
-        """The last word of the patches on each key."""
+    def _last_word(self, patches: Sequence[Version]) -> DataFrame:
+        """The newest put or deletion of each key in the patches."""
         reader = self.spark.read.schema(self.spec.schema.add(DELETED, "boolean"))
         frames = [reader.parquet(self._path(patch.folder)) for patch in patches]
         if len(frames) == 1:

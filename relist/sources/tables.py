@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,13 @@ class TableSpec:
             )
         )
 
+    def require_declared(self, rows: DataFrame, ignoring: Collection[str] = ()) -> None:
+        """Fail if `rows` has a column that the table lacks, or has with another type."""
+        declared = {field.simpleString() for field in self.schema}
+        given = (field.simpleString() for field in rows.schema if field.name not in ignoring)
+        if strange := [column for column in given if column not in declared]:
+            raise ValueError(f"{self.name} has no columns {', '.join(strange)}")
+
     def labelled(self, rows: DataFrame, *columns: str) -> DataFrame:
         """target, hash_key, range_key and `columns`, so that several tables fit one listing."""
         hash_key, range_key = self.key

@@ -14,6 +14,8 @@ from relist.functions.states import StateMap, with_payload_state
 from relist.model import ATTRIBUTES, METADATA, PRICE, STATE, Country, segment_name
 from relist.operators.documents import LISTING_UPDATED, tombstones
 from relist.operators.history import History, in_segments, side_by_side
+from relist.operators.keys import among
+from relist.sources.folders import materialize
 from relist.sources.keyed_table import DELETED, KeyedTable
 from relist.sources.tables import SEARCH, STRING, TIMESTAMP, TableSpec
 from relist.streaming.feed import CHANGE_ORDER, Feed, last_changes
@@ -73,7 +75,11 @@ def sync_search_fields(
             for name, segment in _SUPPLIERS.items()
         ]
         gone = f"NOT coalesce(metadata.op <> 'REMOVE', before.listed, false) AS {DELETED}"
-        paired = _with_search_fields(updates, states).join(before, "listing_id", "left")
+        # With the batch's size known, a small one filters the baseline instead of shuffling it.
+        changed = materialize(updates).rows
+        paired = _with_search_fields(changed, states).join(
+            among(before, "listing_id", changed), "listing_id", "left"
+        )
         fields.put(paired.selectExpr("listing_id", *values, "last_changed_at", gone))
 
     changes = feed.changes().withColumn("data", F.expr("if(op = 'REMOVE', NULL, data)"))

@@ -13,6 +13,17 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def values(frame, *columns):
+    """The sorted values of one column, or tuples of several."""
+    found = [tuple(row) if len(columns) > 1 else row[0] for row in frame.select(*columns).collect()]
+    return sorted(found, key=repr)
+
+
+def report_rows(folder, section):
+    parts = sorted(Path(folder, section).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def sql_table(statement, data_dir):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
