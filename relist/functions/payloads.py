@@ -18,6 +18,7 @@ thousands of calls into the JVM just to be described.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
 from typing import TypeAlias
@@ -148,17 +149,29 @@ def _read_value(value: str, shape: Shape) -> str:
     return _read_container(_opened(value, _container_type(shape)), shape)
 
 
+def _member(path: str) -> str:
+    """The VARIANT at a dotted path below the struct `members`."""
+    first, *rest = path.split(".")
+    value = f"members.`{first}`"
+    for name in rest:
+        value = f"{_opened(value, f'struct<`{name}`:variant>')}.`{name}`"
+    return value
+
+
 def _read_container(container: str, shape: dict | list) -> str:
     if isinstance(shape, list):
-        return f"transform({container}, element -> {_read_value('element', shape[0])})"
-    fields = []
+        return f"transform({container}, value -> {_read_value('value', shape[0])})"
+    # Members of one shape are read as a list, so the plan holds their reader once, not per member.
+    paths_by_reader = defaultdict(list)
     for path, inner in shape.items():
-        member, _, rest = path.partition(".")
-        value = _read_value(f"members.`{member}`", {rest: inner} if rest else inner)
-        if rest:
-            value += f".`{field_name(rest)}`"
-        fields.append(f"'{field_name(path)}', {value}")
-    return let("members", container, f"if(members IS NULL, NULL, named_struct({', '.join(fields)}))")
+        paths_by_reader[_read_value("value", inner)].append(path)
+    lists, places = [], {}
+    for number, (reader, paths) in enumerate(paths_by_reader.items(), start=1):
+        lists.append(f"transform(array({', '.join(map(_member, paths))}), value -> {reader})")
+        places |= {path: f"lists.col{number}[{place}]" for place, path in enumerate(paths)}
+    fields = ", ".join(f"{places[path]} AS `{field_name(path)}`" for path in shape)
+    read = let("lists", f"struct({', '.join(lists)})", f"struct({fields})")
+    return let("members", container, f"if(members IS NULL, NULL, {read})")
 
 
 def field_name(path: str) -> str:

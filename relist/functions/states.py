@@ -104,15 +104,11 @@ def reasons(members: str) -> Column:
 
 def with_payload_state(rows: DataFrame, text: str = "data") -> DataFrame:
     """Add `payload_state`: the state in a STATE payload, as it is spelled there."""
-    return (
-        rows.withColumn("payload_state", read_payload(text, STATE_SHAPE))
-        .withColumn("payload_state", first_found("payload_state", STATE_PLACES))
-    )
+    read = rows.withColumn("payload_state", read_payload(text, STATE_SHAPE))
+    return read.withColumn("payload_state", first_found("payload_state", STATE_PLACES))
 
 
-def stage(state: str) -> Column:
+def stage(state: Column) -> Column:
     """The life-cycle stage of a catalog state. A state outside the four stages is its own."""
-    return F.expr(
-        f"""if({state} IN {DRAFT_STATES}, 'draft',
-               coalesce(regexp_substr({state}, '^(live|takendown|archived)'), {state}))"""
-    )
+    by_prefix = F.regexp_substr(state, F.lit("^(live|takendown|archived)"))
+    return F.coalesce(F.when(state.isin(*DRAFT_STATES), "draft"), by_prefix, state)

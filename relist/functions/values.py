@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -13,6 +15,16 @@ NUMBER_WRAPPERS = ("double", "long", "int", "float", "short", "byte")
 NOISY_HASHES = ("media", "quality_score", "compliance")
 
 
+def struct_of(fields: Mapping[str, str]) -> Column:
+    """A struct from the SQL for each of its fields."""
+    return F.expr(f"struct({', '.join(f'{sql} AS `{name}`' for name, sql in fields.items())})")
+
+
+def json_text(value: Column | str) -> Column:
+    """Compact JSON without null fields, whatever the session's default for them is."""
+    return F.to_json(value, {"ignoreNullFields": "true"})
+
+
 def null_if_empty(collection: Column | str) -> Column:
     """A list or map, or null if it has no entries. It is evaluated only once."""
     return F.get(F.filter(F.array(collection), lambda value: F.size(value) > 0), 0)

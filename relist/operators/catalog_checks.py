@@ -21,8 +21,8 @@ from relist.model import (
     STATE,
     Country,
 )
-from relist.operators.history import SEGMENT_KEY, History, in_segments
-from relist.operators.keys import not_among, stacked
+from relist.operators.history import SEGMENT_KEY, History, data_of, in_segments
+from relist.operators.keys import listed, not_among, stacked
 from relist.operators.reshape import lookup_rows, source_references
 
 # What a segment's catalog rows should hold: (segment, name of the check, condition).
@@ -57,7 +57,7 @@ def segment_counts(history: History, target: DataFrame) -> DataFrame:
     held = in_segments(target, CATALOG_SEGMENTS).selectExpr(*SEGMENT_KEY, "true AS held")
     pairs = history.keys(CATALOG_SEGMENTS).join(history.restrict(held), SEGMENT_KEY, "full")
     # Rows that count on neither side, so that a segment without any rows shows its zeros.
-    placeholders = target.sparkSession.sql(f"SELECT explode(array{CATALOG_SEGMENTS}) AS segment")
+    placeholders = listed(target.sparkSession, "segment", CATALOG_SEGMENTS)
     counts = (
         "coalesce(sum(source_rows), 0) AS source_rows",
         "count(held) AS target_rows",
@@ -94,7 +94,10 @@ def source_states(history: History, states: StateMap) -> DataFrame:
     The state_type column is left out on purpose: a check should notice a lost payload.
     """
     rows = with_payload_state(history.current_of(STATE, "data"))
-    named = {"source_state": F.lower("payload_state"), "mapped_state": states.mapped("payload_state")}
+    named = {
+        "source_state": F.lower("payload_state"),
+        "mapped_state": states.mapped("payload_state"),
+    }
     return rows.withColumns(named).selectExpr("listing_id", *named)
 
 
@@ -141,13 +144,12 @@ def state_mismatches(paired: DataFrame) -> DataFrame:
 
 def shape_checks(target: DataFrame) -> DataFrame:
     """segment, check_name and row_count for each of the `SHAPE_CHECKS`, from one pass."""
-    state_data = f"if(segment = '{STATE}', data, NULL)"
     results = ", ".join(
         f"""struct('{segment}' AS segment, '{name}' AS check_name,
                    count_if(segment = '{segment}' AND ({condition})) AS row_count)"""
         for segment, name, condition in SHAPE_CHECKS
     )
-    read = target.withColumn("members", read_payload(state_data, {"type": TEXT}))
+    read = target.withColumn("members", read_payload(data_of(STATE), {"type": TEXT}))
     return read.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
@@ -160,7 +162,8 @@ def hash_drift(history: History, target: DataFrame) -> DataFrame:
     paired = digests(history.current_of(METADATA, "hashes"), "source").join(
         digests(in_segments(target, [METADATA]), "target"), "listing_id"
     )
-    both = "map_zip_with(source, target, (topic, s, t) -> struct(s AS source_hash, t AS target_hash))"
+    both = """map_zip_with(source, target,
+        (topic, ours, theirs) -> struct(ours AS source_hash, theirs AS target_hash))"""
     return (
         paired.selectExpr("listing_id", f"explode({both}) AS (hash_key, pair)")
         .selectExpr("listing_id", "hash_key", "pair.*")
@@ -195,4 +198,5 @@ def reference_problems(
     )
     # A reference on which both sides agree is cleared by finding its listing in the catalog.
     agreed_id = "if(problem = 'dangling', actual_catalog_id, NULL)"
-    return not_among(suspects, agreed_id, catalog.where(country.has_catalog_id()).select("catalog_id"))
+    in_catalog = catalog.where(country.has_catalog_id()).select("catalog_id")
+    return not_among(suspects, agreed_id, in_catalog)

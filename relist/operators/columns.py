@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from relist.functions.values import base64_text, unwrap_numbers
+from relist.functions.values import base64_text, json_text, unwrap_numbers
 from relist.model import AMENITIES, ATTRIBUTES, METADATA, PRICE
 from relist.operators.history import SEGMENT_KEY
 
@@ -86,7 +86,7 @@ def stringify_nested(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
         if field.name in keep:
             continue
         if isinstance(field.dataType, (StructType, MapType, ArrayType, VariantType)):
-            texts[field.name] = F.to_json(_quoted(field.name), {"ignoreNullFields": "true"})
+            texts[field.name] = json_text(_quoted(field.name))
         elif isinstance(field.dataType, BinaryType):
             texts[field.name] = base64_text(F.col(_quoted(field.name)))
     return rows.withColumns(texts)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from relist.functions.payloads import INT, LENGTH, TEXT, once, read_payload
 from relist.functions.states import StateMap
 from relist.functions.times import epoch_nanos, utc_text
+from relist.functions.values import json_text, struct_of
 from relist.model import (
     CATALOG_DOCUMENT,
     CATALOG_SEGMENTS,
@@ -33,8 +34,6 @@ IMAGE_SIZES = ("full", "medium", "mobile", "small", "thumbnail")
 
 SizeUnit = Literal["chars", "bytes"]
 
-_WITHOUT_NULLS = {"ignoreNullFields": "true"}
-
 
 def _person(column: str) -> str:
     return f"if({column} IS NULL, NULL, struct({column} AS id))"
@@ -124,13 +123,9 @@ def catalog_bodies(history: History, states: StateMap, at: Column) -> DataFrame:
     """
     segments = [METADATA, *(segment for segment in CATALOG_SEGMENTS if segment != METADATA)]
     listings = typed_segments(history, segments, states)
-    dated = listings.join(history.base_fields(["created_at"]), "listing_id")
-    members = ", ".join(f"{value} AS {name}" for name, value in CATALOG_MEMBERS.items())
-    return (
-        dated.withColumn("published", utc_text(at))
-        .withColumn("data", F.to_json(F.expr(f"struct({members})"), _WITHOUT_NULLS))
-        .selectExpr("listing_id", "metadata.client_id", "data")
-    )
+    times = history.base_fields(["created_at"]).withColumn("published", utc_text(at))
+    body = json_text(struct_of(CATALOG_MEMBERS)).alias("data")
+    return listings.join(times, "listing_id").select("listing_id", "metadata.client_id", body)
 
 
 def catalog_documents(
@@ -208,7 +203,7 @@ def media_documents(history: History, country: Country, at: Column) -> DataFrame
     bodies = media.withColumns(
         {"country": F.lit(country.search_code), "published": utc_text(at)}
     ).withColumns(
-        {"data": F.to_json(F.expr(body), _WITHOUT_NULLS), "image_count": F.array_size("images")}
+        {"data": json_text(F.expr(body)), "image_count": F.array_size("images")}
     )
     return search_rows(bodies, MEDIA_DOCUMENT, MEDIA_UPDATED, country, at, "image_count")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from relist.model import CATALOG_SEGMENTS, DOCUMENT_LIMIT, MEDIA, MEDIA_DOCUMENT, Country
 from relist.operators.documents import image_count
 from relist.operators.history import SEGMENT_KEY, History, in_segments
-from relist.operators.keys import stacked
+from relist.operators.keys import listed, stacked
 
 # 2**14 registers give a sketch a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -33,8 +33,8 @@ def segment_estimates(history: History, target: DataFrame) -> DataFrame:
         named = in_segments(rows, CATALOG_SEGMENTS)
         frames.append(named.selectExpr(f"'{side}' AS side", *SEGMENT_KEY, "client_id"))
         # Rows without ids, so that a segment without any rows shows its zeros.
-        segments = f"explode(array{CATALOG_SEGMENTS}) AS segment"
-        frames.append(rows.sparkSession.sql(f"SELECT '{side}' AS side, {segments}"))
+        segments = listed(rows.sparkSession, "segment", CATALOG_SEGMENTS)
+        frames.append(segments.selectExpr(f"'{side}' AS side", "segment"))
     aggregates = (
         "count(listing_id) AS row_count",
         f"{distinct('listing_id')} AS listings",
@@ -45,7 +45,7 @@ def segment_estimates(history: History, target: DataFrame) -> DataFrame:
 
 def size_quantiles(documents: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Per kind of document and percentile: the size in bytes of a document near that rank."""
-    listed = ", ".join(f"{percentile:d}" for percentile in percentiles)
+    ranks = ", ".join(f"{percentile:d}" for percentile in percentiles)
     shares = ", ".join(f"{percentile:d} / 100" for percentile in percentiles)
     sizes = f"percentile_approx(bytes, array({shares}), {QUANTILE_ACCURACY})"
     return (
@@ -53,7 +53,7 @@ def size_quantiles(documents: DataFrame, percentiles: Sequence[int]) -> DataFram
         .selectExpr("sk", "cast(octet_length(data) AS bigint) AS bytes")
         .groupBy("sk")
         .agg(F.expr("count(*) AS documents"), F.expr(f"{sizes} AS sizes"))
-        .selectExpr("*", f"posexplode(array({listed})) AS (place, percentile)")
+        .selectExpr("*", f"posexplode(array({ranks})) AS (place, percentile)")
         .selectExpr("sk", "percentile", "documents", "sizes[place] AS size_bytes")
     )
 

@@ -35,17 +35,27 @@ def in_segments(rows: DataFrame, segments: Sequence[str] | None) -> DataFrame:
     return rows if segments is None else rows.where(F.expr("segment").isin(*segments))
 
 
+def data_of(segment: str) -> str:
+    """SQL for `data` in one segment's rows and null in the others, which then cost no parsing."""
+    return f"if(segment = '{segment}', data, NULL)"
+
+
+def part_name(segment: str) -> str:
+    """The column that holds a segment in an assembled listing: 'price' for 'SEGMENT#PRICE'."""
+    return segment_name(segment).lower()
+
+
 def side_by_side(parts: Mapping[str, Sequence[str]], order: Sequence[str]) -> list[Column]:
     """Aggregates over a listing's rows: per segment, the named columns of its greatest row.
 
-    Each becomes a struct of the segment's lower-case name, null if the listing lacks the segment.
+    Each becomes a struct under its `part_name`, null if the listing lacks the segment.
     """
     return [
         F.expr(
             f"""max_by(
                 struct({", ".join(columns)}),
                 if(segment = '{segment}', struct({", ".join(order)}), NULL)
-            ) AS {segment_name(segment).lower()}"""
+            ) AS {part_name(segment)}"""
         )
         for segment, columns in parts.items()
     ]
@@ -110,7 +120,9 @@ class History:
         """listing_id and the client_id of its current METADATA row. Former owners don't count."""
         return self.current_of(METADATA, "client_id")
 
-    def assembled(self, parts: Mapping[str, Sequence[str]], every_listing: bool = False) -> DataFrame:
+    def assembled(
+        self, parts: Mapping[str, Sequence[str]], every_listing: bool = False
+    ) -> DataFrame:
         """One row per listing, with the named columns of its current rows `side_by_side`.
 
         It takes one shuffle, not a join per segment. Listings without any of the parts appear only

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The range key of a lookup row whose source has none.
@@ -17,6 +18,12 @@ class BadKeyError(ValueError):
     """A key column is absent, or null in some row."""
 
 
+def listed(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:
+    """A frame of one column that holds these few texts."""
+    values = F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return spark.tvf.explode(values).toDF(column)
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that one lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
@@ -56,7 +63,7 @@ def not_among(rows: DataFrame, column: str, ids: DataFrame, prefix: str = "") ->
 def _matched(rows: DataFrame, column: str, ids: DataFrame, prefix: str, how: str) -> DataFrame:
     # The computed key gives the list a shuffle of its own even when the prefix is empty.
     # Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    wanted = ids.withColumn("_wanted", F.concat(F.lit(prefix), ids.columns[0])).selectExpr("_wanted")
+    wanted = ids.select(F.concat(F.lit(prefix), ids.columns[0])).toDF("_wanted")
     return rows.join(wanted, F.expr(f"{column} = _wanted"), how)
 
 

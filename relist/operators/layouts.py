@@ -10,12 +10,12 @@ from pyspark.sql.types import BinaryType, MapType, StructType
 
 from relist.functions.payloads import once
 from relist.functions.typed_items import decode_line, nested_attributes
-from relist.functions.values import base64_text
+from relist.functions.values import base64_text, json_text
 from relist.model import AMENITIES, ATTRIBUTES, CATALOG_SEGMENTS, PRICE, Country
 from relist.operators.columns import allowed_struct, field_or_null, first_existing, type_at
 from relist.operators.history import in_segments
 from relist.operators.keys import BadKeyError, require_columns, stacked
-from relist.sources.tables import EXPORT_ITEMS, LISTINGS, STRING
+from relist.sources.tables import LISTINGS, STRING
 
 # The payload fields that a typed source may bring into each segment.
 ALLOWED_FIELDS = {
@@ -65,6 +65,13 @@ ALLOWED_FIELDS = {
     ),
 }
 
+# What is read of an exported item in the JVM. Of `data` that is only the state.
+_ATTRIBUTES = (
+    StructType([field for field in LISTINGS.schema if field.name != "data"])
+    .add("SK", STRING)
+    .add("data", StructType().add("type", STRING))
+)
+
 
 def with_segment_column(source: DataFrame) -> DataFrame:
     """The source with its segment under `segment`; older tables keep it in `sk`."""
@@ -112,10 +119,10 @@ def _typed_payload(rows: DataFrame) -> Column:
     parts = {AMENITIES: first_existing(rows, ["data", "array"])}
     for segment, allowed in ALLOWED_FIELDS.items():
         parts[segment] = allowed_struct(rows, allowed, [("data", "struct"), ("data",)])
-    text = F.to_json(whole)
+    text = json_text(whole)
     for segment, part in parts.items():
         if part is not None:
-            text = F.when(F.expr(f"segment = '{segment}'"), F.to_json(part)).otherwise(text)
+            text = F.when(F.expr(f"segment = '{segment}'"), json_text(part)).otherwise(text)
     return F.when(F.isnotnull("data"), text)
 
 
@@ -124,7 +131,7 @@ def _text_map(rows: DataFrame, *paths: Sequence[str]) -> Column:
     for path in paths:
         kind, value = type_at(rows, *path), first_existing(rows, path)
         if isinstance(kind, StructType):
-            return F.from_json(F.to_json(value), "map<string,string>")
+            return F.from_json(json_text(value), "map<string,string>")
         if isinstance(kind, MapType) and isinstance(kind.valueType, BinaryType):
             return F.transform_values(value, lambda _, digest: base64_text(digest))
         if isinstance(kind, MapType):
@@ -132,9 +139,6 @@ def _text_map(rows: DataFrame, *paths: Sequence[str]) -> Column:
     return F.lit(None)
 
 
-_ATTRIBUTES = StructType([f for f in LISTINGS.schema if f.name != "data"]).add("SK", STRING)
-
-
 def export_attributes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named attributes, exactly as stored, of the export lines that hold an item."""
     wanted = StructType([_ATTRIBUTES[name] for name in names])
@@ -146,7 +150,8 @@ def decode_export(lines: DataFrame) -> DataFrame:
     """Every export line with its `status` and its item in the flat layout.
 
     The status is the first that applies of 'bad_json', 'no_item', 'no_key' and 'ok'. Attributes
-    without a column of their own are kept as JSON in `undeclared`.
+    without a column of their own are kept as JSON in `undeclared`. `typed_state` is the state as
+    the item's types give it: the string `type` in its data, else the string state_type.
     """
     decoded = lines.withColumns(
         {
@@ -154,17 +159,17 @@ def decode_export(lines: DataFrame) -> DataFrame:
             "nested": nested_attributes("body", _ATTRIBUTES.names),
         }
     )
-    special = {
-        "line_id": "line_id",
+    columns = {name: f"line.item.{name}" for name in LISTINGS.columns} | {
         "listing_id": "nullif(line.item.listing_id, '')",
         "segment": "coalesce(nullif(line.item.segment, ''), nullif(line.item.SK, ''))",
-        "data": "if(line.item IS NULL, NULL, nested.data)",
-        "undeclared": "if(line.item IS NULL, NULL, nested.undeclared)",
+        "data": "nested.data",
+        "undeclared": "nested.undeclared",
+        "typed_state": "coalesce(line.item.data.type, line.item.state_type)",
     }
-    columns = [f"{special.get(name, 'line.item.' + name)} AS {name}" for name in EXPORT_ITEMS.columns]
-    status = f"""CASE WHEN NOT line.is_json THEN 'bad_json'
-                      WHEN line.item IS NULL THEN 'no_item'
-                      WHEN {special["listing_id"]} IS NULL OR {special["segment"]} IS NULL
-                          THEN 'no_key'
-                      ELSE 'ok' END AS status"""
-    return decoded.selectExpr(*columns, status, "file_name", "body")
+    columns["status"] = f"""CASE
+        WHEN NOT line.is_json THEN 'bad_json'
+        WHEN line.item IS NULL THEN 'no_item'
+        WHEN {columns["listing_id"]} IS NULL OR {columns["segment"]} IS NULL THEN 'no_key'
+        ELSE 'ok' END"""
+    named = (f"{sql} AS {name}" for name, sql in columns.items())
+    return decoded.selectExpr(*lines.columns, *named)

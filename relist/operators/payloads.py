@@ -68,7 +68,8 @@ def prune_top_level(rows: DataFrame, rules: tuple[str, ...] = tuple(TOP_LEVEL_RU
     return (
         rows.withColumn("content", once(payload("data", "map<string,variant>")))
         .where("content IS NOT NULL")
-        .selectExpr(*_others(rows), "size(content) AS had", f"explode(map({by_rule})) AS (rule, kept)")
+        .selectExpr("*", "size(content) AS had")
+        .selectExpr("*", f"explode(map({by_rule})) AS (rule, kept)")
         .selectExpr(
             *_others(rows),
             "rule",

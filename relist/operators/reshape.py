@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relist.functions.cleaning import catalog_attributes
@@ -18,7 +18,7 @@ from relist.functions.states import (
     reasons,
 )
 from relist.functions.times import utc_text
-from relist.functions.values import null_if_empty, stable_hashes
+from relist.functions.values import json_text, null_if_empty, stable_hashes
 from relist.model import (
     AMENITIES,
     ATTRIBUTES,
@@ -30,7 +30,7 @@ from relist.model import (
     STATE,
     Country,
 )
-from relist.operators.history import SEGMENT_KEY, in_segments
+from relist.operators.history import SEGMENT_KEY, data_of, in_segments
 from relist.operators.keys import last_per_key
 from relist.sources.tables import CATALOG
 
@@ -58,63 +58,46 @@ def catalog_rows(
     country: Country,
     states: StateMap | None,
     segments: Sequence[str] = CATALOG_SEGMENTS,
+    *,
     clean_attributes: bool = True,
+    state_column: str | None = None,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Current rows of `segments` as catalog rows. All segments share one pass, without a shuffle.
 
     `current` needs the `carried_columns`, and STATE needs `states`. The `extra` columns pass
-    through. A source whose attributes are typed already can skip their cleaning.
+    through. A source with types needs less guessing: it can skip the cleaning of attributes, or
+    name a `state_column` that spares searching the payload for the state.
     """
-    rows = current
+    rows, changes = current, {}
     if AMENITIES in segments:
-        rows = _unwrap_amenities(rows)
+        changes[AMENITIES] = {"data": F.to_json(null_if_empty(read_payload("data", [TEXT])))}
     if ATTRIBUTES in segments and clean_attributes:
-        rows = _change(rows, ATTRIBUTES, {"data": catalog_attributes(F.expr(_data_of(ATTRIBUTES)))})
+        changes[ATTRIBUTES] = {"data": catalog_attributes(F.expr(data_of(ATTRIBUTES)))}
     if METADATA in segments:
-        rows = _tidy_metadata(rows)
+        changes[METADATA] = {
+            "published_at": F.expr("coalesce(published_at, first_published_at)"),
+            "hashes": null_if_empty(stable_hashes("hashes")),
+        }
     if STATE in segments:
-        rows = _map_state(rows, states)
-
-    columns = []
-    for name in carried_columns(segments):
-        without = ", ".join(f"'{s}'" for s in segments if name not in CARRIED_COLUMNS[s])
-        columns.append(f"if(segment IN ({without}), NULL, {name}) AS {name}" if without else name)
-    keyed = rows.withColumn("catalog_id", country.prefixed("listing_id"))
-    return keyed.selectExpr(*CATALOG.key, *columns, *extra)
-
-
-def _data_of(segment: str) -> str:
-    return f"if(segment = '{segment}', data, NULL)"
-
-
-def _change(rows: DataFrame, segment: str, values: Mapping[str, Column]) -> DataFrame:
-    """Set columns in the rows of one segment only."""
-    applies = F.expr(f"segment = '{segment}'")
-    return rows.withColumns(
-        {name: F.when(applies, value).otherwise(F.expr(name)) for name, value in values.items()}
-    )
-
-
-def _unwrap_amenities(rows: DataFrame) -> DataFrame:
-    names = null_if_empty(read_payload("data", [TEXT]))
-    return _change(rows, AMENITIES, {"data": F.to_json(names)})
-
-
-def _tidy_metadata(rows: DataFrame) -> DataFrame:
-    values = {
-        "published_at": F.expr("coalesce(published_at, first_published_at)"),
-        "hashes": null_if_empty(stable_hashes("hashes")),
-    }
-    return _change(rows, METADATA, values)
-
-
-def _map_state(rows: DataFrame, states: StateMap) -> DataFrame:
-    read = rows.withColumn("members", read_payload(_data_of(STATE), STATE_SHAPE | REASON_SHAPE))
-    read = read.withColumn("reasons", reasons("members"))
-    state = F.nvl(first_found("members", STATE_PLACES), "state_type")
-    mapped = _change(read, STATE, {"state_type": states.mapped(state)})
-    return _change(mapped, STATE, {"data": F.expr("to_json(struct(state_type AS type, reasons))")})
+        rows = rows.withColumn("members", read_payload(data_of(STATE), STATE_SHAPE | REASON_SHAPE))
+        found = F.coalesce(first_found("members", STATE_PLACES), "state_type")
+        state = states.mapped(state_column or found)
+        data = F.struct(state.alias("type"), reasons("members").alias("reasons"))
+        changes[STATE] = {"state_type": state, "data": json_text(data)}
+
+    values = {"catalog_id": country.prefixed("listing_id")}
+    for segment, changed in changes.items():
+        applies = F.expr(f"segment = '{segment}'")
+        for name, value in changed.items():
+            values[name] = F.when(applies, value).otherwise(values.get(name, F.expr(name)))
+    carried = (_where_carried(name, segments) for name in carried_columns(segments))
+    return rows.withColumns(values).selectExpr(*CATALOG.key, *carried, *extra)
+
+
+def _where_carried(name: str, segments: Sequence[str]) -> str:
+    without = ", ".join(f"'{each}'" for each in segments if name not in CARRIED_COLUMNS[each])
+    return f"if(segment IN ({without}), NULL, {name}) AS {name}" if without else name
 
 
 def source_references(references: DataFrame) -> DataFrame:

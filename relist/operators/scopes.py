@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from relist.model import CLIENT_PREFIX, REFERENCE_PREFIX, Country
 from relist.operators.history import History, in_segments
-from relist.operators.keys import among, stacked
+from relist.operators.keys import among, listed, stacked
 
 # A scope that covers everything meets the listings in this many separate buckets.
 _BUCKETS = 4096
@@ -43,10 +42,7 @@ def client_ids(run_scopes: DataFrame, name: str) -> DataFrame:
 
 def _typed_ids(spark: SparkSession, ids: Sequence[str], column: str) -> DataFrame | None:
     usable = sorted({text.strip(" ") for text in ids} - {""})
-    if not usable:
-        return None
-    listed = F.from_json(F.lit(json.dumps(usable)), "array<string>")
-    return spark.tvf.explode(listed).toDF(column)
+    return listed(spark, column, usable) if usable else None
 
 
 @dataclass(frozen=True)
@@ -150,7 +146,7 @@ def resolve_scopes(run_scopes: DataFrame, history: History) -> DataFrame:
                      WHEN {_has_usable("client")} THEN 'clients' ELSE 'all' END AS basis"""
     bases = run_scopes.groupBy("scope_name").agg(F.expr(basis))
     ids = _usable_ids(run_scopes).distinct()
-    listed = ids.where("id_kind = 'listing'").selectExpr(
+    named = ids.where("id_kind = 'listing'").selectExpr(
         "scope_name", "id AS listing_id", "'listings' AS basis"
     )
     clients = among(ids.where("id_kind = 'client'"), "scope_name", bases.where("basis = 'clients'"))
@@ -161,4 +157,4 @@ def resolve_scopes(run_scopes: DataFrame, history: History) -> DataFrame:
         "*", f"explode(sequence(0, {_BUCKETS - 1})) AS bucket"
     )
     bucketed = history.listings().selectExpr("*", f"pmod(hash(listing_id), {_BUCKETS}) AS bucket")
-    return stacked([listed, owned, bucketed.join(unlimited, "bucket").drop("bucket")])
+    return stacked([named, owned, bucketed.join(unlimited, "bucket").drop("bucket")])

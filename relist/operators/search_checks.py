@@ -24,7 +24,7 @@ from relist.model import (
 )
 from relist.operators.documents import documents_of, image_count
 from relist.operators.history import History
-from relist.operators.keys import stacked
+from relist.operators.keys import listed, stacked
 
 # The compared fields of each pairing, as (source value, document value).
 CATALOG_FIELDS = {
@@ -101,7 +101,12 @@ def pair_catalog(
 
 
 def _source_fields(history: History, states: StateMap) -> DataFrame:
-    parts = {METADATA: ["version"], STATE: ["data"], PRICE: ["data"], ATTRIBUTES: ["data", "category"]}
+    parts = {
+        METADATA: ["version"],
+        STATE: ["data"],
+        PRICE: ["data"],
+        ATTRIBUTES: ["data", "category"],
+    }
     listings = history.assembled(parts).where("metadata IS NOT NULL")
     read = with_payload_state(listings, "state.data").withColumns(
         {
@@ -136,7 +141,7 @@ def mismatches_by_field(pairing: DataFrame, fields: dict[str, tuple[str, str]])
 
 def _with_every_section(rows: DataFrame) -> DataFrame:
     """Add rows that count nowhere, so that a section without any rows shows its zeros."""
-    return stacked([rows, rows.sparkSession.sql(f"SELECT explode(array{SECTIONS}) AS section")])
+    return stacked([rows, listed(rows.sparkSession, "section", SECTIONS)])
 
 
 _PRESENCE_COUNTS = (
@@ -189,7 +194,7 @@ def presence(
 
     No source payload is read, which makes this far cheaper than comparing fields.
     """
-    expected = history.keys([MEDIA, METADATA]).selectExpr("listing_id", "segment", "true AS expected")
+    expected = history.keys([MEDIA, METADATA]).selectExpr("*", "true AS expected")
     segment = f"if(sk = '{MEDIA_DOCUMENT}', '{MEDIA}', '{METADATA}') AS segment"
     published = (
         history.restrict(documents.where(country.has_document()), "pk")

@@ -124,24 +124,30 @@ def truncate(table: KeyedTable) -> Result:
 
 
 # What an agency's account counts, in order.
-ACCOUNT_ITEMS = ("listings", "catalog_rows", "reference_rows", "documents_removed", "documents_left")
+ACCOUNT_ITEMS = (
+    "listings",
+    "catalog_rows",
+    "reference_rows",
+    "documents_removed",
+    "documents_left",
+)
 
 
 @job
 def offboard(run: Run, client_ids: DataFrame, status: str = LISTING_UPDATED) -> Result:
-    """Remove agencies from the catalog, the lookup table and search. The details account for each."""
+    """Remove agencies from all three targets. The details are an account per agency."""
     scope = Scope(client_ids=client_ids)
     if not scope.has_ids():
         return Result(Outcome.REFUSED, details=_accounts(client_ids, []))
     owned = run.select(scope).listings
     documents = run.search.read().join(owned, F.expr("pk = listing_id"))
-    segments = country_rows(run.catalog.read(), run.country).drop("client_id").join(owned, "listing_id")
+    segments = country_rows(run.catalog.read(), run.country).drop("client_id")
     references = scopes.lookup_rows_of(run.lookup.read(), run.country, scope)
 
     (announced, removed), from_catalog, from_lookup = concurrently(
         run.spark,
         lambda: _withdraw(run, owned, status),
-        lambda: run.catalog.delete(segments, carry=["client_id"]),
+        lambda: run.catalog.delete(segments.join(owned, "listing_id"), carry=["client_id"]),
         lambda: run.lookup.delete(references, carry=["client_id"]),
     )
     fate = f"if(sk = '{CATALOG_DOCUMENT}', 'documents_removed', 'documents_left')"

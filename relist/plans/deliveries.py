@@ -59,7 +59,8 @@ def _deliver_per_segment(
         narrowed.write.parquet(f"{folder}/rows-{quote(str(segment), safe='')}")
 
     # One row per table to be written, holding its schema: a plan can't be made without it.
-    schemas = fill.groupBy(segment_column).agg(F.expr(f"collect_list(if(kept, {name_column}, NULL))"))
+    kept_names = F.expr(f"collect_list(if(kept, {name_column}, NULL))")
+    schemas = fill.groupBy(segment_column).agg(kept_names)
     concurrently(rows.sparkSession, *(partial(deliver, *schema) for schema in schemas.collect()))
 
 

@@ -42,9 +42,11 @@ def ingest(lines: DataFrame, items_table: str | None, quarantine_table: str) ->
 def migrate_export(
     run: Run, lines: DataFrame, quarantine_table: str, items_table: str | None = None
 ) -> Result:
-    """Put the current rows of an export into the catalog. Of two equal writes the later line wins."""
+    """Put an export's current rows into the catalog. Of two equal writes the later line wins."""
     loaded = ingest(lines, items_table, quarantine_table)
-    history = History(loaded.details.where("status = 'ok'"), order=("row_time", "version", "line_id"))
-    change = stage_segments(run, history, carry=["line_id"]).commit()
+    items = loaded.details.where("status = 'ok'")
+    history = History(items, order=("row_time", "version", "line_id"))
+    carry = ["line_id", "typed_state"]
+    change = stage_segments(run, history, carry=carry, state_column="typed_state").commit()
     counts = loaded.counts | change.metrics
     return replace(loaded, outcome=Outcome.MIGRATED, counts=counts, changes=by_table(change))

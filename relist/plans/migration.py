@@ -18,7 +18,7 @@ from relist.model import (
 from relist.operators import reshape, scopes
 from relist.operators.catalog_checks import country_rows, missing_keys
 from relist.operators.history import History
-from relist.operators.keys import among, not_among, stacked
+from relist.operators.keys import among
 from relist.operators.progress import log_gaps
 from relist.operators.scopes import EVERYTHING, Scope
 from relist.plans.run import Outcome, Result, Run, by_table, job, log
@@ -69,8 +69,12 @@ def stage_segments(
     segments: Sequence[str] = CATALOG_SEGMENTS,
     clean_first: bool = False,
     carry: Sequence[str] = (),
+    state_column: str | None = None,
 ) -> Change:
-    """Stage the catalog rows of a history: one scan and one shuffle for all segments."""
+    """Stage the catalog rows of a history: one scan and one shuffle for all segments.
+
+    The `carry` columns of the history can be read from the change; one may be the `state_column`.
+    """
     # Rows without a segment stay in, so that the key check fails on them.
     wanted = ", ".join(f"'{segment}'" for segment in segments)
     source = replace(history, rows=history.rows.where(f"segment IS NULL OR segment IN ({wanted})"))
@@ -80,6 +84,7 @@ def stage_segments(
         run.states if STATE in segments else None,
         segments,
         clean_attributes=not run.typed_source,
+        state_column=state_column,
         extra=carry,
     )
     cleared = None
@@ -107,7 +112,8 @@ def _stage_references(
     change = run.lookup.stage(rows, clearing=cleared, tally={REFERENCES_STEP: "true"})
     if listings is not None:
         expected = rows.select("catalog_id").distinct()
-        _require_none(not_among(expected, "catalog_id", change.puts.select("catalog_id").distinct()))
+        written = change.puts.select("catalog_id").distinct()
+        _require_none(expected.join(written, "catalog_id", "left_anti").dropna())
     return change
 
 

@@ -48,7 +48,8 @@ def validate_catalog(run: Run, scope: Scope = EVERYTHING) -> Result:
         lambda: _report_states(run, history, target, folder),
         lambda: write_reports(run.spark, folder, shapes),
     )
-    return Result(Outcome.VALIDATED, keys.metrics | states.metrics, details=keys.rows, report=folder)
+    counts = keys.metrics | states.metrics
+    return Result(Outcome.VALIDATED, counts, details=keys.rows, report=folder)
 
 
 def _report_keys(
@@ -90,11 +91,11 @@ def validate_search(run: Run, scope: Scope = EVERYTHING) -> Result:
     """
     folder = run.new_report("search")
     history = run.history.only(run.select(scope).listings)
-    documents = run.search.read()
+    search = run.search.read()
     media, catalog = concurrently(
         run.spark,
-        lambda: materialize(search_checks.pair_media(history, documents, run.country)),
-        lambda: materialize(search_checks.pair_catalog(history, documents, run.country, run.states)),
+        lambda: materialize(search_checks.pair_media(history, search, run.country)),
+        lambda: materialize(search_checks.pair_catalog(history, search, run.country, run.states)),
     )
     pairings = {
         "media": (media.rows, search_checks.MEDIA_FIELDS),

@@ -185,7 +185,8 @@ WITH_COMPARISONS = f"""{WITH_SOURCE}, country_documents AS MATERIALIZED (
 
 def typed_string(value: str, tag: str = "S") -> str:
     """What a typed value holds under `tag`, if that is its only member and a string."""
-    return f"""CASE WHEN json_keys({value}) = ['{tag}'] AND json_type({value}, '$.{tag}') = 'VARCHAR'
+    return f"""CASE
+        WHEN json_keys({value}) = ['{tag}'] AND json_type({value}, '$.{tag}') = 'VARCHAR'
         THEN ({value}) ->> '$.{tag}' END"""
 
 

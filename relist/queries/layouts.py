@@ -78,11 +78,12 @@ def align_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For five planned writes: whether each key column exists and is never null."""
     references = rehearsal.read_as_stored(spark, data_dir, REFERENCES.name)
+    lookup = rehearsal.read_as_stored(spark, data_dir, LOOKUP.name)
     items = layouts.export_attributes(rehearsal.read(spark, data_dir, EXPORT_LINES), SEGMENT_KEY)
     planned = {
         "references": (references, ["pk", "sk"]),
         "references_by_listing": (references, ["listing_id", "client_id"]),
-        "target_references": (rehearsal.read_as_stored(spark, data_dir, LOOKUP.name), ["catalog_id"]),
+        "target_references": (lookup, ["catalog_id"]),
         "legacy": (_typed_source(spark, data_dir), SEGMENT_KEY),
         "export": (items, SEGMENT_KEY),
     }

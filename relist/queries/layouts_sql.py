@@ -44,7 +44,8 @@ SELECT 'SA', listing_id, sk, NULL, client_id, NULL, created_at, updated_at, desc
 FROM (SELECT DISTINCT * FROM legacy_segments WHERE sk IN {SIX_SEGMENTS})"""
 
 _TYPED_ATTRIBUTES = """(
-    SELECT DISTINCT *, data.struct AS fields FROM legacy_segments WHERE sk = 'SEGMENT#ATTRIBUTES')"""
+    SELECT DISTINCT *, data.struct AS fields
+    FROM legacy_segments WHERE sk = 'SEGMENT#ATTRIBUTES')"""
 
 UNWRAPPED_NUMBERS = f"""
 SELECT listing_id, fields.plot_size.long AS plot_size,

@@ -17,7 +17,7 @@ from relist.model import (
     Country,
     segment_name,
 )
-from relist.operators.keys import stacked
+from relist.operators.keys import listed, stacked
 from relist.operators.progress import log_gaps
 from relist.operators.scopes import Scope
 from relist.plans import ingestion, migration
@@ -59,7 +59,8 @@ def _migrate_segment(spark: SparkSession, data_dir: str, segment: str) -> Change
 
 def migrate_country(spark: SparkSession, data_dir: str, country: str = " ae ") -> DataFrame:
     """Migrate a whole country; list both targets with each row inserted, replaced or kept."""
-    return _both_tables(migration.migrate(rehearsal.new_run(spark, data_dir, Country.parse(country))))
+    run = rehearsal.new_run(spark, data_dir, Country.parse(country))
+    return _both_tables(migration.migrate(run))
 
 
 def clean_and_migrate_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +225,7 @@ def migrate_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("expected_pairs", "target_rows", "missing_pairs", "extra_pairs")
     if result.report is None:
         unknown = (f"cast(NULL AS bigint) AS {name}" for name in (*counts, "state_mismatches"))
-        return spark.sql(f"SELECT explode(array{CATALOG_SEGMENTS}) AS segment").selectExpr("*", *unknown)
+        return listed(spark, "segment", CATALOG_SEGMENTS).selectExpr("*", *unknown)
     mismatches = f"if(segment = '{STATE}', {result.counts['state_mismatches']:d}L, NULL)"
     per_segment = result.details.where("segment <> 'TOTAL'")
     return per_segment.selectExpr("segment", *counts, f"{mismatches} AS state_mismatches")
@@ -235,4 +236,5 @@ def upsert_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = rehearsal.read(spark, data_dir, CHANGES)
     result = migration.put_changes(rehearsal.new_run(spark, data_dir), changes)
     merged = result.changes[CATALOG.name].table_with_actions()
-    return merged.selectExpr(*CATALOG.key, "data", "created_at", "updated_at", "client_id", "action")
+    shown = ("data", "created_at", "updated_at", "client_id", "action")
+    return merged.selectExpr(*CATALOG.key, *shown)

@@ -40,10 +40,11 @@ def stream_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_search_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tombstones of listings that were deleted and didn't return, and whether search has them."""
+    """The tombstones of listings that were deleted for good, and whether search has them."""
     feed, table = _feed_and_table(spark, data_dir, search.OPEN_TOMBSTONES)
     search.sync_tombstones(feed, table, FLAT_COUNTRY).awaitTermination()
-    return flag_existing(table.read(), rehearsal.read(spark, data_dir, SEARCH), SEARCH.key, "existed")
+    published = rehearsal.read(spark, data_dir, SEARCH)
+    return flag_existing(table.read(), published, SEARCH.key, "existed")
 
 
 def stream_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:

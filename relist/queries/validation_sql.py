@@ -67,7 +67,7 @@ def _shape_check(segment: str, name: str, condition: str) -> str:
 FROM with_payloads WHERE segment = 'SEGMENT#{segment}' AND ({condition})"""
 
 
-_HAS_NOISY_DIGEST = "coalesce(hashes['media'], hashes['quality_score'], hashes['compliance']) NOTNULL"
+_NOISY_DIGEST = "coalesce(hashes['media'], hashes['quality_score'], hashes['compliance'])"
 _STATES_AGREE = f"lower(state_type) = lower({text('payload', 'type')})"
 
 SHAPE_COUNTS = f"""{WITH_SOURCE}, with_payloads AS MATERIALIZED (
@@ -82,7 +82,7 @@ FROM six_segments LEFT JOIN country_catalog USING (segment) GROUP BY segment
 {_shape_check("PRICE", "data_present", "data NOTNULL")}
 {_shape_check("PRICE", "price_type_present", "price_type NOTNULL")}
 {_shape_check("METADATA", "hashes_present", "hashes NOTNULL")}
-{_shape_check("METADATA", "excluded_keys_present", _HAS_NOISY_DIGEST)}
+{_shape_check("METADATA", "excluded_keys_present", _NOISY_DIGEST + " NOTNULL")}
 {_shape_check("STATE", "state_type_present", "state_type NOTNULL")}
 {_shape_check("STATE", "state_type_equals_data_type", _STATES_AGREE)}"""
 

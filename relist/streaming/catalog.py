@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relist.functions.states import StateMap, with_payload_state
 from relist.model import CATALOG_SEGMENTS, STATE, Country
-from relist.operators.history import in_segments
+from relist.operators.history import data_of, in_segments
 from relist.sources.keyed_table import DELETED, KeyedTable
 from relist.sources.tables import CATALOG, LONG
 from relist.streaming.feed import Feed, last_changes
@@ -27,7 +27,7 @@ def sync_catalog(
     """
 
     def apply(updates: DataFrame) -> None:
-        read = with_payload_state(updates, f"if(segment = '{STATE}', data, NULL)")
+        read = with_payload_state(updates, data_of(STATE))
         values = {
             "catalog_id": country.prefixed("listing_id"),
             "state_type": states.mapped("payload_state"),

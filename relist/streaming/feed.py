@@ -37,8 +37,8 @@ class Feed:
     def changes(self) -> DataFrame:
         # A pattern that matches just the path lets Spark follow a single file as well as a folder.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(CHANGES.schema)
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(f"{parent}{slash}{{{name}}}")
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.schema(CHANGES.schema).parquet(f"{parent}{slash}{{{name}}}")
 
     def start(self, updates: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch of new or updated rows to `apply`."""

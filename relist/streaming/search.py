@@ -11,9 +11,9 @@ from pyspark.sql.types import BooleanType
 
 from relist.functions.payloads import BIGINT, TEXT, read_payload
 from relist.functions.states import StateMap, with_payload_state
-from relist.model import ATTRIBUTES, METADATA, PRICE, STATE, Country, segment_name
+from relist.model import ATTRIBUTES, METADATA, PRICE, STATE, Country
 from relist.operators.documents import LISTING_UPDATED, tombstones
-from relist.operators.history import History, in_segments, side_by_side
+from relist.operators.history import History, in_segments, part_name, side_by_side
 from relist.operators.keys import among
 from relist.sources.folders import materialize
 from relist.sources.keyed_table import DELETED, KeyedTable
@@ -71,7 +71,7 @@ def sync_search_fields(
 
     def apply(updates: DataFrame) -> None:
         values = [
-            f"if({segment_name(segment).lower()} IS NULL, before.{name}, {name}) AS {name}"
+            f"if({part_name(segment)} IS NULL, before.{name}, {name}) AS {name}"
             for name, segment in _SUPPLIERS.items()
         ]
         gone = f"NOT coalesce(metadata.op <> 'REMOVE', before.listed, false) AS {DELETED}"

@@ -190,7 +190,8 @@ def prune_payload_deep(data_dir):
     for row in current_rows(data_dir):
         if isinstance(value := payload(row["data"]), (dict, list)):
             kept = pruned(value)
-            yield pick(row, "listing_id segment") | {"data": kept, "leaf_paths": sorted(scalars(kept))}
+            paths = sorted(scalars(kept))
+            yield pick(row, "listing_id segment") | {"data": kept, "leaf_paths": paths}
 
 
 def prune_payload_top_level(data_dir):
@@ -247,9 +248,9 @@ def migrate_attributes(data_dir):
     for row in current_rows(data_dir, "ATTRIBUTES"):
         value = rewrite(pruned(payload(row["data"])), unwrapped)
         if (street := opened(at(value, "street"), dict)) is not None:
-            direction = text(street.get("Direction"))
+            heading = text(street.get("Direction"))
             value["street"] = without_null_members(
-                {"width": integer(street.get("Width")), "direction": direction and direction.lower()}
+                {"width": integer(street.get("Width")), "direction": heading and heading.lower()}
             )
         value = rewrite(coerced(value), lambda node: Decimal(node) if type(node) is int else node)
         yield pick(row, "segment bathrooms bedrooms category type created_at updated_at") | {
@@ -360,7 +361,8 @@ def _image(stored):
         "watermarked": marked,
         "source": {"url": first(text(at(image, "source.url")), original)},
         "sizes": dict.fromkeys(
-            ("full", "medium", "mobile", "small", "thumbnail"), size | {"jpg": marked, "webp": marked}
+            ("full", "medium", "mobile", "small", "thumbnail"),
+            size | {"jpg": marked, "webp": marked},
         ),
     }
 
@@ -404,7 +406,9 @@ def _attribute_members(row):
             name: first(row.get(name), text(at(root, name)))
             for name in ("bathrooms", "bedrooms", "category", "type")
         },
-        **_read_each(root, lambda v: integer(v, 32), "age number_of_floors parking_slots plot_size"),
+        **_read_each(
+            root, lambda value: integer(value, 32), "age number_of_floors parking_slots plot_size"
+        ),
         **_read_each(root, flag, "has_garden has_kitchen has_parking_on_site"),
         **_read_each(
             root,
@@ -418,7 +422,10 @@ def _attribute_members(row):
         "title": _read_each(title, text, "ar en"),
         "street": None
         if street is None
-        else {"width": integer(street.get("Width"), 32), "direction": text(street.get("Direction"))},
+        else {
+            "width": integer(street.get("Width"), 32),
+            "direction": text(street.get("Direction")),
+        },
     }
 
 

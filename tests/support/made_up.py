@@ -112,10 +112,10 @@ _WORDS = [
 ]
 _NUMBERS = [0, 3, -7, 12.5, -0.5, 80.0, 2**31, 2**53 + 1, 2**63 - 1, 2**63, 1e16]
 _BROKEN = [None, "", " ", "null", "{", '{"type":"li', '{"a":1}}', '{"a":1}{"b":2}', "[1]]", "1,2"]
-_ATTRIBUTES = """age available_from bathrooms bedrooms category developer finishing_type floor_number
+_ATTRIBUTES = """age available_from bathrooms bedrooms category developer finishing_type
     furnishing_type has_garden has_kitchen has_parking_on_site land_number living_rooms size type
     moj_deed_location_description number_of_floors owner_name parking_slots plot_number plot_size
-    project_status uae_emirate unit_number ai_content_used Size a/b~c""".split()
+    floor_number project_status uae_emirate unit_number ai_content_used Size a/b~c""".split()
 _PRICES = """type FilterAmount SortAmount downpayment number_of_mortgage_years number_of_cheques
     minimal_rental_period utilities_inclusive on_request""".split()
 
@@ -126,7 +126,8 @@ class Oddities(random.Random):
     def anything(self, depth=2):
         kind = self.randrange(9 if depth else 6)
         if kind < 6:
-            return self.choice([_WORDS, _WORDS, _WORDS, _NUMBERS, _NUMBERS, [True, False, None]][kind])
+            scalars = [_WORDS, _WORDS, _WORDS, _NUMBERS, _NUMBERS, [True, False, None]]
+            return self.choice(scalars[kind])
         if kind == 6:
             return [self.anything(depth - 1) for _ in range(self.randrange(3))]
         names = ["long", "double"] if kind == 7 else ["int", "en", "age", "has_garden", "", "*"]
@@ -218,14 +219,15 @@ class Oddities(random.Random):
     def typed(self, value):
         """A value as the key-value store exports it, now and then malformed."""
         if self.random() < 0.05:
-            malformed = [{"S": 1}, {"N": "x"}, {"N": 1}, {"S": "a", "N": "1"}, {"SS": ["a", 1]}, "a"]
-            return self.choice([*malformed, {}, {"B": "AAE="}, {"SS": ["b", "a"]}, {"N": "-00.0"}])
+            wrong = [{"S": 1}, {"N": "x"}, {"N": 1}, {"S": "a", "N": "1"}, {"SS": ["a", 1]}, "a"]
+            return self.choice([*wrong, {}, {"B": "AAE="}, {"SS": ["b", "a"]}, {"N": "-00.0"}])
         if isinstance(value, dict):
             return {"M": {name: self.typed(member) for name, member in value.items()}}
         if isinstance(value, list):
             return {"L": [self.typed(element) for element in value]}
         if value is None or isinstance(value, (bool, str)):
-            return {"NULL": True} if value is None else {"S" if type(value) is str else "BOOL": value}
+            tag = "S" if isinstance(value, str) else "BOOL"
+            return {"NULL": True} if value is None else {tag: value}
         return {"N": self.choice([f"{int(value)}", f"{value:.2f}", "0.1234567890123456789012"])}
 
     def export_line(self, listing_id):
@@ -234,7 +236,7 @@ class Oddities(random.Random):
             "listing_id": listing_id,
             self.choice(["segment"] * 4 + ["SK"]): self.choice([f"SEGMENT#{name}"] * 9 + [""]),
             "version": self.randrange(3),
-            "data": {"type": self.choice([*_STATES, None])} if name == "STATE" else self.content(name),
+            "data": self.content(name),
             "client_id": self.choice(_CLIENTS),
             "state_type": self.choice(_STATES),
             **{column: self.choice(_TIMES) for column in ("created_at", "updated_at")},
@@ -246,7 +248,8 @@ class Oddities(random.Random):
 
     def search_body(self, kind):
         if kind == "media":
-            return self.some(client_id=self.choice([*_CLIENTS, 8]), images=self.several(self.anything))
+            client = self.choice([*_CLIENTS, 8])
+            return self.some(client_id=client, images=self.several(self.anything))
         return self.some(
             client=self.some(id=self.choice(_CLIENTS)),
             updatedAt=self.choice([None, self.choice(_TIMES)]),
@@ -259,7 +262,8 @@ class Oddities(random.Random):
 def odd_rows(seed, listings=80):
     """Rows for every table that keep the tables' promises and nothing more."""
     odd = Oddities(seed)
-    ids = [f"L{number}" for number in range(listings)] + ["", "l1", "AE#L1", "L 1", "عقار", "😀", "￮"]
+    ids = [f"L{number}" for number in range(listings)]
+    ids += ["", "l1", "AE#L1", "L 1", "عقار", "😀", "￮"]
     known = [*ids, "gone", "lost"]
 
     def few(values, share=0.75):
@@ -294,7 +298,7 @@ def odd_rows(seed, listings=80):
         for version in range(60 if each == "L0" else odd.randint(1, 3))
     ]
     changes = [
-        change(number, odd.choice(["L0", *odd.sample(known, 2)]), name, op, minute, delay, data(name))
+        change(number, odd.choice(["L0", odd.choice(known)]), name, op, minute, delay, data(name))
         for number in range(8 * listings)
         for name, op in [(odd.choice(_SEGMENTS), odd.choice(["INSERT", "MODIFY", "REMOVE"]))]
         for minute, delay in [(odd.choice([0, 0.01, 59.999, 60, 900]), odd.choice([0, 10, 10.001]))]

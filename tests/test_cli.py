@@ -145,7 +145,7 @@ def test_an_export_folder_is_migrated(launch, tmp_path):
     assert (counts["PRICE"], counts["quarantined"]) == (1, 1)
 
 
-def test_a_stream_s_catalog_can_be_delivered_under_other_key_names(spark, launch, data_dir, tmp_path):
+def test_a_synced_catalog_can_be_delivered_under_other_keys(spark, launch, data_dir, tmp_path):
     feed = (f"--FEED={data_dir}/segment_changes.parquet", f"--CHECKPOINT={tmp_path}/checkpoint")
     launch("stream", "--KEEP=catalog", f"--TABLE={tmp_path}/catalog", *feed)
     layout = ("--HASH_KEY=PK", "--RANGE_KEY=SK", f"--OUTPUT_DIR={tmp_path}/out")

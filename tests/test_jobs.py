@@ -29,7 +29,7 @@ def world(tmp_path_factory):
     return made_up.write_tables(
         tmp_path_factory.mktemp("world"),
         listing_segments=[
-            segment("A", "METADATA", client_id="7", first_published_at=MARCH, hashes={"media": "m"}),
+            segment("A", "METADATA", client_id="7", first_published_at=MARCH, hashes={"media": ""}),
             segment("A", "STATE", data={"M": {"type": {"S": "Approved"}}, "stage": "x"}),
             segment("A", "PRICE", data={"amounts": {"sale": 5}}, client_id="7", quality_score=1.0),
             segment("A", "DESCRIPTION", data={"edited": True}, description={"en": "Flat"}),
@@ -75,7 +75,7 @@ def written(run):
 
 
 def contents(run):
-    return [row | {"of": table.spec.name} for table in targets(run) for row in rows_of(table.read())]
+    return [row | {"of": each.spec.name} for each in targets(run) for row in rows_of(each.read())]
 
 
 def with_source(run, rows, path):
@@ -89,7 +89,8 @@ def fail(*args, **kwargs):
 
 def test_a_migration_reshapes_counts_and_can_be_repeated(run):
     counts = migration.migrate(run).counts
-    steps = dict(REFERENCES=2, AMENITIES=0, ATTRIBUTES=0, DESCRIPTION=1, PRICE=1, METADATA=2, STATE=1)
+    steps = dict.fromkeys(["AMENITIES", "ATTRIBUTES"], 0)
+    steps |= {"REFERENCES": 2, "DESCRIPTION": 1, "PRICE": 1, "METADATA": 2, "STATE": 1}
     assert counts == steps
     rows = {
         row.pop("segment"): brute_force.without_null_members(row)
@@ -273,6 +274,6 @@ def test_the_search_report_lists_every_finding(run):
     assert listed("missing", "section", "listing_id") == [("catalog", "B"), ("media", "A")]
     assert listed("mismatches", "section", "listing_id") == [("catalog", "A"), ("media", "B")]
     by_field = listed("mismatches-by-field", "section", "field", "differing")
-    assert {("catalog", "price", 1), ("catalog", "state", 0), ("media", "images", 1)} < set(by_field)
+    assert {("catalog", "price", 1), ("catalog", "state", 0), ("media", "images", 1)} < {*by_field}
     assert ("media", 0, 1) in listed("summary", "section", "images", "oversized")
     assert written(run) == []

@@ -76,7 +76,8 @@ def test_attributes_are_pruned_unwrapped_respelled_and_coerced(evaluate):
         '{"size":{"long":null,"double":2.5},"x":[{"int":4}]}': '{"size":2.5,"x":[4]}',
         '{"street":{"Width":"8.9","Direction":"N"}}': '{"street":{"width":8,"direction":"n"}}',
         '{"street":"{Direction=N E, Width=}"}': '{"street":{"Direction":"N E","Width":0}}',
-        '{"age":["3"],"has_garden":"TRUE","rooms":"2"}': '{"age":[3],"has_garden":true,"rooms":"2"}',
+        '{"age":["3"],"bedrooms":"2"}': '{"age":[3],"bedrooms":"2"}',
+        '{"has_garden":"TRUE","has_kitchen":"no"}': '{"has_garden":true,"has_kitchen":"no"}',
         '{"title":{"en":"{a=1}"},"note":"{a=1, b}"}': '{"title":{"en":"{a=1}"},"note":"{a=1, b}"}',
         '{"size":"0.12345678901234567890123"}': '{"size":0.12345678901234567890123}',
         '{"a":[null]}': None,
@@ -138,7 +139,7 @@ def test_a_state_is_lower_cased_and_mapped_once(evaluate):
 
 def test_stages(evaluate):
     wanted = {"rejected": "draft", "live_x": "live", "draft_x": "draft_x", "": "", None: None}
-    assert evaluate(stage("data"), wanted) == wanted
+    assert evaluate(stage(F.col("data")), wanted) == wanted
 
 
 def test_the_built_in_renaming_is_the_agreed_one(sample_dir):

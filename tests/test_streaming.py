@@ -67,7 +67,8 @@ def follow_with_interruptions(spark, data_dir, folder, name):
         start(feed, CrashingTable(spark, spec, f"{folder}/table", seed), run).awaitTermination()
 
     # The second file overlaps both others, so that changes are redelivered in later batches.
-    made_up.write_table(f"{feed.path}/1.parquet", "segment_changes", changes[third // 2 : -third // 2])
+    middle = changes[third // 2 : -third // 2]
+    made_up.write_table(f"{feed.path}/1.parquet", "segment_changes", middle)
     made_up.write_table(f"{feed.path}/2.parquet", "segment_changes", changes[-third:])
     table = KeyedTable(spark, spec, f"{folder}/table", seed)
     stream = start(feed, table, run)
