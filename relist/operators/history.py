@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from relist.functions.times import row_time
 from relist.model import METADATA, segment_name
-from relist.operators.keys import among, last_per_key
+from relist.operators.keys import among, last_of
 
 SEGMENT_KEY = ["listing_id", "segment"]
 
+# The largest list of listing ids that is sent to every executor: about two million ids.
+SHORT_LIST_BYTES = 64 * 1024**2
+
 # The fields that a listing takes from whichever of its segments first has them.
 BASE_FIELDS = (
     "client_id",
@@ -70,20 +73,23 @@ class History:
     """
 
     rows: DataFrame
-    listing_ids: DataFrame | None = None
     order: tuple[str, ...] = ("row_time", "version")
+    listing_ids: DataFrame | None = None
+    list_is_short: bool = False
 
-    def only(self, listing_ids: DataFrame | None) -> History:
-        """The history of these listings, or of all for None."""
-        return replace(self, listing_ids=listing_ids)
-
-    def restrict(self, rows: DataFrame, column: str = "listing_id", prefix: str = "") -> DataFrame:
-        """The rows, of any table, that belong to the listings of this history.
+    def only(self, listing_ids: DataFrame | None, list_bytes: int | None = None) -> History:
+        """The history of these listings, or of all for None.
 
-        Reductions apply this to their result. Catalyst moves a list that is small enough to
-        broadcast down to the scan; a longer one meets rows that are already free of skew.
+        A list whose measured `list_bytes` are few is broadcast and filters rows as they are
+        scanned. Any other is joined to each reduction's result, which is already free of skew.
         """
-        return rows if self.listing_ids is None else among(rows, column, self.listing_ids, prefix)
+        is_short = list_bytes is not None and list_bytes <= SHORT_LIST_BYTES
+        ids = F.broadcast(listing_ids) if is_short else listing_ids
+        return replace(self, listing_ids=ids, list_is_short=is_short)
+
+    def restrict(self, rows: DataFrame, column: str = "listing_id") -> DataFrame:
+        """The rows, of any table, that belong to the listings of this history."""
+        return rows if self.listing_ids is None else among(rows, column, self.listing_ids)
 
     def writes(self, segments: Sequence[str] | None = None) -> DataFrame:
         """Every row as it is stored."""
@@ -91,30 +97,25 @@ class History:
 
     def keys(self, segments: Sequence[str] | None = None) -> DataFrame:
         """Each (listing_id, segment) once, with `source_rows`, the number of its rows."""
-        grouped = in_segments(self.rows, segments).groupBy(*SEGMENT_KEY)
-        return self.restrict(grouped.agg(F.expr("count(*) AS source_rows")))
+        return self._reduced(segments, SEGMENT_KEY, F.expr("count(*) AS source_rows"))
 
     def listings(self) -> DataFrame:
         """Each listing_id once."""
-        return self.restrict(self.rows.selectExpr("listing_id").distinct())
+        return self._reduced(None, ["listing_id"], F.expr("count(*)")).select("listing_id")
 
     def version_counts(self) -> DataFrame:
         """Each (listing_id, segment) once, with the number of its distinct `versions`."""
-        grouped = self.rows.groupBy(*SEGMENT_KEY)
-        return self.restrict(grouped.agg(F.expr("count(DISTINCT version) AS versions")))
+        return self._reduced(None, SEGMENT_KEY, F.expr("count(DISTINCT version) AS versions"))
 
-    def current(
-        self, segments: Sequence[str] | None = None, columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The key and `columns` (default: all) of the current rows; `row_time` may be named."""
-        if columns is None:
-            columns = [name for name in self.rows.columns if name not in SEGMENT_KEY]
-        return self.restrict(last_per_key(self._timed(segments), SEGMENT_KEY, self.order, columns))
+    def current(self, columns: Sequence[str]) -> DataFrame:
+        """The key and `columns` of every segment's current rows; `row_time` may be among them."""
+        reduced = self._reduced(None, SEGMENT_KEY, last_of(columns, self.order))
+        return reduced.selectExpr(*SEGMENT_KEY, "last.*")
 
     def current_of(self, segment: str, *columns: str) -> DataFrame:
         """listing_id and `columns` of one segment's current rows, partitioned by listing."""
-        rows = self._timed([segment])
-        return self.restrict(last_per_key(rows, ["listing_id"], self.order, columns))
+        reduced = self._reduced([segment], ["listing_id"], last_of(columns, self.order))
+        return reduced.selectExpr("listing_id", "last.*")
 
     def owners(self) -> DataFrame:
         """listing_id and the client_id of its current METADATA row. Former owners don't count."""
@@ -128,8 +129,8 @@ class History:
         It takes one shuffle, not a join per segment. Listings without any of the parts appear only
         on request.
         """
-        rows = self._timed(None if every_listing else list(parts))
-        return self.restrict(rows.groupBy("listing_id").agg(*side_by_side(parts, self.order)))
+        segments = None if every_listing else list(parts)
+        return self._reduced(segments, ["listing_id"], *side_by_side(parts, self.order))
 
     def base_fields(self, fields: Sequence[str] = BASE_FIELDS) -> DataFrame:
         """One row per listing over its current rows of any segment.
@@ -137,11 +138,16 @@ class History:
         `updated_at` is the greatest as text. Each of `fields` is its first non-null value, taking
         the rows by `created_at`, nulls last, and then by segment.
         """
-        current = self.current(columns=list(dict.fromkeys(["updated_at", "created_at", *fields])))
+        needed = {"updated_at", "created_at", *fields} if fields else {"updated_at"}
+        current = self.current(sorted(needed))
         place = "struct(created_at IS NULL, created_at, segment)"
         firsts = [f"min_by({name}, if({name} IS NULL, NULL, {place})) AS {name}" for name in fields]
         aggregates = map(F.expr, ["max(updated_at) AS updated_at", *firsts])
         return current.groupBy("listing_id").agg(*aggregates)
 
-    def _timed(self, segments: Sequence[str] | None) -> DataFrame:
-        return in_segments(self.rows, segments).withColumn("row_time", row_time())
+    def _reduced(
+        self, segments: Sequence[str] | None, key: Sequence[str], *aggregates: Column
+    ) -> DataFrame:
+        rows = self.writes(segments) if self.list_is_short else in_segments(self.rows, segments)
+        reduced = rows.withColumn("row_time", row_time()).groupBy(*key).agg(*aggregates)
+        return reduced if self.list_is_short else self.restrict(reduced)

@@ -29,21 +29,20 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def last_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """The key and `columns` (default: all) of each key's greatest row by `order`, nulls lowest.
+def last_of(columns: Sequence[str], order: Sequence[str]) -> Column:
+    """The aggregate `last`: a struct of `columns` from the greatest row by `order`, nulls lowest.
 
-    This is an aggregate rather than a window, so each task sends one row per key into the shuffle
-    however many rows the key has. It works on streams too.
+    Unlike a window, an aggregate lets each task send one row per key into the shuffle, however many
+    rows the key has. It works on streams too.
     """
-    if columns is None:
-        columns = [name for name in rows.columns if name not in key]
-    last = f"max_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS _last"
-    return rows.groupBy(*key).agg(F.expr(last)).selectExpr(*key, "_last.*")
+    return F.expr(f"max_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS last")
+
+
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The key and `columns` of each key's greatest row by `order`."""
+    return rows.groupBy(*key).agg(last_of(columns, order)).selectExpr(*key, "last.*")
 
 
 def among(rows: DataFrame, column: str, ids: DataFrame, prefix: str = "") -> DataFrame:

@@ -49,8 +49,8 @@ def _typed_ids(spark: SparkSession, ids: Sequence[str], column: str) -> DataFram
 class Scope:
     """The listings and the clients that a run is limited to.
 
-    Each list is a frame with the one column listing_id or client_id. None means that no such list
-    was given; an empty list matches nothing. With neither list, a run covers the whole country.
+    Each list is a frame whose first column is listing_id or client_id. None means that no such
+    list was given; an empty one matches nothing. With neither, a run covers the whole country.
     """
 
     listing_ids: DataFrame | None = None

@@ -55,7 +55,7 @@ def migrate(
     if REFERENCES_STEP in steps:
         stagings.append(partial(_stage_references, run, scope, selection.listings, clean_first))
     if segments:
-        history = run.history.only(selection.listings)
+        history = selection.of(run.history)
         stagings.append(partial(stage_segments, run, history, segments, clean_first))
     changes = concurrently(run.spark, *stagings)
     concurrently(run.spark, *(change.commit for change in changes))
@@ -79,7 +79,7 @@ def stage_segments(
     wanted = ", ".join(f"'{segment}'" for segment in segments)
     source = replace(history, rows=history.rows.where(f"segment IS NULL OR segment IN ({wanted})"))
     rows = reshape.catalog_rows(
-        source.current(columns=[*reshape.carried_columns(segments), *carry]),
+        source.current([*reshape.carried_columns(segments), *carry]),
         run.country,
         run.states if STATE in segments else None,
         segments,

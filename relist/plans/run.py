@@ -117,9 +117,12 @@ class Run:
         if scope.is_everything:
             return Selection(None)
         if scope.is_by_clients:
-            owned = materialize(owned_by(self.history, scope.client_ids))
-            return Selection(owned.rows, is_void=owned.count == 0)
-        return Selection(materialize(scope.listing_ids.distinct()).rows)
+            ids = owned_by(self.history, scope.client_ids)
+        else:
+            ids = scope.listing_ids.distinct()
+        chosen = materialize(ids, {"bytes": "coalesce(sum(octet_length(listing_id) + 16), 0)"})
+        is_void = scope.is_by_clients and not chosen.count
+        return Selection(chosen.rows, chosen.metrics["bytes"], is_void)
 
     def _target(self, spec: tables.TableSpec, name: str, seed: str | None) -> KeyedTable:
         return KeyedTable(self.spark, spec, self.locations.of(name), seed)
@@ -130,8 +133,12 @@ class Selection:
     """The listings of a scope, None for all. It is void if its clients own no listing."""
 
     listings: DataFrame | None
+    list_bytes: int | None = None
     is_void: bool = False
 
+    def of(self, history: History) -> History:
+        return history.only(self.listings, self.list_bytes)
+
 
 class Outcome(StrEnum):
     MIGRATED = "migrated"

@@ -39,7 +39,7 @@ def validate_catalog(run: Run, scope: Scope = EVERYTHING) -> Result:
     A scope restricts source and target alike. The details are the counts per segment.
     """
     folder = run.new_report("catalog")
-    history = run.history.only(run.select(scope).listings)
+    history = run.select(scope).of(run.history)
     target = catalog_checks.country_rows(run.catalog.read(), run.country)
     shapes = {"per-segment-shape": catalog_checks.shape_checks(history.restrict(target))}
     keys, states, _ = concurrently(
@@ -90,7 +90,7 @@ def validate_search(run: Run, scope: Scope = EVERYTHING) -> Result:
     A scope restricts source and target alike. The details are the summary.
     """
     folder = run.new_report("search")
-    history = run.history.only(run.select(scope).listings)
+    history = run.select(scope).of(run.history)
     search = run.search.read()
     media, catalog = concurrently(
         run.spark,

@@ -27,7 +27,7 @@ from relist.sources.tables import REFERENCES, RUN_SCOPES
 def latest_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every listing and segment, and how many versions it was chosen from."""
     history = rehearsal.history(spark, data_dir)
-    current = history.current(columns=["version", "updated_at", "row_time", "data"])
+    current = history.current(["version", "updated_at", "row_time", "data"])
     return current.join(history.version_counts(), SEGMENT_KEY)
 
 

@@ -10,7 +10,7 @@ from relist.queries import rehearsal
 
 
 def _current_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rehearsal.history(spark, data_dir).current(columns=["data"])
+    return rehearsal.history(spark, data_dir).current(["data"])
 
 
 def unwrap_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,4 +245,5 @@ class KeyedTable:
         if len(frames) == 1:
             return frames[0]
         numbered = [frame.selectExpr("*", f"{i} AS _patch") for i, frame in enumerate(frames)]
-        return last_per_key(stacked(numbered), self.key, ["_patch"]).drop("_patch")
+        values = [name for name in frames[0].columns if name not in self.key]
+        return last_per_key(stacked(numbered), self.key, ["_patch"], values)

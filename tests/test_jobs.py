@@ -8,14 +8,16 @@ from pathlib import Path
 import pytest
 
 from relist.model import CATALOG_SEGMENTS, PRICE
-from relist.operators import documents, reshape
+from relist.operators import documents, history, reshape
 from relist.operators.keys import BadKeyError
 from relist.operators.scopes import Scope
 from relist.plans import deletion, migration, publishing, validation
 from relist.plans.run import Outcome
 from relist.queries import rehearsal
+from relist.queries.migration import migrate_listing_scope
+from relist.queries.validation import validate_search_scope
 from relist.sources.keyed_table import KeyedTable
-from tests.support import brute_force, made_up
+from tests.support import brute_force, expected, made_up
 from tests.support.compare import assert_same_rows, report_rows, rows_of, values
 from tests.support.made_up import catalog_row, document, segment
 
@@ -140,6 +142,12 @@ def test_a_scoped_migration_fails_if_it_loses_a_listing(spark, run, monkeypatch)
     assert written(run) == []
 
 
+@pytest.mark.parametrize("query", [migrate_listing_scope, validate_search_scope])
+def test_the_length_of_an_id_list_changes_no_result(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(history, "SHORT_LIST_BYTES", -1)
+    expected.check(query, spark, odd_dir)
+
+
 def test_cleaning_first_removes_only_the_scope_s_leftovers(spark, run):
     migration.migrate(run, Scope.of(spark, listings=[" A", "A"]), clean_first=True)
     assert values(run.catalog.read(), "catalog_id") == ["AE#A"] * 4 + ["AE#GONE", "SA#A"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relist.model import STATE
-from relist.operators.history import History
+from relist.operators.history import SHORT_LIST_BYTES, History
 from relist.operators.keys import among
 from relist.queries import listings, payloads, publishing, validation
 
@@ -72,11 +72,19 @@ def looping(cluster):
     )
 
 
-def test_a_hot_listing_is_reduced_before_it_meets_a_long_id_list(looping):
-    history = History(looping).only(looping.where("version < 100").select("listing_id"))
-    current = history.current_of(STATE, "version")
-    above_scan = plan_of(current).partition("Range")[0]
-    assert "partial_max_by" in above_scan.rpartition("Exchange")[2]
+@pytest.mark.parametrize(
+    ("list_bytes", "before_shuffle"),
+    [
+        (None, ["partial_max_by"]),
+        (SHORT_LIST_BYTES + 1, ["partial_max_by"]),
+        (SHORT_LIST_BYTES, ["partial_max_by", "BroadcastHashJoin"]),
+    ],
+)
+def test_a_hot_listing_is_reduced_before_any_shuffle(looping, list_bytes, before_shuffle):
+    ids = looping.where("version < 100").select("listing_id")
+    current = History(looping).only(ids, list_bytes).current_of(STATE, "version", "data")
+    first_stage = plan_of(current).partition("Range")[0].rpartition("Exchange")[2]
+    assert re.findall(r"partial_max_by|\w+Join", first_stage) == before_shuffle
     assert current.count() == 51
     assert current.where("listing_id = 'hot'").first().version == 29_998
 
