@@ -2,8 +2,8 @@
 
 Writers of the source disagree about nearly everything. A payload may sit in a wrapper
 (`{"struct": ..., "array": ...}`), numbers come as `12`, `"12"` or `{"long": 12}`, and objects
-and lists come as strings that hold JSON. `from_json` can't tell such forms apart and so loses or
-invents values. `read_payload` parses the text once to a VARIANT and reads it by a *shape*:
+and lists come as strings that hold JSON. A fixed schema can't tell such forms apart and so loses or
+invents values. `read_payload` parses the text once to VARIANTs and reads them by a *shape*:
 
     read_payload("data", {"type": TEXT, "amounts": {"sale": BIGINT}, "tags": [TEXT]})
 
@@ -19,7 +19,7 @@ thousands of calls into the JVM just to be described.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import TypeAlias
 
@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 Reader: TypeAlias = Callable[[str], str]
 Shape: TypeAlias = "Reader | dict[str, Shape] | list[Shape]"
 
-_WRAPPER = "struct<struct:variant,array:variant>"
+_WRAPPER_MEMBERS = ("struct", "array")
+
+# Spark's parsers stop after the first value and overlook any junk behind it. Inside this frame,
+# such junk is a syntax error.
+_FRAME = """concat('{{"v":[{{"v":', {}, '}}]}}')"""
+_IN_FRAME = "v[0].v"
+
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'rejected')"""
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -43,18 +51,13 @@ def from_numeral(text: str, as_type: str) -> str:
     return rf"try_cast(regexp_substr({text}, r'\A-?\d+{wanted}') AS {as_type})"
 
 
-def _framed(text: str) -> str:
-    """Parse text inside a frame, because Spark on its own overlooks junk after the first value."""
-    return f"""try_parse_json(concat('[{{"v":', {text}, '}}]'))"""
-
-
-def _unframed(frame: str, as_type: str) -> str:
-    return f"try_variant_get({frame}, '$[0].v', '{as_type}')"
-
-
 def parsed(text: str, as_type: str = "variant") -> str:
     """SQL for JSON text as `as_type`; null if the text is invalid or holds something else."""
-    return _unframed(_framed(text), as_type)
+    return f"try_variant_get(try_parse_json({_FRAME.format(text)}), '$.{_IN_FRAME}', '{as_type}')"
+
+
+def _struct_type(members: Iterable[str]) -> str:
+    return "struct<" + ",".join(f"`{name}`:variant" for name in dict.fromkeys(members)) + ">"
 
 
 def _opened(value: str, as_type: str) -> str:
@@ -71,18 +74,29 @@ def _filled(value: str) -> str:
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def _with_wrapper(text: str, body: str) -> str:
-    return let("frame", _framed(text), let("wrapper", _unframed("frame", _WRAPPER), body))
+def _unwrapped(plain: str, as_type: str) -> str:
+    """What the struct `root` wraps, or `plain` if it is no wrapper."""
+    content = f"if({_filled('root.struct')}, root.struct, root.array)"
+    return f"if(root.struct IS NULL AND root.array IS NULL, {plain}, {_opened(content, as_type)})"
+
+
+def _with_whole(text: str, body: str) -> str:
+    """Bind `whole` to all of the text as a VARIANT, and `root` to its wrapper members."""
+    root = f"try_cast(whole AS {_struct_type(_WRAPPER_MEMBERS)})"
+    return let("whole", parsed(text), let("root", root, body))
 
 
 def _payload(text: str, as_type: str) -> str:
-    content = f"if({_filled('wrapper.struct')}, wrapper.struct, wrapper.array)"
-    return _with_wrapper(
-        text,
-        f"""if(wrapper.struct IS NULL AND wrapper.array IS NULL,
-               {_unframed("frame", as_type)},
-               {_opened(content, as_type)})""",
-    )
+    return _with_whole(text, _unwrapped(f"try_cast(whole AS {as_type})", as_type))
+
+
+def _payload_members(text: str, members: Iterable[str]) -> str:
+    """Some members of an object payload. Skipping the others makes this twice as fast."""
+    as_type = _struct_type([*members, *_WRAPPER_MEMBERS])
+    schema = f"v array<struct<v:{as_type}>>, rejected string"
+    framed = f"from_json({_FRAME.format(text)}, '{schema}', {_STRICT_JSON})"
+    root = let("framed", framed, f"if(framed.rejected IS NULL, framed.{_IN_FRAME}, NULL)")
+    return let("root", root, _unwrapped("root", as_type))
 
 
 def _text(value: str) -> str:
@@ -136,17 +150,15 @@ LENGTH: Reader = _length
 RAW: Reader = _raw
 
 
-def _container_type(shape: dict | list) -> str:
-    if isinstance(shape, list):
-        return "array<variant>"
-    members = dict.fromkeys(path.partition(".")[0] for path in shape)
-    return "struct<" + ",".join(f"`{member}`:variant" for member in members) + ">"
+def _members_of(shape: dict) -> list[str]:
+    return [path.partition(".")[0] for path in shape]
 
 
 def _read_value(value: str, shape: Shape) -> str:
     if callable(shape):
         return shape(value)
-    return _read_container(_opened(value, _container_type(shape)), shape)
+    as_type = "array<variant>" if isinstance(shape, list) else _struct_type(_members_of(shape))
+    return _read_container(_opened(value, as_type), shape)
 
 
 def _member(path: str) -> str:
@@ -154,7 +166,7 @@ def _member(path: str) -> str:
     first, *rest = path.split(".")
     value = f"members.`{first}`"
     for name in rest:
-        value = f"{_opened(value, f'struct<`{name}`:variant>')}.`{name}`"
+        value = f"{_opened(value, _struct_type([name]))}.`{name}`"
     return value
 
 
@@ -181,7 +193,9 @@ def field_name(path: str) -> str:
 
 def read_payload(text: str, shape: dict | list) -> Column:
     """The payload in `text` (a column name or SQL) as a typed struct or array."""
-    return F.expr(_read_container(_payload(text, _container_type(shape)), shape))
+    if isinstance(shape, list):
+        return F.expr(_read_container(_payload(text, "array<variant>"), shape))
+    return F.expr(_read_container(_payload_members(text, _members_of(shape)), shape))
 
 
 def read_value(value: str, shape: Shape) -> Column:
@@ -189,26 +203,26 @@ def read_value(value: str, shape: Shape) -> Column:
     return F.expr(_read_value(value, shape))
 
 
-def payload(text: str, as_type: str = "variant") -> Column:
+def payload(text: str, as_type: str) -> Column:
     """The payload in `text`, freed from its wrapper but otherwise unread."""
     return F.expr(_payload(text, as_type))
 
 
-def wrapping(text: str) -> Column:
-    """How `text` holds its payload: broken, struct, struct_text, array, hollow or plain."""
-    return F.expr(
-        _with_wrapper(
-            text,
-            f"""CASE
-                WHEN frame IS NULL THEN 'broken'
-                WHEN schema_of_variant(wrapper.struct) = 'STRING' THEN 'struct_text'
-                WHEN {_filled("wrapper.struct")} THEN 'struct'
-                WHEN {_filled("wrapper.array")} THEN 'array'
-                WHEN wrapper.struct IS NULL AND wrapper.array IS NULL THEN 'plain'
-                ELSE 'hollow'
-            END""",
-        )
-    )
+def unwrapping(text: str) -> Column:
+    """struct<form, content>: how `text` holds its payload, and the payload as a VARIANT.
+
+    The form is broken, struct, struct_text, array, hollow or plain.
+    """
+    form = f"""CASE
+        WHEN whole IS NULL THEN 'broken'
+        WHEN schema_of_variant(root.struct) = 'STRING' THEN 'struct_text'
+        WHEN {_filled("root.struct")} THEN 'struct'
+        WHEN {_filled("root.array")} THEN 'array'
+        WHEN root.struct IS NULL AND root.array IS NULL THEN 'plain'
+        ELSE 'hollow'
+    END"""
+    content = _unwrapped("whole", "variant")
+    return F.expr(_with_whole(text, f"struct({form} AS form, {content} AS content)"))
 
 
 def once(column: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relist.functions.cleaning import coerced_values, pruned_payload
-from relist.functions.payloads import RAW, field_name, once, payload, read_payload, wrapping
+from relist.functions.payloads import RAW, field_name, once, payload, read_payload, unwrapping
 from relist.functions.states import STATE_PLACES, STATE_SHAPE, StateMap, first_found
 from relist.functions.trees import path_kinds
 from relist.model import STATE
@@ -30,7 +30,7 @@ def _others(rows: DataFrame) -> list[str]:
 
 def unwrap(rows: DataFrame) -> DataFrame:
     """Replace `data` by its `shape` and by the payload's `kind`, `size` and JSON text."""
-    read = rows.withColumns({"shape": wrapping("data"), "content": payload("data")})
+    read = rows.withColumn("held", unwrapping("data")).selectExpr("*", "held.*")
     described = read.selectExpr(
         "*",
         f"array_size(map_keys({_AS_OBJECT.format('content')})) AS members",
@@ -39,7 +39,7 @@ def unwrap(rows: DataFrame) -> DataFrame:
     )
     return described.selectExpr(
         *_others(rows),
-        "shape",
+        "form AS shape",
         """CASE WHEN members IS NOT NULL THEN 'object' WHEN elements IS NOT NULL THEN 'list'
                 WHEN payload IS NOT NULL THEN 'scalar' ELSE 'none' END AS kind""",
         "coalesce(members, elements) AS size",

@@ -60,6 +60,19 @@ def test_wrappers_and_broken_text(evaluate):
     assert evaluate(read_payload("data", {"a": TEXT})["a"], wanted) == wanted
 
 
+def test_damage_anywhere_in_a_text_is_noticed(evaluate):
+    inner = '{"a":"x","b":[1.5,{"c":"\\u00e9\\n"},true],"d":"y"}'
+    texts = {
+        whole[:cut] + filler + whole[resume:]
+        for whole in (inner, f'{{"struct":{inner}}}', json.dumps({"struct": inner}))
+        for cut in range(len(whole) + 1)
+        for resume in (cut, cut + 1, len(whole))
+        for filler in ("", *"{}[]\"',:0\\\t")
+    }
+    wanted = {text: brute_force.at(brute_force.payload(text), "a") for text in texts}
+    assert evaluate(read_payload("data", {"a": TEXT})["a"], texts) == wanted
+
+
 def test_an_unreadable_member_leaves_its_neighbours_alone(evaluate):
     text = json.dumps({"a": 5, "b": '{"c":[1,"x",null]}', "d": [{"e": 1}, 2, '{"e":"3"}']})
     column = read_payload("data", {"a.z": TEXT, "b.c": [INT], "d": [{"e": INT}]})

@@ -47,7 +47,7 @@ def cluster(spark):
 def test_payloads_are_parsed_once_in_the_jvm(cluster, sample_dir, query, parses, shuffles):
     frame = query(cluster, sample_dir)
     logical = frame._jdf.queryExecution().optimizedPlan().toString()
-    assert logical.count("StructField(struct,VariantType") == parses
+    assert len(re.findall(r"isnull\(lambda root#\d+\.struct\)", logical)) == parses
     assert plan_of(frame).count("Exchange ") <= shuffles
     assert not re.search("Python|Broadcast|Cartesian", plan_of(frame))
 
