@@ -10,7 +10,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -25,6 +25,7 @@ from relist.plans.run import Locations, MissingLocationError, Outcome, Result, R
 from relist.session import build_session
 from relist.sources.exports import read_export_files
 from relist.sources.keyed_table import KeyedTable
+from relist.sources.reports import write_reports
 from relist.sources.tables import MIGRATION_LOG, RUN_SCOPES
 from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
@@ -145,6 +146,7 @@ def build_parser() -> ArgumentParser:
     _option(job, "feed", "folder into which Parquet files of changes arrive", required=True)
     _option(job, "checkpoint", "shared folder in which the stream keeps its place", required=True)
     _option(job, "interval", "time between batches; without it, catch up and end")
+    _option(job, "redelivery_horizon", "how long change-rates remembers ids, like '7 days'")
     return parser
 
 
@@ -229,12 +231,17 @@ def _search_job(run: Run, args: Namespace) -> Result:
 
 
 def _offboard_job(run: Run, args: Namespace) -> Result:
-    """Remove agencies from the catalog, the lookup table and search."""
-    _require(run, "source_listings", *_CATALOG_TARGETS, "search_table")
+    """Remove agencies from the catalog, the lookup table and search, and report on each."""
+    _require(run, "source_listings", *_CATALOG_TARGETS, "search_table", "report_dir")
     clients = _scope(run.spark, args).client_ids
     if clients is None:
         return Result(Outcome.REFUSED)
-    return deletion.offboard(run, clients, args.tombstone_status)
+    result = deletion.offboard(run, clients, args.tombstone_status)
+    if result.outcome is Outcome.REFUSED:
+        return result
+    folder = run.new_report("offboarding")
+    write_reports(run.spark, folder, {"accounts": result.details})
+    return replace(result, report=folder)
 
 
 def _export_job(run: Run, args: Namespace) -> Result:
@@ -269,7 +276,7 @@ def _stream_job(run: Run, args: Namespace) -> Result:
         case "stale-documents":
             stream = monitoring.track_stale_documents(feed, run.search.read(), table, run.country)
         case _:
-            stream = monitoring.track_change_rates(feed, table)
+            stream = monitoring.track_change_rates(feed, table, args.redelivery_horizon)
     stream.awaitTermination()
     return Result(Outcome.LOADED)
 

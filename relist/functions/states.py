@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from relist.functions.payloads import TEXT, field_name, read_payload
 from relist.functions.values import null_if_empty
 
-# The agreed renaming of source states. States that are not listed keep their name.
-RENAMED_STATES = {
+# The agreed catalog name of each source state.
+CATALOG_STATES = {
     "approved": "draft",
+    "archived": "archived",
+    "draft": "draft",
+    "live": "live",
+    "live_boosting_failed": "live_boosting_failed",
     "live_changes_approved": "live",
+    "live_changes_pending_approval": "live_changes_pending_approval",
     "live_changes_pending_publishing": "live_changes_validation_requested",
     "live_changes_publishing_failed": "live_changes_allocation_failed",
+    "live_changes_rejected": "live_changes_rejected",
     "live_deletion_failed": "live_delete_failed",
     "live_pending_deletion": "live_delete_requested",
     "live_pending_unpublishing": "live_deallocation_requested",
@@ -25,12 +31,15 @@ RENAMED_STATES = {
     "pending_approval": "draft_pending_approval",
     "pending_publishing": "validation_requested",
     "publishing_failed": "allocation_failed",
+    "rejected": "rejected",
+    "takendown": "takendown",
     "takendown_changes_pending_approval": "takendown_pending_approval",
     "takendown_changes_pending_publishing": "takendown_validation_requested",
     "takendown_changes_publishing_failed": "takendown_allocation_failed",
     "takendown_changes_rejected": "takendown",
     "takendown_pending_archiving": "archived",
     "takendown_pending_deletion": "takendown",
+    "unpublished": "unpublished",
 }
 
 # The catalog states of a listing that is still a draft.

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from relist.functions.times import row_time
 from relist.model import METADATA, segment_name
-from relist.operators.keys import among, last_of
+from relist.operators.keys import among, fits_broadcast, last_of
 
 SEGMENT_KEY = ["listing_id", "segment"]
 
-# The largest list of listing ids that is sent to every executor: about two million ids.
-SHORT_LIST_BYTES = 64 * 1024**2
-
 # The fields that a listing takes from whichever of its segments first has them.
 BASE_FIELDS = (
     "client_id",
@@ -83,7 +80,7 @@ class History:
         A list whose measured `list_bytes` are few is broadcast and filters rows as they are
         scanned. Any other is joined to each reduction's result, which is already free of skew.
         """
-        is_short = list_bytes is not None and list_bytes <= SHORT_LIST_BYTES
+        is_short = fits_broadcast(list_bytes)
         ids = F.broadcast(listing_ids) if is_short else listing_ids
         return replace(self, listing_ids=ids, list_is_short=is_short)
 

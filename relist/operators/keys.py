@@ -13,11 +13,24 @@ from pyspark.sql import functions as F
 # The range key of a lookup row whose source has none.
 NO_RANGE_KEY = "SK#NONE"
 
+# The most `key_bytes` that are ever sent to every executor: one or two million keys.
+BROADCAST_BYTES = 64 * 1024**2
+
 
 class BadKeyError(ValueError):
     """A key column is absent, or null in some row."""
 
 
+def key_bytes(key: Sequence[str]) -> str:
+    """The SQL aggregate that measures how much memory a set of keys takes."""
+    return f"coalesce(sum(16 + octet_length(concat_ws('', {', '.join(key)}))), 0)"
+
+
+def fits_broadcast(measured_bytes: int | None) -> bool:
+    """Whether keys are known to be few enough to broadcast."""
+    return measured_bytes is not None and measured_bytes <= BROADCAST_BYTES
+
+
 def listed(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:
     """A frame of one column that holds these few texts."""
     values = F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
@@ -84,28 +97,28 @@ class KeyLayout:
         return [self.hash_key, self.range_key] if self.range_key else [self.hash_key]
 
     def align(
-        self, rows: DataFrame, hash_from: str, range_from: str, range_default: str | None = None
+        self, rows: DataFrame, hash_from: str, range_from: str | None, default: str | None = None
     ) -> DataFrame:
         """Fill this layout's key columns from `hash_from` and `range_from`, keeping the others.
 
-        `range_default` stands in if `rows` has no column `range_from`.
+        `default` is the range key if `range_from` is None or no column of `rows`.
         """
         require_columns(rows, [hash_from])
         keys = {self.hash_key: F.col(hash_from)}
-        if self.range_key and range_default is not None and range_from not in rows.columns:
-            keys[self.range_key] = F.lit(range_default)
+        if self.range_key and default is not None and range_from not in rows.columns:
+            keys[self.range_key] = F.lit(default)
         elif self.range_key:
-            require_columns(rows, [range_from])
-            keys[self.range_key] = F.col(range_from)
+            require_columns(rows, [range_from or self.range_key])
+            keys[self.range_key] = F.col(range_from or self.range_key)
         return rows.withColumns(keys)
 
     def align_segments(self, rows: DataFrame) -> DataFrame:
         """Key catalog rows by their catalog_id and segment."""
         return self.align(rows, "catalog_id", "segment")
 
-    def align_references(self, rows: DataFrame) -> DataFrame:
-        """Key lookup rows by their pk and sk; the latter is optional."""
-        return self.align(rows, "pk", "sk", NO_RANGE_KEY)
+    def align_references(self, rows: DataFrame, range_from: str | None = "sk") -> DataFrame:
+        """Key lookup rows by their pk and, if they have one and it is wanted, their sk."""
+        return self.align(rows, "pk", range_from, NO_RANGE_KEY)
 
 
 def require_columns(rows: DataFrame, key: Sequence[str]) -> None:

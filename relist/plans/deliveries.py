@@ -18,6 +18,9 @@ from relist.session import concurrently
 from relist.sources.folders import materialize, write_new
 from relist.sources.keyed_table import KeyedTable
 
+# Each segment becomes a table of its own, so a column with more values is refused.
+MAX_SEGMENTS = 10_000
+
 
 def deliver_aligned(table: KeyedTable, layout: KeyLayout, folder: str) -> int:
     """Write a target under another store's key names, for its bulk import; return the rows."""
@@ -60,8 +63,10 @@ def _deliver_per_segment(
 
     # One row per table to be written, holding its schema: a plan can't be made without it.
     kept_names = F.expr(f"collect_list(if(kept, {name_column}, NULL))")
-    schemas = fill.groupBy(segment_column).agg(kept_names)
-    concurrently(rows.sparkSession, *(partial(deliver, *schema) for schema in schemas.collect()))
+    schemas = fill.groupBy(segment_column).agg(kept_names).take(MAX_SEGMENTS + 1)
+    if len(schemas) > MAX_SEGMENTS:
+        raise ValueError(f"{segment_column} has over {MAX_SEGMENTS} values; they are no segments")
+    concurrently(rows.sparkSession, *(partial(deliver, *schema) for schema in schemas))
 
 
 def deliver_by_size(

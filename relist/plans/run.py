@@ -13,9 +13,10 @@ from typing import Any, ParamSpec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relist.functions.states import RENAMED_STATES, StateMap
+from relist.functions.states import CATALOG_STATES, StateMap
 from relist.model import Country
 from relist.operators.history import History
+from relist.operators.keys import key_bytes
 from relist.operators.layouts import flatten_typed
 from relist.operators.scopes import Scope, owned_by
 from relist.sources import tables
@@ -85,7 +86,7 @@ class Run:
     @cached_property
     def states(self) -> StateMap:
         if not self.locations.state_map:
-            return StateMap(RENAMED_STATES)
+            return StateMap(CATALOG_STATES)
         return StateMap.from_table(tables.STATE_MAP.read(self.spark, self.locations.state_map))
 
     @cached_property
@@ -120,7 +121,7 @@ class Run:
             ids = owned_by(self.history, scope.client_ids)
         else:
             ids = scope.listing_ids.distinct()
-        chosen = materialize(ids, {"bytes": "coalesce(sum(octet_length(listing_id) + 16), 0)"})
+        chosen = materialize(ids, {"bytes": key_bytes(["listing_id"])})
         is_void = scope.is_by_clients and not chosen.count
         return Selection(chosen.rows, chosen.metrics["bytes"], is_void)
 

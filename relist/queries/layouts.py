@@ -70,8 +70,9 @@ def align_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         keys_of(name, layout, layout.align_segments(segments))
         for name, layout in CATALOG_LAYOUTS.items()
     ]
-    for name, rows in {"lookup": references, "lookup_bare": references.drop("sk")}.items():
-        frames.append(keys_of(name, LOOKUP_LAYOUT, LOOKUP_LAYOUT.align_references(rows)))
+    for name, range_from in {"lookup": "sk", "lookup_bare": None}.items():
+        aligned = LOOKUP_LAYOUT.align_references(references, range_from)
+        frames.append(keys_of(name, LOOKUP_LAYOUT, aligned))
     return stacked(frames)
 
 
@@ -130,7 +131,7 @@ def stringify_complex_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_all_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each segment without the columns it never fills; show what was kept and why."""
-    rows = rehearsal.history(spark, data_dir).writes(CATALOG_SEGMENTS)
+    rows = in_segments(rehearsal.read_as_stored(spark, data_dir, LISTINGS.name), CATALOG_SEGMENTS)
     return deliveries.deliver_filled_columns(rows, new_folder(spark, "filled-columns"))
 
 

@@ -9,12 +9,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What can only be set while Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One job compiles more than the default hundred classes, and a stream repeats them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column operation makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# What applies unless the cluster or spark-submit says otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins on one agency or one listing rely on adaptive execution to split hot partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split the partition of a hot agency or listing even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A member named twice keeps its last value instead of voiding the whole payload.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -23,17 +30,17 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One job compiles more than the default hundred classes, and a stream repeats them per batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every Column operation makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from spark-submit."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    at_startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=at_startup).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

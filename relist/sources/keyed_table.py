@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from relist.operators.keys import (
     BadKeyError,
+    fits_broadcast,
     flag_existing,
+    key_bytes,
     last_per_key,
     require_columns,
     stacked,
@@ -33,7 +35,7 @@ DELETED = "_deleted"
 # The kinds of version. A digest is a patch that stands for all patches before it.
 SNAPSHOT, PATCH, DIGEST = "snapshot", "patch", "digest"
 
-# Patches go into a new snapshot once they amount to this share of its rows ...
+# Patches go into a new snapshot once they amount to this share of its keys ...
 MAX_PATCH_SHARE = 0.25
 # ... and until then into a digest whenever there are this many.
 MAX_PATCHES = 16
@@ -45,21 +47,21 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One written folder, as its commit file names it."""
+    """One written folder, as its commit file names it. Its `size` is the bytes of its keys."""
 
     number: int
     kind: str
-    rows: int
+    size: int
     folder: str
 
     @classmethod
     def parse(cls, name: str) -> Version:
-        number, kind, rows, folder = name.split("-")
-        return cls(int(number), kind, int(rows), folder)
+        number, kind, size, folder = name.split("-")
+        return cls(int(number), kind, int(size), folder)
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.rows}-{self.folder}"
+        return f"{self.number:010d}-{self.kind}-{self.size}-{self.folder}"
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,10 @@ class KeyedTable:
         if not patches:
             return base
         changed = self._last_word(patches)
-        return _puts(changed).unionByName(base.join(changed, self.key, "left_anti"))
+        # With few changed keys, the rest of the table is not shuffled.
+        few = fits_broadcast(sum(patch.size for patch in patches))
+        keys = changed.selectExpr(*self.key).hint("broadcast" if few else "merge")
+        return _puts(changed).unionByName(base.join(keys, self.key, "left_anti"))
 
     def is_written(self) -> bool:
         """Whether any job has committed to the table."""
@@ -183,14 +188,15 @@ class KeyedTable:
         }
         live, folder = self._live(), uuid4().hex
         counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
-        written = write_new(rows, self._path(folder), counts)
+        written = write_new(rows, self._path(folder), counts | {"_size": key_bytes(self.key)})
         if unfilled := [name for name in self.key if written.metrics.pop(f"_null_{name}")]:
             raise BadKeyError(f"null key columns for {self.spec.name}: {', '.join(unfilled)}")
 
         # Puts into a table that has nothing yet are the whole table.
         is_whole = written.metrics.pop("_puts") == written.count and not (live or self.seed)
         number = live[-1].number + 1 if live else 1
-        version = Version(number, SNAPSHOT if is_whole else PATCH, written.count, folder)
+        size = written.metrics.pop("_size")
+        version = Version(number, SNAPSHOT if is_whole else PATCH, size, folder)
         return Change(written.rows, written.count, written.metrics, self, live, version)
 
     def commit(self, version: Version) -> None:
@@ -202,8 +208,8 @@ class KeyedTable:
     def merge_if_due(self) -> None:
         """Keep reads cheap by merging patches that have grown large or many."""
         base, *patches = self._live()
-        patched = sum(patch.rows for patch in patches)
-        if base.kind != SNAPSHOT or patched > MAX_PATCH_SHARE * base.rows:
+        patched = sum(patch.size for patch in patches)
+        if base.kind != SNAPSHOT or patched > MAX_PATCH_SHARE * base.size:
             self._write(SNAPSHOT, self.read())
         elif len(patches) >= MAX_PATCHES:
             self._write(DIGEST, self._last_word(patches))
@@ -218,7 +224,8 @@ class KeyedTable:
 
     def _write(self, kind: str, rows: DataFrame) -> None:
         number, folder = self._next_number(), uuid4().hex
-        self.commit(Version(number, kind, write_new(rows, self._path(folder)).count, folder))
+        written = write_new(rows, self._path(folder), {"size": key_bytes(self.key)})
+        self.commit(Version(number, kind, written.metrics["size"], folder))
 
     def _versions(self, kind: str = "*") -> Iterator[Version]:
         """The committed versions, newest first."""

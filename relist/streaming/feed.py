@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relist.operators.history import SEGMENT_KEY
 from relist.operators.keys import last_per_key
+from relist.sources.folders import Folder
 from relist.sources.tables import CHANGES
 
 # Of a key's changes, the last is the greatest by these, however late it arrived.
@@ -35,10 +36,13 @@ class Feed:
     batch_bytes: int = 16 * 1024**3
 
     def changes(self) -> DataFrame:
-        # A pattern that matches just the path lets Spark follow a single file as well as a folder.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        path = self.path
+        if Folder(self.spark, path).is_file():
+            # Spark follows folders and patterns only, so a single file is named by a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.schema(CHANGES.schema).parquet(f"{parent}{slash}{{{name}}}")
+        return reader.schema(CHANGES.schema).parquet(path)
 
     def start(self, updates: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch of new or updated rows to `apply`."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,6 +56,21 @@ _MISSED_CHANGES = TableSpec(
 )
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    A stream's deduplication has no step before its shuffle, so without this all copies of a change
+    that is redelivered in a loop would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def track_change_rates(
     feed: Feed, rates: KeyedTable, redelivery_horizon: str | None = None
 ) -> StreamingQuery:
@@ -62,7 +80,7 @@ def track_change_rates(
     files are known to arrive in order of logged_at within some horizon, such as "7 days", naming it
     lets older ids go. A change that reached the feed late counts either way.
     """
-    changes = feed.changes().selectExpr("change_id", "segment", "op", "changed_at", "logged_at")
+    changes = _thinned(feed.changes().drop("listing_id", "data"))
     if redelivery_horizon:
         watermarked = changes.withWatermark("logged_at", redelivery_horizon)
         distinct = watermarked.dropDuplicatesWithinWatermark(["change_id"])

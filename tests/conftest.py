@@ -7,10 +7,15 @@ from relist.session import build_session
 from tests.support import made_up
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", action="append", help="tables to check the queries' results on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A failed task is tried a second time, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Tiny inputs are over before the optimising compiler would pay off.

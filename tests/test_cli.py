@@ -7,7 +7,7 @@ import pytest
 
 from relist import cli
 from tests.support import made_up
-from tests.support.compare import values
+from tests.support.compare import report_rows, values
 from tests.support.made_up import catalog_row, change, document, segment
 
 
@@ -131,9 +131,10 @@ def test_each_mode_writes_only_what_belongs_to_it(launch, tmp_path, mode, touche
     assert (code, folders(tmp_path)) == (0, touched)
 
 
-def test_offboarding_needs_clients(launch):
+def test_offboarding_needs_clients_and_accounts_for_them(launch):
     assert launch("offboard", "--LISTING_IDS=A")[0] == 1
-    assert launch("offboard", "--CLIENT_IDS=7")[1]["counts"]["search_documents"] == 1
+    [account] = report_rows(launch("offboard", "--CLIENT_IDS=7")[1]["report"], "accounts")
+    assert (account["client_id"], account["documents_removed"]) == ("7", 1)
 
 
 def test_an_export_folder_is_migrated(launch, tmp_path):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from relist.model import CATALOG_SEGMENTS, PRICE
-from relist.operators import documents, history, reshape
+from relist.operators import documents, keys, reshape
 from relist.operators.keys import BadKeyError
 from relist.operators.scopes import Scope
 from relist.plans import deletion, migration, publishing, validation
@@ -144,7 +144,7 @@ def test_a_scoped_migration_fails_if_it_loses_a_listing(spark, run, monkeypatch)
 
 @pytest.mark.parametrize("query", [migrate_listing_scope, validate_search_scope])
 def test_the_length_of_an_id_list_changes_no_result(spark, odd_dir, monkeypatch, query):
-    monkeypatch.setattr(history, "SHORT_LIST_BYTES", -1)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", -1)
     expected.check(query, spark, odd_dir)
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -52,6 +53,16 @@ def test_a_write_that_fails_or_is_never_committed_changes_nothing(table, things)
     assert not table.is_written()
 
 
+def test_retried_tasks_change_neither_rows_nor_counts(spark, table):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    change = table.put(spark.range(0, 100, 1, 2).mapInArrow(fail_once, "id bigint"))
+    assert change.count == table.read().count() == 100
+
+
 def test_a_stop_between_commit_and_merge_loses_nothing(table, things):
     table.commit(table.stage(things(0, 1, "new")).version)
     assert values(table.read(), "name") == ["new", "seed", "seed"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relist.functions import cleaning, times, typed_items
 from relist.functions.payloads import BIGINT, DOUBLE, FLAG, INT, LENGTH, TEXT, read_payload
-from relist.functions.states import MAX_STATES, RENAMED_STATES, StateMap, stage
+from relist.functions.states import CATALOG_STATES, MAX_STATES, StateMap, stage
 from relist.functions.values import percentage
 from tests.support import brute_force
 from tests.support.compare import rows_of
@@ -157,7 +157,7 @@ def test_stages(evaluate):
 
 def test_the_built_in_renaming_is_the_agreed_one(sample_dir):
     agreed = [tuple(row.values()) for row in brute_force.table(sample_dir, "state_map")]
-    assert RENAMED_STATES == {source: target for source, target in agreed if source != target}
+    assert CATALOG_STATES == dict(agreed)
 
 
 def test_a_huge_table_is_refused_as_a_renaming(spark):

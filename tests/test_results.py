@@ -1,35 +1,51 @@
-"""Every query returns its expected result, on the sample tables and on made-up odd ones."""
+"""Every query returns its expected result, on the sample tables and on made-up odd ones.
+
+`--tables` checks other tables instead: a folder, `empty`, or `odd:N` for another random seed.
+"""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
-from tests.support import expected
+from tests.support import expected, made_up
+
 
-FOLDERS = ("sample_dir", "odd_dir")
+def pytest_generate_tests(metafunc):
+    if "tables_name" in metafunc.fixturenames:
+        metafunc.parametrize("tables_name", metafunc.config.option.tables or ["sample", "odd:7"])
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checks(request, spark, tmp_path_factory):
     """The selected checks, started together because each leaves most cores idle."""
+
+    @cache
+    def folder(name):
+        if name == "empty":
+            return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+        if name.startswith("odd:"):
+            rows = made_up.odd_rows(seed=int(name.removeprefix("odd:")))
+            return made_up.write_tables(tmp_path_factory.mktemp("odd"), **rows)
+        return request.getfixturevalue("sample_dir") if name == "sample" else name
+
     selected = [
-        (item.callspec.params["query"], item.callspec.params["folder"])
+        (item.callspec.params["query"], item.callspec.params["tables_name"])
         for item in request.session.items
         if getattr(item, "function", None) is test_result
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
-        (query, folder): pool.submit(expected.check, query, spark, request.getfixturevalue(folder))
-        for query, folder in selected
+        (query, name): pool.submit(expected.check, query, spark, folder(name))
+        for query, name in selected
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", expected.QUERIES)
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_result(checks, query, folder):
-    checks[query, folder].result()
+def test_result(checks, query, tables_name):
+    checks[query, tables_name].result()
 
 
 def test_every_query_has_an_expected_result():

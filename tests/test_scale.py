@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from relist.model import STATE
-from relist.operators.history import SHORT_LIST_BYTES, History
-from relist.operators.keys import among
+from relist.operators.history import History
+from relist.operators.keys import BROADCAST_BYTES, among
 from relist.queries import listings, payloads, publishing, validation
 
 
@@ -52,6 +52,11 @@ def test_payloads_are_parsed_once_in_the_jvm(cluster, sample_dir, query, parses,
     assert not re.search("Python|Broadcast|Cartesian", plan_of(frame))
 
 
+def test_samples_of_missing_listings_are_cut_before_the_shuffle(cluster, sample_dir):
+    plan = plan_of(validation.search_presence_report(cluster, sample_dir))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
 def test_filters_and_column_lists_reach_the_scans(cluster, sample_dir):
     plan = plan_of(validation.state_mapping_mismatches(cluster, sample_dir))
     assert plan.count("EqualTo(segment,SEGMENT#STATE)") == 2
@@ -76,8 +81,8 @@ def looping(cluster):
     ("list_bytes", "before_shuffle"),
     [
         (None, ["partial_max_by"]),
-        (SHORT_LIST_BYTES + 1, ["partial_max_by"]),
-        (SHORT_LIST_BYTES, ["partial_max_by", "BroadcastHashJoin"]),
+        (BROADCAST_BYTES + 1, ["partial_max_by"]),
+        (BROADCAST_BYTES, ["partial_max_by", "BroadcastHashJoin"]),
     ],
 )
 def test_a_hot_listing_is_reduced_before_any_shuffle(looping, list_bytes, before_shuffle):
