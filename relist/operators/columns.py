@@ -128,12 +128,13 @@ def column_fill(
     `kept` looks at all rows. `kept_by_first_row` is what a look at only the segment's first row
     would decide, and so shows what such a shortcut loses.
     """
-    names = [_quoted(name) for name in rows.columns]
-    counts = ", ".join(f"count({name})" for name in names)
-    flags = ", ".join(f"{name} IS NOT NULL" for name in names)
-    filled = rows.groupBy("segment").agg(
+    # Rows shrink to their flags first, because finding a first row makes the aggregate sort them.
+    flags = ", ".join(f"{_quoted(name)} IS NOT NULL" for name in rows.columns)
+    flagged = rows.selectExpr(*SEGMENT_KEY, "version", f"array({flags}) AS flags")
+    counts = ", ".join(f"count_if(flags[{place}])" for place in range(len(rows.columns)))
+    filled = flagged.groupBy("segment").agg(
         F.expr(f"array({counts}) AS counts"),
-        F.expr(f"min_by(array({flags}), struct(listing_id, version)) AS in_first_row"),
+        F.expr("min_by(flags, struct(listing_id, version)) AS in_first_row"),
     )
     is_required = F.col("column_name").isin(SEGMENT_KEY)
     for segment, columns in required.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relist.functions.times import row_time
 from relist.model import METADATA, segment_name
-from relist.operators.keys import among, fits_broadcast, last_of
+from relist.operators.keys import among, last_of
 
 SEGMENT_KEY = ["listing_id", "segment"]
 
@@ -74,15 +74,13 @@ class History:
     listing_ids: DataFrame | None = None
     list_is_short: bool = False
 
-    def only(self, listing_ids: DataFrame | None, list_bytes: int | None = None) -> History:
+    def only(self, listing_ids: DataFrame | None, is_short: bool = False) -> History:
         """The history of these listings, or of all for None.
 
-        A list whose measured `list_bytes` are few is broadcast and filters rows as they are
-        scanned. Any other is joined to each reduction's result, which is already free of skew.
+        A short list, meaning one that is broadcast, filters rows as they are scanned. Any other is
+        joined to each reduction's result, which is already free of skew.
         """
-        is_short = fits_broadcast(list_bytes)
-        ids = F.broadcast(listing_ids) if is_short else listing_ids
-        return replace(self, listing_ids=ids, list_is_short=is_short)
+        return replace(self, listing_ids=listing_ids, list_is_short=is_short)
 
     def restrict(self, rows: DataFrame, column: str = "listing_id") -> DataFrame:
         """The rows, of any table, that belong to the listings of this history."""
@@ -100,15 +98,29 @@ class History:
         """Each listing_id once."""
         return self._reduced(None, ["listing_id"], F.expr("count(*)")).select("listing_id")
 
-    def version_counts(self) -> DataFrame:
-        """Each (listing_id, segment) once, with the number of its distinct `versions`."""
-        return self._reduced(None, SEGMENT_KEY, F.expr("count(DISTINCT version) AS versions"))
-
     def current(self, columns: Sequence[str]) -> DataFrame:
         """The key and `columns` of every segment's current rows; `row_time` may be among them."""
         reduced = self._reduced(None, SEGMENT_KEY, last_of(columns, self.order))
         return reduced.selectExpr(*SEGMENT_KEY, "last.*")
 
+    def current_with_versions(self, columns: Sequence[str]) -> DataFrame:
+        """Like `current`, with the number of distinct `versions` that each row was chosen from.
+
+        Versions are ticked off in masks of 64. A distinct count would shuffle every one of them.
+        """
+        blocks = self._reduced(
+            None,
+            [*SEGMENT_KEY, F.expr("shiftright(version, 6)")],
+            last_of(sorted({*columns, *self.order}), self.order),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(version & 63)))) AS versions"),
+        )
+        return (
+            blocks.selectExpr(*SEGMENT_KEY, "last.*", "versions")
+            .groupBy(*SEGMENT_KEY)
+            .agg(last_of(columns, self.order), F.expr("sum(versions) AS versions"))
+            .selectExpr(*SEGMENT_KEY, "last.*", "versions")
+        )
+
     def current_of(self, segment: str, *columns: str) -> DataFrame:
         """listing_id and `columns` of one segment's current rows, partitioned by listing."""
         reduced = self._reduced([segment], ["listing_id"], last_of(columns, self.order))
@@ -143,7 +155,7 @@ class History:
         return current.groupBy("listing_id").agg(*aggregates)
 
     def _reduced(
-        self, segments: Sequence[str] | None, key: Sequence[str], *aggregates: Column
+        self, segments: Sequence[str] | None, key: Sequence[str | Column], *aggregates: Column
     ) -> DataFrame:
         rows = self.writes(segments) if self.list_is_short else in_segments(self.rows, segments)
         reduced = rows.withColumn("row_time", row_time()).groupBy(*key).agg(*aggregates)

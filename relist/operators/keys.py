@@ -26,9 +26,9 @@ def key_bytes(key: Sequence[str]) -> str:
     return f"coalesce(sum(16 + octet_length(concat_ws('', {', '.join(key)}))), 0)"
 
 
-def fits_broadcast(measured_bytes: int | None) -> bool:
-    """Whether keys are known to be few enough to broadcast."""
-    return measured_bytes is not None and measured_bytes <= BROADCAST_BYTES
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether keys are few enough to broadcast."""
+    return measured_bytes <= BROADCAST_BYTES
 
 
 def listed(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def delete_listings(run: Run, scope: Scope) -> Result:
         return Result(Outcome.REFUSED)
 
     def from_catalog() -> Change:
-        listings = run.select(scope).listings
+        listings = run.select(scope).join_side
         return run.catalog.delete(scopes.catalog_rows_of(run.catalog.read(), run.country, listings))
 
     def from_lookup() -> Change:
@@ -62,7 +62,7 @@ def delete_segments(run: Run, scope: Scope, segments: Sequence[str]) -> Result:
     """Delete only these segments of a scope's listings, so that they can be migrated afresh."""
     if not scope.has_ids():
         return Result(Outcome.REFUSED)
-    listings = run.select(scope).listings
+    listings = run.select(scope).join_side
     doomed = scopes.catalog_rows_of(run.catalog.read(), run.country, listings, segments)
     return _deleted(run.catalog.delete(doomed))
 
@@ -139,20 +139,21 @@ def offboard(run: Run, client_ids: DataFrame, status: str = LISTING_UPDATED) ->
     scope = Scope(client_ids=client_ids)
     if not scope.has_ids():
         return Result(Outcome.REFUSED, details=_accounts(client_ids, []))
-    owned = run.select(scope).listings
+    selection = run.select(scope)
+    owned = selection.join_side
     documents = run.search.read().join(owned, F.expr("pk = listing_id"))
     segments = country_rows(run.catalog.read(), run.country).drop("client_id")
     references = scopes.lookup_rows_of(run.lookup.read(), run.country, scope)
 
     (announced, removed), from_catalog, from_lookup = concurrently(
         run.spark,
-        lambda: _withdraw(run, owned, status),
+        lambda: _withdraw(run, selection.listings, status),
         lambda: run.catalog.delete(segments.join(owned, "listing_id"), carry=["client_id"]),
         lambda: run.lookup.delete(references, carry=["client_id"]),
     )
     fate = f"if(sk = '{CATALOG_DOCUMENT}', 'documents_removed', 'documents_left')"
     items = [
-        owned.selectExpr("client_id", "'listings' AS item"),
+        selection.listings.selectExpr("client_id", "'listings' AS item"),
         from_catalog.rows.selectExpr("client_id", "'catalog_rows' AS item"),
         from_lookup.rows.selectExpr("client_id", "'reference_rows' AS item"),
         documents.selectExpr("client_id", f"{fate} AS item"),

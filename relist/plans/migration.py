@@ -8,20 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from relist.model import (
-    CATALOG_SEGMENTS,
-    MIGRATION_STEPS,
-    REFERENCES_STEP,
-    STATE,
-    segment_name,
-)
+from relist.model import CATALOG_SEGMENTS, MIGRATION_STEPS, REFERENCES_STEP, STATE, segment_name
 from relist.operators import reshape, scopes
 from relist.operators.catalog_checks import country_rows, missing_keys
 from relist.operators.history import History
-from relist.operators.keys import among
 from relist.operators.progress import log_gaps
 from relist.operators.scopes import EVERYTHING, Scope
-from relist.plans.run import Outcome, Result, Run, by_table, job, log
+from relist.plans.run import Outcome, Result, Run, Selection, by_table, job, log
 from relist.plans.validation import validate_catalog
 from relist.session import concurrently
 from relist.sources.keyed_table import Change
@@ -53,7 +46,7 @@ def migrate(
     segments = [segment for segment in CATALOG_SEGMENTS if segment_name(segment) in steps]
     stagings = []
     if REFERENCES_STEP in steps:
-        stagings.append(partial(_stage_references, run, scope, selection.listings, clean_first))
+        stagings.append(partial(_stage_references, run, scope, selection, clean_first))
     if segments:
         history = selection.of(run.history)
         stagings.append(partial(stage_segments, run, history, segments, clean_first))
@@ -99,21 +92,18 @@ def stage_segments(
     return change
 
 
-def _stage_references(
-    run: Run, scope: Scope, listings: DataFrame | None, clean_first: bool
-) -> Change:
+def _stage_references(run: Run, scope: Scope, selection: Selection, clean_first: bool) -> Change:
     source = reshape.source_references(run.references)
     if scope.is_by_clients:
         source = scopes.references_of_clients(source, scope.client_ids)
-    if listings is not None:
-        source = among(source, "listing_id", listings)
+    rows = reshape.lookup_rows(selection.restrict(source), run.country)
     cleared = scopes.lookup_rows_of(run.lookup.read(), run.country, scope) if clean_first else None
-    rows = reshape.lookup_rows(source, run.country)
     change = run.lookup.stage(rows, clearing=cleared, tally={REFERENCES_STEP: "true"})
-    if listings is not None:
-        expected = rows.select("catalog_id").distinct()
+    if not scope.is_everything:
+        referenced = selection.restrict(source.select("listing_id").distinct())
+        expected = referenced.select(run.country.prefixed("listing_id").alias("catalog_id"))
         written = change.puts.select("catalog_id").distinct()
-        _require_none(expected.join(written, "catalog_id", "left_anti").dropna())
+        _require_none(expected.join(written, "catalog_id", "left_anti"))
     return change
 
 

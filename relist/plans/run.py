@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relist.functions.states import CATALOG_STATES, StateMap
 from relist.model import Country
 from relist.operators.history import History
-from relist.operators.keys import key_bytes
+from relist.operators.keys import among, fits_broadcast, key_bytes
 from relist.operators.layouts import flatten_typed
 from relist.operators.scopes import Scope, owned_by
 from relist.sources import tables
@@ -121,9 +121,9 @@ class Run:
             ids = owned_by(self.history, scope.client_ids)
         else:
             ids = scope.listing_ids.distinct()
-        chosen = materialize(ids, {"bytes": key_bytes(["listing_id"])})
-        is_void = scope.is_by_clients and not chosen.count
-        return Selection(chosen.rows, chosen.metrics["bytes"], is_void)
+        chosen = materialize(ids, {"bytes": key_bytes(ids.columns)})
+        is_short = fits_broadcast(chosen.metrics["bytes"])
+        return Selection(chosen.rows, is_short, is_void=scope.is_by_clients and not chosen.count)
 
     def _target(self, spec: tables.TableSpec, name: str, seed: str | None) -> KeyedTable:
         return KeyedTable(self.spark, spec, self.locations.of(name), seed)
@@ -134,11 +134,21 @@ class Selection:
     """The listings of a scope, None for all. It is void if its clients own no listing."""
 
     listings: DataFrame | None
-    list_bytes: int | None = None
+    is_short: bool = False
     is_void: bool = False
 
+    @property
+    def join_side(self) -> DataFrame | None:
+        """The listings, marked for broadcast if their list was measured to be short."""
+        return F.broadcast(self.listings) if self.is_short else self.listings
+
     def of(self, history: History) -> History:
-        return history.only(self.listings, self.list_bytes)
+        """The history of the selected listings."""
+        return history.only(self.join_side, self.is_short)
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose listing_id is selected."""
+        return rows if self.listings is None else among(rows, "listing_id", self.join_side)
 
 
 class Outcome(StrEnum):

@@ -27,8 +27,7 @@ from relist.sources.tables import REFERENCES, RUN_SCOPES
 def latest_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every listing and segment, and how many versions it was chosen from."""
     history = rehearsal.history(spark, data_dir)
-    current = history.current(["version", "updated_at", "row_time", "data"])
-    return current.join(history.version_counts(), SEGMENT_KEY)
+    return history.current_with_versions(["version", "updated_at", "row_time", "data"])
 
 
 def listing_base_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +117,10 @@ def read_listings_by_id(
     spark: SparkSession, data_dir: str, scope: str = "pilot", segments: Sequence[str] | None = None
 ) -> DataFrame:
     """Every stored row of the listings on an id list, optionally of some segments only."""
-    history = rehearsal.history(spark, data_dir).only(rehearsal.listing_ids(spark, data_dir, scope))
-    return history.writes(segments).selectExpr(*SEGMENT_KEY, "version", "updated_at", "data")
+    run = rehearsal.new_run(spark, data_dir)
+    selection = run.select(scopes.Scope(rehearsal.listing_ids(spark, data_dir, scope)))
+    found = selection.of(run.history).writes(segments)
+    return found.selectExpr(*SEGMENT_KEY, "version", "updated_at", "data")
 
 
 def read_references_by_key(

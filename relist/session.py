@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # What can only be set while Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The counts taken during a write arrive as an event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # One job compiles more than the default hundred classes, and a stream repeats them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation makes plans slow to build.
@@ -23,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot agency or listing even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON is a second of parsing, so even small inputs use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     # A member named twice keeps its last value instead of voiding the whole payload.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember one row per changed key, which belongs on disk and not on the heap.

@@ -15,7 +15,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all plain or compressed files in a folder, as line_id, file_name and body.
 
     Ids rise in export order and don't depend on how Spark splits the files. Lines are counted per
-    split and only those counts are put in order, so no file has to pass through a single task.
+    split and only those counts are put in order, so the lines themselves are never sorted.
     """
     text = spark.read.text(folder, recursiveFileLookup=True)
     # Written down, because a second scan might split the files differently and number them anew.

@@ -295,7 +295,7 @@ def odd_rows(seed, listings=80):
         odd.row("listing_segments", **segment(each, name, version), data=data(name))
         for each in ids
         for name in few(_SEGMENTS)
-        for version in range(60 if each == "L0" else odd.randint(1, 3))
+        for version in (range(-66, 130, 3) if each == "L0" else range(odd.randint(1, 3)))
     ]
     changes = [
         change(number, odd.choice(["L0", odd.choice(known)]), name, op, minute, delay, data(name))

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from relist.model import STATE
+from relist.model import STATE, Country
+from relist.operators import keys
 from relist.operators.history import History
-from relist.operators.keys import BROADCAST_BYTES, among
+from relist.operators.scopes import Scope
+from relist.plans.run import Locations, Run
 from relist.queries import listings, payloads, publishing, validation
 
 
@@ -78,16 +80,16 @@ def looping(cluster):
 
 
 @pytest.mark.parametrize(
-    ("list_bytes", "before_shuffle"),
-    [
-        (None, ["partial_max_by"]),
-        (BROADCAST_BYTES + 1, ["partial_max_by"]),
-        (BROADCAST_BYTES, ["partial_max_by", "BroadcastHashJoin"]),
-    ],
+    ("limit", "before_shuffle"),
+    [(100, ["partial_max_by"]), (1000, ["partial_max_by", "BroadcastHashJoin"])],
 )
-def test_a_hot_listing_is_reduced_before_any_shuffle(looping, list_bytes, before_shuffle):
+def test_a_hot_listing_is_reduced_before_any_shuffle(
+    cluster, looping, monkeypatch, limit, before_shuffle
+):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", limit)
     ids = looping.where("version < 100").select("listing_id")
-    current = History(looping).only(ids, list_bytes).current_of(STATE, "version", "data")
+    selection = Run(cluster, Country("AE"), Locations()).select(Scope(ids))
+    current = selection.of(History(looping)).current_of(STATE, "version", "data")
     first_stage = plan_of(current).partition("Range")[0].rpartition("Exchange")[2]
     assert re.findall(r"partial_max_by|\w+Join", first_stage) == before_shuffle
     assert current.count() == 51
@@ -98,7 +100,7 @@ def test_a_join_on_a_hot_id_is_split(cluster, looping):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     cluster.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    found = among(looping, "listing_id", looping.select("listing_id").distinct())
+    found = keys.among(looping, "listing_id", looping.select("listing_id").distinct())
     tasks = found.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(tasks) == 30_000
     assert tasks[tasks.listing_id == "hot"].groupby("task").size().max() <= 15_000 / 4
