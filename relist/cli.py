@@ -26,9 +26,9 @@ from relist.session import build_session
 from relist.sources.exports import read_export_files
 from relist.sources.keyed_table import KeyedTable
 from relist.sources.reports import write_reports
-from relist.sources.tables import MIGRATION_LOG, RUN_SCOPES
 from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
+from relist.tables import MIGRATION_LOG, RUN_SCOPES
 
 _TARGETS = ("catalog", "lookup", "search")
 _SOURCES = ("source_listings", "source_references")

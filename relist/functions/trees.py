@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from decimal import Decimal
 from typing import Any
 
@@ -100,19 +100,18 @@ def is_whole(number: int | float | Decimal) -> bool:
 
 def step(path: str, name: str) -> str:
     """The JSON Pointer of a member."""
-    return path + "/" + name.replace("~", "~0").replace("/", "~1")
+    if "~" in name or "/" in name:
+        name = name.replace("~", "~0").replace("/", "~1")
+    return f"{path}/{name}"
 
 
-def leaves(node: Any, path: str = "") -> Iterator[tuple[str, Any]]:
+def leaves(node: Any, path: str = "") -> list[tuple[str, Any]]:
     """Every non-null scalar with its JSON Pointer."""
     if isinstance(node, dict):
-        for name, member in node.items():
-            yield from leaves(member, step(path, name))
-    elif isinstance(node, list):
-        for position, element in enumerate(node):
-            yield from leaves(element, f"{path}/{position}")
-    elif node is not None:
-        yield path, node
+        return [leaf for name, member in node.items() for leaf in leaves(member, step(path, name))]
+    if isinstance(node, list):
+        return [leaf for place, each in enumerate(node) for leaf in leaves(each, f"{path}/{place}")]
+    return [] if node is None else [(path, node)]
 
 
 _KINDS = {dict: "object", list: "list", str: "string", bool: "boolean", type(None): "null"}

@@ -23,7 +23,7 @@ from relist.model import (
 from relist.operators.extract import typed_segments
 from relist.operators.history import History
 from relist.operators.keys import among
-from relist.sources.tables import SEARCH
+from relist.tables import SEARCH
 
 # The event names that consumers of the search table react to.
 LISTING_UPDATED = "listing.updated"

@@ -15,7 +15,7 @@ from relist.model import AMENITIES, ATTRIBUTES, CATALOG_SEGMENTS, PRICE, Country
 from relist.operators.columns import allowed_struct, field_or_null, first_existing, type_at
 from relist.operators.history import in_segments
 from relist.operators.keys import BadKeyError, require_columns, stacked
-from relist.sources.tables import LISTINGS, STRING
+from relist.tables import LISTINGS, STRING
 
 # The payload fields that a typed source may bring into each segment.
 ALLOWED_FIELDS = {

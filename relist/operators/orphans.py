@@ -8,7 +8,7 @@ from relist.model import Country
 from relist.operators.catalog_checks import country_rows
 from relist.operators.history import History
 from relist.operators.keys import not_among, stacked
-from relist.sources.tables import CATALOG, LOOKUP, SEARCH
+from relist.tables import CATALOG, LOOKUP, SEARCH
 
 
 def orphan_rows(

@@ -32,7 +32,7 @@ from relist.model import (
 )
 from relist.operators.history import SEGMENT_KEY, data_of, in_segments
 from relist.operators.keys import last_per_key
-from relist.sources.tables import CATALOG
+from relist.tables import CATALOG
 
 _ALL = tuple(name for name in CATALOG.columns if name not in CATALOG.key)
 _STATELESS = tuple(name for name in _ALL if name != "state_type")

@@ -46,15 +46,12 @@ def delete_listings(run: Run, scope: Scope) -> Result:
     """
     if not scope.has_ids():
         return Result(Outcome.REFUSED)
-
-    def from_catalog() -> Change:
-        listings = run.select(scope).join_side
-        return run.catalog.delete(scopes.catalog_rows_of(run.catalog.read(), run.country, listings))
-
-    def from_lookup() -> Change:
-        return run.lookup.delete(scopes.lookup_rows_of(run.lookup.read(), run.country, scope))
-
-    return _deleted(*concurrently(run.spark, from_catalog, from_lookup))
+    segments = scopes.catalog_rows_of(run.catalog.read(), run.country, run.select(scope).join_side)
+    references = scopes.lookup_rows_of(run.lookup.read(), run.country, scope)
+    changes = concurrently(
+        run.spark, lambda: run.catalog.delete(segments), lambda: run.lookup.delete(references)
+    )
+    return _deleted(*changes)
 
 
 @job

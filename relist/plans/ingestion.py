@@ -14,7 +14,7 @@ from relist.plans.run import Outcome, Result, Run, by_table, job
 from relist.session import concurrently
 from relist.sources.folders import materialize
 from relist.sources.keyed_table import KeyedTable
-from relist.sources.tables import EXPORT_ITEMS, QUARANTINE
+from relist.tables import EXPORT_ITEMS, QUARANTINE
 
 
 @job

@@ -13,13 +13,13 @@ from typing import Any, ParamSpec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relist import tables
 from relist.functions.states import CATALOG_STATES, StateMap
 from relist.model import Country
 from relist.operators.history import History
 from relist.operators.keys import among, fits_broadcast, key_bytes
 from relist.operators.layouts import flatten_typed
 from relist.operators.scopes import Scope, owned_by
-from relist.sources import tables
 from relist.sources.folders import materialize
 from relist.sources.keyed_table import Change, KeyedTable
 from relist.sources.reports import report_folder

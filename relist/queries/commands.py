@@ -15,7 +15,7 @@ from relist.queries import rehearsal
 from relist.session import concurrently
 from relist.sources.folders import Folder
 from relist.sources.keyed_table import KeyedTable
-from relist.sources.tables import RUN_SCOPES
+from relist.tables import RUN_SCOPES
 
 CATALOG_RUNS = {
     "guard": ("--DELETE_ONLY", "yes"),

@@ -13,7 +13,7 @@ from relist.operators.scopes import Scope
 from relist.plans import deletion
 from relist.plans.run import Run
 from relist.queries import rehearsal
-from relist.sources.tables import CATALOG, LOOKUP, SEARCH, TOMBSTONES
+from relist.tables import CATALOG, LOOKUP, SEARCH, TOMBSTONES
 
 
 def _rows_left(run: Run) -> DataFrame:

@@ -16,7 +16,7 @@ from relist.operators.keys import KeyLayout, key_report, stacked
 from relist.plans import deliveries, ingestion
 from relist.queries import rehearsal
 from relist.sources.folders import new_folder
-from relist.sources.tables import EXPORT_LINES, LISTINGS, LOOKUP, REFERENCES
+from relist.tables import EXPORT_LINES, LISTINGS, LOOKUP, REFERENCES
 
 # The key layouts that catalog tables have been created with.
 CATALOG_LAYOUTS = {

@@ -21,7 +21,7 @@ from relist.operators import extract, scopes
 from relist.operators.history import SEGMENT_KEY
 from relist.operators.keys import stacked
 from relist.queries import rehearsal
-from relist.sources.tables import REFERENCES, RUN_SCOPES
+from relist.tables import REFERENCES, RUN_SCOPES
 
 
 def latest_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:

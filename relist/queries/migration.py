@@ -25,7 +25,7 @@ from relist.plans.run import Outcome, Result
 from relist.queries import rehearsal
 from relist.sources.folders import new_folder
 from relist.sources.keyed_table import Change
-from relist.sources.tables import CATALOG, CHANGES, EXPORT_LINES, LOOKUP, MIGRATION_LOG
+from relist.tables import CATALOG, CHANGES, EXPORT_LINES, LOOKUP, MIGRATION_LOG
 
 
 def _both_tables(result: Result) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relist import tables
 from relist.model import Country
 from relist.operators import scopes
 from relist.operators.history import History
 from relist.plans.run import Locations, Run
-from relist.sources import tables
 from relist.sources.folders import new_folder
 
 # Rehearsals write this time instead of the clock's, so that their results can be compared.

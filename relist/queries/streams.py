@@ -9,9 +9,9 @@ from relist.queries import rehearsal
 from relist.queries.rehearsal import FLAT_COUNTRY
 from relist.sources.folders import new_folder
 from relist.sources.keyed_table import KeyedTable
-from relist.sources.tables import CATALOG, CHANGES, SEARCH, TableSpec
 from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
+from relist.tables import CATALOG, CHANGES, SEARCH, TableSpec
 
 
 def _feed_and_table(

@@ -11,7 +11,7 @@ from relist.plans import deliveries, validation
 from relist.queries import rehearsal
 from relist.queries.rehearsal import FLAT_COUNTRY
 from relist.sources.folders import new_folder
-from relist.sources.tables import CATALOG, LOOKUP, REFERENCES, SEARCH
+from relist.tables import CATALOG, LOOKUP, REFERENCES, SEARCH
 
 
 def _catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:

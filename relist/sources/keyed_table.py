@@ -27,7 +27,7 @@ from relist.operators.keys import (
     stacked,
 )
 from relist.sources.folders import Folder, Written, write_new
-from relist.sources.tables import TableSpec
+from relist.tables import TableSpec
 
 # The boolean column that marks a row of a change as the deletion of its key.
 DELETED = "_deleted"
@@ -99,6 +99,10 @@ class Change(Written):
         return self.table.read().join(actions, self.table.key, "left").fillna({"action": "kept"})
 
 
+def _number_after(versions: Sequence[Version]) -> int:
+    return versions[-1].number + 1 if versions else 1
+
+
 def _puts(rows: DataFrame) -> DataFrame:
     return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
 
@@ -151,14 +155,15 @@ class KeyedTable:
 
     def delete_where(self, condition: Column) -> int:
         """Remove a large part of the table in one pass without a shuffle; return how many rows."""
-        observed = Observation()
-        flagged = self.read().withColumn(DELETED, condition)
-        self.replace(_puts(flagged.observe(observed, F.expr(f"count_if({DELETED}) AS deleted"))))
+        live, observed = self._live(), Observation()
+        flagged = self.read(live).withColumn(DELETED, condition)
+        counted = flagged.observe(observed, F.expr(f"count_if({DELETED}) AS deleted"))
+        self._write(SNAPSHOT, _puts(counted), after=live)
         return observed.get["deleted"]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(SNAPSHOT, self.spec.conform(rows))
+        self._write(SNAPSHOT, self.spec.conform(rows), after=self._live())
 
     def stage(
         self,
@@ -194,25 +199,25 @@ class KeyedTable:
 
         # Puts into a table that has nothing yet are the whole table.
         is_whole = written.metrics.pop("_puts") == written.count and not (live or self.seed)
-        number = live[-1].number + 1 if live else 1
         size = written.metrics.pop("_size")
-        version = Version(number, SNAPSHOT if is_whole else PATCH, size, folder)
+        version = Version(_number_after(live), SNAPSHOT if is_whole else PATCH, size, folder)
         return Change(written.rows, written.count, written.metrics, self, live, version)
 
     def commit(self, version: Version) -> None:
         """Make a written version part of the table, unless another job got there first."""
-        if version.number != self._next_number():
+        if version.number != _number_after(self._live()):
             raise ConcurrentWriteError(f"{self.location} changed during the run; run it again")
         self._commits.touch(version.name)
 
     def merge_if_due(self) -> None:
         """Keep reads cheap by merging patches that have grown large or many."""
-        base, *patches = self._live()
+        live = self._live()
+        base, *patches = live
         patched = sum(patch.size for patch in patches)
         if base.kind != SNAPSHOT or patched > MAX_PATCH_SHARE * base.size:
-            self._write(SNAPSHOT, self.read())
+            self._write(SNAPSHOT, self.read(live), after=live)
         elif len(patches) >= MAX_PATCHES:
-            self._write(DIGEST, self._last_word(patches))
+            self._write(DIGEST, self._last_word(patches), after=live)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for the storage's retention rule."""
@@ -222,18 +227,15 @@ class KeyedTable:
     def _path(self, folder: str) -> str:
         return f"{self.location}/versions/{folder}"
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
-        number, folder = self._next_number(), uuid4().hex
+    def _write(self, kind: str, rows: DataFrame, after: Sequence[Version]) -> None:
+        folder = uuid4().hex
         written = write_new(rows, self._path(folder), {"size": key_bytes(self.key)})
-        self.commit(Version(number, kind, written.metrics["size"], folder))
+        self.commit(Version(_number_after(after), kind, written.metrics["size"], folder))
 
     def _versions(self, kind: str = "*") -> Iterator[Version]:
         """The committed versions, newest first."""
         return map(Version.parse, self._commits.names(f"*-{kind}-*"))
 
-    def _next_number(self) -> int:
-        return next((version.number for version in self._versions()), 0) + 1
-
     def _live(self) -> list[Version]:
         """The newest snapshot, if there is one, and the patches that apply to it, oldest first."""
         live = []

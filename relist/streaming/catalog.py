@@ -11,8 +11,8 @@ from relist.functions.states import StateMap, with_payload_state
 from relist.model import CATALOG_SEGMENTS, STATE, Country
 from relist.operators.history import data_of, in_segments
 from relist.sources.keyed_table import DELETED, KeyedTable
-from relist.sources.tables import CATALOG, LONG
 from relist.streaming.feed import Feed, last_changes
+from relist.tables import CATALOG, LONG
 
 # The catalog with the change that each row stems from; null for rows of a batch migration.
 SYNCED_CATALOG = replace(CATALOG, columns={**CATALOG.columns, "change_id": LONG})

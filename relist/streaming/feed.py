@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from relist.operators.history import SEGMENT_KEY
 from relist.operators.keys import last_per_key
 from relist.sources.folders import Folder
-from relist.sources.tables import CHANGES
+from relist.tables import CHANGES
 
 # Of a key's changes, the last is the greatest by these, however late it arrived.
 CHANGE_ORDER = ("changed_at", "change_id")

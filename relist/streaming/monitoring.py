@@ -14,8 +14,8 @@ from relist.operators.documents import documents_of
 from relist.operators.history import in_segments
 from relist.operators.keys import among
 from relist.sources.keyed_table import KeyedTable
-from relist.sources.tables import LONG, STRING, STRINGS, TIMESTAMP, TableSpec
 from relist.streaming.feed import Feed
+from relist.tables import LONG, STRING, STRINGS, TIMESTAMP, TableSpec
 
 # A change is late if it reaches the feed more than this long after it happened.
 LATE_AFTER_MINUTES = 10

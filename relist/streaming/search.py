@@ -17,8 +17,8 @@ from relist.operators.history import History, in_segments, part_name, side_by_si
 from relist.operators.keys import among
 from relist.sources.folders import materialize
 from relist.sources.keyed_table import DELETED, KeyedTable
-from relist.sources.tables import SEARCH, STRING, TIMESTAMP, TableSpec
 from relist.streaming.feed import CHANGE_ORDER, Feed, last_changes
+from relist.tables import SEARCH, STRING, TIMESTAMP, TableSpec
 
 # Each search field with the segment that supplies it.
 _SUPPLIERS = {

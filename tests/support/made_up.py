@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from relist.sources import tables
+from relist import tables
 
 _TEXT, _LONG = pa.string(), pa.int64()
 _BILINGUAL = pa.struct({"ar": _TEXT, "en": _TEXT})

@@ -68,6 +68,7 @@ def folders(path):
         (["catalog"], "COUNTRY"),
         (["catalog"], "LOOKUP_TABLE"),
         (["catalog"], "SOURCE_LISTINGS"),
+        (["catalog", "--DELETE_ONLY=1", "--CLIENT_IDS=7"], "SOURCE_LISTINGS"),
         (["catalog", "--SCOPE=some"], "SCOPE_TABLE"),
         (["search"], "MODE"),
         *((["search", "--MODE", m], "SEARCH_TABLE") for m in ("search", "search-delete", "delete")),

@@ -11,7 +11,7 @@ from relist.operators.keys import BadKeyError
 from relist.sources import keyed_table
 from relist.sources.folders import new_folder
 from relist.sources.keyed_table import ConcurrentWriteError, KeyedTable
-from relist.sources.tables import LONG, STRING, TableSpec
+from relist.tables import LONG, STRING, TableSpec
 from tests.support.compare import values
 
 SPEC = TableSpec("things", ("id",), {"id": LONG, "name": STRING, "note": STRING})
