@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from relist.functions.payloads import TEXT, read_payload
 from relist.functions.states import StateMap, with_payload_state
+from relist.functions.times import row_time
 from relist.functions.values import NOISY_HASHES, stable_hashes
 from relist.model import (
     AMENITIES,
@@ -153,6 +154,17 @@ def shape_checks(target: DataFrame) -> DataFrame:
     return read.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
+def newer_rows(history: History, target: DataFrame) -> DataFrame:
+    """The catalog rows that a migration would set back, since it replaces even newer rows.
+
+    A row counts only if both times are known.
+    """
+    source = history.current(["row_time"], CATALOG_SEGMENTS)
+    held = in_segments(target, CATALOG_SEGMENTS).withColumn("catalog_time", row_time())
+    newer = source.join(held, SEGMENT_KEY).where("catalog_time > row_time")
+    return newer.selectExpr("catalog_id", "segment", "row_time AS source_time", "catalog_time")
+
+
 def hash_drift(history: History, target: DataFrame) -> DataFrame:
     """The topics whose stored digests differ, which finds drift without reading any payload."""
 

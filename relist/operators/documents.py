@@ -11,16 +11,8 @@ from relist.functions.payloads import INT, LENGTH, TEXT, once, read_payload
 from relist.functions.states import StateMap
 from relist.functions.times import epoch_nanos, utc_text
 from relist.functions.values import json_text, struct_of
-from relist.model import (
-    CATALOG_DOCUMENT,
-    CATALOG_SEGMENTS,
-    DOCUMENT_LIMIT,
-    MEDIA,
-    MEDIA_DOCUMENT,
-    METADATA,
-    Country,
-)
-from relist.operators.extract import typed_segments
+from relist.model import CATALOG_DOCUMENT, DOCUMENT_LIMIT, MEDIA, MEDIA_DOCUMENT, Country
+from relist.operators.extract import typed_listings
 from relist.operators.history import History
 from relist.operators.keys import among
 from relist.tables import SEARCH
@@ -121,11 +113,9 @@ def catalog_bodies(history: History, states: StateMap, at: Column) -> DataFrame:
 
     Every listing with a METADATA row has one. Null members are left out.
     """
-    segments = [METADATA, *(segment for segment in CATALOG_SEGMENTS if segment != METADATA)]
-    listings = typed_segments(history, segments, states)
-    times = history.base_fields(["created_at"]).withColumn("published", utc_text(at))
+    listings = typed_listings(history, states).withColumn("published", utc_text(at))
     body = json_text(struct_of(CATALOG_MEMBERS)).alias("data")
-    return listings.join(times, "listing_id").select("listing_id", "metadata.client_id", body)
+    return listings.select("listing_id", "metadata.client_id", body)
 
 
 def catalog_documents(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relist.functions.times import row_time
-from relist.model import METADATA, segment_name
+from relist.model import CATALOG_SEGMENTS, MEDIA, METADATA, segment_name
 from relist.operators.keys import among, last_of
 
 SEGMENT_KEY = ["listing_id", "segment"]
@@ -98,9 +98,9 @@ class History:
         """Each listing_id once."""
         return self._reduced(None, ["listing_id"], F.expr("count(*)")).select("listing_id")
 
-    def current(self, columns: Sequence[str]) -> DataFrame:
-        """The key and `columns` of every segment's current rows; `row_time` may be among them."""
-        reduced = self._reduced(None, SEGMENT_KEY, last_of(columns, self.order))
+    def current(self, columns: Sequence[str], segments: Sequence[str] | None = None) -> DataFrame:
+        """The key and `columns` of the current rows; `row_time` may be among them."""
+        reduced = self._reduced(segments, SEGMENT_KEY, last_of(columns, self.order))
         return reduced.selectExpr(*SEGMENT_KEY, "last.*")
 
     def current_with_versions(self, columns: Sequence[str]) -> DataFrame:
@@ -141,14 +141,29 @@ class History:
         segments = None if every_listing else list(parts)
         return self._reduced(segments, ["listing_id"], *side_by_side(parts, self.order))
 
+    def assembled_with_times(self, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Like `assembled`, with the updated_at and created_at of the listing's `base_fields`.
+
+        The known segments bring their times along in the one shuffle. Only the few rows of other
+        segments take the two that `base_fields` needs.
+        """
+        picks = {"updated_at": "greatest", "created_at": "least"}
+        known = {each: [*parts.get(each, ()), *picks] for each in (*CATALOG_SEGMENTS, MEDIA)}
+        others = replace(self, rows=self.rows.where(~F.col("segment").isin(*known)))
+        times = {
+            name: F.expr(f"{pick}({name}, {', '.join(f'{part_name(s)}.{name}' for s in known)})")
+            for name, pick in picks.items()
+        }
+        other_times = others.base_fields(["created_at"])
+        return self.assembled(known).join(other_times, "listing_id", "left").withColumns(times)
+
     def base_fields(self, fields: Sequence[str] = BASE_FIELDS) -> DataFrame:
         """One row per listing over its current rows of any segment.
 
         `updated_at` is the greatest as text. Each of `fields` is its first non-null value, taking
         the rows by `created_at`, nulls last, and then by segment.
         """
-        needed = {"updated_at", "created_at", *fields} if fields else {"updated_at"}
-        current = self.current(sorted(needed))
+        current = self.current(sorted({"updated_at", "created_at", *fields}))
         place = "struct(created_at IS NULL, created_at, segment)"
         firsts = [f"min_by({name}, if({name} IS NULL, NULL, {place})) AS {name}" for name in fields]
         aggregates = map(F.expr, ["max(updated_at) AS updated_at", *firsts])

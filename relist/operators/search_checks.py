@@ -26,14 +26,20 @@ from relist.operators.documents import documents_of, image_count
 from relist.operators.history import History
 from relist.operators.keys import listed, stacked
 
-# The compared fields of each pairing, as (source value, document value).
+# The fields that a pairing compares, each as SQL for (source value, document value).
+Fields = dict[str, tuple[str, str]]
+
 CATALOG_FIELDS = {
     "time": ("source_time", "document_time"),
     "state": ("lower(source_state)", "lower(document_state)"),
     "price": ("source_price", "document_price"),
     "category": ("source_category", "document_category"),
 }
-MEDIA_FIELDS = {"images": ("source_images", "document_images")}
+MEDIA_FIELDS = {
+    # A media document only knows when it was written, so its time is wrong only if it is stale.
+    "time": ("false", "is_stale"),
+    "images": ("source_images", "document_images"),
+}
 
 SECTIONS = ("media", "catalog")
 
@@ -45,16 +51,16 @@ def differs(source: str, document: str, nulls_count: bool = False) -> str:
     return f"(({source} <> {document}) IS TRUE)"
 
 
-def _any_differs(fields: dict[str, tuple[str, str]], nulls_count: bool = False) -> str:
+def _any_differs(fields: Fields, nulls_count: bool = False) -> str:
     return " OR ".join(differs(*pair, nulls_count) for pair in fields.values())
 
 
-def _pair(source: DataFrame, documents: DataFrame, is_mismatch: str) -> DataFrame:
+def _pair(source: DataFrame, documents: DataFrame, fields: Fields) -> DataFrame:
     paired = source.selectExpr("*", "true AS in_source").join(
         documents.selectExpr("*", "true AS published"), "listing_id", "full"
     )
     verdict = f"""CASE WHEN in_source IS NULL THEN 'extra' WHEN published IS NULL THEN 'missing'
-                       WHEN {is_mismatch} THEN 'mismatch' ELSE 'ok' END AS verdict"""
+                       WHEN {_any_differs(fields)} THEN 'mismatch' ELSE 'ok' END AS verdict"""
     return (
         paired.selectExpr("*", "(document_time < source_time) IS TRUE AS is_stale")
         .selectExpr("*", verdict)
@@ -78,7 +84,7 @@ def pair_media(history: History, documents: DataFrame, country: Country) -> Data
         .withColumn("document_images", image_count())
         .selectExpr("pk AS listing_id", "updated_at AS document_time", "document_images")
     )
-    return _pair(source, published, f"is_stale OR {_any_differs(MEDIA_FIELDS)}")
+    return _pair(source, published, MEDIA_FIELDS)
 
 
 def pair_catalog(
@@ -97,17 +103,12 @@ def pair_catalog(
             "members.category AS document_category",
         )
     )
-    return _pair(_source_fields(history, states), published, _any_differs(CATALOG_FIELDS))
+    return _pair(_source_fields(history, states), published, CATALOG_FIELDS)
 
 
 def _source_fields(history: History, states: StateMap) -> DataFrame:
-    parts = {
-        METADATA: ["version"],
-        STATE: ["data"],
-        PRICE: ["data"],
-        ATTRIBUTES: ["data", "category"],
-    }
-    listings = history.assembled(parts).where("metadata IS NOT NULL")
+    parts = {STATE: ["data"], PRICE: ["data"], ATTRIBUTES: ["data", "category"]}
+    listings = history.assembled_with_times(parts).where("metadata IS NOT NULL")
     read = with_payload_state(listings, "state.data").withColumns(
         {
             "source_state": states.mapped("payload_state"),
@@ -117,7 +118,7 @@ def _source_fields(history: History, states: StateMap) -> DataFrame:
             ),
         }
     )
-    return read.join(history.base_fields([]), "listing_id").selectExpr(
+    return read.selectExpr(
         "listing_id",
         "updated_at AS source_time",
         "source_state",
@@ -126,7 +127,7 @@ def _source_fields(history: History, states: StateMap) -> DataFrame:
     )
 
 
-def mismatches_by_field(pairing: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
+def mismatches_by_field(pairing: DataFrame, fields: Fields) -> DataFrame:
     """Per field and for 'any': how many compared listings differ, without and with nulls."""
     groups = {**{name: {name: pair} for name, pair in fields.items()}, "any": fields}
     results = ", ".join(

@@ -58,7 +58,7 @@ def assemble_listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's loosely typed attributes as typed, flat columns."""
-    typed = extract.typed_segments(rehearsal.history(spark, data_dir), [ATTRIBUTES])
+    typed = extract.typed_segment(rehearsal.history(spark, data_dir), ATTRIBUTES)
     nested = {"street": ("width", "direction"), "title": ("en", "ar")}
     columns = []
     for name in typed.schema["attributes"].dataType.names:
@@ -69,20 +69,20 @@ def extract_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price as typed fields, with their defaults."""
-    typed = extract.typed_segments(rehearsal.history(spark, data_dir), [PRICE])
+    typed = extract.typed_segment(rehearsal.history(spark, data_dir), PRICE)
     return typed.selectExpr("listing_id", "price.*")
 
 
 def extract_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's people, place, reference and publishing times."""
-    typed = extract.typed_segments(rehearsal.history(spark, data_dir), [METADATA])
+    typed = extract.typed_segment(rehearsal.history(spark, data_dir), METADATA)
     return typed.selectExpr("listing_id", "metadata.*")
 
 
 def extract_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's catalog state, the stage that follows from it, and the stage it had stored."""
     run = rehearsal.new_run(spark, data_dir)
-    return extract.typed_segments(run.history, [STATE], run.states).selectExpr(
+    return extract.typed_segment(run.history, STATE, run.states).selectExpr(
         "listing_id",
         "state.state_type",
         "state.stage",

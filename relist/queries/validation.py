@@ -59,6 +59,12 @@ def catalog_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_checks.shape_checks(_catalog_rows(spark, data_dir))
 
 
+def newer_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before migrating: the catalog rows that are newer than the source and would be set back."""
+    history, target = rehearsal.history(spark, data_dir), _catalog_rows(spark, data_dir)
+    return catalog_checks.newer_rows(history, target)
+
+
 def metadata_hash_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content that differs between source and catalog, going by the stored digests."""
     history, target = rehearsal.history(spark, data_dir), _catalog_rows(spark, data_dir)

@@ -6,9 +6,11 @@ from relist.queries.common_sql import (
     WITH_SOURCE,
     elements,
     ids,
+    instant,
     owned,
     payload,
     text,
+    utc,
 )
 
 
@@ -86,6 +88,13 @@ FROM six_segments LEFT JOIN country_catalog USING (segment) GROUP BY segment
 {_shape_check("STATE", "state_type_present", "state_type NOTNULL")}
 {_shape_check("STATE", "state_type_equals_data_type", _STATES_AGREE)}"""
 
+NEWER_CATALOG_ROWS = f"""{WITH_SOURCE}
+SELECT catalog_id, t.segment, {utc("row_time")} AS source_time,
+    {utc(instant("coalesce(t.updated_at, t.created_at)"))} AS catalog_time
+FROM current_rows s
+JOIN catalog_segments t ON t.catalog_id = 'AE#' || listing_id AND t.segment = s.segment
+WHERE t.segment IN (SELECT segment FROM six_segments) AND catalog_time > source_time"""
+
 HASH_DRIFT = f"""{WITH_SOURCE}, topics AS (
     SELECT listing_id, s.hashes AS in_source, t.hashes AS in_target,
         unnest(list_distinct(list_concat(map_keys(s.hashes), map_keys(t.hashes)))) AS hash_key

@@ -85,6 +85,7 @@ STATED_IN_SQL = {
     validation.state_mapping_counts: validation_sql.STATE_COUNTS,
     validation.state_mapping_mismatches: validation_sql.STATE_MISMATCHES,
     validation.catalog_shape_checks: validation_sql.SHAPE_COUNTS,
+    validation.newer_catalog_rows: validation_sql.NEWER_CATALOG_ROWS,
     validation.metadata_hash_drift: validation_sql.HASH_DRIFT,
     validation.reference_integrity: validation_sql.REFERENCE_PROBLEMS,
     validation.orphan_target_rows: validation_sql.ORPHAN_ROWS,
