@@ -15,7 +15,7 @@ from relist.operators.documents import SizeUnit
 from relist.operators.history import History
 from relist.operators.keys import KeyLayout, assert_keys
 from relist.session import concurrently
-from relist.sources.folders import materialize, write_new
+from relist.sources.folders import materialize, save_parquet, write_new
 from relist.sources.keyed_table import KeyedTable
 
 # Each segment becomes a table of its own, so a column with more values is refused.
@@ -59,7 +59,7 @@ def _deliver_per_segment(
 ) -> None:
     def deliver(segment: str, kept: list[str]) -> None:
         narrowed = narrow(rows.where(F.equal_null(segment_column, F.lit(segment))), kept)
-        narrowed.write.parquet(f"{folder}/rows-{quote(str(segment), safe='')}")
+        save_parquet(narrowed, f"{folder}/rows-{quote(str(segment), safe='')}")
 
     # One row per table to be written, holding its schema: a plan can't be made without it.
     kept_names = F.expr(f"collect_list(if(kept, {name_column}, NULL))")
@@ -74,7 +74,7 @@ def deliver_by_size(
 ) -> DataFrame:
     """Write fitting and oversized documents apart, in one pass; return their size statistics."""
     size = F.when(documents.is_oversized(limit, unit), "oversized").otherwise("fitting")
-    search_rows.withColumn("size", size).write.partitionBy("size").parquet(folder)
+    save_parquet(search_rows.withColumn("size", size), folder, partition_by="size")
     return documents.size_statistics(search_rows, limit)
 
 

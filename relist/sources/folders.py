@@ -45,6 +45,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/relist/{context.applicationId}/{purpose}-{uuid4().hex[:12]}"
 
 
+def save_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write Parquet to a path that doesn't exist yet.
+
+    Unless the session names a codec it is zstd, which halves JSON text at about the same speed.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    rows.write.parquet(path, partitionBy=partition_by, compression=codec)
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows as they lie on storage, with what was counted while they were written."""
@@ -55,11 +64,11 @@ class Written:
 
 
 def write_new(rows: DataFrame, path: str, metrics: Mapping[str, str] | None = None) -> Written:
-    """Write Parquet to a path that doesn't exist yet. `metrics` are SQL aggregates by name."""
+    """Save rows to a new path, taking the SQL aggregates in `metrics` on the way."""
     observed = Observation()
     aggregates = {"_count": "count(*)", **(metrics or {})}
     named = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
-    rows.observe(observed, *named).write.parquet(path)
+    save_parquet(rows.observe(observed, *named), path)
     values = dict(observed.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Written(stored, values.pop("_count"), values)

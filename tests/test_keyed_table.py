@@ -1,6 +1,7 @@
 """Puts, deletes and commits of a keyed table."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -124,3 +125,9 @@ def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, table):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert new_folder(spark, "scratch").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
