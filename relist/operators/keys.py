@@ -81,7 +81,8 @@ def _matched(rows: DataFrame, column: str, ids: DataFrame, prefix: str, how: str
 
 def flag_existing(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the boolean `name`: whether `table`, which has one row per key, holds the row's key."""
-    held = table.selectExpr(*key, f"true AS {name}")
+    # Spark underestimates the key columns of a wide table and would broadcast millions of them.
+    held = table.selectExpr(*key, f"true AS {name}").hint("merge")
     return rows.join(held, list(key), "left").withColumn(name, F.isnotnull(name))
 
 

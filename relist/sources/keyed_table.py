@@ -96,7 +96,8 @@ class Change(Written):
         actions = self.with_replaced().selectExpr(
             *self.table.key, "if(replaced, 'replaced', 'inserted') AS action"
         )
-        return self.table.read().join(actions, self.table.key, "left").fillna({"action": "kept"})
+        labelled = self.table.read().join(actions.hint("merge"), self.table.key, "left")
+        return labelled.fillna({"action": "kept"})
 
 
 def _number_after(versions: Sequence[Version]) -> int:
