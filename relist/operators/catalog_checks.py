@@ -209,6 +209,7 @@ def reference_problems(
                 ELSE 'dangling' END AS problem""",
     )
     # A reference on which both sides agree is cleared by finding its listing in the catalog.
-    agreed_id = "if(problem = 'dangling', actual_catalog_id, NULL)"
+    # The others get keys of their own that can't match; as nulls they would share one partition.
+    agreed_id = "coalesce(if(problem = 'dangling', actual_catalog_id, NULL), concat('?', pk, sk))"
     in_catalog = catalog.where(country.has_catalog_id()).select("catalog_id")
     return not_among(suspects, agreed_id, in_catalog)

@@ -14,7 +14,7 @@ from relist.functions.values import json_text, struct_of
 from relist.model import CATALOG_DOCUMENT, DOCUMENT_LIMIT, MEDIA, MEDIA_DOCUMENT, Country
 from relist.operators.extract import typed_listings
 from relist.operators.history import History
-from relist.operators.keys import among
+from relist.operators.keys import join_skewed
 from relist.tables import SEARCH
 
 # The event names that consumers of the search table react to.
@@ -208,7 +208,7 @@ def documents_of_clients(documents: DataFrame, clients: DataFrame) -> DataFrame:
     shape = {"client_id": TEXT, "client": {"id": TEXT}}
     read = documents.withColumn("members", once(read_payload("data", shape)))
     named = read.withColumn("client_id", F.expr("coalesce(members.client_id, members.client.id)"))
-    return among(named.drop("members"), "client_id", clients)
+    return join_skewed(named.drop("members"), "client_id", clients, salt="pk")
 
 
 def is_oversized(limit: int = DOCUMENT_LIMIT, unit: SizeUnit = "chars") -> Column:

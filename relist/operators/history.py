@@ -82,13 +82,20 @@ class History:
         """
         return replace(self, listing_ids=listing_ids, list_is_short=is_short)
 
-    def restrict(self, rows: DataFrame, column: str = "listing_id") -> DataFrame:
-        """The rows, of any table, that belong to the listings of this history."""
-        return rows if self.listing_ids is None else among(rows, column, self.listing_ids)
+    def restrict(
+        self, rows: DataFrame, column: str = "listing_id", salt: str | None = None
+    ) -> DataFrame:
+        """The rows, of any table, that belong to the listings of this history.
+
+        Where one listing may have very many rows, `salt` spreads them if the list is long.
+        """
+        if self.listing_ids is None:
+            return rows
+        return among(rows, column, self.listing_ids, salt=None if self.list_is_short else salt)
 
     def writes(self, segments: Sequence[str] | None = None) -> DataFrame:
         """Every row as it is stored."""
-        return self.restrict(in_segments(self.rows, segments))
+        return self.restrict(in_segments(self.rows, segments), salt="version")
 
     def keys(self, segments: Sequence[str] | None = None) -> DataFrame:
         """Each (listing_id, segment) once, with `source_rows`, the number of its rows."""

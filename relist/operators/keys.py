@@ -16,6 +16,9 @@ NO_RANGE_KEY = "SK#NONE"
 # The most `key_bytes` that are ever sent to every executor: one or two million keys.
 BROADCAST_BYTES = 64 * 1024**2
 
+# Over how many partitions a salted join spreads one id. Adaptive execution splits them further.
+SALTS = 16
+
 
 class BadKeyError(ValueError):
     """A key column is absent, or null in some row."""
@@ -58,25 +61,52 @@ def last_per_key(
     return rows.groupBy(*key).agg(last_of(columns, order)).selectExpr(*key, "last.*")
 
 
-def among(rows: DataFrame, column: str, ids: DataFrame, prefix: str = "") -> DataFrame:
+def among(
+    rows: DataFrame, column: str, ids: DataFrame, prefix: str = "", salt: str | None = None
+) -> DataFrame:
     """The rows whose `column` is `prefix` plus one of the ids in the first column of `ids`.
 
-    Repeated ids never multiply rows. Spark broadcasts the list if it finds it small enough, and
-    otherwise shuffles both sides and splits the partitions of hot ids.
+    Repeated ids never multiply rows. If one id may have very many rows, `salt` names a column that
+    varies among them; they are then spread over `SALTS` partitions, each with a copy of the id.
     """
-    return _matched(rows, column, ids, prefix, "left_semi")
+    return _matched(rows, column, ids, prefix, salt, "left_semi")
 
 
-def not_among(rows: DataFrame, column: str, ids: DataFrame, prefix: str = "") -> DataFrame:
+def not_among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows that `among` leaves out, including those whose `column` is null."""
-    return _matched(rows, column, ids, prefix, "left_anti")
+    return _matched(rows, column, ids, "", None, "left_anti")
+
+
+def join_skewed(
+    rows: DataFrame,
+    column: str,
+    ids: DataFrame,
+    prefix: str = "",
+    *,
+    salt: str,
+    how: str = "left_semi",
+) -> DataFrame:
+    """Like `among`, for a column with hot values. An inner join adds the other columns of `ids`.
+
+    The list is measured at once. A short one is broadcast and a long one is salted.
+    """
+    if fits_broadcast(ids.selectExpr(key_bytes(ids.columns)).first()[0]):
+        return _matched(rows, column, F.broadcast(ids), prefix, None, how)
+    return _matched(rows, column, ids, prefix, salt, how)
 
 
-def _matched(rows: DataFrame, column: str, ids: DataFrame, prefix: str, how: str) -> DataFrame:
+def _matched(
+    rows: DataFrame, column: str, ids: DataFrame, prefix: str, salt: str | None, how: str
+) -> DataFrame:
     # The computed key gives the list a shuffle of its own even when the prefix is empty.
     # Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    wanted = ids.select(F.concat(F.lit(prefix), ids.columns[0])).toDF("_wanted")
-    return rows.join(wanted, F.expr(f"{column} = _wanted"), how)
+    others = ids.columns[1:] if how == "inner" else []
+    wanted = ids.select(F.concat(F.lit(prefix), ids.columns[0]), *others).toDF("_wanted", *others)
+    matches = f"{column} = _wanted"
+    if salt:
+        wanted = wanted.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt").hint("merge")
+        matches += f" AND pmod(hash({salt}), {SALTS}) = _salt"
+    return rows.join(wanted, F.expr(matches), how).drop("_wanted", "_salt")
 
 
 def flag_existing(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from relist.model import CLIENT_PREFIX, REFERENCE_PREFIX, Country
 from relist.operators.history import History, in_segments
-from relist.operators.keys import among, listed, stacked
+from relist.operators.keys import among, join_skewed, listed, stacked
 
 # A scope that covers everything meets the listings in this many separate buckets.
 _BUCKETS = 4096
@@ -102,13 +102,13 @@ EVERYTHING = Scope()
 
 def owned_by(history: History, clients: DataFrame) -> DataFrame:
     """listing_id and client_id of the listings that these clients own now."""
-    return among(history.owners(), "client_id", clients)
+    return join_skewed(history.owners(), "client_id", clients, salt="listing_id")
 
 
 def references_of_clients(references: DataFrame, clients: DataFrame) -> DataFrame:
     """The reference rows filed under these clients; their client_id column isn't consulted."""
     filed = references.where(f"startswith(pk, '{REFERENCE_PREFIX}')")
-    return among(filed, "sk", clients, CLIENT_PREFIX)
+    return join_skewed(filed, "sk", clients, CLIENT_PREFIX, salt="pk")
 
 
 def references_keyed_by_listing(references: DataFrame, listings: DataFrame) -> DataFrame:
@@ -131,9 +131,9 @@ def lookup_rows_of(lookup: DataFrame, country: Country, scope: Scope) -> DataFra
     """A country's reference rows in the lookup table that match every list the scope has."""
     rows = lookup.where(country.has_reference())
     if scope.listing_ids is not None:
-        rows = among(rows, "catalog_id", scope.listing_ids, country.prefix)
+        rows = join_skewed(rows, "catalog_id", scope.listing_ids, country.prefix, salt="pk")
     if scope.client_ids is not None:
-        rows = among(rows, "client_id", scope.client_ids)
+        rows = join_skewed(rows, "client_id", scope.client_ids, salt="pk")
     return rows
 
 
@@ -150,9 +150,9 @@ def resolve_scopes(run_scopes: DataFrame, history: History) -> DataFrame:
         "scope_name", "id AS listing_id", "'listings' AS basis"
     )
     clients = among(ids.where("id_kind = 'client'"), "scope_name", bases.where("basis = 'clients'"))
-    owned = clients.join(history.owners(), F.expr("id = client_id")).selectExpr(
-        "scope_name", "listing_id", "'clients' AS basis"
-    )
+    agencies = clients.select("id", "scope_name")
+    owned = join_skewed(history.owners(), "client_id", agencies, salt="listing_id", how="inner")
+    owned = owned.selectExpr("scope_name", "listing_id", "'clients' AS basis")
     unlimited = bases.where("basis = 'all'").selectExpr(
         "*", f"explode(sequence(0, {_BUCKETS - 1})) AS bucket"
     )

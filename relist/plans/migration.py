@@ -96,12 +96,12 @@ def _stage_references(run: Run, scope: Scope, selection: Selection, clean_first:
     source = reshape.source_references(run.references)
     if scope.is_by_clients:
         source = scopes.references_of_clients(source, scope.client_ids)
-    rows = reshape.lookup_rows(selection.restrict(source), run.country)
+    source = selection.references(source)
+    rows = reshape.lookup_rows(source, run.country)
     cleared = scopes.lookup_rows_of(run.lookup.read(), run.country, scope) if clean_first else None
     change = run.lookup.stage(rows, clearing=cleared, tally={REFERENCES_STEP: "true"})
     if not scope.is_everything:
-        referenced = selection.restrict(source.select("listing_id").distinct())
-        expected = referenced.select(run.country.prefixed("listing_id").alias("catalog_id"))
+        expected = source.select(run.country.prefixed("listing_id").alias("catalog_id")).distinct()
         written = change.puts.select("catalog_id").distinct()
         _require_none(expected.join(written, "catalog_id", "left_anti"))
     return change

@@ -146,9 +146,11 @@ class Selection:
         """The history of the selected listings."""
         return history.only(self.join_side, self.is_short)
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows whose listing_id is selected."""
-        return rows if self.listings is None else among(rows, "listing_id", self.join_side)
+    def references(self, rows: DataFrame) -> DataFrame:
+        """The reference rows that point to a selected listing."""
+        if self.listings is None:
+            return rows
+        return among(rows, "listing_id", self.join_side, salt=None if self.is_short else "pk")
 
 
 class Outcome(StrEnum):

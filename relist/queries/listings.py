@@ -127,7 +127,7 @@ def read_references_by_key(
     spark: SparkSession, data_dir: str, client_scope: str = "agencies", listing_scope: str = "pilot"
 ) -> DataFrame:
     """Reference rows found by agency, and older ones found by their doubled listing key."""
-    references = rehearsal.read(spark, data_dir, REFERENCES)
+    references = rehearsal.read(spark, data_dir, REFERENCES).drop("created_at").distinct()
     clients = rehearsal.client_ids(spark, data_dir, client_scope)
     listings = rehearsal.listing_ids(spark, data_dir, listing_scope)
     found = {
@@ -137,4 +137,4 @@ def read_references_by_key(
     return stacked(
         rows.selectExpr(f"'{lookup}' AS lookup", "pk", "sk", "client_id", "listing_id")
         for lookup, rows in found.items()
-    ).distinct()
+    )

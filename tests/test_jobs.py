@@ -13,8 +13,10 @@ from relist.operators.keys import BadKeyError
 from relist.operators.scopes import Scope
 from relist.plans import deletion, migration, publishing, validation
 from relist.plans.run import Outcome
-from relist.queries import rehearsal
-from relist.queries.migration import migrate_listing_scope
+from relist.queries import listings, rehearsal
+from relist.queries.deletion import delete_only_listings, offboard_clients
+from relist.queries.migration import migrate_client_scope
+from relist.queries.publishing import search_documents_of_clients
 from relist.queries.validation import validate_search_scope
 from relist.sources.keyed_table import KeyedTable
 from tests.support import brute_force, expected, made_up
@@ -23,6 +25,16 @@ from tests.support.made_up import catalog_row, document, segment
 
 MARCH = "2024-03-01T00:00:00Z"
 IMAGE = {"original": {"url": "https://images.invalid/a.jpg", "height": 6, "width": 8}}
+BY_ID_LISTS = (
+    migrate_client_scope,
+    delete_only_listings,
+    offboard_clients,
+    search_documents_of_clients,
+    validate_search_scope,
+    listings.read_listings_by_id,
+    listings.read_references_by_key,
+    listings.resolve_run_scopes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +154,7 @@ def test_a_scoped_migration_fails_if_it_loses_a_listing(spark, run, monkeypatch)
     assert written(run) == []
 
 
-@pytest.mark.parametrize("query", [migrate_listing_scope, validate_search_scope])
+@pytest.mark.parametrize("query", BY_ID_LISTS)
 def test_the_length_of_an_id_list_changes_no_result(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", -1)
     expected.check(query, spark, odd_dir)

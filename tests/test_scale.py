@@ -17,7 +17,7 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def cluster(spark):
     """A session that plans as it would for tables too large to broadcast."""
     session = spark.newSession()
@@ -46,7 +46,10 @@ def cluster(spark):
         (validation.compare_catalog_fields, 4, 4),
     ],
 )
-def test_payloads_are_parsed_once_in_the_jvm(cluster, sample_dir, query, parses, shuffles):
+def test_payloads_are_parsed_once_in_the_jvm(
+    cluster, sample_dir, monkeypatch, query, parses, shuffles
+):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 0)
     frame = query(cluster, sample_dir)
     logical = frame._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"isnull\(lambda root#\d+\.struct\)", logical)) == parses
@@ -66,7 +69,7 @@ def test_filters_and_column_lists_reach_the_scans(cluster, sample_dir):
     assert "ReadSchema: struct<catalog_id:string,segment:string,state_type:string>" in plan
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def looping(cluster):
     """30,000 writes, half of them of one listing."""
     return cluster.range(0, 30_000, 1, 8).selectExpr(
@@ -96,11 +99,24 @@ def test_a_hot_listing_is_reduced_before_any_shuffle(
     assert current.where("listing_id = 'hot'").first().version == 29_998
 
 
-def test_a_join_on_a_hot_id_is_split(cluster, looping):
+def hot_rows_of_busiest_task(found):
+    tasks = found.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(tasks) == 30_000
+    return tasks[tasks.listing_id == "hot"].groupby("task").size().max()
+
+
+def test_adaptive_execution_can_split_a_join_on_a_hot_id(cluster, looping):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    cluster.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     found = keys.among(looping, "listing_id", looping.select("listing_id").distinct())
-    tasks = found.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
-    assert len(tasks) == 30_000
-    assert tasks[tasks.listing_id == "hot"].groupby("task").size().max() <= 15_000 / 4
+    assert hot_rows_of_busiest_task(found) <= 15_000 / 4
+
+
+def test_a_long_list_is_salted_without_help_from_spark(cluster, looping, monkeypatch):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster.conf.set("spark.sql.shuffle.partitions", "64")
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 1000)
+    ids = looping.select("listing_id").distinct()
+    found = keys.join_skewed(looping, "listing_id", ids, salt="version")
+    assert "Broadcast" not in plan_of(found)
+    assert hot_rows_of_busiest_task(found) <= 15_000 / 4
