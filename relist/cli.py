@@ -15,12 +15,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from relist.model import MIGRATION_STEPS, SEGMENT_PREFIX, STATE, Country, segment_name
+from relist.model import SEGMENT_PREFIX, STATE, TRANSFER_STEPS, Country, segment_name
 from relist.operators import scopes
 from relist.operators.documents import LISTING_UPDATED
 from relist.operators.keys import KeyLayout
 from relist.operators.scopes import EVERYTHING, Scope
-from relist.plans import deletion, deliveries, ingestion, migration, publishing, validation
+from relist.plans import deletion, deliveries, ingestion, publishing, transfer, validation
 from relist.plans.run import Locations, MissingLocationError, Outcome, Result, Run
 from relist.session import build_session
 from relist.sources.exports import read_export_files
@@ -28,7 +28,7 @@ from relist.sources.keyed_table import KeyedTable
 from relist.sources.reports import write_reports
 from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
-from relist.tables import MIGRATION_LOG, RUN_SCOPES
+from relist.tables import PROGRESS_LOG, RUN_SCOPES
 
 _TARGETS = ("catalog", "lookup", "search")
 _SOURCES = ("source_listings", "source_references")
@@ -102,7 +102,7 @@ def _add_scope(parser: ArgumentParser) -> None:
     _option(parser, "client_scope", "stored scope to take the client ids from")
 
 
-def _add_migration(parser: ArgumentParser) -> None:
+def _add_transfer(parser: ArgumentParser) -> None:
     _add_scope(parser)
     _switch(parser, "run_all", "migrate the whole country even if ids are given")
     _switch(parser, "only_state", "work on nothing but the STATE segment")
@@ -114,14 +114,14 @@ def build_parser() -> ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
 
     job = _add_job(jobs, "catalog", _catalog_job)
-    _add_migration(job)
+    _add_transfer(job)
     _switch(job, "clean_first", "remove what the targets hold for the scope while migrating it")
     _switch(job, "delete_only", "delete the scope instead of migrating it")
     _switch(job, "delete_all", "let DELETE_ONLY delete the whole country, whatever ids are given")
     _option(job, "resume_log", "Parquet progress log of a stopped run of the same scope")
 
     job = _add_job(jobs, "search", _search_job)
-    _add_migration(job)
+    _add_transfer(job)
     _option(job, "mode", " | ".join(_MODE_NEEDS), type=_mode, required=True)
     _option(job, "tombstone_status", "event name of tombstones", default=LISTING_UPDATED)
 
@@ -183,7 +183,7 @@ def _segments(args: Namespace) -> list[str] | None:
 def _what_to_migrate(run: Run, args: Namespace) -> tuple[Scope, Sequence[str]]:
     scope = EVERYTHING if args.run_all else _scope(run.spark, args)
     segments = _segments(args)
-    return scope, MIGRATION_STEPS if segments is None else list(map(segment_name, segments))
+    return scope, TRANSFER_STEPS if segments is None else list(map(segment_name, segments))
 
 
 def _catalog_job(run: Run, args: Namespace) -> Result:
@@ -197,8 +197,8 @@ def _catalog_job(run: Run, args: Namespace) -> Result:
     _require(run, *_SOURCES)
     scope, steps = _what_to_migrate(run, args)
     if args.resume_log:
-        scope = migration.unfinished(run, scope, MIGRATION_LOG.read(run.spark, args.resume_log))
-    return migration.migrate(run, scope, steps, args.clean_first)
+        scope = transfer.unfinished(run, scope, PROGRESS_LOG.read(run.spark, args.resume_log))
+    return transfer.migrate(run, scope, steps, args.clean_first)
 
 
 def _delete(run: Run, args: Namespace) -> Result:
@@ -214,7 +214,7 @@ def _search_job(run: Run, args: Namespace) -> Result:
     """Publish to search, delete from it, validate or migrate, as MODE says."""
     _require(run, *_MODE_NEEDS[args.mode])
     if args.mode == "migrate":
-        return migration.migrate_and_validate(run, *_what_to_migrate(run, args))
+        return transfer.migrate_and_validate(run, *_what_to_migrate(run, args))
     if args.mode == "delete":
         return deletion.purge_search_country(run)
     scope = _scope(run.spark, args)

@@ -36,9 +36,9 @@ def segment_name(segment: str) -> str:
     return segment.removeprefix(SEGMENT_PREFIX)
 
 
-# A migration moves the reference rows and each catalog segment.
+# A transfer moves the reference rows and each catalog segment.
 REFERENCES_STEP = "REFERENCES"
-MIGRATION_STEPS = (REFERENCES_STEP, *map(segment_name, CATALOG_SEGMENTS))
+TRANSFER_STEPS = (REFERENCES_STEP, *map(segment_name, CATALOG_SEGMENTS))
 
 
 @dataclass(frozen=True)

@@ -155,7 +155,7 @@ def shape_checks(target: DataFrame) -> DataFrame:
 
 
 def newer_rows(history: History, target: DataFrame) -> DataFrame:
-    """The catalog rows that a migration would set back, since it replaces even newer rows.
+    """The catalog rows that a transfer would set back, since it replaces even newer rows.
 
     A row counts only if both times are known.
     """

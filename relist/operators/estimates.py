@@ -1,4 +1,4 @@
-"""Cheap estimates for watching a migration: sketches, key fingerprints and a size model."""
+"""Cheap estimates for watching a transfer: sketches, key fingerprints and a size model."""
 
 from __future__ import annotations
 

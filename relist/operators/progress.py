@@ -1,11 +1,11 @@
-"""Reading the progress log of a migration that stopped midway."""
+"""Reading the progress log of a transfer that stopped midway."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relist.model import MIGRATION_STEPS
+from relist.model import TRANSFER_STEPS
 
 
 def log_gaps(log: DataFrame, listing_ids: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def log_gaps(log: DataFrame, listing_ids: DataFrame) -> DataFrame:
         F.expr("any(outcome IN ('written', 'empty')) AS finished"),
     )
     planned = listing_ids.selectExpr(
-        f"explode(array{MIGRATION_STEPS}) AS step", "listing_id", "true AS planned"
+        f"explode(array{TRANSFER_STEPS}) AS step", "listing_id", "true AS planned"
     )
     gaps = planned.join(logged, ["step", "listing_id"], "full").selectExpr(
         "step",

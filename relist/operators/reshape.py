@@ -49,7 +49,7 @@ CARRIED_COLUMNS = {
 
 
 def carried_columns(segments: Sequence[str]) -> list[str]:
-    """The source columns that a migration of these segments needs."""
+    """The source columns that a transfer of these segments needs."""
     return [name for name in _ALL if any(name in CARRIED_COLUMNS[s] for s in segments)]
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from relist.operators.history import History
 from relist.operators.layouts import decode_export
-from relist.plans.migration import stage_segments
 from relist.plans.run import Outcome, Result, Run, by_table, job
+from relist.plans.transfer import stage_segments
 from relist.session import concurrently
 from relist.sources.folders import materialize
 from relist.sources.keyed_table import KeyedTable

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from relist.model import CATALOG_SEGMENTS, MIGRATION_STEPS, REFERENCES_STEP, STATE, segment_name
+from relist.model import CATALOG_SEGMENTS, REFERENCES_STEP, STATE, TRANSFER_STEPS, segment_name
 from relist.operators import reshape, scopes
 from relist.operators.catalog_checks import country_rows, missing_keys
 from relist.operators.history import History
@@ -20,7 +20,7 @@ from relist.session import concurrently
 from relist.sources.keyed_table import Change
 
 
-class IncompleteMigrationError(RuntimeError):
+class IncompleteTransferError(RuntimeError):
     """A listing of the scope has source rows that were not written."""
 
 
@@ -28,7 +28,7 @@ class IncompleteMigrationError(RuntimeError):
 def migrate(
     run: Run,
     scope: Scope = EVERYTHING,
-    steps: Sequence[str] = MIGRATION_STEPS,
+    steps: Sequence[str] = TRANSFER_STEPS,
     clean_first: bool = False,
 ) -> Result:
     """Put the scope's references and current segment rows into the targets, replacing whole rows.
@@ -37,8 +37,8 @@ def migrate(
     removes what the targets held for the scope, in the same commit, so readers never see it empty.
     The counts are the rows written by each step, and the details are the scope's listings.
     """
-    if unknown := set(steps) - set(MIGRATION_STEPS):
-        raise ValueError(f"unknown migration steps: {sorted(unknown)}")
+    if unknown := set(steps) - set(TRANSFER_STEPS):
+        raise ValueError(f"unknown transfer steps: {sorted(unknown)}")
     selection = run.select(scope)
     if selection.is_void:
         return Result(Outcome.STOPPED)
@@ -110,12 +110,12 @@ def _stage_references(run: Run, scope: Scope, selection: Selection, clean_first:
 def _require_none(unprocessed: DataFrame) -> None:
     if examples := unprocessed.take(5):
         named = ", ".join(sorted({row.catalog_id for row in examples}))
-        raise IncompleteMigrationError(f"listings of the scope were left unprocessed: {named}")
+        raise IncompleteTransferError(f"listings of the scope were left unprocessed: {named}")
 
 
 @job
 def migrate_and_validate(
-    run: Run, scope: Scope = EVERYTHING, steps: Sequence[str] = MIGRATION_STEPS
+    run: Run, scope: Scope = EVERYTHING, steps: Sequence[str] = TRANSFER_STEPS
 ) -> Result:
     """Migrate, then validate the catalog as written. A failing validation is only logged."""
     migrated = migrate(run, scope, steps)
@@ -124,7 +124,7 @@ def migrate_and_validate(
     try:
         checked = validate_catalog(run, scope)
     except Exception:
-        log.exception("the migration is complete, but validating it failed")
+        log.exception("the transfer is complete, but validating it failed")
         return migrated
     counts = migrated.counts | checked.counts
     return replace(migrated, counts=counts, details=checked.details, report=checked.report)

@@ -1,7 +1,7 @@
 """The results of the command-line runs, in DuckDB SQL."""
 
 from relist.queries.common_sql import ids, one_of, owned
-from relist.queries.migration_sql import WITH_PUTS
+from relist.queries.transfer_sql import WITH_PUTS
 
 _SEGMENTS = "(SELECT count(*) FROM catalog_segments)"
 _REFERENCES = "(SELECT count(*) FROM catalog_references)"

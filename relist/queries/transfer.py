@@ -1,4 +1,4 @@
-"""Migrations into the catalog and the lookup table. Results are read back from what was written."""
+"""Transfers into the catalog and the lookup table. Results are read back from what was written."""
 
 from __future__ import annotations
 
@@ -20,16 +20,16 @@ from relist.model import (
 from relist.operators.keys import listed, stacked
 from relist.operators.progress import log_gaps
 from relist.operators.scopes import Scope
-from relist.plans import ingestion, migration
+from relist.plans import ingestion, transfer
 from relist.plans.run import Outcome, Result
 from relist.queries import rehearsal
 from relist.sources.folders import new_folder
 from relist.sources.keyed_table import Change
-from relist.tables import CATALOG, CHANGES, EXPORT_LINES, LOOKUP, MIGRATION_LOG
+from relist.tables import CATALOG, CHANGES, EXPORT_LINES, LOOKUP, PROGRESS_LOG
 
 
 def _both_tables(result: Result) -> DataFrame:
-    """Every row of both targets with what the migration did to it."""
+    """Every row of both targets with what the transfer did to it."""
     segments = result.changes[CATALOG.name].table_with_actions()
     references = result.changes[LOOKUP.name].table_with_actions()
     return stacked(
@@ -54,30 +54,30 @@ def _keys_put(result: Result) -> DataFrame:
 
 def _migrate_segment(spark: SparkSession, data_dir: str, segment: str) -> Change:
     run = rehearsal.new_run(spark, data_dir)
-    return migration.migrate(run, steps=[segment_name(segment)]).changes[CATALOG.name]
+    return transfer.migrate(run, steps=[segment_name(segment)]).changes[CATALOG.name]
 
 
 def migrate_country(spark: SparkSession, data_dir: str, country: str = " ae ") -> DataFrame:
     """Migrate a whole country; list both targets with each row inserted, replaced or kept."""
     run = rehearsal.new_run(spark, data_dir, Country.parse(country))
-    return _both_tables(migration.migrate(run))
+    return _both_tables(transfer.migrate(run))
 
 
 def clean_and_migrate_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate a country afresh, so that nothing of earlier runs survives; list both targets."""
-    return _both_tables(migration.migrate(rehearsal.new_run(spark, data_dir), clean_first=True))
+    return _both_tables(transfer.migrate(rehearsal.new_run(spark, data_dir), clean_first=True))
 
 
 def migrate_listing_scope(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
     """Migrate only the listings on a stored id list; list the keys put."""
     listings = Scope(listing_ids=rehearsal.listing_ids(spark, data_dir, scope))
-    return _keys_put(migration.migrate(rehearsal.new_run(spark, data_dir), listings))
+    return _keys_put(transfer.migrate(rehearsal.new_run(spark, data_dir), listings))
 
 
 def migrate_client_scope(spark: SparkSession, data_dir: str, scope: str = "agencies") -> DataFrame:
     """Migrate what chosen agencies own now; list the keys put, with their listing's owner."""
     run = rehearsal.new_run(spark, data_dir)
-    result = migration.migrate(run, Scope(client_ids=rehearsal.client_ids(spark, data_dir, scope)))
+    result = transfer.migrate(run, Scope(client_ids=rehearsal.client_ids(spark, data_dir, scope)))
     texts = ("target", "hash_key", "range_key", "owner_id", "updated_at")
     if result.outcome is Outcome.STOPPED:
         return spark.range(0).selectExpr(*(f"'' AS {name}" for name in texts), "false AS replaced")
@@ -86,23 +86,23 @@ def migrate_client_scope(spark: SparkSession, data_dir: str, scope: str = "agenc
     return owned.selectExpr(*texts, "replaced")
 
 
-def migration_log_gaps(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
+def progress_log_gaps(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
     """The steps and listings that a stopped run left undone, or did although it shouldn't have."""
-    progress_log = rehearsal.read(spark, data_dir, MIGRATION_LOG)
+    progress_log = rehearsal.read(spark, data_dir, PROGRESS_LOG)
     return log_gaps(progress_log, rehearsal.listing_ids(spark, data_dir, scope))
 
 
-def resume_migration(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
+def resume_stopped_run(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
     """Finish a stopped run from its progress log; list the keys put."""
     run = rehearsal.new_run(spark, data_dir)
     planned = Scope(listing_ids=rehearsal.listing_ids(spark, data_dir, scope))
-    left = migration.unfinished(run, planned, rehearsal.read(spark, data_dir, MIGRATION_LOG))
-    return _keys_put(migration.migrate(run, left))
+    left = transfer.unfinished(run, planned, rehearsal.read(spark, data_dir, PROGRESS_LOG))
+    return _keys_put(transfer.migrate(run, left))
 
 
 def migrate_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the agencies' reference rows to the shared lookup table, under prefixed keys."""
-    result = migration.migrate(rehearsal.new_run(spark, data_dir), steps=[REFERENCES_STEP])
+    result = transfer.migrate(rehearsal.new_run(spark, data_dir), steps=[REFERENCES_STEP])
     return result.changes[LOOKUP.name].with_replaced()
 
 
@@ -194,7 +194,7 @@ def migrate_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_legacy_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the segments of a typed source, showing what each kept of the shared payload."""
     steps = [segment_name(segment) for segment in CATALOG_SEGMENTS]
-    result = migration.migrate(rehearsal.new_typed_run(spark, data_dir), steps=steps)
+    result = transfer.migrate(rehearsal.new_typed_run(spark, data_dir), steps=steps)
     fields = "coalesce(sort_array(json_object_keys(data)), array())"
     return result.changes[CATALOG.name].rows.selectExpr(
         *CATALOG.key,
@@ -221,7 +221,7 @@ def migrate_export_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate a country, then show per segment how the written catalog matches its source."""
-    result = migration.migrate_and_validate(rehearsal.new_run(spark, data_dir))
+    result = transfer.migrate_and_validate(rehearsal.new_run(spark, data_dir))
     counts = ("expected_pairs", "target_rows", "missing_pairs", "extra_pairs")
     if result.report is None:
         unknown = (f"cast(NULL AS bigint) AS {name}" for name in (*counts, "state_mismatches"))
@@ -234,7 +234,7 @@ def migrate_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the change feed into the catalog as one batch; list the resulting catalog."""
     changes = rehearsal.read(spark, data_dir, CHANGES)
-    result = migration.put_changes(rehearsal.new_run(spark, data_dir), changes)
+    result = transfer.put_changes(rehearsal.new_run(spark, data_dir), changes)
     merged = result.changes[CATALOG.name].table_with_actions()
     shown = ("data", "created_at", "updated_at", "client_id", "action")
     return merged.selectExpr(*CATALOG.key, *shown)

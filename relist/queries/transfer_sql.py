@@ -1,4 +1,4 @@
-"""The results of the migration queries, in DuckDB SQL."""
+"""The results of the transfer queries, in DuckDB SQL."""
 
 from relist.queries.common_sql import (
     EXPORTED_ITEMS,
@@ -14,6 +14,7 @@ from relist.queries.common_sql import (
     typed_string,
     utc_text,
 )
+from relist.tables import PROGRESS_LOG
 
 WITH_PUTS = f"""{WITH_SOURCE}, puts AS (
     SELECT 'catalog_segments' AS target, 'AE#' || c.listing_id AS hash_key, c.segment AS range_key,
@@ -42,9 +43,9 @@ WITH_PUTS = f"""{WITH_SOURCE}, puts AS (
     FROM held ANTI JOIN puts USING (target, hash_key, range_key)
 )"""
 
-TARGETS_AFTER_MIGRATION = f"{WITH_PUTS} SELECT * EXCLUDE (is_leftover) FROM merged"
+TARGETS_AFTER_TRANSFER = f"{WITH_PUTS} SELECT * EXCLUDE (is_leftover) FROM merged"
 
-TARGETS_AFTER_CLEAN_MIGRATION = f"{TARGETS_AFTER_MIGRATION} WHERE NOT is_leftover"
+TARGETS_AFTER_CLEAN_TRANSFER = f"{TARGETS_AFTER_TRANSFER} WHERE NOT is_leftover"
 
 _KEYS_PUT = f"""{WITH_PUTS}
 SELECT target, hash_key, range_key, 'AE#' || listing_id AS catalog_id, updated_at, replaced
@@ -64,16 +65,16 @@ WITH planned AS (
                    'STATE']) AS step, id AS listing_id
     FROM {ids("pilot", "listing")}
 ), done AS (
-    SELECT * FROM migration_log WHERE outcome IN ('written', 'empty')
+    SELECT * FROM {PROGRESS_LOG.name} WHERE outcome IN ('written', 'empty')
 )
 SELECT step, listing_id, if(count(entry_id) = 0, 'never_logged', 'unfinished') AS gap,
     count(DISTINCT entry_id) AS attempts
 FROM (SELECT * FROM planned ANTI JOIN done USING (step, listing_id))
-LEFT JOIN migration_log USING (step, listing_id)
+LEFT JOIN {PROGRESS_LOG.name} USING (step, listing_id)
 GROUP BY step, listing_id
 UNION ALL
 SELECT step, listing_id, 'unexpected', count(DISTINCT entry_id)
-FROM migration_log ANTI JOIN planned USING (step, listing_id)
+FROM {PROGRESS_LOG.name} ANTI JOIN planned USING (step, listing_id)
 GROUP BY step, listing_id"""
 
 KEYS_PUT_ON_RESUMING = f"""{_KEYS_PUT}
@@ -172,7 +173,7 @@ QUALIFY row_number() OVER (
     ORDER BY {instant("coalesce(updated_at, created_at)")} DESC NULLS LAST,
         version DESC NULLS LAST, line_id DESC) = 1"""
 
-CHECKS_AFTER_MIGRATION = f"""{WITH_SOURCE}, written AS (
+CHECKS_AFTER_TRANSFER = f"""{WITH_SOURCE}, written AS (
     SELECT segment, true AS expected FROM expected_keys
     UNION ALL
     SELECT segment, false FROM country_catalog ANTI JOIN expected_keys USING (catalog_id, segment)

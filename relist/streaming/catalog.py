@@ -14,7 +14,7 @@ from relist.sources.keyed_table import DELETED, KeyedTable
 from relist.streaming.feed import Feed, last_changes
 from relist.tables import CATALOG, LONG
 
-# The catalog with the change that each row stems from; null for rows of a batch migration.
+# The catalog with the change that each row stems from; null for rows of a batch transfer.
 SYNCED_CATALOG = replace(CATALOG, columns={**CATALOG.columns, "change_id": LONG})
 
 

@@ -1,4 +1,4 @@
-"""Watching the feed during a migration: how busy the source is, and what search has missed."""
+"""Watching the feed during a transfer: how busy the source is, and what search has missed."""
 
 from __future__ import annotations
 

@@ -139,7 +139,7 @@ RUN_SCOPES = TableSpec(
     columns=dict.fromkeys(("scope_name", "id_kind", "id_text"), STRING),
 )
 
-MIGRATION_LOG = TableSpec(
+PROGRESS_LOG = TableSpec(
     "migration_log",
     key=("entry_id",),
     columns={

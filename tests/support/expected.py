@@ -11,14 +11,14 @@ from relist.queries import (
     layouts_sql,
     listings,
     listings_sql,
-    migration,
-    migration_sql,
     payloads,
     payloads_sql,
     publishing,
     publishing_sql,
     streams,
     streams_sql,
+    transfer,
+    transfer_sql,
     validation,
     validation_sql,
 )
@@ -26,22 +26,22 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, sql_table, with_parsed
 
 STATED_IN_SQL = {
-    migration.migrate_country: migration_sql.TARGETS_AFTER_MIGRATION,
-    migration.clean_and_migrate_country: migration_sql.TARGETS_AFTER_CLEAN_MIGRATION,
-    migration.migrate_listing_scope: migration_sql.KEYS_PUT_FOR_LISTINGS,
-    migration.migrate_client_scope: migration_sql.KEYS_PUT_FOR_CLIENTS,
-    migration.migration_log_gaps: migration_sql.LOG_GAPS,
-    migration.resume_migration: migration_sql.KEYS_PUT_ON_RESUMING,
-    migration.migrate_references: migration_sql.MIGRATED_REFERENCES,
-    migration.migrate_amenities: migration_sql.MIGRATED_AMENITIES,
-    migration.migrate_description: migration_sql.MIGRATED_DESCRIPTIONS,
-    migration.migrate_price: migration_sql.MIGRATED_PRICES,
-    migration.migrate_metadata: migration_sql.MIGRATED_METADATA,
-    migration.migrate_state: migration_sql.MIGRATED_STATES,
-    migration.migrate_legacy_country: migration_sql.MIGRATED_TYPED_ROWS,
-    migration.migrate_export_country: migration_sql.MIGRATED_EXPORT_ROWS,
-    migration.migrate_and_validate: migration_sql.CHECKS_AFTER_MIGRATION,
-    migration.upsert_catalog_changes: migration_sql.CATALOG_AFTER_UPSERT,
+    transfer.migrate_country: transfer_sql.TARGETS_AFTER_TRANSFER,
+    transfer.clean_and_migrate_country: transfer_sql.TARGETS_AFTER_CLEAN_TRANSFER,
+    transfer.migrate_listing_scope: transfer_sql.KEYS_PUT_FOR_LISTINGS,
+    transfer.migrate_client_scope: transfer_sql.KEYS_PUT_FOR_CLIENTS,
+    transfer.progress_log_gaps: transfer_sql.LOG_GAPS,
+    transfer.resume_stopped_run: transfer_sql.KEYS_PUT_ON_RESUMING,
+    transfer.migrate_references: transfer_sql.MIGRATED_REFERENCES,
+    transfer.migrate_amenities: transfer_sql.MIGRATED_AMENITIES,
+    transfer.migrate_description: transfer_sql.MIGRATED_DESCRIPTIONS,
+    transfer.migrate_price: transfer_sql.MIGRATED_PRICES,
+    transfer.migrate_metadata: transfer_sql.MIGRATED_METADATA,
+    transfer.migrate_state: transfer_sql.MIGRATED_STATES,
+    transfer.migrate_legacy_country: transfer_sql.MIGRATED_TYPED_ROWS,
+    transfer.migrate_export_country: transfer_sql.MIGRATED_EXPORT_ROWS,
+    transfer.migrate_and_validate: transfer_sql.CHECKS_AFTER_TRANSFER,
+    transfer.upsert_catalog_changes: transfer_sql.CATALOG_AFTER_UPSERT,
     deletion.delete_only_listings: deletion_sql.TARGETS_WITHOUT_LISTINGS,
     deletion.delete_only_clients: deletion_sql.TARGETS_WITHOUT_CLIENTS,
     deletion.delete_all_for_country: deletion_sql.TARGETS_WITHOUT_COUNTRY,
@@ -106,7 +106,7 @@ STATED_IN_SQL = {
 
 # The queries that have a brute-force version of their name, with their free-form JSON column.
 MODELLED = {
-    migration.migrate_attributes: "data",
+    transfer.migrate_attributes: "data",
     publishing.publish_search_documents: "data",
     publishing.search_document_body: "data",
     publishing.publish_media_documents: None,

@@ -47,11 +47,13 @@ _TYPED_SOURCE = pa.schema(
 
 _SPECS = (
     *(tables.LISTINGS, tables.REFERENCES, tables.EXPORT_LINES, tables.CHANGES, tables.RUN_SCOPES),
-    *(tables.MIGRATION_LOG, tables.STATE_MAP, tables.CATALOG, tables.LOOKUP, tables.SEARCH),
+    *(tables.PROGRESS_LOG, tables.STATE_MAP, tables.CATALOG, tables.LOOKUP, tables.SEARCH),
 )
 SCHEMAS = {spec.name: to_arrow_schema(spec.schema) for spec in _SPECS}
 SCHEMAS["legacy_segments"] = _TYPED_SOURCE
 
+LOG_TABLE = tables.PROGRESS_LOG.name
+
 FEED_START = datetime(2025, 6, 1, tzinfo=UTC)
 
 
@@ -304,7 +306,7 @@ def odd_rows(seed, listings=80):
         for minute, delay in [(odd.choice([0, 0.01, 59.999, 60, 900]), odd.choice([0, 10, 10.001]))]
     ]
     log = [
-        odd.row("migration_log", step=step, listing_id=each, outcome=outcome, logged_at=None)
+        odd.row(LOG_TABLE, step=step, listing_id=each, outcome=outcome, logged_at=None)
         for each in few(known)
         for step in ("REFERENCES", *_SEGMENTS[:7])
         for outcome in few(["written", "empty", "throttled", None])
@@ -353,7 +355,7 @@ def odd_rows(seed, listings=80):
             for (name, kind), listed in scoped.items()
             for text in [*listed, *(f" {each}  " for each in few(listed)), None, "", "  "]
         ],
-        "migration_log": with_copies([row | {"entry_id": n} for n, row in enumerate(log)]),
+        LOG_TABLE: with_copies([row | {"entry_id": n} for n, row in enumerate(log)]),
         "state_map": [
             {"source_state": source_state, "catalog_state": catalog_state}
             for source_state, catalog_state in [

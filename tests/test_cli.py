@@ -8,12 +8,16 @@ import pytest
 from relist import cli
 from tests.support import made_up
 from tests.support.compare import report_rows, values
-from tests.support.made_up import catalog_row, change, document, segment
+from tests.support.made_up import LOG_TABLE, catalog_row, change, document, segment
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     steps = ("REFERENCES", "AMENITIES", "ATTRIBUTES", "DESCRIPTION", "PRICE", "METADATA", "STATE")
+    log = [
+        {"entry_id": number, "step": step, "listing_id": "A", "outcome": "written"}
+        for number, step in enumerate(steps)
+    ]
     return made_up.write_tables(
         tmp_path_factory.mktemp("cli"),
         listing_segments=[
@@ -27,10 +31,7 @@ def data_dir(tmp_path_factory):
         search_documents=[document("A")],
         segment_changes=[change(1, "A", "METADATA", "REMOVE")],
         run_scopes=[{"scope_name": "some", "id_kind": "client", "id_text": " 8"}],
-        migration_log=[
-            {"entry_id": number, "step": step, "listing_id": "A", "outcome": "written"}
-            for number, step in enumerate(steps)
-        ],
+        **{LOG_TABLE: log},
     )
 
 
@@ -107,10 +108,10 @@ def test_delete_only_takes_precedence_over_clean_first(launch):
         ("--ONLY_STATE=true --DELETE_ALL=true", {"STATE": 1}),
         ("--SEGMENTS=METADATA --SCOPE=some --SCOPE_TABLE={}/run_scopes.parquet", {"METADATA": 1}),
         ("--SEGMENTS=METADATA --LISTING_IDS=A --RUN_ALL=true", {"METADATA": 2}),
-        ("--SEGMENTS=METADATA --RESUME_LOG={}/migration_log.parquet", {"METADATA": 1}),
+        (f"--SEGMENTS=METADATA --RESUME_LOG={{}}/{LOG_TABLE}.parquet", {"METADATA": 1}),
     ],
 )
-def test_options_that_narrow_or_widen_a_migration(launch, data_dir, arguments, counts):
+def test_options_that_narrow_or_widen_a_transfer(launch, data_dir, arguments, counts):
     _, result = launch("catalog", *(argument.format(data_dir) for argument in arguments.split()))
     assert (result["outcome"], result["counts"]) == ("migrated", counts)
 

@@ -11,12 +11,12 @@ from relist.model import CATALOG_SEGMENTS, PRICE
 from relist.operators import documents, keys, reshape
 from relist.operators.keys import BadKeyError
 from relist.operators.scopes import Scope
-from relist.plans import deletion, migration, publishing, validation
+from relist.plans import deletion, publishing, transfer, validation
 from relist.plans.run import Outcome
 from relist.queries import listings, rehearsal
 from relist.queries.deletion import delete_only_listings, offboard_clients
-from relist.queries.migration import migrate_client_scope
 from relist.queries.publishing import search_documents_of_clients
+from relist.queries.transfer import migrate_client_scope
 from relist.queries.validation import validate_search_scope
 from relist.sources.keyed_table import KeyedTable
 from tests.support import brute_force, expected, made_up
@@ -101,8 +101,8 @@ def fail(*args, **kwargs):
     raise OSError("stopped for the test")
 
 
-def test_a_migration_reshapes_counts_and_can_be_repeated(run):
-    counts = migration.migrate(run).counts
+def test_a_transfer_reshapes_counts_and_can_be_repeated(run):
+    counts = transfer.migrate(run).counts
     steps = dict.fromkeys(["AMENITIES", "ATTRIBUTES"], 0)
     steps |= {"REFERENCES": 2, "DESCRIPTION": 1, "PRICE": 1, "METADATA": 2, "STATE": 1}
     assert counts == steps
@@ -123,7 +123,7 @@ def test_a_migration_reshapes_counts_and_can_be_repeated(run):
         },
     }
     once = contents(run)
-    migration.migrate(run)
+    transfer.migrate(run)
     assert_same_rows(contents(run), once)
 
 
@@ -131,26 +131,26 @@ def test_a_migration_reshapes_counts_and_can_be_repeated(run):
 def test_a_source_without_a_key_column_changes_neither_table(run, tmp_path, column):
     broken = with_source(run, run.history.rows.drop(column), tmp_path / "source")
     with pytest.raises(BadKeyError):
-        migration.migrate(broken)
+        transfer.migrate(broken)
     assert written(run) == []
 
 
 def test_a_source_may_lack_optional_columns(run, tmp_path):
     rows = run.history.rows.drop("price_type", "type", "reference", "published_at", "web_ids")
     narrow = with_source(run, rows, tmp_path / "source")
-    assert migration.migrate(narrow, steps=["PRICE"]).counts == {"PRICE": 1}
+    assert transfer.migrate(narrow, steps=["PRICE"]).counts == {"PRICE": 1}
     assert written(run) == ["catalog_segments"]
 
 
-def test_a_scoped_migration_fails_if_it_loses_a_listing(spark, run, monkeypatch):
+def test_a_scoped_transfer_fails_if_it_loses_a_listing(spark, run, monkeypatch):
     reshaped = reshape.catalog_rows
 
     def lossy(*args, **kwargs):
         return reshaped(*args, **kwargs).where("catalog_id <> 'AE#B'")
 
     monkeypatch.setattr(reshape, "catalog_rows", lossy)
-    with pytest.raises(migration.IncompleteMigrationError, match="AE#B"):
-        migration.migrate(run, Scope.of(spark, listings=["A", "B", "unknown"]))
+    with pytest.raises(transfer.IncompleteTransferError, match="AE#B"):
+        transfer.migrate(run, Scope.of(spark, listings=["A", "B", "unknown"]))
     assert written(run) == []
 
 
@@ -161,7 +161,7 @@ def test_the_length_of_an_id_list_changes_no_result(spark, odd_dir, monkeypatch,
 
 
 def test_cleaning_first_removes_only_the_scope_s_leftovers(spark, run):
-    migration.migrate(run, Scope.of(spark, listings=[" A", "A"]), clean_first=True)
+    transfer.migrate(run, Scope.of(spark, listings=[" A", "A"]), clean_first=True)
     assert values(run.catalog.read(), "catalog_id") == ["AE#A"] * 4 + ["AE#GONE", "SA#A"]
     assert values(run.lookup.read(), "pk") == ["AE#REFERENCE#a", "AE#REFERENCE#y"]
 
@@ -169,7 +169,7 @@ def test_cleaning_first_removes_only_the_scope_s_leftovers(spark, run):
 def test_clients_without_listings_stop_a_run(spark, run):
     strangers = Scope.of(spark, clients=["0"])
     results = [
-        migration.migrate(run, strangers, clean_first=True),
+        transfer.migrate(run, strangers, clean_first=True),
         publishing.publish_listings(run, strangers),
         publishing.publish_media(run, strangers),
         deletion.withdraw_from_search(run, strangers),
@@ -178,9 +178,9 @@ def test_clients_without_listings_stop_a_run(spark, run):
     assert written(run) == []
 
 
-def test_a_failing_validation_does_not_fail_the_migration(run, monkeypatch, caplog):
-    monkeypatch.setattr(migration, "validate_catalog", fail)
-    result = migration.migrate_and_validate(run, steps=["PRICE"])
+def test_a_failing_validation_does_not_fail_the_transfer(run, monkeypatch, caplog):
+    monkeypatch.setattr(transfer, "validate_catalog", fail)
+    result = transfer.migrate_and_validate(run, steps=["PRICE"])
     assert (result.outcome, result.report) == (Outcome.MIGRATED, None)
     assert written(run) == ["catalog_segments"]
     assert "validating it failed" in caplog.text
