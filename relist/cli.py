@@ -63,6 +63,11 @@ def _list(text: str) -> list[str]:
     return [item.strip() for item in text.split(",") if item.strip()]
 
 
+def _key(text: str) -> KeyLayout:
+    hash_key, range_key = _list(text)
+    return KeyLayout(hash_key, range_key)
+
+
 def _mode(text: str) -> str:
     mode = text.strip().lower()
     return mode if mode in _MODE_NEEDS else "migrate"
@@ -88,6 +93,9 @@ def _add_job(jobs, name: str, start: Callable[[Run, Namespace], Result]) -> Argu
     _option(parser, "country", "country code, in any case", type=Country.parse, required=True)
     _option(parser, "run_time", "ISO 8601 time to write; now by default", type=_time)
     _switch(parser, "typed_source", "read a source of the older layout, with struct payloads")
+    _option(parser, "catalog_key", "key columns that the catalog declares, like PK,SK", type=_key)
+    _option(parser, "lookup_key", "key columns that the lookup table declares", type=_key)
+    _option(parser, "buckets", "key buckets of the tables that are created", type=int, default=1)
     for location in fields(Locations):
         _option(parser, location.name, location.metadata["description"], type=str.strip)
     return parser
@@ -146,7 +154,6 @@ def build_parser() -> ArgumentParser:
     _option(job, "feed", "folder into which Parquet files of changes arrive", required=True)
     _option(job, "checkpoint", "shared folder in which the stream keeps its place", required=True)
     _option(job, "interval", "time between batches; without it, catch up and end")
-    _option(job, "redelivery_horizon", "how long change-rates remembers ids, like '7 days'")
     return parser
 
 
@@ -265,7 +272,7 @@ def _stream_job(run: Run, args: Namespace) -> Result:
     """Follow the change feed and keep one table up to date."""
     feed = Feed(run.spark, args.feed, args.checkpoint, args.interval)
     seed = run.locations.catalog_seed if args.keep == "catalog" else None
-    table = KeyedTable(run.spark, _STREAM_TABLES[args.keep], args.table, seed)
+    table = KeyedTable(run.spark, _STREAM_TABLES[args.keep], args.table, seed, run.buckets)
     match args.keep:
         case "catalog":
             stream = catalog.sync_catalog(feed, table, run.country, run.states)
@@ -274,9 +281,9 @@ def _stream_job(run: Run, args: Namespace) -> Result:
         case "tombstones":
             stream = search.sync_tombstones(feed, table, run.country)
         case "stale-documents":
-            stream = monitoring.track_stale_documents(feed, run.search.read(), table, run.country)
+            stream = monitoring.track_stale_documents(feed, run.search, table, run.country)
         case _:
-            stream = monitoring.track_change_rates(feed, table, args.redelivery_horizon)
+            stream = monitoring.track_change_rates(feed, table)
     stream.awaitTermination()
     return Result(Outcome.LOADED)
 
@@ -285,7 +292,8 @@ def run_job(spark: SparkSession, args: Namespace) -> Result:
     """Run the job that parsed arguments describe."""
     locations = Locations(**{field.name: getattr(args, field.name) for field in fields(Locations)})
     at = args.run_time or datetime.now(UTC)
-    return args.start(Run(spark, args.country, locations, at, args.typed_source), args)
+    layout = (args.typed_source, args.catalog_key, args.lookup_key, args.buckets)
+    return args.start(Run(spark, args.country, locations, at, *layout), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

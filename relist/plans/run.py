@@ -17,7 +17,7 @@ from relist import tables
 from relist.functions.states import CATALOG_STATES, StateMap
 from relist.model import Country
 from relist.operators.history import History
-from relist.operators.keys import among, fits_broadcast, key_bytes
+from relist.operators.keys import KeyLayout, among, fits_broadcast, key_bytes
 from relist.operators.layouts import flatten_typed
 from relist.operators.scopes import Scope, owned_by
 from relist.sources.folders import materialize
@@ -63,7 +63,8 @@ class Run:
     """One country, its tables and the time that goes into everything a job writes.
 
     Repeating a run with the same time leaves the same tables. `typed_source` says that the source
-    is in the older layout, with struct payloads.
+    is in the older layout, with struct payloads. `catalog_key` and `lookup_key` are the key columns
+    of targets that declare their own, and a table that the run creates gets `buckets` buckets.
     """
 
     spark: SparkSession
@@ -71,6 +72,9 @@ class Run:
     locations: Locations
     at: datetime = field(default_factory=lambda: datetime.now(UTC))
     typed_source: bool = False
+    catalog_key: KeyLayout | None = None
+    lookup_key: KeyLayout | None = None
+    buckets: int = 1
 
     @cached_property
     def history(self) -> History:
@@ -91,11 +95,13 @@ class Run:
 
     @cached_property
     def catalog(self) -> KeyedTable:
-        return self._target(tables.CATALOG, "catalog_table", self.locations.catalog_seed)
+        spec = tables.CATALOG.keyed_as(self.catalog_key)
+        return self._target(spec, "catalog_table", self.locations.catalog_seed)
 
     @cached_property
     def lookup(self) -> KeyedTable:
-        return self._target(tables.LOOKUP, "lookup_table", self.locations.lookup_seed)
+        spec = tables.LOOKUP.keyed_as(self.lookup_key)
+        return self._target(spec, "lookup_table", self.locations.lookup_seed)
 
     @cached_property
     def search(self) -> KeyedTable:
@@ -126,7 +132,7 @@ class Run:
         return Selection(chosen.rows, is_short, is_void=scope.is_by_clients and not chosen.count)
 
     def _target(self, spec: tables.TableSpec, name: str, seed: str | None) -> KeyedTable:
-        return KeyedTable(self.spark, spec, self.locations.of(name), seed)
+        return KeyedTable(self.spark, spec, self.locations.of(name), seed, self.buckets)
 
 
 @dataclass(frozen=True)

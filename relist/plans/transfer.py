@@ -84,7 +84,7 @@ def stage_segments(
     if clean_first:
         only = None if len(segments) == len(CATALOG_SEGMENTS) else segments
         cleared = scopes.catalog_rows_of(run.catalog.read(), run.country, history.listing_ids, only)
-    per_step = {segment_name(segment): f"segment = '{segment}'" for segment in segments}
+    per_step = {segment_name(segment): f"count_if(segment = '{segment}')" for segment in segments}
     change = run.catalog.stage(rows, clearing=cleared, tally=per_step, carry=carry)
     if history.listing_ids is not None:
         written = country_rows(change.puts, run.country)
@@ -99,7 +99,7 @@ def _stage_references(run: Run, scope: Scope, selection: Selection, clean_first:
     source = selection.references(source)
     rows = reshape.lookup_rows(source, run.country)
     cleared = scopes.lookup_rows_of(run.lookup.read(), run.country, scope) if clean_first else None
-    change = run.lookup.stage(rows, clearing=cleared, tally={REFERENCES_STEP: "true"})
+    change = run.lookup.stage(rows, clearing=cleared, tally={REFERENCES_STEP: "count(*)"})
     if not scope.is_everything:
         expected = source.select(run.country.prefixed("listing_id").alias("catalog_id")).distinct()
         written = change.puts.select("catalog_id").distinct()

@@ -50,13 +50,13 @@ def stream_search_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose catalog document live changes have overtaken."""
     feed, table = _feed_and_table(spark, data_dir, monitoring.STALE_DOCUMENTS)
-    published = rehearsal.read(spark, data_dir, SEARCH)
-    monitoring.track_stale_documents(feed, published, table, FLAT_COUNTRY).awaitTermination()
-    return table.read()
+    run = rehearsal.new_run(spark, data_dir)
+    monitoring.track_stale_documents(feed, run.search, table, run.country).awaitTermination()
+    return table.read().drop("last_batch")
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly writes, deletes and late arrivals per segment, to pick a quiet time to migrate."""
     feed, table = _feed_and_table(spark, data_dir, monitoring.CHANGE_RATES)
     monitoring.track_change_rates(feed, table).awaitTermination()
-    return table.read()
+    return table.read().drop("last_batch")

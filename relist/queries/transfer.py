@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from relist.functions.payloads import BIGINT, DOUBLE, TEXT, read_payload
@@ -17,10 +19,10 @@ from relist.model import (
     Country,
     segment_name,
 )
-from relist.operators.keys import listed, stacked
+from relist.operators.keys import KeyLayout, listed, stacked
 from relist.operators.progress import log_gaps
 from relist.operators.scopes import Scope
-from relist.plans import ingestion, transfer
+from relist.plans import deletion, ingestion, transfer
 from relist.plans.run import Outcome, Result
 from relist.queries import rehearsal
 from relist.sources.folders import new_folder
@@ -68,6 +70,37 @@ def clean_and_migrate_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_tables(transfer.migrate(rehearsal.new_run(spark, data_dir), clean_first=True))
 
 
+def migrate_into_key_layout(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_key: KeyLayout = KeyLayout("PK", "SK"),
+    lookup_key: KeyLayout = KeyLayout("ref", "holder"),
+    withdrawn: str = "withdrawn",
+) -> DataFrame:
+    """Migrate into targets with key columns of their own, then delete from them; list the rest."""
+    run = rehearsal.new_run(spark, data_dir)
+    run = replace(run, catalog_key=catalog_key, lookup_key=lookup_key)
+    changes = transfer.migrate(run).changes
+    deletion.delete_listings(run, Scope(rehearsal.listing_ids(spark, data_dir, withdrawn)))
+
+    def rows_left(change: Change, state_type: str) -> DataFrame:
+        hash_name, range_name = change.table.key
+        return change.table_with_actions().selectExpr(
+            f"'{change.table.spec.name}' AS target",
+            f"'{hash_name}' AS hash_name",
+            f"'{range_name}' AS range_name",
+            f"{hash_name} AS hash_key",
+            f"{range_name} AS range_key",
+            "catalog_id",
+            "created_at",
+            f"string({state_type}) AS state_type",
+            "action",
+        )
+
+    segments, references = changes[CATALOG.name], changes[LOOKUP.name]
+    return stacked([rows_left(segments, "state_type"), rows_left(references, "NULL")])
+
+
 def migrate_listing_scope(spark: SparkSession, data_dir: str, scope: str = "pilot") -> DataFrame:
     """Migrate only the listings on a stored id list; list the keys put."""
     listings = Scope(listing_ids=rehearsal.listing_ids(spark, data_dir, scope))

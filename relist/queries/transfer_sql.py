@@ -9,6 +9,7 @@ from relist.queries.common_sql import (
     ids,
     instant,
     mapped,
+    one_of,
     text,
     texts,
     typed_string,
@@ -47,6 +48,20 @@ TARGETS_AFTER_TRANSFER = f"{WITH_PUTS} SELECT * EXCLUDE (is_leftover) FROM merge
 
 TARGETS_AFTER_CLEAN_TRANSFER = f"{TARGETS_AFTER_TRANSFER} WHERE NOT is_leftover"
 
+TARGETS_UNDER_DECLARED_KEYS = f"""{WITH_PUTS}, pointing AS (
+    SELECT m.*, CASE WHEN m.target = 'catalog_segments' THEN m.hash_key
+                     WHEN action = 'kept' THEN r.catalog_id ELSE 'AE#' || p.listing_id END AS id
+    FROM merged m
+    LEFT JOIN puts p USING (target, hash_key, range_key)
+    LEFT JOIN catalog_references r ON r.pk = m.hash_key AND r.sk = m.range_key
+)
+SELECT target, if(target = 'catalog_segments', 'PK', 'ref') AS hash_name,
+    if(target = 'catalog_segments', 'SK', 'holder') AS range_name,
+    hash_key, range_key, id AS catalog_id, created_at, state_type, action
+FROM pointing
+WHERE NOT ({one_of("pointing.id", ids("withdrawn", "listing", "AE#"))}
+           AND (target = 'catalog_segments' OR starts_with(hash_key, 'AE#REFERENCE#')))"""
+
 _KEYS_PUT = f"""{WITH_PUTS}
 SELECT target, hash_key, range_key, 'AE#' || listing_id AS catalog_id, updated_at, replaced
 FROM flagged_puts"""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -22,30 +26,56 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def names(self, pattern: str = "*") -> Iterator[str]:
-        """What the folder holds, from the greatest name down; nothing if it doesn't exist."""
-        entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        for place in reversed(range(len(entries))):
-            yield entries[place].getPath().getName()
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which is a single step on HDFS and on object stores alike."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The relative paths that match a pattern; none if the folder doesn't exist."""
+        depth = pattern.count("/") + 1
+        for entry in self._files.globStatus(self._path.suffix(f"/{pattern}")):
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
+
+    def read(self, name: str) -> str:
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
+            return stream.readAllBytes().decode()
+
+    def create(self, name: str, text: str) -> bool:
+        """Let a file appear with all of its text at once. False if it exists, or another wins."""
+        target, draft = (self._path.suffix(f"/{each}") for each in (name, f"{name}.{uuid4().hex}"))
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        try:
+            if self._files.getUri().getScheme() != "file":
+                return not self._files.exists(target) and self._files.rename(draft, target)
+            # A local rename would replace the target, while a link refuses to.
+            os.link(*(self._files.pathToFile(each).getPath() for each in (draft, target)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft, False)
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="relist-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder that `spark.checkpoint.dir` names."""
+    """An unused path inside the shared folder that `spark.checkpoint.dir` names.
+
+    Only a local session may leave that unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="relist-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/relist/{context.applicationId}/{purpose}-{uuid4().hex[:12]}"
 
 
-def save_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def save_parquet(rows: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
     """Write Parquet to a path that doesn't exist yet.
 
     Unless the session names a codec it is zstd, which halves JSON text at about the same speed.
@@ -63,14 +93,23 @@ class Written:
     metrics: dict[str, Any]
 
 
-def write_new(rows: DataFrame, path: str, metrics: Mapping[str, str] | None = None) -> Written:
-    """Save rows to a new path, taking the SQL aggregates in `metrics` on the way."""
+def write_new(
+    rows: DataFrame,
+    path: str,
+    metrics: Mapping[str, str] | None = None,
+    subfolders: Sequence[str] = (),
+) -> Written:
+    """Save rows to a new path, taking the SQL aggregates in `metrics` on the way.
+
+    The columns in `subfolders` only say where each row goes, and aren't read back.
+    """
     observed = Observation()
     aggregates = {"_count": "count(*)", **(metrics or {})}
     named = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
-    save_parquet(rows.observe(observed, *named), path)
+    save_parquet(rows.observe(observed, *named), path, list(subfolders) or None)
     values = dict(observed.get)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    schema = StructType([field for field in rows.schema if field.name not in subfolders])
+    stored = rows.sparkSession.read.schema(schema).parquet(path, recursiveFileLookup=True)
     return Written(stored, values.pop("_count"), values)
 
 

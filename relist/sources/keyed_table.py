@@ -1,20 +1,17 @@
-"""A target table with puts and deletes by key, on plain Parquet.
+"""A target table with puts and deletes by key, as partitioned Parquet.
 
-Parquet can't be changed in place, so every write goes to a new folder under `versions/` and counts
-only once an empty file that names it appears under `commits/`. A job that stops midway leaves the
-table as it was, and nothing is ever overwritten or removed.
-
-A version is either a *snapshot* of the whole table or a *patch* of changed keys, so that a small
-change to a huge table stays a small write. A table takes one writer at a time.
+A change writes its own rows to a new folder, copies what else the partitions that it touches hold,
+and then switches to these folders. Other partitions are neither read nor written, and reading the
+table is a plain scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from uuid import uuid4
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relist.operators.keys import (
@@ -22,77 +19,104 @@ from relist.operators.keys import (
     fits_broadcast,
     flag_existing,
     key_bytes,
-    last_per_key,
     require_columns,
-    stacked,
 )
-from relist.sources.folders import Folder, Written, write_new
+from relist.sources.folders import Folder, Written, materialize, write_new
+from relist.sources.switch import Switch
 from relist.tables import TableSpec
 
-# The boolean column that marks a row of a change as the deletion of its key.
-DELETED = "_deleted"
+# Boolean columns of a change: the row stands for deleting its key, or is to be held back.
+DELETED, HELD = "_deleted", "_held"
+
+# A partition is named COUNTRY-KIND-BUCKET, and its rows lie in folders _fate=put/_part=NAME.
+_FATE, _PART = "_fate", "_part"
 
-# The kinds of version. A digest is a patch that stands for all patches before it.
-SNAPSHOT, PATCH, DIGEST = "snapshot", "patch", "digest"
 
-# Patches go into a new snapshot once they amount to this share of its keys ...
-MAX_PATCH_SHARE = 0.25
-# ... and until then into a digest whenever there are this many.
-MAX_PATCHES = 16
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job committed to the table while this one was writing."""
+def _kind_and_bucket(partition: str) -> str:
+    return partition.partition("-")[2]
 
 
 @dataclass(frozen=True)
-class Version:
-    """One written folder, as its commit file names it. Its `size` is the bytes of its keys."""
+class Contents:
+    """A table as of one commit: its `folders`, or None while it is still its seed."""
 
+    table: KeyedTable
     number: int
-    kind: str
-    size: int
-    folder: str
-
-    @classmethod
-    def parse(cls, name: str) -> Version:
-        number, kind, size, folder = name.split("-")
-        return cls(int(number), kind, int(size), folder)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.size}-{self.folder}"
+    buckets: int
+    folders: Sequence[str] | None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        spark, spec = self.table.spark, self.table.spec
+        if self.folders is None:
+            return spec.aligned(spec.read(spark, self.table.seed))
+        paths = [f"{self.table.location}/{folder}" for folder in self.folders]
+        return spec.read(spark, *paths) if paths else spec.empty(spark)
+
+    def partition_of(self, rows: DataFrame) -> Column:
+        """The partition of each row. The country is blank if the rows don't tell it."""
+        spec = self.table.spec
+        country = spec.country if spec.country_in_key or "country" in rows.columns else "''"
+        bucket = f"pmod(xxhash64({spec.key[0]}), {self.buckets})"
+        return F.expr(f"concat_ws('-', nvl({country}, ''), nvl({spec.kind}, ''), {bucket})")
+
+    def partitions_among(self, rows: DataFrame) -> set[str]:
+        """The partitions of these rows, which are as few as the table's folders."""
+        return {name for (name,) in rows.select(self.partition_of(rows)).distinct().collect()}
+
+    def only(self, partitions: Collection[str]) -> Contents:
+        """These partitions. A seed has none, so it stays whole."""
+        chosen = self.folders and [each for each in self.folders if _partition(each) in partitions]
+        return self if chosen == self.folders else replace(self, folders=chosen)
+
+    def in_any_country(self, partitions: Iterable[str]) -> set[str]:
+        """The existing partitions of the same kinds and buckets as these."""
+        wanted = set(map(_kind_and_bucket, partitions))
+        existing = map(_partition, self.folders or ())
+        return {name for name in existing if _kind_and_bucket(name) in wanted}
+
+    def without(self, other: Contents) -> Contents:
+        """The folders that `other` lacks."""
+        return replace(self, folders=sorted({*(self.folders or ())} - {*(other.folders or ())}))
 
 
 @dataclass(frozen=True)
 class Change(Written):
-    """Rows written for a table, and the versions that the table consisted of before them."""
+    """Rows written for a table: their `folders` by fate, and the `key_sets` that they displace."""
 
-    table: KeyedTable
-    base: Sequence[Version]
-    version: Version
+    base: Contents
+    folders: Mapping[str, Sequence[str]]
+    key_sets: Sequence[DataFrame]
+    partitions: Collection[str]
 
     def commit(self) -> Change:
-        """Make the change visible. An empty one leaves the table alone."""
-        if self.count:
-            self.table.commit(self.version)
-            self.table.merge_if_due()
+        """Make the change visible. One that puts and deletes nothing leaves the table alone."""
+        if self.partitions:
+            self.table.commit(self)
         return self
 
+    @property
+    def table(self) -> KeyedTable:
+        return self.base.table
+
     @property
     def before(self) -> DataFrame:
-        return self.table.read(self.base)
+        return self.base.rows
 
     @property
     def puts(self) -> DataFrame:
-        return _puts(self.rows)
+        return self.rows.where(f"{_fate_of(self.rows)} = 'put'").drop(DELETED, HELD)
 
     def with_replaced(self) -> DataFrame:
         """The rows put, with `replaced`: whether the table already held their key."""
         return flag_existing(self.puts, self.before, self.table.key, "replaced")
 
     def table_with_actions(self) -> DataFrame:
-        """The whole table after this change, with `action`: inserted, replaced or kept."""
+        """The whole table as it is now, with this change's `action`: inserted, replaced or kept."""
         actions = self.with_replaced().selectExpr(
             *self.table.key, "if(replaced, 'replaced', 'inserted') AS action"
         )
@@ -100,71 +124,90 @@ class Change(Written):
         return labelled.fillna({"action": "kept"})
 
 
-def _number_after(versions: Sequence[Version]) -> int:
-    return versions[-1].number + 1 if versions else 1
-
-
-def _puts(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
+def _fate_of(rows: DataFrame) -> str:
+    """SQL for what a change does with each row: put, deleted or held."""
+    fate = "'put'"
+    for mark in (DELETED, HELD):
+        fate = f"if({mark}, '{mark.lstrip('_')}', {fate})" if mark in rows.columns else fate
+    return fate
 
 
 class KeyedTable:
     """The table at `location`.
 
     Until its first commit it reads as the Parquet files at `seed`, or as empty without one. The
-    first change writes the table's own merged copy, so the seed is never changed or needed again.
+    first change partitions a copy of the seed, which is then never needed again.
+
+    Each country and kind is split into `buckets` by the hash key, so that a small change rewrites
+    a small part of it. The first commit fixes their number.
     """
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, location: str, seed: str | None = None
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        location: str,
+        seed: str | None = None,
+        buckets: int = 1,
     ) -> None:
-        self.spark = spark
-        self.spec = spec
-        self.location = location.rstrip("/")
-        self.seed = seed
-        self.key = list(spec.key)
-        self._commits = Folder(spark, f"{self.location}/commits")
-        home = Folder(spark, self.location)
-        if home.is_file() or not {"commits", "versions"}.issuperset(home.names()):
-            raise ValueError(f"{location} holds other data; to start from it, pass it as a seed")
-
-    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The table as it is now, or as `versions` made it. Later commits don't show."""
-        live = self._live() if versions is None else versions
-        patches = [version for version in live if version.kind != SNAPSHOT]
-        start = self._path(live[0].folder) if len(live) > len(patches) else self.seed
-        base = self.spec.read(self.spark, start) if start else self.spec.empty(self.spark)
-        if not patches:
-            return base
-        changed = self._last_word(patches)
-        # With few changed keys, the rest of the table is not shuffled.
-        few = fits_broadcast(sum(patch.size for patch in patches))
-        keys = changed.selectExpr(*self.key).hint("broadcast" if few else "merge")
-        return _puts(changed).unionByName(base.join(keys, self.key, "left_anti"))
+        if buckets < 1:
+            raise ValueError("a table needs at least one bucket")
+        self.spark, self.spec, self.seed, self.key = spark, spec, seed, list(spec.key)
+        self._switch, self._first_buckets = Switch(spark, location), buckets
+        self.location = self._switch.location
+
+    def contents(self) -> Contents:
+        """What the table consists of now. Later commits don't show."""
+        number, marker = self._switch.current()
+        if not marker:
+            return Contents(self, number, self._first_buckets, None if self.seed else [])
+        if marker["key"] != self.key:
+            raise BadKeyError(f"{self.location} is keyed by {', '.join(marker['key'])}")
+        return Contents(self, number, marker["buckets"], marker["folders"])
+
+    def read(self) -> DataFrame:
+        return self.contents().rows
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Only the partitions in which these keys can be."""
+        contents = self.contents()
+        if not contents.folders:
+            return contents.rows
+        return contents.only(contents.in_any_country(contents.partitions_among(keys))).rows
 
     def is_written(self) -> bool:
         """Whether any job has committed to the table."""
-        return any(self._versions())
+        return self.contents().number > 0
 
     def put(self, rows: DataFrame, carry: Sequence[str] = ()) -> Change:
         """Insert rows, each replacing the whole row of its key. See `stage`."""
         return self.stage(rows, carry=carry).commit()
 
-    def delete(self, keys: DataFrame, carry: Sequence[str] = ()) -> Change:
-        """Remove the rows that have these keys."""
-        return self.put(keys.selectExpr(*self.key, *carry, f"true AS {DELETED}"), carry)
+    def delete(self, rows: DataFrame, carry: Sequence[str] = ()) -> Change:
+        """Remove the rows that have the same keys as these."""
+        key = self.spec.filled_from or self.key
+        return self.put(rows.selectExpr(*key, *carry, f"true AS {DELETED}"), carry)
 
     def delete_where(self, condition: Column) -> int:
-        """Remove a large part of the table in one pass without a shuffle; return how many rows."""
-        live, observed = self._live(), Observation()
-        flagged = self.read(live).withColumn(DELETED, condition)
-        counted = flagged.observe(observed, F.expr(f"count_if({DELETED}) AS deleted"))
-        self._write(SNAPSHOT, _puts(counted), after=live)
-        return observed.get["deleted"]
+        """Remove the rows for which `condition` is true, and count them.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(SNAPSHOT, self.spec.conform(rows), after=self._live())
+        A partition that loses all of its rows is only let go, so deleting a country writes nothing.
+        """
+        base = self.contents()
+        doomed = base.rows.where(condition)
+        if losses := dict(doomed.groupBy(base.partition_of(doomed)).count().collect()):
+            touched, stays = base.only(losses), ~condition.eqNullSafe(True)
+            copied = touched
+            if touched.folders:
+                copied = touched.only(touched.partitions_among(touched.rows.where(stays)))
+            self._publish(base, touched, self._copy(copied, copied.rows.where(stays)))
+        return sum(losses.values())
+
+    def replace(self, rows: DataFrame, tally: Mapping[str, str] | None = None) -> Change:
+        """Make the declared columns of `rows` the whole table."""
+        change = self.stage(self.spec.conform(rows), tally=tally)
+        self._publish(change.base, change.base, change.folders["put"])
+        return change
 
     def stage(
         self,
@@ -173,87 +216,73 @@ class KeyedTable:
         tally: Mapping[str, str] | None = None,
         carry: Sequence[str] = (),
     ) -> Change:
-        """Compute a change and check its keys and columns, without touching the table.
+        """Write a change and check its keys and columns, without touching the table.
 
-        `rows` has one row per key. Columns that it lacks become null, and a true `_deleted` turns a
-        row into a deletion. The keys of `clearing` are deleted unless they are put again. `tally`
-        names conditions by which to count the puts. The `carry` columns can be read from the change
-        but don't enter the table.
+        `rows` has one row per key, and columns that it lacks become null. A true `_deleted` makes a
+        row a deletion, and a true `_held` leaves its key alone. The keys of `clearing` are deleted
+        unless they are put again. `tally` names SQL aggregates to take of the rows. The `carry`
+        columns can be read from the change but are no part of the table.
         """
+        rows = self.spec.aligned(rows)
         require_columns(rows, self.key)
-        self.spec.require_declared(rows, ignoring=[*carry, DELETED])
-        if clearing is not None:
-            dropped = clearing.join(rows, self.key, "left_anti")
-            rows = stacked([rows, dropped.selectExpr(*self.key, f"true AS {DELETED}")])
-
-        is_put = f"{DELETED} IS NOT TRUE" if DELETED in rows.columns else "true"
-        conditions = {
-            **{name: f"{is_put} AND ({condition})" for name, condition in (tally or {}).items()},
-            **{f"_null_{name}": f"{name} IS NULL" for name in self.key},
-            "_puts": is_put,
-        }
-        live, folder = self._live(), uuid4().hex
-        counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
-        written = write_new(rows, self._path(folder), counts | {"_size": key_bytes(self.key)})
+        self.spec.require_declared(rows, ignoring=[*carry, DELETED, HELD])
+        base, size = self.contents(), {"_size": key_bytes(self.key)}
+        nulls = {f"_null_{name}": f"count_if({name} IS NULL)" for name in self.key}
+        written, folders = self._write(base, rows, {**(tally or {}), **nulls, **size})
         if unfilled := [name for name in self.key if written.metrics.pop(f"_null_{name}")]:
             raise BadKeyError(f"null key columns for {self.spec.name}: {', '.join(unfilled)}")
 
-        # Puts into a table that has nothing yet are the whole table.
-        is_whole = written.metrics.pop("_puts") == written.count and not (live or self.seed)
-        size = written.metrics.pop("_size")
-        version = Version(_number_after(live), SNAPSHOT if is_whole else PATCH, size, folder)
-        return Change(written.rows, written.count, written.metrics, self, live, version)
-
-    def commit(self, version: Version) -> None:
-        """Make a written version part of the table, unless another job got there first."""
-        if version.number != _number_after(self._live()):
-            raise ConcurrentWriteError(f"{self.location} changed during the run; run it again")
-        self._commits.touch(version.name)
-
-    def merge_if_due(self) -> None:
-        """Keep reads cheap by merging patches that have grown large or many."""
-        live = self._live()
-        base, *patches = live
-        patched = sum(patch.size for patch in patches)
-        if base.kind != SNAPSHOT or patched > MAX_PATCH_SHARE * base.size:
-            self._write(SNAPSHOT, self.read(live), after=live)
-        elif len(patches) >= MAX_PATCHES:
-            self._write(DIGEST, self._last_word(patches), after=live)
+        effective = written.rows.where(f"{_fate_of(rows)} <> 'held'")
+        key_sets = [self._key_set(effective, written.metrics.pop("_size"))]
+        partitions = set(map(_partition, [*folders["put"], *folders["deleted"]]))
+        if clearing is not None:
+            cleared = clearing.select(*self.key, base.partition_of(clearing).alias(_PART))
+            cleared = materialize(cleared, {**size, _PART: f"collect_set({_PART})"})
+            key_sets.append(self._key_set(cleared.rows, cleared.metrics["_size"]))
+            partitions.update(cleared.metrics[_PART])
+        return Change(
+            written.rows, written.count, written.metrics, base, folders, key_sets, partitions
+        )
+
+    def commit(self, change: Change) -> None:
+        """Copy the rows that share a partition with the change and outlive it, and switch over."""
+        base, partitions = change.base, set(change.partitions)
+        abroad = set() if self.spec.country_in_key else base.in_any_country(partitions) - partitions
+        for keys in change.key_sets if abroad else ():
+            displaced = base.only(abroad).rows.join(keys, self.key, "left_semi")
+            partitions |= base.partitions_among(displaced)
+        touched = base.only(partitions)
+        survivors = touched.rows
+        for keys in change.key_sets:
+            survivors = survivors.join(keys, self.key, "left_anti")
+        self._publish(base, touched, [*change.folders["put"], *self._copy(touched, survivors)])
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer reads, for the storage's retention rule."""
-        live = self._live()
-        return [self._path(version.folder) for version in self._versions() if version not in live]
-
-    def _path(self, folder: str) -> str:
-        return f"{self.location}/versions/{folder}"
-
-    def _write(self, kind: str, rows: DataFrame, after: Sequence[Version]) -> None:
-        folder = uuid4().hex
-        written = write_new(rows, self._path(folder), {"size": key_bytes(self.key)})
-        self.commit(Version(_number_after(after), kind, written.metrics["size"], folder))
-
-    def _versions(self, kind: str = "*") -> Iterator[Version]:
-        """The committed versions, newest first."""
-        return map(Version.parse, self._commits.names(f"*-{kind}-*"))
-
-    def _live(self) -> list[Version]:
-        """The newest snapshot, if there is one, and the patches that apply to it, oldest first."""
-        live = []
-        for version in self._versions():
-            live.insert(0, version)
-            if version.kind == DIGEST:
-                live.insert(0, next(self._versions(SNAPSHOT)))
-            if version.kind != PATCH:
-                break
-        return live
-
-    def _last_word(self, patches: Sequence[Version]) -> DataFrame:
-        """The newest put or deletion of each key in the patches."""
-        reader = self.spark.read.schema(self.spec.schema.add(DELETED, "boolean"))
-        frames = [reader.parquet(self._path(patch.folder)) for patch in patches]
-        if len(frames) == 1:
-            return frames[0]
-        numbered = [frame.selectExpr("*", f"{i} AS _patch") for i, frame in enumerate(frames)]
-        values = [name for name in frames[0].columns if name not in self.key]
-        return last_per_key(stacked(numbered), self.key, ["_patch"], values)
+        """The folders that the table doesn't read, for a retention rule. Ask while no job runs."""
+        everything = Folder(self.spark, self.location).names("versions/*/*=*/*=*")
+        unused = set(everything).difference(self.contents().folders or ())
+        return [f"{self.location}/{folder}" for folder in sorted(unused)]
+
+    def _key_set(self, rows: DataFrame, size: int) -> DataFrame:
+        return rows.select(*self.key).hint("broadcast" if fits_broadcast(size) else "merge")
+
+    def _copy(self, source: Contents, rows: DataFrame) -> Sequence[str]:
+        return [] if source.folders == [] else self._write(source, rows, {})[1]["put"]
+
+    def _write(
+        self, base: Contents, rows: DataFrame, metrics: Mapping[str, str]
+    ) -> tuple[Written, dict[str, list[str]]]:
+        """Write rows to a new folder; return them as stored, and the subfolders of each fate."""
+        placed = rows.withColumns({_FATE: F.expr(_fate_of(rows)), _PART: base.partition_of(rows)})
+        if base.buckets > 1:
+            # Otherwise every task would write a file to every bucket.
+            placed = placed.hint("rebalance", _PART)
+        folder, home = self._switch.new_folder(), Folder(self.spark, self.location)
+        written = write_new(placed, f"{self.location}/{folder}", metrics, [_FATE, _PART])
+        fates = ("put", "deleted")
+        return written, {fate: list(home.names(f"{folder}/{_FATE}={fate}/*=*")) for fate in fates}
+
+    def _publish(self, base: Contents, dropped: Contents, added: Sequence[str]) -> None:
+        folders = [*base.without(dropped).folders, *added]
+        marker = {"key": self.key, "buckets": base.buckets, "folders": folders}
+        self._switch.advance(base.number, marker)

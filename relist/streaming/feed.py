@@ -1,25 +1,32 @@
 """Reading the change feed as a stream, and keeping a table up to date from it.
 
-Every stream here ends in puts and deletes by key whose values don't depend on what the table
-held. A batch that is repeated after a failure therefore changes nothing the second time.
+A stream either puts values that don't depend on what its table held, or adds to totals that know
+their last batch. A batch that is repeated after a failure therefore changes nothing again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relist.operators.history import SEGMENT_KEY
 from relist.operators.keys import last_per_key
-from relist.sources.folders import Folder
-from relist.tables import CHANGES
+from relist.sources.folders import Folder, materialize
+from relist.sources.keyed_table import KeyedTable
+from relist.tables import CHANGES, LONG, TableSpec
 
 # Of a key's changes, the last is the greatest by these, however late it arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# A partition covers 2**26 change ids, which take about 10 MB.
+_SEEN_IDS = TableSpec(
+    "seen_ids", ("block",), {"block": LONG, "ids": LONG}, kind="hex(shiftright(block, 20))"
+)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -46,16 +53,57 @@ class Feed:
 
     def start(self, updates: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch of new or updated rows to `apply`."""
+        return self._start(updates, lambda batch, _: apply(batch))
+
+    def start_once(
+        self, changes: DataFrame, apply: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
+        """Hand `apply` the changes that each batch delivers for the first time, and its number.
+
+        The ids seen are kept as bits, 64 to a row and partitioned by range. Ids are sequence
+        numbers, so a batch touches few ranges however long the feed has run, and none is too late.
+        """
+        seen = KeyedTable(self.spark, _SEEN_IDS, f"{self.checkpoint}/seen")
+
+        def first_deliveries(batch: DataFrame, number: int) -> None:
+            place = ("shiftright(change_id, 6) AS block", "shiftleft(1L, int(change_id & 63)) bit")
+            delivered = materialize(batch.distinct().selectExpr("*", *place)).rows
+            marked = delivered.join(seen.read_around(delivered), "block", "left").fillna({"ids": 0})
+            apply(marked.where("ids & bit = 0").select(*batch.columns), number)
+            seen.put(marked.groupBy("block").agg(F.expr("bit_or(ids | bit) AS ids")))
+
+        return self._start(changes, first_deliveries)
+
+    def _start(self, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            updates.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: apply(batch))
+            rows.writeStream.outputMode("update")
+            .foreachBatch(apply)
             .option("checkpointLocation", f"{self.checkpoint}/stream")
             .trigger(**trigger)
             .start()
         )
 
 
+def add_to_totals(
+    table: KeyedTable, additions: DataFrame, number: int, merges: Mapping[str, str]
+) -> None:
+    """Merge one batch's row per key into a table of running totals.
+
+    `merges` is the SQL for each total from its `old` value, which may be null, and the `new` one.
+    A row notes its `last_batch`, so a repeated batch passes it over. Batch 0 starts the table anew.
+    """
+    additions = additions.withColumn("last_batch", F.lit(number).cast("bigint"))
+    if number == 0:
+        table.replace(additions)
+        return
+    new = materialize(additions).rows.alias("new")
+    old = table.read_around(new).join(new.select(*table.key), table.key, "left_semi").alias("old")
+    pending = new.join(old, table.key, "left").where("NOT old.last_batch <=> new.last_batch")
+    totals = (f"{sql} AS {name}" for name, sql in merges.items())
+    table.put(pending.selectExpr(*table.key, *totals, "new.last_batch"))
+
+
 def last_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and `columns` of each (listing_id, segment)'s last change.
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from relist.model import CATALOG_DOCUMENT, CATALOG_SEGMENTS, Country
 from relist.operators.documents import documents_of
 from relist.operators.history import in_segments
-from relist.operators.keys import among
+from relist.operators.keys import among, join_skewed
+from relist.sources.folders import materialize
 from relist.sources.keyed_table import KeyedTable
-from relist.streaming.feed import Feed
+from relist.streaming.feed import Feed, add_to_totals
 from relist.tables import LONG, STRING, STRINGS, TIMESTAMP, TableSpec
 
 # A change is late if it reaches the feed more than this long after it happened.
@@ -26,8 +24,9 @@ CHANGE_RATES = TableSpec(
     columns={
         "hour_start": TIMESTAMP,
         "segment": STRING,
-        **dict.fromkeys(("changes", "removes", "late_changes"), LONG),
+        **dict.fromkeys(("changes", "removes", "late_changes", "last_batch"), LONG),
     },
+    kind=f"hex(unix_seconds(hour_start) div {30 * 24 * 3600})",
 )
 
 STALE_DOCUMENTS = TableSpec(
@@ -40,96 +39,83 @@ STALE_DOCUMENTS = TableSpec(
         "first_missed_at": TIMESTAMP,
         "last_missed_at": TIMESTAMP,
         "segments": STRINGS,
-    },
-)
-
-_MISSED_CHANGES = TableSpec(
-    "missed_changes",
-    key=("change_id",),
-    columns={
-        "change_id": LONG,
-        "listing_id": STRING,
-        "segment": STRING,
-        "changed_at": TIMESTAMP,
-        "document_version": LONG,
+        "last_batch": LONG,
     },
 )
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
+def track_change_rates(feed: Feed, rates: KeyedTable) -> StreamingQuery:
+    """Keep the `CHANGE_RATES` per UTC hour and segment.
 
-    A stream's deduplication has no step before its shuffle, so without this all copies of a change
-    that is redelivered in a loop would meet in one task.
+    A redelivered change counts once, and a late one counts in the hour when it happened.
     """
+    hour = "timestamp_seconds(floor(unix_seconds(changed_at) / 3600) * 3600) AS hour_start"
+    delay = "unix_micros(logged_at) - unix_micros(changed_at)"
+    counts = {
+        "changes": "count(*)",
+        "removes": "count_if(op = 'REMOVE')",
+        "late_changes": f"count_if({delay} > {LATE_AFTER_MINUTES * 60 * 10**6})",
+    }
+    merges = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in counts}
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    def apply(changes: DataFrame, number: int) -> None:
+        aggregates = (F.expr(f"{sql} AS {name}") for name, sql in counts.items())
+        additions = changes.groupBy(F.expr(hour), "segment").agg(*aggregates)
+        add_to_totals(rates, additions, number, merges)
 
+    return feed.start_once(feed.changes().drop("listing_id", "data"), apply)
 
-def track_change_rates(
-    feed: Feed, rates: KeyedTable, redelivery_horizon: str | None = None
-) -> StreamingQuery:
-    """Keep the `CHANGE_RATES` per UTC hour and segment. A redelivered change counts once.
 
-    By default every change id is remembered, which is exact for any arrival order. If the feed's
-    files are known to arrive in order of logged_at within some horizon, such as "7 days", naming it
-    lets older ids go. A change that reached the feed late counts either way.
-    """
-    changes = _thinned(feed.changes().drop("listing_id", "data"))
-    if redelivery_horizon:
-        watermarked = changes.withWatermark("logged_at", redelivery_horizon)
-        distinct = watermarked.dropDuplicatesWithinWatermark(["change_id"])
-    else:
-        distinct = changes.dropDuplicates(["change_id"])
-    delay = "unix_micros(logged_at) - unix_micros(changed_at)"
-    counts = (
-        distinct.selectExpr(
-            "timestamp_seconds(floor(unix_seconds(changed_at) / 3600) * 3600) AS hour_start",
-            "segment",
-            "op = 'REMOVE' AS is_remove",
-            f"{delay} > {LATE_AFTER_MINUTES * 60 * 10**6} AS is_late",
-        )
-        .groupBy(*CHANGE_RATES.key)
-        .agg(
-            F.expr("count(*) AS changes"),
-            F.expr("count_if(is_remove) AS removes"),
-            F.expr("count_if(is_late) AS late_changes"),
-        )
-    )
-    return feed.start(counts, rates.put)
+def _is_missed(version: str, changed_at: str) -> str:
+    return f"({version} < cast(unix_micros({changed_at}) AS decimal(25, 0)) * 1000) IS NOT FALSE"
 
 
 def track_stale_documents(
-    feed: Feed, search_rows: DataFrame, stale: KeyedTable, country: Country
+    feed: Feed, search: KeyedTable, stale: KeyedTable, country: Country
 ) -> StreamingQuery:
     """Keep the `STALE_DOCUMENTS`: listings that changed after their catalog document was written.
 
-    Missed changes go into a ledger by change id, which absorbs redeliveries, and the listings of a
-    batch are counted afresh from it. With no stream state, adaptive execution stays on and splits
-    the join for a listing that floods the feed.
+    Each change is judged against the search table as it is when the change arrives, and added to
+    its listing's totals. A listing leaves the list once it is republished after its last missed
+    change, which is looked for at the start and before each batch.
     """
-    ledger = KeyedTable(feed.spark, _MISSED_CHANGES, f"{feed.checkpoint}/missed")
-    published = documents_of(search_rows, country, CATALOG_DOCUMENT).selectExpr(
-        "pk AS listing_id", "version AS document_version"
-    )
-    changed_nanos = "cast(unix_micros(changed_at) AS decimal(25, 0)) * 1000"
-
-    def apply(changes: DataFrame) -> None:
-        paired = changes.distinct().join(published, "listing_id")
-        missed = ledger.put(paired.where(f"(document_version < {changed_nanos}) IS NOT FALSE"))
-        totals = ledger.read().groupBy("listing_id").agg(
-            F.expr("max(document_version) AS document_version"),
+    checked = search.contents()
+
+    def versions_in(rows: DataFrame) -> DataFrame:
+        return documents_of(rows, country, CATALOG_DOCUMENT).selectExpr("pk", "version")
+
+    def drop_republished(rows: DataFrame) -> None:
+        if stale.is_written():
+            versions = versions_in(rows).withColumnRenamed("pk", "listing_id")
+            listed = stale.read_around(versions).join(versions, "listing_id")
+            stale.delete(listed.where(f"NOT ({_is_missed('version', 'last_missed_at')})"))
+
+    def apply(changes: DataFrame, number: int) -> None:
+        nonlocal checked
+        if (current := search.contents()).number != checked.number:
+            drop_republished(current.without(checked).rows)
+            checked = current
+        keys = changes.selectExpr("listing_id AS pk", f"'{CATALOG_DOCUMENT}' AS sk").distinct()
+        keys = materialize(keys).rows
+        versions = materialize(among(versions_in(search.read_around(keys)), "pk", keys)).rows
+        paired = join_skewed(changes, "listing_id", versions, salt="change_id", how="inner")
+        missed = paired.where(_is_missed("version", "changed_at")).groupBy("listing_id")
+        additions = missed.agg(
+            F.expr("max(version) AS document_version"),
             F.expr("count(*) AS missed_changes"),
             F.expr("min(changed_at) AS first_missed_at"),
             F.expr("max(changed_at) AS last_missed_at"),
             F.expr("sort_array(collect_set(segment)) AS segments"),
         )
-        stale.put(among(totals, "listing_id", missed.rows.select("listing_id").distinct()))
-
+        merges = {
+            "document_version": "new.document_version",
+            "missed_changes": "coalesce(old.missed_changes, 0) + new.missed_changes",
+            "first_missed_at": "least(old.first_missed_at, new.first_missed_at)",
+            "last_missed_at": "greatest(old.last_missed_at, new.last_missed_at)",
+            "segments": "sort_array(array_union(coalesce(old.segments, array()), new.segments))",
+        }
+        add_to_totals(stale, additions, number, merges)
+
+    drop_republished(checked.rows)
     changes = in_segments(feed.changes(), CATALOG_SEGMENTS)
-    return feed.start(changes.select("change_id", "listing_id", "segment", "changed_at"), apply)
+    return feed.start_once(changes.drop("op", "logged_at", "data"), apply)

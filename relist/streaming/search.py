@@ -60,14 +60,14 @@ def sync_search_fields(
     """Keep the `SEARCH_FIELDS` of every changed listing that still has METADATA.
 
     A segment's last change overrides its exported row. The export is reduced to its few search
-    fields once, beside the checkpoint, so neither a batch nor a restart reads it again.
+    fields once, beside the checkpoint, and a batch reads only its own listings' buckets of those.
     """
-    baseline = KeyedTable(feed.spark, _BASELINE, f"{feed.checkpoint}/baseline")
+    buckets = fields.contents().buckets
+    baseline = KeyedTable(feed.spark, _BASELINE, f"{feed.checkpoint}/baseline", buckets=buckets)
     if not baseline.is_written():
         exported = history.assembled(dict.fromkeys(_SEGMENTS, ["data"]))
         listed = exported.selectExpr("*", "metadata IS NOT NULL AS listed")
         baseline.replace(_with_search_fields(listed, states))
-    before = baseline.read().selectExpr("listing_id", "struct(*) AS before")
 
     def apply(updates: DataFrame) -> None:
         values = [
@@ -77,6 +77,7 @@ def sync_search_fields(
         gone = f"NOT coalesce(metadata.op <> 'REMOVE', before.listed, false) AS {DELETED}"
         # With the batch's size known, a small one filters the baseline instead of shuffling it.
         changed = materialize(updates).rows
+        before = baseline.read_around(changed).selectExpr("listing_id", "struct(*) AS before")
         paired = _with_search_fields(changed, states).join(
             among(before, "listing_id", changed), "listing_id", "left"
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -18,6 +18,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from relist.model import CATALOG_DOCUMENT, CATALOG_SEGMENTS, MEDIA_DOCUMENT
+from relist.operators.keys import BadKeyError, KeyLayout
+
 STRING = StringType()
 LONG = LongType()
 TIMESTAMP = TimestampType()
@@ -27,19 +30,47 @@ STRING_MAP = MapType(STRING, STRING)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is called, which columns identify a row, and what it holds."""
+    """What a table is called, which columns identify a row, and what it holds.
+
+    A target is partitioned by the SQL expressions `country` and `kind`, which take few values and
+    have no "-" in them. The key decides the kind, and the country too if `country_in_key`.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: dict[str, DataType]
+    country: str = "''"
+    kind: str = "''"
+    country_in_key: bool = True
+    filled_from: tuple[str, ...] | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def keyed_as(self, layout: KeyLayout | None) -> TableSpec:
+        """The table under the key columns that a target declares, which repeat its own."""
+        if layout is None or tuple(layout.columns) == self.key:
+            return self
+        if len({name.lower() for name in layout.columns}) != len(self.key):
+            raise BadKeyError(f"{self.name} needs a column for each of {', '.join(self.key)}")
+        declared = dict(zip(layout.columns, self.key))
+        for name, source in declared.items():
+            if not name.isidentifier() or name.lower() in self.columns.keys() - {source}:
+                raise BadKeyError(f"{name!r} can't be a key column of {self.name}")
+        # Spark ignores the case of names, so PK stands in for pk.
+        respelled = {name.lower() for name in declared}
+        columns = {name: self.columns[source] for name, source in declared.items()}
+        columns |= {name: kind for name, kind in self.columns.items() if name not in respelled}
+        return replace(self, key=tuple(declared), columns=columns, filled_from=self.key)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows with the key columns of `keyed_as` filled in."""
+        return KeyLayout(*self.key).align(rows, *self.filled_from) if self.filled_from else rows
+
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read Parquet files. A declared column that they lack is null."""
-        return spark.read.schema(self.schema).parquet(path)
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, but every column."""
@@ -162,12 +193,15 @@ CATALOG = TableSpec(
     "catalog_segments",
     key=("catalog_id", "segment"),
     columns={"catalog_id": STRING, **_SEGMENT_COLUMNS},
+    country="regexp_extract(catalog_id, '^([A-Z]{2})#')",
+    kind=f"if(segment IN {CATALOG_SEGMENTS}, substring_index(segment, '#', -1), '')",
 )
 
 LOOKUP = TableSpec(
     "catalog_references",
     key=("pk", "sk"),
     columns=dict.fromkeys(("pk", "sk", "client_id", "catalog_id", "created_at"), STRING),
+    country="regexp_extract(pk, '^([A-Z]{2})#REFERENCE#')",
 )
 
 SEARCH = TableSpec(
@@ -177,10 +211,18 @@ SEARCH = TableSpec(
         **dict.fromkeys(("pk", "sk", "country", "data", "status", "updated_at"), STRING),
         "version": LONG,
     },
+    country="if(length(country) = 2, regexp_extract(country, '([a-z]{2})'), '')",
+    kind=f"if(sk IN {CATALOG_DOCUMENT, MEDIA_DOCUMENT}, substring_index(sk, '#', -1), '')",
+    country_in_key=False,
 )
 
-# Events, so a listing that is withdrawn twice has two; a repeated run adds none.
-TOMBSTONES = TableSpec("search_tombstones", key=("pk", "sk", "version"), columns=SEARCH.columns)
+# Events, so a listing that is withdrawn twice has two; a repeated run adds none. Kept by day.
+TOMBSTONES = TableSpec(
+    "search_tombstones",
+    key=("pk", "sk", "version"),
+    columns=SEARCH.columns,
+    kind=f"string(abs(version div {24 * 3600 * 10**9}))",
+)
 
 EXPORT_ITEMS = TableSpec(
     "export_items",

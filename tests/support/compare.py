@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 
 def rows_of(frame):
@@ -19,6 +20,11 @@ def values(frame, *columns):
     return sorted(found, key=repr)
 
 
+def rows_on_disk(folder):
+    """How many rows have been written below a folder, whether or not a table still reads them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def report_rows(folder, section):
     parts = sorted(Path(folder, section).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]

@@ -28,6 +28,7 @@ from tests.support.compare import assert_same_rows, rows_of, sql_table, with_par
 STATED_IN_SQL = {
     transfer.migrate_country: transfer_sql.TARGETS_AFTER_TRANSFER,
     transfer.clean_and_migrate_country: transfer_sql.TARGETS_AFTER_CLEAN_TRANSFER,
+    transfer.migrate_into_key_layout: transfer_sql.TARGETS_UNDER_DECLARED_KEYS,
     transfer.migrate_listing_scope: transfer_sql.KEYS_PUT_FOR_LISTINGS,
     transfer.migrate_client_scope: transfer_sql.KEYS_PUT_FOR_CLIENTS,
     transfer.progress_log_gaps: transfer_sql.LOG_GAPS,

@@ -9,7 +9,7 @@ import pytest
 
 from relist.model import CATALOG_SEGMENTS, PRICE
 from relist.operators import documents, keys, reshape
-from relist.operators.keys import BadKeyError
+from relist.operators.keys import BadKeyError, KeyLayout
 from relist.operators.scopes import Scope
 from relist.plans import deletion, publishing, transfer, validation
 from relist.plans.run import Outcome
@@ -154,6 +154,20 @@ def test_a_scoped_transfer_fails_if_it_loses_a_listing(spark, run, monkeypatch):
     assert written(run) == []
 
 
+def test_the_names_of_the_key_columns_change_no_row(spark, run, world):
+    def migrate_and_delete(each):
+        transfer.migrate(each)
+        return deletion.delete_listings(each, Scope.of(spark, listings=["B", "GONE"])).counts
+
+    layouts = {"catalog_key": KeyLayout("id", "segment"), "lookup_key": KeyLayout("PK", "SK")}
+    keyed = replace(rehearsal.new_run(spark, world), **layouts)
+    assert migrate_and_delete(keyed) == migrate_and_delete(run)
+    wanted = [row | {"id": row["catalog_id"]} for row in rows_of(run.catalog.read())]
+    assert_same_rows(rows_of(keyed.catalog.read()), wanted)
+    respelled = run.lookup.read().withColumnsRenamed({"pk": "PK", "sk": "SK"})
+    assert_same_rows(rows_of(keyed.lookup.read()), rows_of(respelled))
+
+
 @pytest.mark.parametrize("query", BY_ID_LISTS)
 def test_the_length_of_an_id_list_changes_no_result(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", -1)

@@ -1,6 +1,9 @@
 """Puts, deletes and commits of a keyed table."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -8,12 +11,13 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from relist.operators.keys import BadKeyError
-from relist.sources import keyed_table
+from relist.model import CATALOG_DOCUMENT, PRICE, STATE, Country
+from relist.operators.keys import BadKeyError, KeyLayout
 from relist.sources.folders import new_folder
-from relist.sources.keyed_table import ConcurrentWriteError, KeyedTable
-from relist.tables import LONG, STRING, TableSpec
-from tests.support.compare import values
+from relist.sources.keyed_table import KeyedTable
+from relist.sources.switch import ConcurrentWriteError, Switch
+from relist.tables import CATALOG, LONG, SEARCH, STRING, TableSpec
+from tests.support.compare import rows_on_disk, values
 
 SPEC = TableSpec("things", ("id",), {"id": LONG, "name": STRING, "note": STRING})
 
@@ -29,8 +33,14 @@ def table(spark, tmp_path, things):
     return KeyedTable(spark, SPEC, f"{tmp_path}/table", f"{tmp_path}/seed")
 
 
-def kinds(table):
-    return [path.name.split("-")[1] for path in sorted(Path(table.location, "commits").glob("0*"))]
+@pytest.fixture
+def catalog(spark, tmp_path):
+    """Ten listings with two segments each, in each of three countries."""
+    table = KeyedTable(spark, CATALOG, f"{tmp_path}/catalog")
+    listings = spark.range(10).selectExpr("id", "explode(array('AE#', 'SA#', 'sa#')) AS prefix")
+    segments = f"explode(array{PRICE, STATE}) AS segment"
+    table.put(listings.selectExpr("concat(prefix, id) AS catalog_id", segments).coalesce(1))
+    return table
 
 
 def test_a_put_replaces_whole_rows_and_leaves_the_seed_alone(spark, table, things):
@@ -64,12 +74,17 @@ def test_retried_tasks_change_neither_rows_nor_counts(spark, table):
     assert change.count == table.read().count() == 100
 
 
-def test_a_stop_between_commit_and_merge_loses_nothing(table, things):
-    table.commit(table.stage(things(0, 1, "new")).version)
+def test_a_stop_just_before_the_switch_loses_nothing(table, things, monkeypatch):
+    def stop(*args):
+        raise OSError("stopped for the test")
+
+    table.put(things(0, 1, "new"))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Switch, "advance", stop)
+        table.delete(things(0, 3, ""))
     assert values(table.read(), "name") == ["new", "seed", "seed"]
     table.delete(things(1, 2, ""))
     assert values(table.read(), "id", "name") == [(0, "new"), (2, "seed")]
-    assert kinds(table) == ["patch", "patch", "snapshot"]
 
 
 @pytest.mark.parametrize(
@@ -94,22 +109,68 @@ def test_the_later_of_two_writers_fails(table, things):
         second.commit()
 
 
-def test_small_changes_do_not_rewrite_the_table(spark, tmp_path, things, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 3)
+def test_of_racing_writers_exactly_one_wins(spark, tmp_path):
+    switch, together = Switch(spark, str(tmp_path)), Barrier(4)
+
+    def wins(after, name):
+        together.wait()
+        try:
+            switch.advance(after, name)
+        except ConcurrentWriteError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(4) as pool:
+        for number in range(20):
+            [winner] = compress("abcd", pool.map(wins, [number] * 4, "abcd"))
+            assert switch.current() == (number + 1, winner)
+
+
+def test_a_change_writes_each_row_of_its_partitions_once(spark, catalog):
+    untouched = [path for path in catalog.read().inputFiles() if "=AE-PRICE-" not in path]
+    rows = spark.range(8, 12).selectExpr("concat('AE#', id) AS catalog_id", f"'{PRICE}' AS segment")
+    catalog.put(rows)
+    assert (rows_on_disk(catalog.location), catalog.read().count()) == (60 + 12, 62)
+    assert len(untouched) == 5 and set(untouched) < set(catalog.read().inputFiles())
+    assert [Path(folder).name for folder in catalog.superseded()] == ["_part=AE-PRICE-0"]
+    assert "Exchange" not in catalog.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_deleting_a_country_writes_no_data(catalog):
+    assert [catalog.delete_where(Country("SA").has_catalog_id()) for _ in range(2)] == [20, 0]
+    assert (rows_on_disk(catalog.location), catalog.read().count()) == (60, 40)
+
+
+def test_a_small_change_rewrites_only_its_buckets(spark, tmp_path, things):
+    KeyedTable(spark, SPEC, str(tmp_path), buckets=20).put(things(0, 400, "a"))
     table = KeyedTable(spark, SPEC, str(tmp_path))
-    table.put(things(0, 100, "a"))
-    table.delete(things(0, 3, ""))
-    table.put(things(1, 4, "b"))
+    table.put(things(1, 2, "b"))
     table.delete(things(2, 3, ""))
-    table.put(things(3, 4, "c"))
-    assert kinds(table) == ["snapshot", "patch", "patch", "patch", "digest", "patch"]
-    wanted = [(1, "b"), (3, "c"), (4, "a")]
-    assert values(table.read().where("id < 5"), "id", "name") == wanted
-    assert len(table.superseded()) == 3
-
-    table.put(things(50, 100, "d"))
-    assert kinds(table)[-1] == "snapshot"
-    assert values(table.read().where("id < 5"), "id", "name") == wanted
+    assert values(table.read().where("id < 4"), "id", "name") == [(0, "a"), (1, "b"), (3, "a")]
+    assert rows_on_disk(tmp_path) < 400 + 2 * 30
+    neighbours = values(table.read_around(things(1, 2, "")), "id")
+    assert 1 in neighbours and len(neighbours) < 30
+
+
+def test_a_search_put_replaces_its_key_in_any_country(spark, tmp_path):
+    def documents(*rows):
+        frame = spark.createDataFrame(rows, "pk string, country string").coalesce(1)
+        return frame.withColumn("sk", F.lit(CATALOG_DOCUMENT))
+
+    search = KeyedTable(spark, SEARCH, str(tmp_path))
+    search.put(documents(("A", "sa"), ("B", "sa"), ("C", None), ("D", "qa")))
+    search.put(documents(("A", "ae"), ("C", "ae")))
+    assert rows_on_disk(tmp_path) == 4 + 3
+    search.delete(documents(("B", None)))
+    assert values(search.read(), "pk", "country") == [("A", "ae"), ("C", "ae"), ("D", "qa")]
+
+
+def test_a_declared_key_must_fit_the_table(spark, catalog):
+    for layout in (KeyLayout("id"), KeyLayout("id", "ID"), KeyLayout("id", "Data")):
+        with pytest.raises(BadKeyError):
+            CATALOG.keyed_as(layout)
+    with pytest.raises(BadKeyError, match="keyed by catalog_id, segment"):
+        KeyedTable(spark, CATALOG.keyed_as(KeyLayout("PK", "SK")), catalog.location).read()
 
 
 def test_deleting_by_a_condition_keeps_rows_for_which_it_is_null(table):

@@ -1,17 +1,27 @@
 """The streams reach the same tables however the feed is cut up, repeated or interrupted."""
 
 import random
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from relist.operators.scopes import Scope
+from relist.plans import publishing
 from relist.queries import rehearsal, streams_sql
+from relist.sources import keyed_table
 from relist.sources.keyed_table import KeyedTable
 from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
+from relist.tables import TableSpec
 from tests.support import brute_force, made_up
-from tests.support.compare import assert_same_rows, rows_of, sql_table, values
+from tests.support.compare import assert_same_rows, rows_of, rows_on_disk, sql_table, values
+
+# How Spark tells the thread of a batch which stream and batch it is.
+BATCH_PROPERTIES = ("sql.streaming.queryId", "streaming.sql.batchId")
 
 # Each stream's table, how it is started, and what the table should hold in the end.
 STREAMS = {
@@ -33,7 +43,7 @@ STREAMS = {
     "stale_documents": (
         monitoring.STALE_DOCUMENTS,
         lambda feed, table, run: monitoring.track_stale_documents(
-            feed, run.search.read(), table, run.country
+            feed, run.search, table, run.country
         ),
         streams_sql.STALE_DOCUMENTS,
     ),
@@ -46,10 +56,10 @@ STREAMS = {
 
 
 class CrashingTable(KeyedTable):
-    """Fails just after a put, when the table has a batch that the checkpoint doesn't know of."""
+    """Fails just after a write, when the table has a batch that the checkpoint doesn't know of."""
 
-    def put(self, rows, carry=()):
-        super().put(rows, carry)
+    def _publish(self, *args):
+        super()._publish(*args)
         raise OSError("stopped for the test")
 
 
@@ -61,19 +71,22 @@ def follow_with_interruptions(spark, data_dir, folder, name):
     run = rehearsal.new_run(spark, data_dir)
     feed = Feed(spark, f"{folder}/feed", f"{folder}/checkpoint", batch_bytes=1)
     seed = run.locations.catalog_seed if name == "catalog" else None
+    crashing = CrashingTable(spark, spec, f"{folder}/table", seed, buckets=2)
+    table = KeyedTable(spark, spec, f"{folder}/table", seed)
 
-    made_up.write_table(f"{feed.path}/0.parquet", "segment_changes", changes[:third])
-    with pytest.raises(StreamingQueryException):
-        start(feed, CrashingTable(spark, spec, f"{folder}/table", seed), run).awaitTermination()
+    def crash_on(name, delivered):
+        made_up.write_table(f"{feed.path}/{name}.parquet", "segment_changes", delivered)
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            start(feed, crashing, run).awaitTermination()
 
+    crash_on(0, changes[:third])
+    start(feed, table, run).awaitTermination()
     # The second file overlaps both others, so that changes are redelivered in later batches.
-    middle = changes[third // 2 : -third // 2]
-    made_up.write_table(f"{feed.path}/1.parquet", "segment_changes", middle)
+    crash_on(1, changes[third // 2 : -third // 2])
     made_up.write_table(f"{feed.path}/2.parquet", "segment_changes", changes[-third:])
-    table = KeyedTable(spark, spec, f"{folder}/table", seed)
     stream = start(feed, table, run)
     stream.awaitTermination()
-    assert len(stream.recentProgress) == 3
+    assert len(stream.recentProgress) == 2
     return table.read()
 
 
@@ -95,16 +108,90 @@ def test_order_batching_redelivery_and_a_crash_do_not_matter(followed, odd_dir,
     assert_same_rows(rows_of(followed[name].result().select(*columns)), expected)
 
 
-def test_a_horizon_forgets_old_ids_but_counts_late_changes(spark, tmp_path):
-    week = 7 * 24 * 60
-    first = made_up.change(1, "A", "STATE")
-    late = made_up.change(2, "A", "STATE", "REMOVE", delay=week)
+def test_a_change_counts_once_however_late_its_file_arrives(spark, tmp_path):
+    year = 365 * 24 * 60
+    recent = made_up.change(2**40, "A", "STATE", "REMOVE", delay=year)
+    old, older = made_up.change(63, "A", "STATE"), made_up.change(-(2**63), "A", "STATE")
     feed = Feed(spark, f"{tmp_path}/feed", f"{tmp_path}/checkpoint")
     rates = KeyedTable(spark, monitoring.CHANGE_RATES, f"{tmp_path}/rates")
-    for number, changes in enumerate([[first, late], [first, late]]):
+    for number, changes in enumerate([[recent, old], [older, old, recent, older]]):
         made_up.write_table(f"{feed.path}/{number}.parquet", "segment_changes", changes)
-        stream = monitoring.track_change_rates(feed, rates, redelivery_horizon="1 day")
+        monitoring.track_change_rates(feed, rates).awaitTermination()
+    assert values(rates.read(), "changes", "removes", "late_changes") == [(3, 1, 1)]
+
+    afresh = Feed(spark, feed.path, f"{tmp_path}/another-checkpoint")
+    monitoring.track_change_rates(afresh, rates).awaitTermination()
+    assert values(rates.read(), "changes") == [3]
+
+
+def test_a_republished_listing_leaves_the_stale_list(spark, tables, tmp_path):
+    data_dir = tables(
+        listing_segments=[made_up.segment(name, "METADATA") for name in "AB"],
+        search_documents=[made_up.document(name, version=0) for name in "AB"],
+    )
+    run = rehearsal.new_run(spark, data_dir)
+    feed = Feed(spark, f"{tmp_path}/feed", f"{tmp_path}/checkpoint", interval="0 seconds")
+    stale = KeyedTable(spark, monitoring.STALE_DOCUMENTS, f"{tmp_path}/stale")
+
+    def deliver(first_id):
+        changes = [made_up.change(first_id + n, name, "STATE") for n, name in enumerate("AB")]
+        made_up.write_table(f"{feed.path}/.arriving", "segment_changes", changes)
+        Path(feed.path, ".arriving").rename(f"{feed.path}/{first_id}.parquet")
+
+    deliver(0)
+    stream = monitoring.track_stale_documents(feed, run.search, stale, run.country)
+    try:
+        stream.processAllAvailable()
+        assert values(stale.read(), "listing_id") == ["A", "B"]
+        publishing.publish_listings(run, Scope.of(spark, listings=["A"]))
+        deliver(2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(stale.read(), "listing_id", "missed_changes") == [("B", 2)]
+
+
+def test_the_rows_read_and_written_per_batch_do_not_grow(spark, tables, tmp_path, monkeypatch):
+    """Twenty batches each bring 64 changes of the same two listings out of 400."""
+    ids = [f"L{number}" for number in range(400)]
+    data_dir = tables(
+        listing_segments=[made_up.segment(each, "METADATA") for each in ids],
+        catalog_segments=[made_up.catalog_row(f"AE#{each}", "STATE") for each in ids],
+        search_documents=[made_up.document(each) for each in ids],
+    )
+    for batch in range(20):
+        first = batch << 25
+        changes = [made_up.change(first + n, ids[n % 2], "STATE", minute=batch) for n in range(64)]
+        made_up.write_table(f"{tmp_path}/feed/{batch:02d}.parquet", "segment_changes", changes)
+    run = replace(rehearsal.new_run(spark, data_dir), buckets=16)
+    run.search.replace(run.search.read())
+
+    costs, read, write = defaultdict(Counter), TableSpec.read, keyed_table.write_new
+
+    def note(rows):
+        stream, batch = map(spark.sparkContext.getLocalProperty, BATCH_PROPERTIES)
+        if batch:
+            costs[stream][int(batch)] += rows
+
+    def counted_read(spec, session, *paths):
+        note(sum(map(rows_on_disk, paths)))
+        return read(spec, session, *paths)
+
+    def counted_write(*args):
+        written = write(*args)
+        note(written.count)
+        return written
+
+    monkeypatch.setattr(TableSpec, "read", counted_read)
+    monkeypatch.setattr(keyed_table, "write_new", counted_write)
+    streams = []
+    for name in STREAMS.keys() - {"tombstones"}:
+        spec, start, _ = STREAMS[name]
+        seed = run.locations.catalog_seed if name == "catalog" else None
+        feed = Feed(spark, f"{tmp_path}/feed", f"{tmp_path}/{name}/checkpoint", batch_bytes=1)
+        table = KeyedTable(spark, spec, f"{tmp_path}/{name}/table", seed, run.buckets)
+        streams.append(start(feed, table, run))
+    for stream in streams:
         stream.awaitTermination()
-    assert values(rates.read(), "changes", "removes", "late_changes") == [(2, 1, 1)]
-    held = {each.operatorName: each.numRowsTotal for each in stream.lastProgress.stateOperators}
-    assert held["dedupeWithinWatermark"] == 1
+        by_batch = [costs[stream.id][batch] for batch in range(20)]
+        assert 0 < max(by_batch[10:]) <= max(by_batch[1:10]) < len(ids) / 4
