@@ -139,8 +139,10 @@ def build_parser() -> ArgumentParser:
 
     job = _add_job(jobs, "export", _export_job)
     _option(job, "export_dir", "folder of export text files", required=True)
-    _option(job, "quarantine_table", "folder for the unusable lines", required=True)
-    _option(job, "items_table", "folder for the decoded items")
+    _option(job, "lines_table", "folder for the decoded items and the quarantine", required=True)
+
+    job = _add_job(jobs, "items", _items_job)
+    _option(job, "output_dir", "folder that receives the text files of each run", required=True)
 
     job = _add_job(jobs, "deliver", _deliver_job)
     _option(job, "target", " | ".join(_TARGETS), choices=_TARGETS, required=True)
@@ -255,10 +257,13 @@ def _export_job(run: Run, args: Namespace) -> Result:
     """Load raw export files and, if a CATALOG_TABLE is named, migrate them."""
     lines = read_export_files(run.spark, args.export_dir)
     if run.locations.catalog_table:
-        return ingestion.migrate_export(run, lines, args.quarantine_table, args.items_table)
-    if not args.items_table:
-        raise MissingLocationError("this job needs ITEMS_TABLE or CATALOG_TABLE")
-    return ingestion.ingest(lines, args.items_table, args.quarantine_table)
+        return ingestion.migrate_export(run, lines, args.lines_table)
+    return ingestion.ingest(lines, args.lines_table)
+
+
+def _items_job(run: Run, args: Namespace) -> Result:
+    """Write the country's catalog as text files of typed items, for a key-value store's import."""
+    return deliveries.deliver_items(run, args.output_dir)
 
 
 def _deliver_job(run: Run, args: Namespace) -> Result:

@@ -6,6 +6,7 @@ No schema is involved, so a member that a single row has is kept like any other.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import Any
 
@@ -20,6 +21,7 @@ from relist.functions.trees import (
     leaves,
     load_payload,
     loads,
+    open_wrapper,
     per_value,
 )
 from relist.functions.values import NUMBER_WRAPPERS
@@ -29,8 +31,12 @@ FLAG_MEMBERS = ("has_garden", "has_kitchen", "has_parking_on_site", "ai_content_
 NUMBER_MEMBERS = ("size", "parking_slots", "number_of_floors", "plot_size", "age")
 PROSE_MEMBERS = ("ar", "en")
 
+# The values that each rule of `top_level_prunings` removes.
+TOP_LEVEL_RULES = {"nulls": (None,), "empties": (None, {}, [])}
+
 _NUMERAL = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 _WHOLE_NUMERAL = re.compile(r"-?[0-9]+")
+_UP_TO_A_BRACE = re.compile(r"[^{}]*[{}]?")
 
 
 def _prune(node: Any) -> Any:
@@ -76,27 +82,37 @@ def _catalog_street(stored: Any) -> Any:
     return spelled
 
 
+def _printed_pieces(inside: str) -> list[str]:
+    """The inside of a printed map, split at its commas but not at those that a '}' follows next."""
+    pieces = [""]
+    for stretch in _UP_TO_A_BRACE.findall(inside):
+        first, *rest = [stretch] if stretch.endswith("}") else stretch.split(",")
+        pieces[-1] += first
+        pieces += rest
+    return pieces
+
+
 def _held_object(text: str) -> dict | None:
     """The object in a string: JSON, or a map that was printed like '{a=1, b=2}'."""
     if "{" not in text:
         return None
     if isinstance(held := loads(text), dict):
         return held
-    pairs = [piece.split("=", 1) for piece in text[1:-1].split(",")]
-    if text[0] + text[-1] != "{}" or any(len(pair) < 2 for pair in pairs):
+    if text[0] + text[-1] != "{}" or "=" not in text:
         return None
+    pairs = (piece.split("=", 1) for piece in _printed_pieces(text[1:-1]) if "=" in piece)
     held = {name.strip(" "): value.strip(" ") for name, value in pairs}
     if "Width" in held and _WHOLE_NUMERAL.fullmatch(width := held["Width"] or "0"):
         held["Width"] = exact_number(width)
     return held
 
 
-def _coerce(node: Any, name: str | None = None) -> Any:
+def coerce(node: Any, name: str | None = None) -> Any:
     """Turn strings back into what their member name says they are."""
     if isinstance(node, dict):
-        return {key: _coerce(member, key) for key, member in node.items()}
+        return {key: coerce(member, key) for key, member in node.items()}
     if isinstance(node, list):
-        return [_coerce(element, name) for element in node]
+        return [coerce(element, name) for element in node]
     if not isinstance(node, str) or name in PROSE_MEMBERS:
         return node
     if name in FLAG_MEMBERS and node.lower() in ("true", "false"):
@@ -104,7 +120,18 @@ def _coerce(node: Any, name: str | None = None) -> Any:
     if name in NUMBER_MEMBERS and _NUMERAL.fullmatch(node):
         return exact_number(node)
     held = _held_object(node)
-    return node if held is None else _coerce(held)
+    return node if held is None else coerce(held)
+
+
+def _unwrapped_payload(text: str) -> tuple[str, str, int | None, str | None]:
+    stored = loads(text, invalid=...)
+    shape, node = ("broken", None) if stored is ... else open_wrapper(stored)
+    if node is None:
+        return shape, "none", None, None
+    payload = text if shape == "plain" else dumps(node)
+    if isinstance(node, (dict, list)):
+        return shape, "object" if isinstance(node, dict) else "list", len(node), payload
+    return shape, "scalar", None, payload
 
 
 def _pruned_payload(text: str) -> tuple[str | None, list[str]] | None:
@@ -123,7 +150,7 @@ def _coerced_values(text: str) -> list[tuple]:
             float(Decimal(value)) if is_number(value) else None,
             value if isinstance(value, bool) else None,
         )
-        for path, value in leaves(_coerce(load_payload(text)))
+        for path, value in leaves(coerce(load_payload(text)))
     ]
 
 
@@ -131,7 +158,29 @@ def _catalog_attributes(text: str) -> str | None:
     node = _unwrap_numbers(_prune(load_payload(text)))
     if isinstance(node, dict) and "street" in node:
         node["street"] = _catalog_street(node["street"])
-    return None if node is None else dumps(_coerce(node))
+    return None if node is None else dumps(coerce(node))
+
+
+def unwrapped_payload(text: Column | str) -> Column:
+    """struct<shape, kind, size, payload>: how a text holds its payload, and that as exact JSON."""
+    result = {"shape": pa.string(), "kind": pa.string(), "size": pa.int32(), "payload": pa.string()}
+    return per_value(_unwrapped_payload, pa.struct(result), text)
+
+
+def top_level_prunings(text: Column | str, rules: Sequence[str]) -> Column:
+    """For an object payload, (rule, data, members, removed) under each of the `TOP_LEVEL_RULES`."""
+
+    def prune(text: str) -> list[tuple]:
+        node, results = load_payload(text), []
+        for rule in rules if isinstance(node, dict) else ():
+            kept = {name: each for name, each in node.items() if each not in TOP_LEVEL_RULES[rule]}
+            data = dumps(kept) if kept else None
+            results.append((rule, data, sorted(kept), len(node) - len(kept)))
+        return results
+
+    names = pa.list_(pa.string())
+    result = {"rule": pa.string(), "data": pa.string(), "members": names, "removed": pa.int32()}
+    return per_value(prune, pa.list_(pa.struct(result)), text)
 
 
 def pruned_payload(text: Column | str) -> Column:

@@ -12,6 +12,9 @@ DOUBLE, BIGINT, INT, LENGTH and RAW read single values. A dotted name like "titl
 nested objects and yields the field `title_en`. Whatever is missing or has another form reads as
 null and leaves its neighbours alone.
 
+A member that is named twice has its last value; see `relist.session.allow_repeated_members`.
+Spark's parsers give up just beyond `MAX_DEPTH` levels, and `is_too_deep` tells such texts.
+
 The expressions are put together as SQL text: a shape of forty members would otherwise take
 thousands of calls into the JVM just to be described.
 """
@@ -23,21 +26,24 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from typing import TypeAlias
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from relist.session import allow_repeated_members
+
 Reader: TypeAlias = Callable[[str], str]
 Shape: TypeAlias = "Reader | dict[str, Shape] | list[Shape]"
 
+MAX_DEPTH = 995
+
 _WRAPPER_MEMBERS = ("struct", "array")
 
-# Spark's parsers stop after the first value and overlook any junk behind it. Inside this frame,
-# such junk is a syntax error.
-_FRAME = """concat('{{"v":[{{"v":', {}, '}}]}}')"""
-_IN_FRAME = "v[0].v"
+# Spark's parsers stop after the first value and overlook any junk behind it. So a text is parsed
+# in a list that is sealed with its own hash, and counts only if it is all that the seals enclose.
+_SEAL = "_seal"
 
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                      'columnNameOfCorruptRecord', 'rejected')"""
+_STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                       'maxNumLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'rejected')"""
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -51,9 +57,16 @@ def from_numeral(text: str, as_type: str) -> str:
     return rf"try_cast(regexp_substr({text}, r'\A-?\d+{wanted}') AS {as_type})"
 
 
+def _sealed(text: str, body: str) -> str:
+    """Bind `source` to the text and `seal` to its hash."""
+    return let("source", text, let("seal", "xxhash64(source)", body))
+
+
 def parsed(text: str, as_type: str = "variant") -> str:
     """SQL for JSON text as `as_type`; null if the text is invalid or holds something else."""
-    return f"try_variant_get(try_parse_json({_FRAME.format(text)}), '$.{_IN_FRAME}', '{as_type}')"
+    is_intact = "try_variant_get(frame, '$[1]', 'bigint') = seal"
+    value = f"if({is_intact}, try_variant_get(frame, '$[0]', '{as_type}'), NULL)"
+    return _sealed(text, let("frame", "try_parse_json(concat('[', source, ',', seal, ']'))", value))
 
 
 def _struct_type(members: Iterable[str]) -> str:
@@ -63,8 +76,6 @@ def _struct_type(members: Iterable[str]) -> str:
 def _opened(value: str, as_type: str) -> str:
     """A VARIANT as `as_type`, where a string that holds JSON stands for that JSON."""
     text = f"cast({value} AS string)"
-    if as_type == "variant":
-        return f"if(schema_of_variant({value}) = 'STRING', {parsed(text)}, {value})"
     # Ordinary words are kept from the parser, where each would cost an exception.
     bracketed = rf"regexp_substr({text}, r'(?s)\A\s*[\[{{].*')"
     return f"coalesce(try_cast({value} AS {as_type}), {parsed(bracketed, as_type)})"
@@ -80,22 +91,21 @@ def _unwrapped(plain: str, as_type: str) -> str:
     return f"if(root.struct IS NULL AND root.array IS NULL, {plain}, {_opened(content, as_type)})"
 
 
-def _with_whole(text: str, body: str) -> str:
-    """Bind `whole` to all of the text as a VARIANT, and `root` to its wrapper members."""
-    root = f"try_cast(whole AS {_struct_type(_WRAPPER_MEMBERS)})"
-    return let("whole", parsed(text), let("root", root, body))
-
-
 def _payload(text: str, as_type: str) -> str:
-    return _with_whole(text, _unwrapped(f"try_cast(whole AS {as_type})", as_type))
+    root = f"try_cast(whole AS {_struct_type(_WRAPPER_MEMBERS)})"
+    content = _unwrapped(f"try_cast(whole AS {as_type})", as_type)
+    return let("whole", parsed(text), let("root", root, content))
 
 
 def _payload_members(text: str, members: Iterable[str]) -> str:
     """Some members of an object payload. Skipping the others makes this twice as fast."""
-    as_type = _struct_type([*members, *_WRAPPER_MEMBERS])
-    schema = f"v array<struct<v:{as_type}>>, rejected string"
-    framed = f"from_json({_FRAME.format(text)}, '{schema}', {_STRICT_JSON})"
-    root = let("framed", framed, f"if(framed.rejected IS NULL, framed.{_IN_FRAME}, NULL)")
+    as_type = _struct_type([*members, *_WRAPPER_MEMBERS, _SEAL])
+    seal = f"""'{{"{_SEAL}":', seal, '}}'"""
+    framed = f"""concat('{{"v":[', {seal}, ',', source, ',', {seal}, ']}}')"""
+    frame = f"from_json({framed}, 'v array<{as_type}>, rejected string', {_STRICT_JSON})"
+    seals = (f"try_cast(get(frame.v, {place}).{_SEAL} AS bigint) = seal" for place in (0, 2))
+    is_intact = " AND ".join(["frame.rejected IS NULL", *seals])
+    root = _sealed(text, let("frame", frame, f"if({is_intact}, frame.v[1], NULL)"))
     return let("root", root, _unwrapped("root", as_type))
 
 
@@ -193,6 +203,7 @@ def field_name(path: str) -> str:
 
 def read_payload(text: str, shape: dict | list) -> Column:
     """The payload in `text` (a column name or SQL) as a typed struct or array."""
+    allow_repeated_members(SparkSession.active())
     if isinstance(shape, list):
         return F.expr(_read_container(_payload(text, "array<variant>"), shape))
     return F.expr(_read_container(_payload_members(text, _members_of(shape)), shape))
@@ -203,26 +214,14 @@ def read_value(value: str, shape: Shape) -> Column:
     return F.expr(_read_value(value, shape))
 
 
-def payload(text: str, as_type: str) -> Column:
-    """The payload in `text`, freed from its wrapper but otherwise unread."""
-    return F.expr(_payload(text, as_type))
-
-
-def unwrapping(text: str) -> Column:
-    """struct<form, content>: how `text` holds its payload, and the payload as a VARIANT.
-
-    The form is broken, struct, struct_text, array, hollow or plain.
-    """
-    form = f"""CASE
-        WHEN whole IS NULL THEN 'broken'
-        WHEN schema_of_variant(root.struct) = 'STRING' THEN 'struct_text'
-        WHEN {_filled("root.struct")} THEN 'struct'
-        WHEN {_filled("root.array")} THEN 'array'
-        WHEN root.struct IS NULL AND root.array IS NULL THEN 'plain'
-        ELSE 'hollow'
-    END"""
-    content = _unwrapped("whole", "variant")
-    return F.expr(_with_whole(text, f"struct({form} AS form, {content} AS content)"))
+def is_too_deep(text: str) -> str:
+    """SQL for whether the brackets of a text nest more than `MAX_DEPTH` levels deep."""
+    brackets = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{{}}]++', '')"""
+    step = "if(bracket IN ('[', '{'), 1, -1)"
+    walk = f"(depth, bracket) -> if(depth > {MAX_DEPTH}, depth, depth + {step})"
+    n_closed = f"octet_length({text}) - octet_length(replace(replace({text}, ']'), '}}'))"
+    deepest = f"aggregate(split({brackets}, ''), 0, {walk})"
+    return f"({n_closed} > {MAX_DEPTH} AND {deepest} > {MAX_DEPTH})"
 
 
 def once(column: Column) -> Column:

@@ -1,6 +1,6 @@
 """Walking JSON of unknown depth, which is the one thing Spark's expressions can't do.
 
-Each column function here runs a short recursion over one value at a time, in Arrow batches.
+A short recursion runs over one value at a time, in Arrow batches, with no limit on depth or digits.
 Members at known paths are read in the JVM instead; see `relist.functions.payloads`.
 """
 
@@ -9,8 +9,10 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal
+from json.scanner import py_make_scanner
 from typing import Any
 
 import pyarrow as pa
@@ -24,72 +26,124 @@ _SURROGATES = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(\\ud[89a-f][0-9a-f]
 _ENCODER = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
 
 
-def per_value(function: Callable[[str], Any], returns: pa.DataType, text: Column | str) -> Column:
-    """Apply `function` to every non-null text. Executors need not have this package installed."""
-    for module in (__name__, function.__module__):
+def ship_code(function: Callable) -> None:
+    """Send a function's module along with it, so that executors need not have this package."""
+    for module in (__package__, function.__module__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
 
+
+@contextmanager
+def any_depth() -> Iterator[None]:
+    """Lift the limit on recursion. Calls between Python functions take heap space, not stack."""
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(2**31 - 1)
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def per_value(function: Callable[[str], Any], returns: pa.DataType, text: Column | str) -> Column:
+    """Apply `function` to every non-null text."""
+    ship_code(function)
+
     def batch(texts: pa.Array) -> pa.Array:
-        # Room for the 1,000 levels that Spark's own parser accepts, at a few frames each.
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), 4000))
-        return pa.array([_guarded(function, value) for value in texts.to_pylist()], returns)
+        with any_depth():
+            results = [None if each is None else function(each) for each in texts.to_pylist()]
+        return pa.array(results, returns)
 
     batch.__name__ = function.__name__.lstrip("_")
     return F.arrow_udf(batch, from_arrow_type(returns))(text)
 
 
-def _guarded(function: Callable[[str], Any], text: str | None) -> Any:
-    """Bottomless nesting counts as invalid JSON, as it does in the JVM, and fails no task."""
-    try:
-        return None if text is None else function(text)
-    except RecursionError:
-        return None
+class _Boundless(Decimal):
+    """A numeral whose exponent no Decimal can hold: zero or infinite, but written as it came."""
+
+    def __new__(cls, numeral: str) -> _Boundless:
+        number = Decimal.__new__(cls, float(numeral))
+        number.numeral = numeral
+        return number
+
+    def __str__(self) -> str:
+        return self.numeral
 
 
 def exact_number(numeral: str) -> int | float | Decimal:
     """A numeral as the cheapest Python number that writes back without losing a digit."""
     if len(numeral) < 40 and numeral.lstrip("-").isdigit():
         return int(numeral)
-    return float(numeral) if repr(float(numeral)) == numeral else Decimal(numeral)
+    try:
+        return float(numeral) if repr(float(numeral)) == numeral else Decimal(numeral)
+    except ArithmeticError:
+        return _Boundless(numeral)
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def loads(text: str) -> Any:
-    """Strict JSON with exact numbers; None if invalid. Half a surrogate pair becomes '?'."""
+def loads(text: str, invalid: Any = None) -> Any:
+    """Strict JSON with exact numbers, or else `invalid`. Half a surrogate pair becomes '?'."""
     if "\\ud" in text or "\\uD" in text:
         text = _SURROGATES.sub(lambda found: "?" if found[1] else found[0], text)
+    decoder = json.JSONDecoder(
+        parse_float=exact_number, parse_int=exact_number, parse_constant=_refuse
+    )
     try:
-        return json.loads(text, parse_float=exact_number, parse_constant=_refuse)
-    except (ValueError, ArithmeticError):
-        return None
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            # The fast scanner is written in C and has run out of stack.
+            decoder.scan_once = py_make_scanner(decoder)
+            return decoder.decode(text)
+    except ValueError:
+        return invalid
 
 
 def dumps(node: Any) -> str:
-    """Compact JSON. Only branches that hold a Decimal leave the fast built-in encoder."""
+    """Compact JSON. Only a Decimal or very deep nesting leaves the fast built-in encoder."""
     try:
         return _ENCODER.encode(node)
-    except TypeError:
+    except (TypeError, RecursionError):
+        pieces: list[str] = []
+        _spell(node, pieces)
+        return "".join(pieces)
+
+
+def _spell(node: Any, pieces: list[str]) -> None:
+    if not isinstance(node, (dict, list)):
+        pieces.append(str(node) if isinstance(node, Decimal) else _ENCODER.encode(node))
+        return
+    opening, closing = "{}" if isinstance(node, dict) else "[]"
+    pieces.append(opening)
+    for place, child in enumerate(node):
+        pieces.append("," if place else "")
         if isinstance(node, dict):
-            return "{" + ",".join([f"{dumps(k)}:{dumps(v)}" for k, v in node.items()]) + "}"
-        if isinstance(node, list):
-            return "[" + ",".join([dumps(element) for element in node]) + "]"
-        return str(node)
+            pieces.append(_ENCODER.encode(child) + ":")
+            child = node[child]
+        _spell(child, pieces)
+    pieces.append(closing)
+
+
+def open_wrapper(node: Any) -> tuple[str, Any]:
+    """How parsed JSON holds its payload (struct, struct_text, array, hollow or plain), and that."""
+    if not (isinstance(node, dict) and ("struct" in node or "array" in node)):
+        return "plain", node
+    form = "array" if node.get("struct") is None else "struct"
+    if (content := node.get(form)) is None:
+        return "hollow", None
+    if isinstance(content, str):
+        return "struct_text" if form == "struct" else form, loads(content)
+    return form, content
 
 
 def load_payload(text: str) -> Any:
     """The payload of a `data` text, freed from its wrapper; None if it has none."""
-    node = loads(text)
-    if not (isinstance(node, dict) and ("struct" in node or "array" in node)):
-        return node
-    content = node.get("array") if node.get("struct") is None else node["struct"]
-    return loads(content) if isinstance(content, str) else content
+    return open_wrapper(loads(text))[1]
 
 
 def is_number(node: Any) -> bool:
-    return type(node) in (int, float, Decimal)
+    return type(node) in (int, float, Decimal, _Boundless)
 
 
 def is_whole(number: int | float | Decimal) -> bool:
@@ -98,20 +152,27 @@ def is_whole(number: int | float | Decimal) -> bool:
     return number == int(number)
 
 
-def step(path: str, name: str) -> str:
-    """The JSON Pointer of a member."""
-    if "~" in name or "/" in name:
-        name = name.replace("~", "~0").replace("/", "~1")
-    return f"{path}/{name}"
+def _step(name: str) -> str:
+    """What a member adds to a JSON Pointer."""
+    return "/" + name.replace("~", "~0").replace("/", "~1")
 
 
-def leaves(node: Any, path: str = "") -> list[tuple[str, Any]]:
+def leaves(node: Any) -> list[tuple[str, Any]]:
     """Every non-null scalar with its JSON Pointer."""
-    if isinstance(node, dict):
-        return [leaf for name, member in node.items() for leaf in leaves(member, step(path, name))]
-    if isinstance(node, list):
-        return [leaf for place, each in enumerate(node) for leaf in leaves(each, f"{path}/{place}")]
-    return [] if node is None else [(path, node)]
+    found: list[tuple[str, Any]] = []
+    _note_leaves(node, [], found)
+    return found
+
+
+def _note_leaves(node: Any, steps: list[str], found: list[tuple[str, Any]]) -> None:
+    if not isinstance(node, (dict, list)):
+        if node is not None:
+            found.append(("".join(steps), node))
+        return
+    for name, child in node.items() if isinstance(node, dict) else enumerate(node):
+        steps.append(_step(str(name)))
+        _note_leaves(child, steps, found)
+        steps.pop()
 
 
 _KINDS = {dict: "object", list: "list", str: "string", bool: "boolean", type(None): "null"}
@@ -124,22 +185,17 @@ def _note_kinds(node: Any, path: str, found: set[tuple[str, str]]) -> None:
         found.add((path, _KINDS.get(type(node)) or ("integer" if is_whole(node) else "decimal")))
     if isinstance(node, dict):
         for name, member in node.items():
-            _note_kinds(member, step(path, name), found)
+            _note_kinds(member, path + _step(name), found)
     elif isinstance(node, list):
         for element in node:
             _note_kinds(element, path + "/*", found)
 
 
-def _path_kinds(text: str) -> list[tuple[str, str]]:
-    found: set[tuple[str, str]] = set()
-    _note_kinds(load_payload(text), "", found)
-    return list(found)
-
-
-def path_kinds(text: Column | str) -> Column:
-    """The distinct (path, kind) pairs below a payload's root, with '*' for list positions.
+def path_kinds(text: str) -> set[tuple[str, str]]:
+    """The (path, kind) pairs below a payload's root, with '*' for list positions.
 
     A string that holds a JSON object or list counts as that object or list.
     """
-    pair = pa.struct({"path": pa.string(), "kind": pa.string()})
-    return per_value(_path_kinds, pa.list_(pair), text)
+    found: set[tuple[str, str]] = set()
+    _note_kinds(load_payload(text), "", found)
+    return found

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, MapType, StructType
 
 from relist.functions.payloads import once
-from relist.functions.typed_items import decode_line, nested_attributes
-from relist.functions.values import base64_text, json_text
+from relist.functions.typed_items import decode_line, stored_strings
+from relist.functions.values import base64_text, json_text, unwrap_numbers
 from relist.model import AMENITIES, ATTRIBUTES, CATALOG_SEGMENTS, PRICE, Country
 from relist.operators.columns import allowed_struct, field_or_null, first_existing, type_at
 from relist.operators.history import in_segments
 from relist.operators.keys import BadKeyError, require_columns, stacked
 from relist.tables import LISTINGS, STRING
 
-# The payload fields that a typed source may bring into each segment.
+# Where a typed source may hold its payload's fields.
+_PAYLOAD_PLACES = (("data", "struct"), ("data",))
+
+# The payload fields that a typed source may bring into each segment of the catalog.
 ALLOWED_FIELDS = {
     ATTRIBUTES: (
         "age",
@@ -65,13 +68,6 @@ ALLOWED_FIELDS = {
     ),
 }
 
-# What is read of an exported item in the JVM. Of `data` that is only the state.
-_ATTRIBUTES = (
-    StructType([field for field in LISTINGS.schema if field.name != "data"])
-    .add("SK", STRING)
-    .add("data", StructType().add("type", STRING))
-)
-
 
 def with_segment_column(source: DataFrame) -> DataFrame:
     """The source with its segment under `segment`; older tables keep it in `sk`."""
@@ -98,27 +94,49 @@ def union_layouts(
 
 
 def flatten_typed(source: DataFrame) -> DataFrame:
-    """A typed source in the flat layout, with each segment's own part of the payload as JSON.
+    """A typed source in the flat layout, with all its payload fields as JSON.
+
+    The street gets the flat layout's spelling, and wrapped numbers become plain ones.
+    """
+    parts = {}
+    for place in _PAYLOAD_PLACES:
+        if isinstance(kind := type_at(source, *place), StructType):
+            fields = unwrap_numbers(first_existing(source, place), kind)
+            if isinstance(street := type_at(source, *place, "street"), StructType):
+                respelled = (fields["street"][name].alias(name.title()) for name in street.names)
+                filled = F.when(fields["street"].isNotNull(), F.struct(*respelled))
+                fields = fields.withField("street", filled)
+            parts = dict.fromkeys(ALLOWED_FIELDS, fields)
+            break
+    return _flattened(source, parts)
+
+
+def flatten_allowed(source: DataFrame) -> DataFrame:
+    """A typed source in the flat layout, with only each segment's `ALLOWED_FIELDS`, as stored.
 
     All segments of a typed source share one payload type, and fields of one leak into another.
     """
+    allowed = ALLOWED_FIELDS.items()
+    parts = {segment: allowed_struct(source, names, _PAYLOAD_PLACES) for segment, names in allowed}
+    return _flattened(source, parts)
+
+
+def _flattened(source: DataFrame, parts: Mapping[str, Column | None]) -> DataFrame:
     rows = with_segment_column(source)
     require_columns(rows, ["listing_id"])
     flat = {
-        "data": _typed_payload(rows),
+        "data": _typed_payload(rows, {AMENITIES: first_existing(rows, ["data", "array"]), **parts}),
         "description": _text_map(rows, ["description"]),
         "hashes": _text_map(rows, ["hashes", "m"], ["hashes"]),
     }
     return LISTINGS.conform(rows.withColumns(flat))
 
 
-def _typed_payload(rows: DataFrame) -> Column:
-    whole = first_existing(rows, ["data", "struct"], ["data"])
+def _typed_payload(rows: DataFrame, parts: Mapping[str, Column | None]) -> Column:
+    """As JSON, the part of each segment that has one, and the whole payload of the others."""
+    whole = first_existing(rows, *_PAYLOAD_PLACES)
     if whole is None or type_at(rows, "data") == STRING:
         return field_or_null(rows, ["data"], "string")
-    parts = {AMENITIES: first_existing(rows, ["data", "array"])}
-    for segment, allowed in ALLOWED_FIELDS.items():
-        parts[segment] = allowed_struct(rows, allowed, [("data", "struct"), ("data",)])
     text = json_text(whole)
     for segment, part in parts.items():
         if part is not None:
@@ -140,36 +158,16 @@ def _text_map(rows: DataFrame, *paths: Sequence[str]) -> Column:
 
 
 def export_attributes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named attributes, exactly as stored, of the export lines that hold an item."""
-    wanted = StructType([_ATTRIBUTES[name] for name in names])
-    decoded = lines.withColumn("line", once(decode_line("body", wanted)))
-    return decoded.where("line.item IS NOT NULL").selectExpr("line.item.*")
+    """The named string attributes, exactly as stored, of the export lines that hold an item."""
+    decoded = lines.select(once(stored_strings("body", names)).alias("item"))
+    return decoded.where("item IS NOT NULL").selectExpr("item.*")
 
 
 def decode_export(lines: DataFrame) -> DataFrame:
-    """Every export line with its `status` and its item in the flat layout.
+    """Every export line with its `status` and its item in the flat layout, from one parse.
 
     The status is the first that applies of 'bad_json', 'no_item', 'no_key' and 'ok'. Attributes
-    without a column of their own are kept as JSON in `undeclared`. `typed_state` is the state as
-    the item's types give it: the string `type` in its data, else the string state_type.
+    that have no column, or don't fit theirs, are kept as JSON in `undeclared`.
     """
-    decoded = lines.withColumns(
-        {
-            "line": decode_line("body", _ATTRIBUTES),
-            "nested": nested_attributes("body", _ATTRIBUTES.names),
-        }
-    )
-    columns = {name: f"line.item.{name}" for name in LISTINGS.columns} | {
-        "listing_id": "nullif(line.item.listing_id, '')",
-        "segment": "coalesce(nullif(line.item.segment, ''), nullif(line.item.SK, ''))",
-        "data": "nested.data",
-        "undeclared": "nested.undeclared",
-        "typed_state": "coalesce(line.item.data.type, line.item.state_type)",
-    }
-    columns["status"] = f"""CASE
-        WHEN NOT line.is_json THEN 'bad_json'
-        WHEN line.item IS NULL THEN 'no_item'
-        WHEN {columns["listing_id"]} IS NULL OR {columns["segment"]} IS NULL THEN 'no_key'
-        ELSE 'ok' END"""
-    named = (f"{sql} AS {name}" for name, sql in columns.items())
-    return decoded.selectExpr(*lines.columns, *named)
+    decoded = lines.withColumn("line", decode_line("body", LISTINGS.schema))
+    return decoded.selectExpr(*lines.columns, "line.*")

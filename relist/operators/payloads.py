@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from relist.functions.cleaning import coerced_values, pruned_payload
-from relist.functions.payloads import RAW, field_name, once, payload, read_payload, unwrapping
+from pyspark.sql.pandas.types import from_arrow_type
+
+from relist.functions.cleaning import (
+    TOP_LEVEL_RULES,
+    coerced_values,
+    pruned_payload,
+    top_level_prunings,
+    unwrapped_payload,
+)
+from relist.functions.payloads import field_name, once, read_payload
 from relist.functions.states import STATE_PLACES, STATE_SHAPE, StateMap, first_found
-from relist.functions.trees import path_kinds
+from relist.functions.trees import any_depth, path_kinds, ship_code
 from relist.model import STATE
 from relist.operators.history import History
 
-# Casts that tell a VARIANT object or list, and its size, without copying what it holds.
-_AS_OBJECT = "try_cast({} AS map<string,struct< >>)"
-_AS_LIST = "try_cast({} AS array<struct< >>)"
-
-# What each rule of `prune_top_level` removes, as a condition on a member's value.
-TOP_LEVEL_RULES = {
-    "nulls": "is_variant_null(value)",
-    "empties": f"""is_variant_null(value)
-        OR size({_AS_OBJECT.format("value")}) <=> 0 OR size({_AS_LIST.format("value")}) <=> 0""",
-}
+_PATH_COUNT = pa.struct(
+    {"segment": pa.string(), "path": pa.string(), "kind": pa.string(), "rows": pa.int64()}
+)
 
 
 def _others(rows: DataFrame) -> list[str]:
@@ -30,21 +34,7 @@ def _others(rows: DataFrame) -> list[str]:
 
 def unwrap(rows: DataFrame) -> DataFrame:
     """Replace `data` by its `shape` and by the payload's `kind`, `size` and JSON text."""
-    read = rows.withColumn("held", unwrapping("data")).selectExpr("*", "held.*")
-    described = read.selectExpr(
-        "*",
-        f"array_size(map_keys({_AS_OBJECT.format('content')})) AS members",
-        f"array_size({_AS_LIST.format('content')}) AS elements",
-        f"to_json({RAW('content')}) AS payload",
-    )
-    return described.selectExpr(
-        *_others(rows),
-        "form AS shape",
-        """CASE WHEN members IS NOT NULL THEN 'object' WHEN elements IS NOT NULL THEN 'list'
-                WHEN payload IS NOT NULL THEN 'scalar' ELSE 'none' END AS kind""",
-        "coalesce(members, elements) AS size",
-        "payload",
-    )
+    return rows.withColumn("held", unwrapped_payload("data")).selectExpr(*_others(rows), "held.*")
 
 
 def prune_deep(rows: DataFrame) -> DataFrame:
@@ -61,23 +51,7 @@ def prune_top_level(rows: DataFrame, rules: tuple[str, ...] = tuple(TOP_LEVEL_RU
 
     `members` names what is left and `removed` counts the rest. Nothing nested changes.
     """
-    by_rule = ", ".join(
-        f"'{rule}', map_filter(content, (name, value) -> NOT ({TOP_LEVEL_RULES[rule]}))"
-        for rule in rules
-    )
-    return (
-        rows.withColumn("content", once(payload("data", "map<string,variant>")))
-        .where("content IS NOT NULL")
-        .selectExpr("*", "size(content) AS had")
-        .selectExpr("*", f"explode(map({by_rule})) AS (rule, kept)")
-        .selectExpr(
-            *_others(rows),
-            "rule",
-            "if(size(kept) > 0, to_json(kept), NULL) AS data",
-            "sort_array(map_keys(kept)) AS members",
-            "had - size(kept) AS removed",
-        )
-    )
+    return rows.select(*_others(rows), F.inline(top_level_prunings("data", rules)))
 
 
 def coerced_scalars(rows: DataFrame) -> DataFrame:
@@ -88,10 +62,24 @@ def coerced_scalars(rows: DataFrame) -> DataFrame:
 def union_schema(rows: DataFrame) -> DataFrame:
     """Every path and kind in each segment's payloads, with the number of rows that have it.
 
-    All rows are read, so a member of a single row shows. `conflict` marks a path of several kinds.
+    All rows count, so a member of a single row shows, but each distinct text is walked only once.
+    `conflict` marks a path of several kinds.
     """
-    found = rows.select("segment", F.inline(path_kinds("data")))
-    counted = found.groupBy("segment", "path", "kind").agg(F.expr("count(*) AS row_count"))
+
+    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[tuple] = Counter()
+            with any_depth():
+                for segment, text, copies in zip(*batch.to_pydict().values()):
+                    for path, kind in path_kinds(text):
+                        counts[segment, path, kind] += copies
+            found = pa.array([(*key, count) for key, count in counts.items()], _PATH_COUNT)
+            yield pa.RecordBatch.from_struct_array(found)
+
+    ship_code(path_kinds)
+    texts = rows.where("data IS NOT NULL").groupBy("segment", "data").count()
+    found = texts.mapInArrow(count_paths, from_arrow_type(_PATH_COUNT))
+    counted = found.groupBy("segment", "path", "kind").agg(F.expr("sum(rows) AS row_count"))
     kinds = F.expr("count_if(kind <> 'null')").over(Window.partitionBy("segment", "path"))
     return counted.withColumn("conflict", kinds > 1)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relist.functions.cleaning import catalog_attributes
-from relist.functions.payloads import TEXT, read_payload
+from relist.functions.payloads import TEXT, is_too_deep, read_payload
 from relist.functions.states import (
     REASON_SHAPE,
     STATE_PLACES,
@@ -60,14 +60,12 @@ def catalog_rows(
     segments: Sequence[str] = CATALOG_SEGMENTS,
     *,
     clean_attributes: bool = True,
-    state_column: str | None = None,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Current rows of `segments` as catalog rows. All segments share one pass, without a shuffle.
 
     `current` needs the `carried_columns`, and STATE needs `states`. The `extra` columns pass
-    through. A source with types needs less guessing: it can skip the cleaning of attributes, or
-    name a `state_column` that spares searching the payload for the state.
+    through. A source with types needs less guessing, and can skip the cleaning of attributes.
     """
     rows, changes = current, {}
     if AMENITIES in segments:
@@ -82,7 +80,7 @@ def catalog_rows(
     if STATE in segments:
         rows = rows.withColumn("members", read_payload(data_of(STATE), STATE_SHAPE | REASON_SHAPE))
         found = F.coalesce(first_found("members", STATE_PLACES), "state_type")
-        state = states.mapped(state_column or found)
+        state = states.mapped(found)
         data = F.struct(state.alias("type"), reasons("members").alias("reasons"))
         changes[STATE] = {"state_type": state, "data": json_text(data)}
 
@@ -95,6 +93,11 @@ def catalog_rows(
     return rows.withColumns(values).selectExpr(*CATALOG.key, *carried, *extra)
 
 
+def is_unreadable() -> Column:
+    """Whether a row's payload nests too deeply for `catalog_rows` to rebuild it."""
+    return F.expr(f"(segment IN {AMENITIES, STATE} AND {is_too_deep('data')}) IS TRUE")
+
+
 def _where_carried(name: str, segments: Sequence[str]) -> str:
     without = ", ".join(f"'{each}'" for each in segments if name not in CARRIED_COLUMNS[each])
     return f"if(segment IN ({without}), NULL, {name}) AS {name}" if without else name

@@ -4,22 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from urllib.parse import quote
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from relist.functions.typed_items import item_line
 from relist.model import DOCUMENT_LIMIT
 from relist.operators import columns, documents, estimates
 from relist.operators.documents import SizeUnit
 from relist.operators.history import History
-from relist.operators.keys import KeyLayout, assert_keys
+from relist.operators.keys import KeyLayout, assert_keys, fits_broadcast, key_bytes
+from relist.plans.run import Outcome, Result, Run, job
 from relist.session import concurrently
 from relist.sources.folders import materialize, save_parquet, write_new
 from relist.sources.keyed_table import KeyedTable
+from relist.sources.switch import Switch
 
-# Each segment becomes a table of its own, so a column with more values is refused.
-MAX_SEGMENTS = 10_000
+# How many tables of different schemas are written at the same time.
+_WRITES_AT_ONCE = 16
+
+
+@job
+def deliver_items(run: Run, location: str) -> Result:
+    """Write the country's catalog rows as text files of typed items, one on each line.
+
+    The files go to a new folder below `location`, which is the result's `report`. The location's
+    marker names that folder once it is complete. The details are each row's key and `line`.
+    """
+    rows = run.catalog.read().where(run.country.has_catalog_id() | F.isnull("catalog_id"))
+    assert_keys(rows, run.catalog.key)
+    lines = rows.select("catalog_id", "segment", item_line(rows.columns).alias("line"))
+
+    switch, counted = Switch(run.spark, location), Observation()
+    (number, _), folder = switch.current(), switch.new_folder()
+    path = f"{switch.location}/{folder}"
+    lines.select("line").observe(counted, F.expr("count(*) AS items")).write.text(path)
+    switch.advance(number, {"folders": [folder]})
+    return Result(Outcome.LOADED, counted.get, details=lines, report=path)
 
 
 def deliver_aligned(table: KeyedTable, layout: KeyLayout, folder: str) -> int:
@@ -57,16 +79,23 @@ def _deliver_per_segment(
     narrow: Callable[[DataFrame, list[str]], DataFrame],
     folder: str,
 ) -> None:
-    def deliver(segment: str, kept: list[str]) -> None:
-        narrowed = narrow(rows.where(F.equal_null(segment_column, F.lit(segment))), kept)
-        save_parquet(narrowed, f"{folder}/rows-{quote(str(segment), safe='')}")
-
-    # One row per table to be written, holding its schema: a plan can't be made without it.
-    kept_names = F.expr(f"collect_list(if(kept, {name_column}, NULL))")
-    schemas = fill.groupBy(segment_column).agg(kept_names).take(MAX_SEGMENTS + 1)
-    if len(schemas) > MAX_SEGMENTS:
-        raise ValueError(f"{segment_column} has over {MAX_SEGMENTS} values; they are no segments")
-    concurrently(rows.sparkSession, *(partial(deliver, *schema) for schema in schemas))
+    """Write one table for each distinct set of kept names, with a partition for each segment."""
+    kept_names = F.expr(f"sort_array(collect_list(if(kept, {name_column}, NULL))) AS _kept")
+    segments = fill.groupBy(F.col(segment_column).alias("of_segment")).agg(kept_names)
+    segments = materialize(segments, {"bytes": key_bytes(["of_segment"])})
+    strategy = "broadcast" if fits_broadcast(segments.metrics["bytes"]) else "merge"
+
+    def deliver(number: int, kept: list[str]) -> None:
+        alike = segments.rows.where(F.col("_kept") == F.lit(kept)).drop("_kept").hint(strategy)
+        chosen = rows.join(alike, F.equal_null(segment_column, "of_segment"), "left_semi")
+        narrowed = narrow(chosen, kept).withColumn("of_segment", F.col(segment_column))
+        save_parquet(narrowed, f"{folder}/schema-{number:04d}", partition_by="of_segment")
+
+    # A plan can't be made without its schema, so the schemas are fetched, a few at a time.
+    schemas = segments.rows.select("_kept").distinct().orderBy("_kept").toLocalIterator()
+    writes = (partial(deliver, number, kept) for number, (kept,) in enumerate(schemas))
+    for some in batched(writes, _WRITES_AT_ONCE):
+        concurrently(rows.sparkSession, *some)
 
 
 def deliver_by_size(

@@ -11,42 +11,38 @@ from relist.operators.history import History
 from relist.operators.layouts import decode_export
 from relist.plans.run import Outcome, Result, Run, by_table, job
 from relist.plans.transfer import stage_segments
-from relist.session import concurrently
-from relist.sources.folders import materialize
 from relist.sources.keyed_table import KeyedTable
-from relist.tables import EXPORT_ITEMS, QUARANTINE
+from relist.tables import EXPORT_LINES, LISTINGS, LOADED_LINES
+
+
+def items(loaded: DataFrame) -> DataFrame:
+    """The usable items among `LOADED_LINES`, as a segment table."""
+    return loaded.where("status = 'ok'").selectExpr("line_id", *LISTINGS.columns, "undeclared")
+
+
+def quarantine(loaded: DataFrame) -> DataFrame:
+    """The unusable ones among `LOADED_LINES`, with their body and status."""
+    return loaded.where("status <> 'ok'").selectExpr(*EXPORT_LINES.columns, "status")
 
 
 @job
-def ingest(lines: DataFrame, items_table: str | None, quarantine_table: str) -> Result:
-    """Write an export's usable items as a segment table, and set the other lines aside.
+def ingest(lines: DataFrame, location: str) -> Result:
+    """Write an export as a table of `LOADED_LINES`, with a partition for each status.
 
-    No line can fail the load, and a repeated load replaces both tables. The details are all lines,
-    decoded and with their status.
+    No line can fail the load, and a repeated load replaces `items` and `quarantine` together. The
+    details are all lines.
     """
-    spark = lines.sparkSession
-    decoded = materialize(
-        decode_export(lines).withColumn("body", F.expr("if(status = 'ok', NULL, body)")),
-        {"items": "count_if(status = 'ok')", "quarantined": "count_if(status <> 'ok')"},
-    )
-    quarantine = KeyedTable(spark, QUARANTINE, quarantine_table)
-    writes = [lambda: quarantine.replace(decoded.rows.where("status <> 'ok'"))]
-    if items_table:
-        items = KeyedTable(spark, EXPORT_ITEMS, items_table)
-        writes.append(lambda: items.replace(decoded.rows.where("status = 'ok'")))
-    concurrently(spark, *writes)
-    return Result(Outcome.LOADED, decoded.metrics, details=decoded.rows)
+    decoded = decode_export(lines).withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+    tally = {"items": "count_if(status = 'ok')", "quarantined": "count_if(status <> 'ok')"}
+    change = KeyedTable(lines.sparkSession, LOADED_LINES, location).replace(decoded, tally)
+    return Result(Outcome.LOADED, change.metrics, details=change.rows)
 
 
 @job
-def migrate_export(
-    run: Run, lines: DataFrame, quarantine_table: str, items_table: str | None = None
-) -> Result:
+def migrate_export(run: Run, lines: DataFrame, lines_table: str) -> Result:
     """Put an export's current rows into the catalog. Of two equal writes the later line wins."""
-    loaded = ingest(lines, items_table, quarantine_table)
-    items = loaded.details.where("status = 'ok'")
-    history = History(items, order=("row_time", "version", "line_id"))
-    carry = ["line_id", "typed_state"]
-    change = stage_segments(run, history, carry=carry, state_column="typed_state").commit()
+    loaded = ingest(lines, lines_table)
+    history = History(items(loaded.details), order=("row_time", "version", "line_id"))
+    change = stage_segments(run, history, carry=["line_id"]).commit()
     counts = loaded.counts | change.metrics
     return replace(loaded, outcome=Outcome.MIGRATED, counts=counts, changes=by_table(change))

@@ -18,7 +18,7 @@ from relist.functions.states import CATALOG_STATES, StateMap
 from relist.model import Country
 from relist.operators.history import History
 from relist.operators.keys import KeyLayout, among, fits_broadcast, key_bytes
-from relist.operators.layouts import flatten_typed
+from relist.operators.layouts import flatten_allowed, flatten_typed
 from relist.operators.scopes import Scope, owned_by
 from relist.sources.folders import materialize
 from relist.sources.keyed_table import Change, KeyedTable
@@ -78,10 +78,13 @@ class Run:
 
     @cached_property
     def history(self) -> History:
-        path = self.locations.of("source_listings")
-        if self.typed_source:
-            return History(flatten_typed(self.spark.read.parquet(path)))
-        return History(tables.LISTINGS.read(self.spark, path))
+        """The source with all that it holds."""
+        return self._source(flatten_typed)
+
+    @cached_property
+    def catalog_source(self) -> History:
+        """The source as the catalog takes it: a typed one has only its allowed fields."""
+        return self._source(flatten_allowed)
 
     @cached_property
     def references(self) -> DataFrame:
@@ -131,6 +134,12 @@ class Run:
         is_short = fits_broadcast(chosen.metrics["bytes"])
         return Selection(chosen.rows, is_short, is_void=scope.is_by_clients and not chosen.count)
 
+    def _source(self, flatten: Callable[[DataFrame], DataFrame]) -> History:
+        path = self.locations.of("source_listings")
+        if self.typed_source:
+            return History(flatten(self.spark.read.parquet(path)))
+        return History(tables.LISTINGS.read(self.spark, path))
+
     def _target(self, spec: tables.TableSpec, name: str, seed: str | None) -> KeyedTable:
         return KeyedTable(self.spark, spec, self.locations.of(name), seed, self.buckets)
 

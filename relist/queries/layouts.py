@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relist.functions.typed_items import item_scalars
+from relist.functions.typed_items import innermost_values, item_scalars
 from relist.functions.values import chosen_number
-from relist.model import ATTRIBUTES, CATALOG_SEGMENTS
+from relist.model import ATTRIBUTES, CATALOG_SEGMENTS, Country
 from relist.operators import columns, layouts, reshape
 from relist.operators.history import SEGMENT_KEY, in_segments
 from relist.operators.keys import KeyLayout, key_report, stacked
@@ -145,7 +145,7 @@ def drop_all_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into a segment table and a quarantine; show what became of each line."""
     lines = rehearsal.read(spark, data_dir, EXPORT_LINES)
-    result = ingestion.ingest(lines, new_folder(spark, "items"), new_folder(spark, "quarantine"))
+    result = ingestion.ingest(lines, new_folder(spark, "lines"))
     return result.details.selectExpr(
         "line_id", "status", *LISTINGS.key, "client_id", "created_at", "updated_at", "data"
     )
@@ -155,3 +155,12 @@ def decode_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scalar of every exported item, by its path, with numbers exact."""
     lines = rehearsal.read(spark, data_dir, EXPORT_LINES)
     return lines.select("line_id", F.inline(item_scalars("body")))
+
+
+def export_catalog_items(spark: SparkSession, data_dir: str, country: str = "AE") -> DataFrame:
+    """Write a country's catalog as typed items; list every innermost value that the files hold."""
+    run = rehearsal.new_run(spark, data_dir, Country.parse(country))
+    result = deliveries.deliver_items(run, new_folder(spark, "items"))
+    in_files = spark.read.text(result.report).toDF("line")
+    written = result.details.join(in_files, "line", "left_semi")
+    return written.select("catalog_id", "segment", F.inline(innermost_values("line")))

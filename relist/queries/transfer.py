@@ -244,7 +244,7 @@ def migrate_export_country(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ingestion.migrate_export(
         rehearsal.new_run(spark, data_dir, rehearsal.EXPORT_COUNTRY),
         rehearsal.read(spark, data_dir, EXPORT_LINES),
-        new_folder(spark, "quarantine"),
+        new_folder(spark, "lines"),
     )
     written = result.changes[CATALOG.name].rows.drop("client_id")
     return written.join(result.details.selectExpr("line_id", "client_id"), "line_id").selectExpr(

@@ -1,18 +1,15 @@
 """The results of the transfer queries, in DuckDB SQL."""
 
 from relist.queries.common_sql import (
-    EXPORTED_ITEMS,
     NOISY_TOPICS,
     SIX_SEGMENTS,
     WITH_SOURCE,
     elements,
     ids,
-    instant,
     mapped,
     one_of,
     text,
     texts,
-    typed_string,
     utc_text,
 )
 from relist.tables import PROGRESS_LOG
@@ -160,34 +157,6 @@ SELECT DISTINCT 'SA#' || listing_id AS catalog_id, sk AS segment, updated_at,
        NULL) AS hash_keys
 FROM legacy_segments l WHERE sk IN {SIX_SEGMENTS}"""
 
-
-def _attribute(name: str, tag: str = "S") -> str:
-    return typed_string(f"(item -> '$.{name}')", tag)
-
-
-MIGRATED_EXPORT_ROWS = rf"""
-WITH items AS (
-    SELECT line_id,
-        nullif({_attribute("listing_id")}, '') AS listing_id,
-        coalesce(nullif({_attribute("segment")}, ''), {_attribute("SK")}) AS segment,
-        TRY_CAST(regexp_extract({_attribute("version", "N")}, '^(-?\d+)(\.\d+)?$', 1) AS BIGINT)
-            AS version,
-        {_attribute("updated_at")} AS updated_at,
-        {_attribute("created_at")} AS created_at,
-        {_attribute("client_id")} AS client_id,
-        coalesce(
-            if(json_keys(item, '$.data') = ['M'], {_attribute("data.M.type")}, NULL),
-            {_attribute("state_type")}) AS state
-    FROM {EXPORTED_ITEMS}
-)
-SELECT 'BH#' || listing_id AS catalog_id, segment, line_id, updated_at, client_id,
-    if(segment = 'SEGMENT#STATE', {mapped("state")}, NULL) AS state_type
-FROM items WHERE listing_id IS NOT NULL AND segment IN {SIX_SEGMENTS}
-QUALIFY row_number() OVER (
-    PARTITION BY listing_id, segment
-    ORDER BY {instant("coalesce(updated_at, created_at)")} DESC NULLS LAST,
-        version DESC NULLS LAST, line_id DESC) = 1"""
-
 CHECKS_AFTER_TRANSFER = f"""{WITH_SOURCE}, written AS (
     SELECT segment, true AS expected FROM expected_keys
     UNION ALL

@@ -28,8 +28,6 @@ DEFAULT_SETTINGS = {
     # A megabyte of compressed JSON is a second of parsing, so even small inputs use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
-    # A member named twice keeps its last value instead of voiding the whole payload.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember one row per changed key, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,6 +46,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let a JSON member that is named twice keep its last value instead of voiding the text.
+
+    Spark has this only as a setting of the session. Results depend on it, so it is not left to the
+    caller: whatever reads a table or a payload turns it on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

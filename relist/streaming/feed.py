@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relist.operators.history import SEGMENT_KEY
 from relist.operators.keys import last_per_key
+from relist.session import allow_repeated_members
 from relist.sources.folders import Folder, materialize
 from relist.sources.keyed_table import KeyedTable
 from relist.tables import CHANGES, LONG, TableSpec
@@ -43,6 +44,7 @@ class Feed:
     batch_bytes: int = 16 * 1024**3
 
     def changes(self) -> DataFrame:
+        allow_repeated_members(self.spark)
         path = self.path
         if Folder(self.spark, path).is_file():
             # Spark follows folders and patterns only, so a single file is named by a pattern.

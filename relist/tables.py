@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 
 from relist.model import CATALOG_DOCUMENT, CATALOG_SEGMENTS, MEDIA_DOCUMENT
 from relist.operators.keys import BadKeyError, KeyLayout
+from relist.session import allow_repeated_members
 
 STRING = StringType()
 LONG = LongType()
@@ -70,6 +71,7 @@ class TableSpec:
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read Parquet files. A declared column that they lack is null."""
+        allow_repeated_members(spark)
         return spark.read.schema(self.schema).parquet(*paths)
 
     def empty(self, spark: SparkSession) -> DataFrame:
@@ -224,14 +226,10 @@ TOMBSTONES = TableSpec(
     kind=f"string(abs(version div {24 * 3600 * 10**9}))",
 )
 
-EXPORT_ITEMS = TableSpec(
-    "export_items",
+# The lines of status 'ok' are a segment table, and the others, which keep their body, a quarantine.
+LOADED_LINES = TableSpec(
+    "loaded_lines",
     key=("line_id",),
-    columns={"line_id": LONG, **LISTINGS.columns, "undeclared": STRING},
-)
-
-QUARANTINE = TableSpec(
-    "export_quarantine",
-    key=("line_id",),
-    columns={**EXPORT_LINES.columns, "status": STRING},
+    columns={**EXPORT_LINES.columns, "status": STRING, **LISTINGS.columns, "undeclared": STRING},
+    kind="status",
 )

@@ -3,7 +3,7 @@
 import base64
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -152,8 +152,14 @@ def coerced(value, name=None):
     flags = ("has_garden", "has_kitchen", "has_parking_on_site", "ai_content_used")
     numbers = ("size", "parking_slots", "number_of_floors", "plot_size", "age")
     printed = None
-    if re.fullmatch(r"\{[^,]*=[^,]*(,[^,]*=[^,]*)*\}", value):
-        printed = dict(re.findall(r" *([^=,]*?) *= *([^,]*?) *(?:,|\Z)", value[1:-1]))
+    if value.startswith("{") and value.endswith("}") and "=" in value:
+        pieces, closes_next = [""], False
+        for letter in reversed(value[1:-1]):
+            closes_next = letter == "}" or (closes_next and letter != "{")
+            is_cut = letter == "," and not closes_next
+            pieces[:1] = ["", pieces[0]] if is_cut else [letter + pieces[0]]
+        pairs = [piece.partition("=") for piece in pieces]
+        printed = {key.strip(" "): held.strip(" ") for key, equals, held in pairs if equals}
         if re.fullmatch(r"(-?[0-9]+)?", printed.get("Width", "none")):
             printed["Width"] = Decimal(printed["Width"] or 0)
     return first(
@@ -294,7 +300,7 @@ def decode_typed_items(data_dir):
             yield {"line_id": line["line_id"], "path": path, "kind": kind, "value": value}
 
 
-def ingest_export_lines(data_dir):
+def _loaded_lines(data_dir):
     def plain(node):
         if not isinstance(node, tuple):
             return node
@@ -311,6 +317,7 @@ def ingest_export_lines(data_dir):
             "segment": strings.get("segment") or strings.get("SK") or None,
             "version": integer(version) if isinstance(version, Decimal) else None,
             **{name: strings.get(name) for name in ("client_id", "created_at", "updated_at")},
+            "state_type": strings.get("state_type"),
             "data": rewrite((item or {}).get("data"), plain),
         }
         statuses = {
@@ -322,6 +329,61 @@ def ingest_export_lines(data_dir):
         yield row | {"status": next(status for status, applies in statuses.items() if applies)}
 
 
+def ingest_export_lines(data_dir):
+    for row in _loaded_lines(data_dir):
+        del row["state_type"]
+        yield row
+
+
+def _renaming(data_dir):
+    return {row["source_state"]: row["catalog_state"] for row in table(data_dir, "state_map")}
+
+
+def _exact_json(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{_exact_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_exact_json, value)) + "]"
+    return str(value) if isinstance(value, Decimal) else compact(value)
+
+
+def migrate_export_country(data_dir):
+    def rank(row):
+        return _age_of(row)[0], first(row["version"], -(2**64)), row["line_id"]
+
+    six = "SEGMENT#(AMENITIES|ATTRIBUTES|DESCRIPTION|PRICE|METADATA|STATE)"
+    usable = [row for row in _loaded_lines(data_dir) if row["status"] == "ok"]
+    winners = {(row["listing_id"], row["segment"]): row for row in sorted(usable, key=rank)}
+    renaming = _renaming(data_dir)
+    for (listing_id, segment), row in winners.items():
+        if re.fullmatch(six, segment):
+            state = _state_member(row | {"data": _exact_json(row["data"])}, renaming)["type"]
+            yield pick(row, "segment line_id updated_at client_id") | {
+                "catalog_id": "BH#" + listing_id,
+                "state_type": state if segment == "SEGMENT#STATE" else None,
+            }
+
+
+def export_catalog_items(data_dir):
+    def tagged(node):
+        if is_hollow(node):
+            return {dict: "M", list: "L"}.get(type(node), "NULL"), None
+        if isinstance(node, bool):
+            return "BOOL", json.dumps(node)
+        if isinstance(node, (int, Decimal)):
+            return "N", text(Decimal(node)) or f"{node:f}".rstrip("0")
+        return ("S", node) if isinstance(node, str) else node
+
+    for row in table(data_dir, "catalog_segments"):
+        if row["catalog_id"].startswith("AE#"):
+            item = without_null_members(row)
+            item |= {name: dict(item[name]) for name in item.keys() & {"description", "hashes"}}
+            if isinstance(held := parse(row["data"]), (dict, list)):
+                item["data"] = held
+            for path, (tag, value) in scalars(rewrite(coerced(item), tagged)).items():
+                yield pick(row, "catalog_id segment") | {"path": path, "tag": tag, "value": value}
+
+
 def compact(value):
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
@@ -472,9 +534,12 @@ def _state_member(row, renaming):
 
 
 def search_document_body(data_dir):
-    renaming = {row["source_state"]: row["catalog_state"] for row in table(data_dir, "state_map")}
+    return _bodies(current_rows(data_dir), _renaming(data_dir))
+
+
+def _bodies(current, renaming):
     listings = {}
-    for row in current_rows(data_dir):
+    for row in current:
         listings.setdefault(row["listing_id"], {})[row["segment"]] = row
     for listing_id, rows in listings.items():
         if not (metadata := rows.get("SEGMENT#METADATA")):
@@ -525,3 +590,43 @@ def publish_search_documents(data_dir):
         members = {name: at(row["data"], path) for name, path in shown.items()}
         key = {"pk": row["listing_id"], "sk": "SEGMENT#catalog", "status": "listing.updated"}
         yield ENVELOPE | key | members | {"data": row["data"]}
+
+
+def _as_flat(typed):
+    """A row of the typed source as the flat source would hold it."""
+    data = typed["data"] or {}
+    content = data.get("array" if typed["sk"] == "SEGMENT#AMENITIES" else "struct")
+    if street := at(content, "street"):
+        content["street"] = {"Width": at(street, "width.int"), "Direction": street["direction"]}
+    flat = {"segment": typed["sk"], "data": json.dumps(content)}
+    return defaultdict(lambda: None, typed | flat)
+
+
+def publish_legacy_documents(data_dir):
+    shown = {
+        **{name: name for name in ("reference", "category", "bedrooms", "amenities")},
+        "client_id": "client.id",
+        "project_status": "projectStatus",
+        "plot_size": "plotSize",
+        "street_width": "street.width",
+        "street_direction": "street.direction",
+        "title_en": "title.en",
+        "price_type": "price.type",
+        "sale": "price.amounts.sale",
+        "downpayment": "price.downpayment",
+        "state_type": "state.type",
+        "description_en": "description.en",
+        "last_updated": "updatedAt",
+    }
+    held = {(row["pk"], row["sk"]) for row in table(data_dir, "search_documents")}
+    for row in _bodies(map(_as_flat, table(data_dir, "legacy_segments")), _renaming(data_dir)):
+        yield ENVELOPE | {
+            **{name: at(row["data"], path) for name, path in shown.items()},
+            "pk": row["listing_id"],
+            "sk": "SEGMENT#catalog",
+            "country": "sa",
+            "status": "listing.updated",
+            "replaced": (row["listing_id"], "SEGMENT#catalog") in held,
+            "data": row["data"],
+            "size": double(at(row["data"], "size")),
+        }

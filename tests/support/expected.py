@@ -40,7 +40,6 @@ STATED_IN_SQL = {
     transfer.migrate_metadata: transfer_sql.MIGRATED_METADATA,
     transfer.migrate_state: transfer_sql.MIGRATED_STATES,
     transfer.migrate_legacy_country: transfer_sql.MIGRATED_TYPED_ROWS,
-    transfer.migrate_export_country: transfer_sql.MIGRATED_EXPORT_ROWS,
     transfer.migrate_and_validate: transfer_sql.CHECKS_AFTER_TRANSFER,
     transfer.upsert_catalog_changes: transfer_sql.CATALOG_AFTER_UPSERT,
     deletion.delete_only_listings: deletion_sql.TARGETS_WITHOUT_LISTINGS,
@@ -108,7 +107,9 @@ STATED_IN_SQL = {
 # The queries that have a brute-force version of their name, with their free-form JSON column.
 MODELLED = {
     transfer.migrate_attributes: "data",
+    transfer.migrate_export_country: None,
     publishing.publish_search_documents: "data",
+    publishing.publish_legacy_documents: "data",
     publishing.search_document_body: "data",
     publishing.publish_media_documents: None,
     payloads.unwrap_payloads: "payload",
@@ -119,6 +120,7 @@ MODELLED = {
     layouts.stringify_complex_columns: None,
     layouts.ingest_export_lines: "data",
     layouts.decode_typed_items: None,
+    layouts.export_catalog_items: None,
 }
 
 

@@ -139,13 +139,14 @@ def test_offboarding_needs_clients_and_accounts_for_them(launch):
     assert (account["client_id"], account["documents_removed"]) == ("7", 1)
 
 
-def test_an_export_folder_is_migrated(launch, tmp_path):
+def test_an_export_folder_is_migrated_and_written_out_again(launch, tmp_path):
     item = {"listing_id": {"S": "C"}, "segment": {"S": "SEGMENT#PRICE"}}
     Path(tmp_path, "export").mkdir()
     Path(tmp_path, "export", "part.json").write_text(json.dumps({"Item": item}) + "\n{}\n")
-    arguments = (f"--EXPORT_DIR={tmp_path}/export", f"--QUARANTINE_TABLE={tmp_path}/quarantine")
+    arguments = (f"--EXPORT_DIR={tmp_path}/export", f"--LINES_TABLE={tmp_path}/lines")
     counts = launch("export", *arguments)[1]["counts"]
     assert (counts["PRICE"], counts["quarantined"]) == (1, 1)
+    assert launch("items", f"--OUTPUT_DIR={tmp_path}/items")[1]["counts"] == {"items": 3}
 
 
 def test_a_synced_catalog_can_be_delivered_under_other_keys(spark, launch, data_dir, tmp_path):

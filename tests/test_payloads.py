@@ -54,12 +54,23 @@ def test_wrappers_and_broken_text(evaluate):
         '{"a":"x"': None,
         '{"a":"x"}}': None,
         '{"a":"x"} and more': None,
+        '{"a":"x"},"stage":"x"': None,
+        '{"a":"x"},{"a":"y"}': None,
+        '{"a":"x"}}]} garbage': None,
+        '{"a":"x"}]} garbage': None,
+        '{}],"v":[{},{"a":"x"}': None,
+        f'{{"a":"x","_seal":1,"b":{"9" * 5000}}}': "x",
         "": None,
         None: None,
     }
     assert evaluate(read_payload("data", {"a": TEXT})["a"], wanted) == wanted
 
 
+def test_junk_behind_a_list_is_noticed(evaluate):
+    wanted = {'["x"] ': ["x"], **dict.fromkeys(['["x"],1', '["x"]] junk', '["x"],0] junk'])}
+    assert evaluate(read_payload("data", [TEXT]), wanted) == wanted
+
+
 def test_damage_anywhere_in_a_text_is_noticed(evaluate):
     inner = '{"a":"x","b":[1.5,{"c":"\\u00e9\\n"},true],"d":"y"}'
     texts = {
@@ -91,7 +102,8 @@ def test_attributes_are_pruned_unwrapped_respelled_and_coerced(evaluate):
         '{"street":"{Direction=N E, Width=}"}': '{"street":{"Direction":"N E","Width":0}}',
         '{"age":["3"],"bedrooms":"2"}': '{"age":[3],"bedrooms":"2"}',
         '{"has_garden":"TRUE","has_kitchen":"no"}': '{"has_garden":true,"has_kitchen":"no"}',
-        '{"title":{"en":"{a=1}"},"note":"{a=1, b}"}': '{"title":{"en":"{a=1}"},"note":"{a=1, b}"}',
+        '{"title":{"en":"{a=1}"},"note":"{a=1, b}"}': '{"title":{"en":"{a=1}"},"note":{"a":"1"}}',
+        '{"n":"{a=0, a={age=2, c=x=y}, d=}"}': '{"n":{"a":{"age":2,"c":"x=y"},"d":""}}',
         '{"size":"0.12345678901234567890123"}': '{"size":0.12345678901234567890123}',
         '{"a":[null]}': None,
         '{"a":NaN}': None,
@@ -106,11 +118,11 @@ def test_pruning_twice_equals_pruning_once(evaluate, odd_dir):
     assert evaluate(column, pruned) == {text: text for text in pruned}
 
 
-def test_hostile_json_fails_no_task(evaluate):
-    deep = "[" * 900 + "1" + "]" * 900
+def test_hostile_json_fails_no_task_and_loses_no_value(evaluate):
+    deep = ['[{"a":' * levels + "1" + "}]" * levels for levels in (450, 50_000)]
     wanted = {
-        deep: deep,
-        "[" * 100_000 + "]" * 100_000: None,
+        **{text: text for text in (*deep, f"[{'9' * 5000}]", f"[1e{'9' * 30}]")},
+        "[" * 100_000: None,
         '["\\ud800", "\\\\ud800", "\\ud83d\\ude00"]': '["?","\\\\ud800","😀"]',
         "[1e999999999]": "[1E+999999999]",
         '{"street":{"Width":1e999999999,"Direction":1e999999999}}': '{"street":{}}',

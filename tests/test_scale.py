@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from relist.model import STATE, Country
 from relist.operators import keys
 from relist.operators.history import History
+from relist.operators.layouts import decode_export
 from relist.operators.scopes import Scope
 from relist.plans.run import Locations, Run
-from relist.queries import listings, payloads, publishing, validation
+from relist.queries import listings, payloads, publishing, rehearsal, validation
+from relist.tables import EXPORT_LINES
 
 
 def plan_of(frame):
@@ -36,7 +38,6 @@ def cluster(spark):
         (listings.extract_state, 1, 1),
         (listings.normalize_street, 1, 1),
         (listings.resolve_run_scopes, 0, 16),
-        (payloads.prune_payload_top_level, 1, 1),
         (publishing.search_document_body, 4, 3),
         (publishing.media_image_variants, 1, 1),
         (publishing.search_documents_of_clients, 1, 3),
@@ -57,6 +58,22 @@ def test_payloads_are_parsed_once_in_the_jvm(
     assert not re.search("Python|Broadcast|Cartesian", plan_of(frame))
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        payloads.unwrap_payloads,
+        payloads.prune_payload_top_level,
+        payloads.prune_payload_deep,
+        payloads.payload_union_schema,
+        lambda spark, data_dir: decode_export(rehearsal.read(spark, data_dir, EXPORT_LINES)),
+    ],
+)
+def test_exact_walks_parse_each_text_once(cluster, sample_dir, build):
+    plan = plan_of(build(cluster, sample_dir))
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == 1
+    assert not re.search("BatchEvalPython|from_json|parseJson", plan)
+
+
 def test_samples_of_missing_listings_are_cut_before_the_shuffle(cluster, sample_dir):
     plan = plan_of(validation.search_presence_report(cluster, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
