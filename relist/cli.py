@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import logging
+import re
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -32,6 +34,7 @@ from relist.tables import PROGRESS_LOG, RUN_SCOPES
 
 _TARGETS = ("catalog", "lookup", "search")
 _SOURCES = ("source_listings", "source_references")
+_SCOPE_OPTIONS = ("listing_ids", "client_ids", "scope", "listing_scope", "client_scope")
 _CATALOG_TARGETS = ("catalog_table", "lookup_table")
 
 # The locations that each mode of the search job needs. Any other mode means 'migrate'.
@@ -102,12 +105,13 @@ def _add_job(jobs, name: str, start: Callable[[Run, Namespace], Result]) -> Argu
 
 
 def _add_scope(parser: ArgumentParser) -> None:
-    _option(parser, "listing_ids", "comma-separated listing ids", type=_list, default=[])
-    _option(parser, "client_ids", "comma-separated client ids", type=_list, default=[])
+    _option(parser, "listing_ids", "comma-separated listing ids", type=_list)
+    _option(parser, "client_ids", "comma-separated client ids", type=_list)
     _option(parser, "scope_table", "Parquet table of stored id lists, for lists of any length")
     _option(parser, "scope", "stored scope to take both kinds of id from")
     _option(parser, "listing_scope", "stored scope to take the listing ids from")
     _option(parser, "client_scope", "stored scope to take the client ids from")
+    _switch(parser, "allow_empty_scope", "let LISTING_SCOPE or CLIENT_SCOPE match nothing")
 
 
 def _add_transfer(parser: ArgumentParser) -> None:
@@ -167,15 +171,21 @@ def _require(run: Run, *names: str) -> None:
 
 def _scope(spark: SparkSession, args: Namespace) -> Scope:
     """Each kind of id comes from the typed list, else from its own scope, else from SCOPE."""
-    given = [Scope.of(spark, args.listing_ids, args.client_ids)]
+
+    def checked(ids: DataFrame, name: str) -> DataFrame:
+        if not args.allow_empty_scope and ids.isEmpty():
+            raise scopes.UnknownScopeError(f"no scope is named {name!r} and has a {ids.columns[0]}")
+        return ids
+
+    given = [Scope.of(spark, args.listing_ids or (), args.client_ids or ())]
     if args.scope or args.listing_scope or args.client_scope:
         if not args.scope_table:
             raise MissingLocationError("a stored scope needs SCOPE_TABLE")
         stored = RUN_SCOPES.read(spark, args.scope_table)
-        if args.listing_scope:
-            given.append(Scope(listing_ids=scopes.listing_ids(stored, args.listing_scope)))
-        if args.client_scope:
-            given.append(Scope(client_ids=scopes.client_ids(stored, args.client_scope)))
+        if name := args.listing_scope:
+            given.append(Scope(listing_ids=checked(scopes.listing_ids(stored, name), name)))
+        if name := args.client_scope:
+            given.append(Scope(client_ids=checked(scopes.client_ids(stored, name), name)))
         if args.scope:
             given.append(Scope.stored(stored, args.scope))
     return Scope(
@@ -184,6 +194,11 @@ def _scope(spark: SparkSession, args: Namespace) -> Scope:
     )
 
 
+def _names_a_scope(args: Namespace) -> bool:
+    """Whether the run was meant to be limited, even if no usable id came of it."""
+    return any(getattr(args, name) is not None for name in _SCOPE_OPTIONS)
+
+
 def _segments(args: Namespace) -> list[str] | None:
     names = [STATE] if args.only_state else args.segments
     return None if names is None else [SEGMENT_PREFIX + segment_name(name) for name in names]
@@ -199,12 +214,15 @@ def _catalog_job(run: Run, args: Namespace) -> Result:
     """Migrate a country to the catalog, or delete from it.
 
     DELETE_ONLY takes precedence over CLEAN_FIRST, and is refused without ids unless DELETE_ALL.
+    CLEAN_FIRST is refused if a scope is given that holds no id.
     """
     _require(run, *_CATALOG_TARGETS)
     if args.delete_only:
         return _delete(run, args)
     _require(run, *_SOURCES)
     scope, steps = _what_to_migrate(run, args)
+    if args.clean_first and scope.is_everything and _names_a_scope(args) and not args.run_all:
+        return Result(Outcome.REFUSED)
     if args.resume_log:
         scope = transfer.unfinished(run, scope, PROGRESS_LOG.read(run.spark, args.resume_log))
     return transfer.migrate(run, scope, steps, args.clean_first)
@@ -220,14 +238,21 @@ def _delete(run: Run, args: Namespace) -> Result:
 
 
 def _search_job(run: Run, args: Namespace) -> Result:
-    """Publish to search, delete from it, validate or migrate, as MODE says."""
+    """Publish to search, delete from it, validate or migrate, as MODE says.
+
+    The mode delete purges the whole country and is refused if a scope is given. The mode
+    search-delete is refused if a scope is given that holds no id.
+    """
     _require(run, *_MODE_NEEDS[args.mode])
     if args.mode == "migrate":
         return transfer.migrate_and_validate(run, *_what_to_migrate(run, args))
     if args.mode == "delete":
-        return deletion.purge_search_country(run)
+        is_limited = _names_a_scope(args)
+        return Result(Outcome.REFUSED) if is_limited else deletion.purge_search_country(run)
     scope = _scope(run.spark, args)
     if args.mode == "search-delete":
+        if scope.is_everything and _names_a_scope(args):
+            return Result(Outcome.REFUSED)
         return deletion.withdraw_from_search(run, scope, args.tombstone_status)
     scoped_jobs = {
         "validate": validation.validate_catalog,
@@ -301,14 +326,24 @@ def run_job(spark: SparkSession, args: Namespace) -> Result:
     return args.start(Run(spark, args.country, locations, at, *layout), args)
 
 
+def _parse(parser: ArgumentParser, argv: Sequence[str]) -> Namespace:
+    """Parse the arguments. An option at the very end that lacks its value takes its default."""
+    if not (argv and re.fullmatch("--[A-Z_]+", argv[-1])):
+        return parser.parse_args(argv)
+    name = argv[-1].removeprefix("--").lower()
+    # A scope stays given, though empty, so that a lost value can't widen a deletion.
+    args = parser.parse_args([*argv, ""] if name in _SCOPE_OPTIONS else argv[:-1])
+    return args if name in args else parser.parse_args(argv)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
-    args = parser.parse_args(argv)
+    args = _parse(parser, sys.argv[1:] if argv is None else argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("relist").setLevel(logging.INFO)
     try:
         result = run_job(build_session(f"relist {args.job} {args.country.code}"), args)
-    except MissingLocationError as error:
+    except (MissingLocationError, scopes.UnknownScopeError) as error:
         parser.error(str(error))
     print(json.dumps(result.summary()))
     return 1 if result.outcome is Outcome.REFUSED else 0

@@ -16,6 +16,10 @@ from relist.operators.keys import among, join_skewed, listed, stacked
 _BUCKETS = 4096
 
 
+class UnknownScopeError(ValueError):
+    """A run names a stored id list that doesn't exist."""
+
+
 def _usable_ids(run_scopes: DataFrame) -> DataFrame:
     """scope_name, id_kind and `id`: trimmed and not empty, but possibly repeated."""
     return run_scopes.selectExpr("scope_name", "id_kind", "trim(id_text) AS id").where("id <> ''")
@@ -77,7 +81,7 @@ class Scope:
             .first()
         )
         if not rows:
-            raise ValueError(f"no scope is named {name!r}")
+            raise UnknownScopeError(f"no scope is named {name!r}")
         return cls(
             listing_ids(run_scopes, name) if has_listings else None,
             client_ids(run_scopes, name) if has_clients else None,

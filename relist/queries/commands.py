@@ -49,7 +49,8 @@ def catalog_job_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     def attempt(name: str, arguments: Sequence[str]) -> DataFrame:
         run = rehearsal.new_run(spark, data_dir)
         scope_table = f"--SCOPE_TABLE={rehearsal.path_of(data_dir, RUN_SCOPES.name)}"
-        outcome = _launch(run, "catalog", [scope_table, *arguments]).outcome
+        stored = [scope_table, "--ALLOW_EMPTY_SCOPE=true"]
+        outcome = _launch(run, "catalog", [*stored, *arguments]).outcome
         counts = _row_counts(catalog_rows=run.catalog, reference_rows=run.lookup)
         return counts.selectExpr(f"'{name}' AS run_name", f"'{outcome}' AS outcome", "*")
 

@@ -30,7 +30,10 @@ def data_dir(tmp_path_factory):
         catalog_segments=[catalog_row("AE#A", "PRICE"), catalog_row("AE#B", "PRICE")],
         search_documents=[document("A")],
         segment_changes=[change(1, "A", "METADATA", "REMOVE")],
-        run_scopes=[{"scope_name": "some", "id_kind": "client", "id_text": " 8"}],
+        run_scopes=[
+            {"scope_name": "some", "id_kind": "client", "id_text": " 8"},
+            {"scope_name": "blank", "id_kind": "listing", "id_text": " "},
+        ],
         **{LOG_TABLE: log},
     )
 
@@ -83,14 +86,40 @@ def test_a_missing_argument_fails_before_any_work(launch, tmp_path, capsys, argu
     assert folders(tmp_path) == []
 
 
-def test_a_misspelled_option_or_scope_does_not_widen_a_run(launch, data_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("catalog --CLEAN_FIRST=true --LISTING_ID=A", "unrecognized"),
+        ("catalog --CLEAN_FIRST=true --LISTING_ID", "unrecognized"),
+        ("catalog --DELETE_ONLY --LISTING_IDS=A", "expected one argument"),
+        ("catalog --SCOPE=smoe", "no scope is named 'smoe'"),
+        ("catalog --LISTING_SCOPE=smoe", "no scope is named 'smoe'"),
+        ("search --MODE=search --LISTING_SCOPE=some --CLIENT_SCOPE=some", "has a listing_id"),
+    ],
+)
+def test_a_mistaken_option_or_scope_fails(launch, data_dir, tmp_path, capsys, arguments, complaint):
+    job, *options = arguments.split()
     with pytest.raises(SystemExit):
-        launch("catalog", "--CLEAN_FIRST=true", "--LISTING_ID=A")
-    with pytest.raises(ValueError, match="no scope is named"):
-        launch("catalog", f"--SCOPE_TABLE={data_dir}/run_scopes.parquet", "--SCOPE=smoe")
+        launch(job, f"--SCOPE_TABLE={data_dir}/run_scopes.parquet", *options)
+    assert complaint in capsys.readouterr().err
     assert folders(tmp_path) == []
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "search --MODE=search-delete --SCOPE=blank",
+        "search --MODE=search-delete --LISTING_IDS",
+        "search --MODE=delete --LISTING_IDS=x",
+        "catalog --CLEAN_FIRST=true --CLIENT_IDS=,",
+    ],
+)
+def test_a_delete_whose_scope_is_empty_or_ignored_is_refused(launch, data_dir, tmp_path, arguments):
+    job, *options = arguments.split()
+    code, result = launch(job, f"--SCOPE_TABLE={data_dir}/run_scopes.parquet", *options)
+    assert (code, result["outcome"], folders(tmp_path)) == (1, "refused", [])
+
+
 @pytest.mark.parametrize("flag", [["--DELETE_ONLY", "Yes"], ["--DELETE_ONLY=1"]])
 def test_deleting_without_ids_is_refused(launch, tmp_path, flag):
     code, result = launch("catalog", *flag, "--LISTING_IDS= , ")
@@ -106,6 +135,7 @@ def test_delete_only_takes_precedence_over_clean_first(launch):
     ("arguments", "counts"),
     [
         ("--ONLY_STATE=true --DELETE_ALL=true", {"STATE": 1}),
+        ("--ONLY_STATE=true --CATALOG_KEY=PK,SK --BUCKETS=3 --CLEAN_FIRST", {"STATE": 1}),
         ("--SEGMENTS=METADATA --SCOPE=some --SCOPE_TABLE={}/run_scopes.parquet", {"METADATA": 1}),
         ("--SEGMENTS=METADATA --LISTING_IDS=A --RUN_ALL=true", {"METADATA": 2}),
         (f"--SEGMENTS=METADATA --RESUME_LOG={{}}/{LOG_TABLE}.parquet", {"METADATA": 1}),
