@@ -50,15 +50,19 @@ def country_rows(catalog: DataFrame, country: Country) -> DataFrame:
     return rows.withColumn("listing_id", country.unprefixed("catalog_id"))
 
 
-def segment_counts(history: History, target: DataFrame) -> DataFrame:
-    """Per catalog segment and in 'TOTAL': rows on each side, and how their keys pair up.
+def pair_keys(history: History, target: DataFrame) -> DataFrame:
+    """Each key of either side, with its `source_rows` and whether it is `held`, or else nulls.
 
     `target` holds `country_rows`.
     """
     held = in_segments(target, CATALOG_SEGMENTS).selectExpr(*SEGMENT_KEY, "true AS held")
-    pairs = history.keys(CATALOG_SEGMENTS).join(history.restrict(held), SEGMENT_KEY, "full")
+    return history.keys(CATALOG_SEGMENTS).join(history.restrict(held), SEGMENT_KEY, "full")
+
+
+def segment_counts(pairs: DataFrame) -> DataFrame:
+    """From `pair_keys`, per catalog segment and in 'TOTAL': rows on each side, and their pairs."""
     # Rows that count on neither side, so that a segment without any rows shows its zeros.
-    placeholders = listed(target.sparkSession, "segment", CATALOG_SEGMENTS)
+    placeholders = listed(pairs.sparkSession, "segment", CATALOG_SEGMENTS)
     counts = (
         "coalesce(sum(source_rows), 0) AS source_rows",
         "count(held) AS target_rows",
@@ -209,7 +213,6 @@ def reference_problems(
                 ELSE 'dangling' END AS problem""",
     )
     # A reference on which both sides agree is cleared by finding its listing in the catalog.
-    # The others get keys of their own that can't match; as nulls they would share one partition.
-    agreed_id = "coalesce(if(problem = 'dangling', actual_catalog_id, NULL), concat('?', pk, sk))"
+    agreed_id = "if(problem = 'dangling', actual_catalog_id, NULL)"
     in_catalog = catalog.where(country.has_catalog_id()).select("catalog_id")
-    return not_among(suspects, agreed_id, in_catalog)
+    return not_among(suspects, agreed_id, in_catalog, salt="pk")

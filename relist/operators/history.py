@@ -95,7 +95,12 @@ class History:
 
     def writes(self, segments: Sequence[str] | None = None) -> DataFrame:
         """Every row as it is stored."""
-        return self.restrict(in_segments(self.rows, segments), salt="version")
+        rows = in_segments(self.rows, segments)
+        if self.listing_ids is None or self.list_is_short:
+            return self.restrict(rows)
+        # Copies of one row differ only in the partition that they are read from.
+        placed = rows.withColumn("_origin", F.spark_partition_id())
+        return self.restrict(placed, salt="version, _origin").drop("_origin")
 
     def keys(self, segments: Sequence[str] | None = None) -> DataFrame:
         """Each (listing_id, segment) once, with `source_rows`, the number of its rows."""
@@ -151,18 +156,19 @@ class History:
     def assembled_with_times(self, parts: Mapping[str, Sequence[str]]) -> DataFrame:
         """Like `assembled`, with the updated_at and created_at of the listing's `base_fields`.
 
-        The known segments bring their times along in the one shuffle. Only the few rows of other
-        segments take the two that `base_fields` needs.
+        The source is scanned once and reduced per segment. Rows of segments that are no part bring
+        only their times along.
         """
-        picks = {"updated_at": "greatest", "created_at": "least"}
-        known = {each: [*parts.get(each, ()), *picks] for each in (*CATALOG_SEGMENTS, MEDIA)}
-        others = replace(self, rows=self.rows.where(~F.col("segment").isin(*known)))
-        times = {
-            name: F.expr(f"{pick}({name}, {', '.join(f'{part_name(s)}.{name}' for s in known)})")
-            for name, pick in picks.items()
-        }
-        other_times = others.base_fields(["created_at"])
-        return self.assembled(known).join(other_times, "listing_id", "left").withColumns(times)
+        times = ("updated_at", "created_at")
+        columns = sorted({name for names in parts.values() for name in names}.difference(times))
+        is_part = F.col("segment").isin(list(parts))
+        slim = self.rows.withColumns({name: F.when(is_part, F.col(name)) for name in columns})
+        current = replace(self, rows=slim).current([*columns, *times])
+        return current.groupBy("listing_id").agg(
+            *side_by_side(parts, ["segment"]),
+            F.expr("max(updated_at) AS updated_at"),
+            F.expr("min(created_at) AS created_at"),
+        )
 
     def base_fields(self, fields: Sequence[str] = BASE_FIELDS) -> DataFrame:
         """One row per listing over its current rows of any segment.

@@ -72,9 +72,14 @@ def among(
     return _matched(rows, column, ids, prefix, salt, "left_semi")
 
 
-def not_among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows that `among` leaves out, including those whose `column` is null."""
-    return _matched(rows, column, ids, "", None, "left_anti")
+def not_among(rows: DataFrame, column: str, ids: DataFrame, salt: str) -> DataFrame:
+    """The rows that `among` leaves out, including those whose `column` is null.
+
+    The rows of one id are spread by `salt`, and the id is looked up once for each salt that it has.
+    """
+    salted = rows.selectExpr("*", f"struct({column} AS id, pmod(hash({salt}), {SALTS})) AS _salted")
+    absent = _matched(salted.select("_salted").distinct(), "_salted.id", ids, "", None, "left_anti")
+    return salted.join(absent, "_salted", "left_semi").drop("_salted")
 
 
 def join_skewed(

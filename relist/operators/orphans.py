@@ -21,4 +21,4 @@ def orphan_rows(
         LOOKUP.labelled(references, "listing_id"),
         SEARCH.labelled(search.where(country.has_document()), "pk AS listing_id"),
     ]
-    return not_among(stacked(targets), "listing_id", history.listings())
+    return not_among(stacked(targets), "listing_id", history.listings(), salt="hash_key")

@@ -56,14 +56,16 @@ def _report_keys(
     run: Run, scope: Scope, history: History, target: DataFrame, folder: str
 ) -> Written:
     totals = {name: f"sum(if(segment = 'TOTAL', {name}, 0))" for name in _ROW_COUNTS + _PAIR_COUNTS}
-    counts = materialize(catalog_checks.segment_counts(history, target), totals)
+    pairs = materialize(catalog_checks.pair_keys(history, target)).rows
+    counts = materialize(catalog_checks.segment_counts(pairs), totals)
     sections = {
         "summary": _stamped(run, scope, counts.rows.where("segment = 'TOTAL'").drop("segment")),
         "counts-by-segment": counts.rows.select("segment", *_ROW_COUNTS),
         "id-mapping": counts.rows.select("segment", *_PAIR_COUNTS),
     }
     if counts.metrics["missing_pairs"]:
-        missing = catalog_checks.missing_keys(history, target, run.country)
+        catalog_id = run.country.prefixed("listing_id").alias("catalog_id")
+        missing = pairs.where("held IS NULL").select(catalog_id, "segment")
         sections["missing-pairs-sample"] = catalog_checks.first_keys(missing, MISSING_SAMPLE)
     write_reports(run.spark, folder, sections)
     return counts

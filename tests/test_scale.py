@@ -1,8 +1,10 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from relist.model import STATE, Country
@@ -10,7 +12,10 @@ from relist.operators import keys
 from relist.operators.history import History
 from relist.operators.layouts import decode_export
 from relist.operators.scopes import Scope
+from relist.plans.publishing import publish_listings, publish_media
 from relist.plans.run import Locations, Run
+from relist.plans.transfer import migrate
+from relist.plans.validation import validate_catalog
 from relist.queries import listings, payloads, publishing, rehearsal, validation
 from relist.tables import EXPORT_LINES
 
@@ -38,7 +43,7 @@ def cluster(spark):
         (listings.extract_state, 1, 1),
         (listings.normalize_street, 1, 1),
         (listings.resolve_run_scopes, 0, 16),
-        (publishing.search_document_body, 4, 3),
+        (publishing.search_document_body, 4, 2),
         (publishing.media_image_variants, 1, 1),
         (publishing.search_documents_of_clients, 1, 3),
         (validation.state_mapping_counts, 1, 2),
@@ -74,6 +79,40 @@ def test_exact_walks_parse_each_text_once(cluster, sample_dir, build):
     assert not re.search("BatchEvalPython|from_json|parseJson", plan)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan of everything that is written as Parquet or as a report."""
+    plans = []
+    for method in ("parquet", "json"):
+
+        def noted(writer, *args, write=getattr(DataFrameWriter, method), **options):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, noted)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        pytest.param(publish_listings, 1, id="documents"),
+        pytest.param(partial(migrate, clean_first=True), 1, id="clean first"),
+        pytest.param(validate_catalog, 2, id="one pairing of keys and one of states"),
+    ],
+)
+def test_a_job_does_not_scan_its_source_again(cluster, sample_dir, writes, job, scans):
+    job(rehearsal.new_run(cluster, sample_dir))
+    assert sum(plan.count("listing_segments.parquet") for plan in writes) == scans
+
+
+def test_media_documents_are_written_once(cluster, sample_dir, tmp_path, writes):
+    source = rehearsal.path_of(sample_dir, "listing_segments")
+    run = Run(cluster, Country("AE"), Locations(source, search_table=str(tmp_path)))
+    assert publish_media(run).counts["migrated"] == run.search.read().count() > 0
+    assert len(writes) == 1
+
+
 def test_samples_of_missing_listings_are_cut_before_the_shuffle(cluster, sample_dir):
     plan = plan_of(validation.search_presence_report(cluster, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
@@ -137,3 +176,11 @@ def test_a_long_list_is_salted_without_help_from_spark(cluster, looping, monkeyp
     found = keys.join_skewed(looping, "listing_id", ids, salt="version")
     assert "Broadcast" not in plan_of(found)
     assert hot_rows_of_busiest_task(found) <= 15_000 / 4
+
+
+def test_rows_of_an_absent_hot_id_are_spread_too(cluster, looping):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster.conf.set("spark.sql.shuffle.partitions", "64")
+    ids = keys.listed(cluster, "listing_id", ["other"])
+    found = keys.not_among(looping, "listing_id", ids, salt="version")
+    assert hot_rows_of_busiest_task(found) <= 15_000 / 4
