@@ -13,7 +13,6 @@ nested objects and yields the field `title_en`. Whatever is missing or has anoth
 null and leaves its neighbours alone.
 
 A member that is named twice has its last value; see `relist.session.allow_repeated_members`.
-Spark's parsers give up just beyond `MAX_DEPTH` levels, and `is_too_deep` tells such texts.
 
 The expressions are put together as SQL text: a shape of forty members would otherwise take
 thousands of calls into the JVM just to be described.
@@ -34,7 +33,8 @@ from relist.session import allow_repeated_members
 Reader: TypeAlias = Callable[[str], str]
 Shape: TypeAlias = "Reader | dict[str, Shape] | list[Shape]"
 
-MAX_DEPTH = 995
+# Spark builds a VARIANT by recursion, so it is shown no more levels. No shape reaches this far.
+_MAX_DEPTH = 200
 
 _WRAPPER_MEMBERS = ("struct", "array")
 
@@ -43,7 +43,11 @@ _WRAPPER_MEMBERS = ("struct", "array")
 _SEAL = "_seal"
 
 _STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                       'maxNumLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'rejected')"""
+                       'maxNumLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}',
+                       'columnNameOfCorruptRecord', 'rejected')"""
+
+# A stretch of JSON without brackets, other than those inside its strings.
+_BETWEEN_BRACKETS = r'''(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++'''
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -51,7 +55,7 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def from_numeral(text: str, as_type: str) -> str:
+def _from_numeral(text: str, as_type: str) -> str:
     """SQL for a plain decimal numeral like -12.5 as a double, or as an integer without fraction."""
     wanted = r"(\.\d+)?\z" if as_type == "double" else r"(?=(\.\d+)?\z)"
     return rf"try_cast(regexp_substr({text}, r'\A-?\d+{wanted}') AS {as_type})"
@@ -62,7 +66,7 @@ def _sealed(text: str, body: str) -> str:
     return let("source", text, let("seal", "xxhash64(source)", body))
 
 
-def parsed(text: str, as_type: str = "variant") -> str:
+def _parsed(text: str, as_type: str) -> str:
     """SQL for JSON text as `as_type`; null if the text is invalid or holds something else."""
     is_intact = "try_variant_get(frame, '$[1]', 'bigint') = seal"
     value = f"if({is_intact}, try_variant_get(frame, '$[0]', '{as_type}'), NULL)"
@@ -78,35 +82,61 @@ def _opened(value: str, as_type: str) -> str:
     text = f"cast({value} AS string)"
     # Ordinary words are kept from the parser, where each would cost an exception.
     bracketed = rf"regexp_substr({text}, r'(?s)\A\s*[\[{{].*')"
-    return f"coalesce(try_cast({value} AS {as_type}), {parsed(bracketed, as_type)})"
+    return f"coalesce(try_cast({value} AS {as_type}), {_parsed(bracketed, as_type)})"
 
 
 def _filled(value: str) -> str:
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
+def _within_depth(text: str) -> str:
+    """The text, but with its levels below `_MAX_DEPTH` emptied; null if those are invalid."""
+    step = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    tokens = f"regexp_extract_all(given, r'(?s){_BETWEEN_BRACKETS}|.', 0)"
+    descend = f"(depth, token) -> if(depth > {_MAX_DEPTH}, depth, depth + {step})"
+    is_deep = f"""octet_length(given) > {_MAX_DEPTH}
+        AND octet_length(given) - octet_length(replace(replace(given, '['), '{{')) > {_MAX_DEPTH}
+        AND aggregate({tokens}, 0, {descend}) > {_MAX_DEPTH}"""
+    is_valid = f"""from_json(concat('{{"v":', given, '}}'), 'rejected string', {_STRICT_JSON})
+        .rejected IS NULL"""
+    kept = f"if(cut.depth + least({step}, 0) < {_MAX_DEPTH}, concat(cut.text, token), cut.text)"
+    emptied = f"""aggregate({tokens}, struct(0 AS depth, '' AS text),
+        (cut, token) -> struct(cut.depth + {step} AS depth, {kept} AS text)).text"""
+    return let("given", text, f"if({is_deep}, if({is_valid}, {emptied}, NULL), given)")
+
+
+def _whole(text: str, members: Iterable[str] | None = None) -> str:
+    """JSON text of any depth and digits as a VARIANT, or as a struct of some `members`.
+
+    Skipping the other members is twice as fast.
+    """
+    as_type = "variant" if members is None else _struct_type([*members, _SEAL])
+    seal = "seal" if members is None else f"""'{{"{_SEAL}":', seal, '}}'"""
+    inside = "" if members is None else f".{_SEAL}"
+    framed = f"""concat('{{"v":[', {seal}, ',', source, ',', {seal}, ']}}')"""
+    frame = f"from_json({framed}, 'v array<{as_type}>, rejected string', {_STRICT_JSON})"
+    seals = (f"try_cast(get(frame.v, {place}){inside} AS bigint) = seal" for place in (0, 2))
+    is_intact = " AND ".join(["frame.rejected IS NULL", *seals])
+    return _sealed(_within_depth(text), let("frame", frame, f"if({is_intact}, frame.v[1], NULL)"))
+
+
 def _unwrapped(plain: str, as_type: str) -> str:
     """What the struct `root` wraps, or `plain` if it is no wrapper."""
     content = f"if({_filled('root.struct')}, root.struct, root.array)"
-    return f"if(root.struct IS NULL AND root.array IS NULL, {plain}, {_opened(content, as_type)})"
+    parsed_string = f"try_cast({_whole('cast(content AS string)')} AS {as_type})"
+    opened = let("content", content, f"coalesce(try_cast(content AS {as_type}), {parsed_string})")
+    return f"if(root.struct IS NULL AND root.array IS NULL, {plain}, {opened})"
 
 
-def _payload(text: str, as_type: str) -> str:
+def _payload_elements(text: str) -> str:
     root = f"try_cast(whole AS {_struct_type(_WRAPPER_MEMBERS)})"
-    content = _unwrapped(f"try_cast(whole AS {as_type})", as_type)
-    return let("whole", parsed(text), let("root", root, content))
+    elements = _unwrapped("try_cast(whole AS array<variant>)", "array<variant>")
+    return let("whole", _whole(text), let("root", root, elements))
 
 
 def _payload_members(text: str, members: Iterable[str]) -> str:
-    """Some members of an object payload. Skipping the others makes this twice as fast."""
-    as_type = _struct_type([*members, *_WRAPPER_MEMBERS, _SEAL])
-    seal = f"""'{{"{_SEAL}":', seal, '}}'"""
-    framed = f"""concat('{{"v":[', {seal}, ',', source, ',', {seal}, ']}}')"""
-    frame = f"from_json({framed}, 'v array<{as_type}>, rejected string', {_STRICT_JSON})"
-    seals = (f"try_cast(get(frame.v, {place}).{_SEAL} AS bigint) = seal" for place in (0, 2))
-    is_intact = " AND ".join(["frame.rejected IS NULL", *seals])
-    root = _sealed(text, let("frame", frame, f"if({is_intact}, frame.v[1], NULL)"))
-    return let("root", root, _unwrapped("root", as_type))
+    members = [*members, *_WRAPPER_MEMBERS, _SEAL]
+    return let("root", _whole(text, members), _unwrapped("root", _struct_type(members)))
 
 
 def _text(value: str) -> str:
@@ -133,7 +163,7 @@ def _number(as_type: str, value: str) -> str:
     return f"""CASE
         WHEN {value} IS NULL THEN NULL
         {if_number(value)} {if_number(wrapper + ".double")} {if_number(wrapper + ".long")}
-        ELSE {from_numeral(f"cast({value} AS string)", as_type)}
+        ELSE {_from_numeral(f"cast({value} AS string)", as_type)}
     END"""
 
 
@@ -205,7 +235,7 @@ def read_payload(text: str, shape: dict | list) -> Column:
     """The payload in `text` (a column name or SQL) as a typed struct or array."""
     allow_repeated_members(SparkSession.active())
     if isinstance(shape, list):
-        return F.expr(_read_container(_payload(text, "array<variant>"), shape))
+        return F.expr(_read_container(_payload_elements(text), shape))
     return F.expr(_read_container(_payload_members(text, _members_of(shape)), shape))
 
 
@@ -214,16 +244,6 @@ def read_value(value: str, shape: Shape) -> Column:
     return F.expr(_read_value(value, shape))
 
 
-def is_too_deep(text: str) -> str:
-    """SQL for whether the brackets of a text nest more than `MAX_DEPTH` levels deep."""
-    brackets = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{{}}]++', '')"""
-    step = "if(bracket IN ('[', '{'), 1, -1)"
-    walk = f"(depth, bracket) -> if(depth > {MAX_DEPTH}, depth, depth + {step})"
-    n_closed = f"octet_length({text}) - octet_length(replace(replace({text}, ']'), '}}'))"
-    deepest = f"aggregate(split({brackets}, ''), 0, {walk})"
-    return f"({n_closed} > {MAX_DEPTH} AND {deepest} > {MAX_DEPTH})"
-
-
 def once(column: Column) -> Column:
     """Pin a costly column that is filtered or joined on afterwards.
 

@@ -159,7 +159,8 @@ class KeyLayout:
 
 def require_columns(rows: DataFrame, key: Sequence[str]) -> None:
     """Fail unless every key column exists. No data is read."""
-    if absent := [name for name in key if name not in rows.columns]:
+    present = {name.lower() for name in rows.columns}
+    if absent := [name for name in key if name.lower() not in present]:
         raise BadKeyError(f"absent key columns: {', '.join(absent)}")
 
 

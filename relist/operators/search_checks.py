@@ -108,6 +108,7 @@ def pair_catalog(
 
 def _source_fields(history: History, states: StateMap) -> DataFrame:
     parts = {STATE: ["data"], PRICE: ["data"], ATTRIBUTES: ["data", "category"]}
+    parts[METADATA] = ["client_id"]
     listings = history.assembled_with_times(parts).where("metadata IS NOT NULL")
     read = with_payload_state(listings, "state.data").withColumns(
         {

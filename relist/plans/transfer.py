@@ -7,7 +7,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from relist.model import CATALOG_SEGMENTS, REFERENCES_STEP, STATE, TRANSFER_STEPS, segment_name
 from relist.operators import reshape, scopes
@@ -18,7 +17,7 @@ from relist.operators.scopes import EVERYTHING, Scope
 from relist.plans.run import Outcome, Result, Run, Selection, by_table, job, log
 from relist.plans.validation import validate_catalog
 from relist.session import concurrently
-from relist.sources.keyed_table import HELD, Change
+from relist.sources.keyed_table import Change
 
 
 class IncompleteTransferError(RuntimeError):
@@ -66,33 +65,25 @@ def stage_segments(
 ) -> Change:
     """Stage the catalog rows of a history: one scan and one shuffle for all segments.
 
-    The `carry` columns of the history can be read from the change. A row whose payload is too deep
-    to rebuild is held back, which leaves its catalog row alone, and is counted as `too_deep`.
+    The `carry` columns of the history can be read from the change.
     """
     # Rows without a segment stay in, so that the key check fails on them.
     wanted = ", ".join(f"'{segment}'" for segment in segments)
     source = replace(history, rows=history.rows.where(f"segment IS NULL OR segment IN ({wanted})"))
-    current = source.current([*reshape.carried_columns(segments), *carry])
-    is_held = reshape.is_unreadable() if "data" in current.columns else F.lit(False)
     rows = reshape.catalog_rows(
-        current.withColumn(HELD, is_held),
+        source.current([*reshape.carried_columns(segments), *carry]),
         run.country,
         run.states if STATE in segments else None,
         segments,
         clean_attributes=not run.typed_source,
-        extra=[*carry, HELD],
+        extra=carry,
     )
     cleared = None
     if clean_first:
         only = None if len(segments) == len(CATALOG_SEGMENTS) else segments
         cleared = scopes.catalog_rows_of(run.catalog.read(), run.country, history.listing_ids, only)
-    tally = {segment_name(s): f"count_if(segment = '{s}' AND NOT {HELD})" for s in segments}
-    tally["too_deep"] = f"count_if({HELD})"
-    change = run.catalog.stage(rows, clearing=cleared, tally=tally, carry=carry)
-    if change.metrics["too_deep"]:
-        log.warning("%d rows nest too deeply and were held back", change.metrics["too_deep"])
-    else:
-        del change.metrics["too_deep"]
+    per_step = {segment_name(segment): f"count_if(segment = '{segment}')" for segment in segments}
+    change = run.catalog.stage(rows, clearing=cleared, tally=per_step, carry=carry)
     if history.listing_ids is not None:
         written = country_rows(change.rows, run.country)
         _require_none(missing_keys(source, written, run.country).select("catalog_id"))

@@ -96,6 +96,11 @@ def normalize_street(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.streets(rehearsal.history(spark, data_dir))
 
 
+def amenity_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each amenity is, whether listings store it as a plain or as a typed list."""
+    return extract.amenity_counts(rehearsal.history(spark, data_dir))
+
+
 def resolve_run_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that each stored scope would touch, with their number of segments."""
     history = rehearsal.history(spark, data_dir)

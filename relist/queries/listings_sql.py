@@ -155,3 +155,12 @@ WHERE pk ^@ 'REFERENCE#' AND sk IN {ids("agencies", "client", "CLIENT#")}
 UNION
 SELECT 'listing', pk, sk, client_id, listing_id FROM client_references
 WHERE pk = sk AND pk IN {ids("pilot", "listing", "REFERENCE#")}"""
+
+AMENITY_COUNTS = f"""{WITH_SOURCE}, stored AS (
+    SELECT {texts("payload")} AS plain,
+        list_transform({elements("payload", "M.array.L")}, lambda e: {text("e", "S")}) AS typed
+    FROM current_rows WHERE segment = 'SEGMENT#AMENITIES'
+)
+SELECT amenity, count(*) AS listings, count(*) FILTER (plain IS NULL) AS only_typed
+FROM (SELECT plain, unnest(list_distinct(coalesce(plain, typed))) AS amenity FROM stored)
+GROUP BY amenity"""

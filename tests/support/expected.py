@@ -67,6 +67,7 @@ STATED_IN_SQL = {
     listings.extract_metadata: listings_sql.TYPED_METADATA,
     listings.extract_state: listings_sql.STATES_AND_STAGES,
     listings.normalize_street: listings_sql.STREETS,
+    listings.amenity_census: listings_sql.AMENITY_COUNTS,
     listings.resolve_run_scopes: listings_sql.SCOPE_LISTINGS,
     listings.listings_of_clients: listings_sql.LISTINGS_OF_CLIENTS,
     listings.read_listings_by_id: listings_sql.ROWS_OF_LISTINGS,

@@ -66,6 +66,18 @@ def test_wrappers_and_broken_text(evaluate):
     assert evaluate(read_payload("data", {"a": TEXT})["a"], wanted) == wanted
 
 
+def test_members_are_read_beside_nesting_of_any_depth(evaluate):
+    def beside(innermost, levels):
+        return '{"z":' + '[{"]\\"":' * levels + innermost + "}]" * levels + ',"a":"x"}'
+
+    deep = beside("1", 50_000)
+    wrapped = [f'{{"struct":{deep}}}', json.dumps({"struct": deep})]
+    wide = json.dumps({"z": ["[" * 3000, *[[]] * 3000], "a": "x"})
+    wanted = dict.fromkeys([deep, *wrapped, wide, beside("1", 99), beside("1", 100)], "x")
+    wanted |= dict.fromkeys([beside("oops", 50_000), deep + "}", '{"a":' + "[" * 100_000])
+    assert evaluate(read_payload("data", {"a": TEXT})["a"], wanted) == wanted
+
+
 def test_junk_behind_a_list_is_noticed(evaluate):
     wanted = {'["x"] ': ["x"], **dict.fromkeys(['["x"],1', '["x"]] junk', '["x"],0] junk'])}
     assert evaluate(read_payload("data", [TEXT]), wanted) == wanted

@@ -40,7 +40,6 @@ def data_dir(tmp_path_factory):
             *(segment(name, "PRICE", data=text) for name, text in prices.items()),
             segment("deep", "ATTRIBUTES", data=DEEP),
             segment("deep", "AMENITIES", data=f'["pool",{DEEP}]'),
-            segment("wide", "AMENITIES", data=["]" * 3000, *[[]] * 3000]),
         ],
         catalog_segments=[catalog_row("AE#deep", "AMENITIES", data='["gym"]')],
         export_lines=[{"line_id": n, "body": body} for n, body in enumerate(bodies)],
@@ -94,8 +93,8 @@ def test_walks_reach_the_bottom(result):
     assert paths.count() == 3000
 
 
-def test_a_payload_too_deep_for_spark_is_counted_and_replaces_nothing(result):
+def test_a_deep_member_costs_none_of_its_neighbours(result):
     run = result(rehearsal.new_run)
-    counts = transfer.migrate(run, steps=["AMENITIES", "ATTRIBUTES"]).counts
-    assert counts == {"AMENITIES": 1, "ATTRIBUTES": 1, "too_deep": 1}
-    assert values(run.catalog.read().where("catalog_id = 'AE#deep'"), "data") == ['["gym"]', DEEP]
+    transfer.migrate(run, steps=["AMENITIES", "ATTRIBUTES"])
+    written = run.catalog.read().where("catalog_id = 'AE#deep'")
+    assert values(written, "data") == ['["pool",null]', DEEP]
