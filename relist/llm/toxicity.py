@@ -1,11 +1,13 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration.
 
-No word list is built in. The lexicon is learned from the labelled documents, in whatever languages
-they are, as whole words and as stems that stand for all longer words that begin with them.
+The lexicon is learned from the labelled documents, in whatever languages they are, as whole words
+and as stems that stand for all longer words that begin with them. A short list gives it a start.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from relist.llm.arrays import Texts, byte_class, count_by_row, distinct_by_row, lists, owners
 from relist.llm.batches import with_results
 from relist.llm.frames import Corpus, labelled_sample
-from relist.operators.keys import fits_broadcast, key_bytes
+from relist.operators.keys import fits_broadcast, key_bytes, listed
 from relist.sources.folders import materialize
 
 STEM_LENGTHS = range(4, 9)
@@ -33,9 +35,18 @@ TIERS = (0.5, 0.75, 0.9, 0.97)
 # An example's features come from a lexicon that was learned without its fold, as a new text's do.
 FOLDS = 5
 
+# How many examples of each label the first fold needs to be set aside for calibration.
+MIN_CALIBRATION_EXAMPLES = 20
+
 # How many words from a second-person pronoun a term still counts as aimed at someone.
 NEARBY_WORDS = 4
 
+# Common English insults. Each counts as `SEED_USES` toxic uses, which the labels can outweigh.
+SEED_TERMS = """asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot
+idiots imbecile jerk liar loser losers moron morons pathetic scum scumbag stupid trash ugly useless
+vile worthless""".split()
+SEED_USES = 20
+
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = """you your yours yourself yourselves you're u ur
 du dich dir dein deine euch euer
@@ -70,6 +81,7 @@ def fit_toxicity(
     *,
     max_examples: int = 10_000,
     max_terms: int = 20_000,
+    seed_terms: Sequence[str] = SEED_TERMS,
     n_trees: int = 20,
     label_col: str = "toxic",
     id_col: str = "doc_id",
@@ -86,14 +98,14 @@ def fit_toxicity(
         sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))),
         {
             "base_rate": "coalesce(avg(label), 0D)",
-            "kinds": "bit_count(bit_or(shiftleft(1, 2 * int(fold = 0) + label)))",
+            "rarer": "least(count_if(fold = 0 AND label = 0), count_if(fold = 0 AND label = 1))",
         },
     )
     base_rate = sample.metrics["base_rate"]
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    *fold_lexicons, lexicon = _learn_lexicons(sample.rows, max_terms)
+    *fold_lexicons, lexicon = _learn_lexicons(sample.rows, seed_terms, max_terms)
     folds = (
         _with_features(sample.rows.where(F.col("fold") == fold), F.col("text"), terms)
         for fold, terms in enumerate(fold_lexicons)
@@ -102,11 +114,12 @@ def fit_toxicity(
     examples = reduce(DataFrame.union, folds).select("label", "fold", "features")
     examples = materialize(examples).rows.coalesce(1).sortWithinPartitions("features", "label")
     for_trees = for_calibration = examples
-    if sample.metrics["kinds"] == 4:
+    if sample.metrics["rarer"] >= MIN_CALIBRATION_EXAMPLES:
         for_trees, for_calibration = examples.where("fold > 0"), examples.where("fold = 0")
 
     booster = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=64, seed=0)
-    trees = booster.fit(for_trees)
+    # Leaves of a few examples would only learn wrong labels.
+    trees = booster.setMinInstancesPerNode(max(3, math.isqrt(sample.count) // 2)).fit(for_trees)
     calibration = IsotonicRegression(featuresCol="raw").fit(_with_raw(for_calibration, trees))
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
@@ -142,15 +155,17 @@ def _with_features(rows: DataFrame, text: Column, lexicon: pa.Table) -> DataFram
     return rows.withColumn("features", array_to_vector("features"))
 
 
-def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[pa.Table]:
+def _learn_lexicons(sample: DataFrame, seed_terms: Sequence[str], max_terms: int) -> list[pa.Table]:
     """One lexicon without each fold, then one from all. A use is a distinct word of a document."""
     stems = (f"if(length(word) > {n}, concat(left(word, {n}), ' '), NULL)" for n in STEM_LENGTHS)
     left_out = range(FOLDS + 1)
+    seeds = listed(sample.sparkSession, "term", seed_terms)
     uses = (
         with_results(sample, _distinct_words, "words array<string>", F.col("text"))
         .selectExpr("label", "fold", "explode(words) AS word")
         .selectExpr("label", "fold", f"explode(array(word, {', '.join(stems)})) AS term")
         .where("term != ''")
+        .union(seeds.selectExpr("1", "-1", f"explode(array_repeat(term, {SEED_USES}))"))
     )
     # The weight of n uses is at most n / (n + 4), so rarer terms can't reach the first tier.
     enough = 4 * TIERS[0] / (1 - TIERS[0])
