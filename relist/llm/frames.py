@@ -75,7 +75,8 @@ def lookup(rows: DataFrame, key: str, table: Written, value: str) -> DataFrame:
     entries = table.rows.toDF(key, value)
     if table.count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(entries, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
@@ -105,6 +106,7 @@ def in_passes(
     The table is measured first. If it exceeds `max_bytes`, it is dealt into portions of about that
     size, and the rows pass one index after the other, being stored in between.
     """
+    entries = entries.distinct()
     size = F.octet_length(F.concat_ws("", *entries.columns)) + 16
     passes = math.ceil((entries.agg(F.sum(size)).first()[0] or 1) / max_bytes)
     portion = F.pmod(F.xxhash64(*entries.columns), F.lit(passes))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Iterable
+from functools import cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -93,39 +95,55 @@ def _require_verdict(verdict: str) -> None:
 
 
 class RuleTrie:
-    """Nested dictionaries: host labels from the right, then the complete segments of the path.
-
-    What follows a rule's last "/" may be the beginning of a segment, so it is kept with the rule.
-    """
+    """Nested dictionaries: host labels from the right, then the complete segments of the path."""
 
     def __init__(self, rules: pa.Table) -> None:
         self._root: dict = {}
-        for verdict, host, path in zip(*rules.to_pydict().values()):
-            _require_verdict(verdict)
-            *segments, rest = path.split("/")
+        # Most hosts of a long list have the same rules, and so share the trie of their paths.
+        path_trie = cache(_path_trie)
+        in_order = sorted(zip(*rules.select(["host", "path", "verdict"]).to_pydict().values()))
+        for host, of_host in groupby(in_order, key=lambda rule: rule[0]):
             node = self._root
-            for key in (*reversed(host.split(".")), _PATHS, *segments, _RULES, len(rest)):
-                node = node.setdefault(key, {})
-            match = (len(host), len(path), verdict, host + path)
-            node[rest] = max(match, node.get(rest, match))
+            for label in reversed(host.split(".")):
+                node = node.setdefault(label, {})
+            node[_PATHS] = path_trie(tuple(rule[1:] for rule in of_host))
 
     def match(self, host: str, path: str) -> Match | None:
         """The longest rule that fits."""
-        best, node = None, self._root
+        best, node, length = None, self._root, -1
         for label in reversed(host.split(".")):
             if (node := node.get(label)) is None:
                 break
-            if _PATHS in node:
-                best = self._match_path(node[_PATHS], path) or best
+            length += len(label) + 1
+            if fitting := _fitting_paths(node.get(_PATHS, {}), path):
+                # All are beginnings of one path, so the greatest is the longest.
+                rule_path, verdict = max(fitting)
+                best = length, len(rule_path), verdict, host[-length:] + rule_path
         return best
 
-    @staticmethod
-    def _match_path(node: dict, path: str) -> Match | None:
-        fitting = []
-        for segment in path.split("/"):
-            for length, rules in node.get(_RULES, {}).items():
-                if match := rules.get(segment[:length]):
-                    fitting.append(match)
-            if (node := node.get(segment)) is None:
-                break
-        return max(fitting, default=None)
+
+def _path_trie(rules: Iterable[tuple[str, str]]) -> dict:
+    """The trie of one host's sorted (path, verdict) rules, in which block overwrites allow.
+
+    What follows a rule's last "/" may be the beginning of a segment, so it is kept with the rule.
+    """
+    root: dict = {}
+    for path, verdict in rules:
+        _require_verdict(verdict)
+        *segments, rest = path.split("/")
+        node = root
+        for key in (*segments, _RULES, len(rest)):
+            node = node.setdefault(key, {})
+        node[rest] = path, verdict
+    return root
+
+
+def _fitting_paths(node: dict, path: str) -> list[tuple[str, str]]:
+    fitting = []
+    for segment in path.split("/"):
+        for length, rules in node.get(_RULES, {}).items():
+            if rule := rules.get(segment[:length]):
+                fitting.append(rule)
+        if (node := node.get(segment)) is None:
+            break
+    return fitting
