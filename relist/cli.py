@@ -32,6 +32,9 @@ from relist.streaming import catalog, monitoring, search
 from relist.streaming.feed import Feed
 from relist.tables import PROGRESS_LOG, RUN_SCOPES
 
+# A stream's table may start empty and only ever sees small changes, so it is cut up finely.
+STREAM_BUCKETS = 256
+
 _TARGETS = ("catalog", "lookup", "search")
 _SOURCES = ("source_listings", "source_references")
 _SCOPE_OPTIONS = ("listing_ids", "client_ids", "scope", "listing_scope", "client_scope")
@@ -98,7 +101,7 @@ def _add_job(jobs, name: str, start: Callable[[Run, Namespace], Result]) -> Argu
     _switch(parser, "typed_source", "read a source of the older layout, with struct payloads")
     _option(parser, "catalog_key", "key columns that the catalog declares, like PK,SK", type=_key)
     _option(parser, "lookup_key", "key columns that the lookup table declares", type=_key)
-    _option(parser, "buckets", "key buckets of the tables that are created", type=int, default=1)
+    _option(parser, "buckets", "key buckets of the tables that are created", type=int)
     for location in fields(Locations):
         _option(parser, location.name, location.metadata["description"], type=str.strip)
     return parser
@@ -160,6 +163,7 @@ def build_parser() -> ArgumentParser:
     _option(job, "feed", "folder into which Parquet files of changes arrive", required=True)
     _option(job, "checkpoint", "shared folder in which the stream keeps its place", required=True)
     _option(job, "interval", "time between batches; without it, catch up and end")
+    job.set_defaults(buckets=STREAM_BUCKETS)
     return parser
 
 

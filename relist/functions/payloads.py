@@ -47,7 +47,7 @@ _STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '
                        'columnNameOfCorruptRecord', 'rejected')"""
 
 # A stretch of JSON without brackets, other than those inside its strings.
-_BETWEEN_BRACKETS = r'''(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++'''
+_BETWEEN_BRACKETS = r'(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++'
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -26,6 +26,10 @@ from relist.sources.reports import report_folder
 
 log = logging.getLogger("relist")
 
+# Unless told otherwise, a new table gets a bucket for each this many bytes of input.
+BUCKET_BYTES = 1024**3
+MAX_BUCKETS = 1024
+
 
 class MissingLocationError(ValueError):
     """A job needs a table that the run wasn't told about."""
@@ -64,7 +68,8 @@ class Run:
 
     Repeating a run with the same time leaves the same tables. `typed_source` says that the source
     is in the older layout, with struct payloads. `catalog_key` and `lookup_key` are the key columns
-    of targets that declare their own, and a table that the run creates gets `buckets` buckets.
+    of targets that declare their own. A table that the run creates gets `buckets` buckets, or as
+    many as suit the size of its source and seed.
     """
 
     spark: SparkSession
@@ -74,7 +79,7 @@ class Run:
     typed_source: bool = False
     catalog_key: KeyLayout | None = None
     lookup_key: KeyLayout | None = None
-    buckets: int = 1
+    buckets: int | None = None
 
     @cached_property
     def history(self) -> History:
@@ -141,7 +146,13 @@ class Run:
         return History(tables.LISTINGS.read(self.spark, path))
 
     def _target(self, spec: tables.TableSpec, name: str, seed: str | None) -> KeyedTable:
-        return KeyedTable(self.spark, spec, self.locations.of(name), seed, self.buckets)
+        table = KeyedTable(self.spark, spec, self.locations.of(name), seed)
+        if table.is_written():
+            return table
+        inputs = filter(None, (seed, self.locations.source_listings))
+        size = sum(Folder(self.spark, path).size() for path in inputs)
+        buckets = self.buckets or min(size // BUCKET_BYTES + 1, MAX_BUCKETS)
+        return KeyedTable(self.spark, spec, table.location, seed, buckets)
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path, which may be a pattern."""
+        matches = self._files.globStatus(self._path) or ()
+        return sum(self._files.getContentSummary(each.getPath()).getLength() for each in matches)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{name}"))
 

@@ -23,9 +23,9 @@ from relist.tables import CHANGES, LONG, TableSpec
 # Of a key's changes, the last is the greatest by these, however late it arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
 
-# A partition covers 2**26 change ids, which take about 10 MB.
+# Ranges of 2**26 change ids, which take about 10 MB each, go to 1,024 partitions in turn.
 _SEEN_IDS = TableSpec(
-    "seen_ids", ("block",), {"block": LONG, "ids": LONG}, kind="hex(shiftright(block, 20))"
+    "seen_ids", ("block",), {"block": LONG, "ids": LONG}, kind="hex(shiftright(block, 20) & 1023)"
 )
 
 
