@@ -7,6 +7,7 @@ empty and long texts, repeated rows and empty tables are treated as each stage's
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from relist.llm.frames import Corpus
 from relist.llm.line_dedup import dedup_lines
 from relist.llm.near_dedup import drop_near_duplicates
 from relist.llm.toxicity import score_toxicity
-from relist.sources.folders import new_folder, write_new
+from relist.session import build_session
+from relist.sources.folders import new_folder, save_parquet, write_new
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_new(stage(spark, docs, sf_dir), new_folder(spark, name)).rows
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="new folder for the token ids")
+    args = parser.parse_args()
+    save_parquet(run(build_session("corpus pipeline"), args.data_dir), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
