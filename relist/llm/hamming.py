@@ -1,24 +1,15 @@
-"""SimHash fingerprints, and comparing those of a bucket however large the bucket is."""
+"""SimHash fingerprints, and linking those that differ in few bits."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from relist.llm.components import Forest
-from relist.llm.frames import lookup
-from relist.sources.folders import materialize
 
 BITS = 64
 
-# The most weight that is compared in one piece. A bare fingerprint weighs 1.
-TILE_WEIGHT = 65_536
-
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -65,34 +56,3 @@ def link_close(
         distances = np.bitwise_count(own[:n] ^ prints[step:][partners[:n]])
         if len(close := np.flatnonzero(distances <= max_distance)):
             forest.link(order[askers[close]], order[partners[close] + step])
-
-
-def compare_in_tiles(
-    rows: DataFrame,
-    bucket: Column,
-    member: str,
-    compare: Callable[[pa.Table], pa.Table],
-    schema: str,
-    *,
-    total: int,
-    weight: str = "1",
-) -> DataFrame:
-    """Run `compare` on tiles of bounded weight, such that any two rows of a bucket share a tile.
-
-    Buckets are hashed into bins of a quarter tile, going by the `total` of the SQL expression
-    `weight`. A bin that a hot bucket overfills is cut into parts by `member`, and each two parts
-    make a tile. So no pair is lost, and no task gets a whole hot bucket.
-    """
-    binned = rows.withColumn("_bin", F.pmod(bucket, F.lit(math.ceil(4 * total / TILE_WEIGHT) + 1)))
-    parts = F.ceil(2 * F.sum(F.expr(weight)) / TILE_WEIGHT).alias("parts")
-    overfull = materialize(binned.groupBy("_bin").agg(parts).where("parts > 2"))
-    tile = ["_bin"]
-    if overfull.count:
-        part = f"pmod(xxhash64({member}), _parts)"
-        binned = (
-            lookup(binned, "_bin", overfull, "_parts")
-            .selectExpr("*", f"explode_outer(array_remove(sequence(0, _parts - 1), {part})) _other")
-            .selectExpr("_bin", *rows.columns, f"array_sort(array({part}, _other)) AS _pair")
-        )
-        tile.append("_pair")
-    return binned.groupBy(*tile).applyInArrow(lambda table: compare(table), schema)

@@ -20,17 +20,11 @@ from xxhash import xxh64_intdigest
 
 from relist.llm.arrays import Texts, bounds_of, count_by_row, lists, owners, ranges, run_bounds
 from relist.llm.batches import with_results
-from relist.llm.components import Forest, connected_components
+from relist.llm.components import Forest
 from relist.llm.frames import Corpus, lookup
-from relist.llm.hamming import (
-    BITS,
-    compare_in_tiles,
-    link_close,
-    majority_bits,
-    mask_of,
-    split_bits,
-)
-from relist.sources.folders import materialize
+from relist.llm.hamming import BITS, link_close, majority_bits, mask_of, split_bits
+from relist.llm.tiles import connect_in_tiles
+from relist.sources.folders import Written, materialize
 
 SHINGLE_SEED = 42
 
@@ -94,7 +88,7 @@ def _groups(
     signed = materialize(rows.select("doc", "fingerprint"))
 
     distinct = signed.rows.select("fingerprint").distinct()
-    components = connected_components(hamming_links(distinct, signed.count, max_distance))
+    components = hamming_components(distinct, signed.count, max_distance)
     grouped = lookup(signed.rows, "fingerprint", components, "component").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
@@ -121,10 +115,10 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> dict[str, np.ndarray]
     return {"fingerprint": majority_bits(hashes, bounds_of(n_shingles))}
 
 
-def hamming_links(
+def hamming_components(
     fingerprints: DataFrame, count: int, max_distance: int, segments: int | None = None
-) -> DataFrame:
-    """Links that connect the same fingerprints as all pairs within `max_distance` bits would.
+) -> Written:
+    """`node` and `component` of the fingerprints that have another within `max_distance` bits.
 
     Each fingerprint is entered in one table per segment, and probes the slots in a small Hamming
     ball around its own. Of two slots only the lower probes the other, and a task returns a spanning
@@ -144,13 +138,10 @@ def hamming_links(
         fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(probes)}))")
         .withColumn("slot", F.expr("(fingerprint & mask) ^ flip"))
         .where("slot >= (fingerprint & mask)")
-        .selectExpr("fingerprint", "xxhash64(segment, slot) AS slot", "flip = 0 AS is_entry")
+        .selectExpr("fingerprint AS node", "xxhash64(segment, slot) AS bucket", "flip = 0 is_entry")
     )
     verify = partial(_verified_links, max_distance=max_distance)
-    total = count * (len(probes) + segments) // 2
-    return compare_in_tiles(
-        rows, F.col("slot"), "fingerprint", verify, "left long, right long", total=total
-    )
+    return connect_in_tiles(rows, verify, total=count * (len(probes) + segments) // 2)
 
 
 def _search_radii(segments: int, max_distance: int) -> list[tuple[Sequence[int], int]]:
@@ -171,12 +162,14 @@ def _cost(segments: int, max_distance: int, count: int) -> float:
 
 def _verified_links(tile: pa.Table, max_distance: int) -> pa.Table:
     """Compare each probe with the entries of its slot, and each entry with those before it."""
-    prints, slots, is_entry = (tile[c].to_numpy() for c in ("fingerprint", "slot", "is_entry"))
-    order = np.lexsort((~is_entry, slots))
+    columns = ("node", "bucket", "is_entry", "in_core")
+    prints, slots, is_entry, in_core = (tile[name].to_numpy() for name in columns)
+    order = np.lexsort((in_core, ~is_entry, slots))
     bounds = run_bounds(slots[order])
     slot = owners(bounds)
     earlier = np.arange(len(order)) - bounds[slot]
-    entries = count_by_row(is_entry[order], bounds)[slot]
+    outside_core = count_by_row((is_entry & ~in_core)[order], bounds)[slot]
+    entries = np.where(in_core[order], outside_core, count_by_row(is_entry[order], bounds)[slot])
 
     forest = Forest(len(order))
     link_close(forest, prints, order, bounds[slot], np.minimum(earlier, entries), max_distance)

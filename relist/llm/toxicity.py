@@ -28,6 +28,9 @@ from relist.sources.folders import materialize
 
 STEM_LENGTHS = range(4, 9)
 
+# A longer word enters the lexicon only through its stems, which bounds the lexicon's size.
+LONGEST_TERM = 64
+
 # A term's weight is a lower bound on the share of its uses that are toxic. The lexicon is read at
 # each of these weights, and holds no term below the first.
 TIERS = (0.5, 0.75, 0.9, 0.97)
@@ -158,12 +161,13 @@ def _with_features(rows: DataFrame, text: Column, lexicon: pa.Table) -> DataFram
 def _learn_lexicons(sample: DataFrame, seed_terms: Sequence[str], max_terms: int) -> list[pa.Table]:
     """One lexicon without each fold, then one from all. A use is a distinct word of a document."""
     stems = (f"if(length(word) > {n}, concat(left(word, {n}), ' '), NULL)" for n in STEM_LENGTHS)
+    terms = ", ".join([f"if(length(word) <= {LONGEST_TERM}, word, NULL)", *stems])
     left_out = range(FOLDS + 1)
     seeds = listed(sample.sparkSession, "term", seed_terms)
     uses = (
         with_results(sample, _distinct_words, "words array<string>", F.col("text"))
         .selectExpr("label", "fold", "explode(words) AS word")
-        .selectExpr("label", "fold", f"explode(array(word, {', '.join(stems)})) AS term")
+        .selectExpr("label", "fold", f"explode(array({terms})) AS term")
         .where("term != ''")
         .union(seeds.selectExpr("1", "-1", f"explode(array_repeat(term, {SEED_USES}))"))
     )

@@ -25,7 +25,8 @@ def simhash(hashes):
 def fingerprint(text, width=4):
     found = words(lower_ascii(text))
     starts = range(max(len(found) - width + 1, bool(found)))
-    return simhash([xxhash.xxh64_intdigest(" ".join(found[i:][:width]).encode(), 42) for i in starts])
+    shingles = (" ".join(found[start : start + width]) for start in starts)
+    return simhash([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
 
 
 def distance(one, other):

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from relist.llm import components, frames, hamming, near_dedup
+from relist.llm import components, frames, hamming, near_dedup, tiles
 from relist.llm.components import connected_components
-from relist.llm.near_dedup import drop_near_duplicates, hamming_links, near_duplicate_groups
+from relist.llm.near_dedup import drop_near_duplicates, hamming_components, near_duplicate_groups
 from relist.sources.folders import Written
 from tests.llm import brute_force
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, edited, numbered, prose
@@ -39,17 +39,18 @@ def test_exactly_one_row_of_a_group_stays(spark):
 
 @pytest.mark.parametrize(("max_distance", "segments"), [(4, 2), (4, 3), (4, 5), (7, 4), (0, 1)])
 def test_no_link_is_lost_in_a_dense_cluster(spark, monkeypatch, max_distance, segments):
-    monkeypatch.setattr(hamming, "TILE_WEIGHT", 4000 if segments == 2 else 100)
+    monkeypatch.setattr(tiles, "TILE_WEIGHT", 4000 if segments == 2 else 100)
     rng, prints = random.Random(segments), {0, -1, -(2**63)}
     for _ in range(150):
         flips = hamming.mask_of(rng.sample(range(64), rng.randint(max_distance, max_distance + 1)))
         prints |= {rng.choice(sorted(prints)) ^ flips, rng.getrandbits(11) << 53}
     prints = sorted((value + 2**63) % 2**64 - 2**63 for value in prints)
     frame = spark.createDataFrame([(value,) for value in set(prints)], "fingerprint long")
-    links = hamming_links(frame.coalesce(2), len(prints), max_distance, segments).collect()
-    close = [pair for pair in combinations(prints, 2) if brute_force.distance(*pair) <= max_distance]
+    found = hamming_components(frame.coalesce(2), len(prints), max_distance, segments)
+    pairs = combinations(prints, 2)
+    close = [pair for pair in pairs if brute_force.distance(*pair) <= max_distance]
     reach = brute_force.smallest_reachable
-    assert reach(prints, links) == reach(prints, close)
+    assert reach(prints, found.rows.collect()) == reach(prints, close)
 
 
 def test_segments_widen_as_the_corpus_grows():
@@ -59,19 +60,23 @@ def test_segments_widen_as_the_corpus_grows():
     assert [cheapest(10**power) for power in (4, 8, 11)] == [5, 3, 2]
 
 
-def test_a_hot_bucket_is_cut_into_bounded_tiles_that_hold_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(hamming, "TILE_WEIGHT", 60)
-    tiles = hamming.compare_in_tiles(
-        spark.range(600),
-        F.expr("if(id < 200, 0, id)"),
-        "id",
-        lambda tile: pa.table({"ids": [tile["id"].to_pylist()]}),
-        "ids array<long>",
-        total=600,
-    ).collect()
-    assert max(len(tile.ids) for tile in tiles) < 90
-    met = {pair for tile in tiles for pair in combinations(sorted(tile.ids), 2)}
-    assert met >= set(combinations(range(200), 2))
+def test_a_hot_bucket_costs_linear_work_and_loses_no_link(spark, monkeypatch):
+    """Nodes from 0 are a crowd that all link. Each of ten negative ones links to one of them."""
+    monkeypatch.setattr(tiles, "TILE_WEIGHT", 100)
+    rows_compared = spark.sparkContext.accumulator(0)
+
+    def link(tile):
+        nodes = tile["node"].to_pylist()
+        assert len(nodes) <= 100
+        rows_compared.add(len(nodes))
+        pairs = [(a, b) for a, b in combinations(nodes, 2) if min(a, b) >= 0 or a == -b]
+        left, right = (pa.array([pair[end] for pair in pairs], pa.int64()) for end in (0, 1))
+        return pa.table({"left": left, "right": right})
+
+    crowd = spark.range(-10, 3000).selectExpr("id AS node", "0 AS bucket")
+    found = tiles.connect_in_tiles(crowd, link, total=3010)
+    assert values(found.rows.groupBy("component").count(), "count") == [3010]
+    assert rows_compared.value < 4 * 3010
 
 
 def test_components_of_a_long_path_and_a_large_star(spark, monkeypatch):
