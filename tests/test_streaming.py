@@ -194,4 +194,5 @@ def test_the_rows_read_and_written_per_batch_do_not_grow(spark, tables, tmp_path
     for stream in streams:
         stream.awaitTermination()
         by_batch = [costs[stream.id][batch] for batch in range(20)]
-        assert 0 < max(by_batch[10:]) <= max(by_batch[1:10]) < len(ids) / 4
+        # Two buckets are read and written.
+        assert 0 < max(by_batch[10:]) <= max(by_batch[1:10]) <= 2 * 2 * len(ids) / run.buckets
