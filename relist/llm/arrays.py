@@ -158,3 +158,13 @@ class Words:
         """Each word as a number, and the distinct words that the numbers stand for."""
         coded = self.to_arrow().dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word: the sum over its 8-byte pieces, each mixed with the bytes left."""
+        n_pieces = (self.ends - self.starts + 7) >> 3
+        bounds = bounds_of(n_pieces)
+        at = np.repeat(self.starts - 8 * bounds[:-1], n_pieces) + np.arange(0, 8 * bounds[-1], 8)
+        left = np.repeat(self.ends, n_pieces) - at
+        windows = np.ndarray(len(self.raw) + 1, "<i8", self.raw + bytes(8), strides=(1,))
+        pieces = windows[at] << 8 * np.maximum(8 - left, 0)
+        return np.diff(bounds_of(scrambled(scrambled(pieces) + left))[bounds])

@@ -59,6 +59,21 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def _split_mix(value):
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def _word_hash(word):
+    data, total = word.encode(), 0
+    while data:
+        piece = int.from_bytes(data[:8].rjust(8, b"\0"), "little")
+        data, total = data[8:], total + _split_mix(_split_mix(piece) + len(data))
+    return _split_mix(total % 2**32)
+
+
 def deduplicated_lines(texts, max_distance=5):
     """By id: the text that is left."""
     lines = {}
@@ -67,10 +82,7 @@ def deduplicated_lines(texts, max_distance=5):
             folded = unicodedata.normalize("NFKC", line).lower()
             if found := regex.findall(r"(?V1)\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", folded):
                 lines[doc_id, number] = found
-    prints = {
-        place: simhash([xxhash.xxh3_64_intdigest(word.encode()) for word in set(found)])
-        for place, found in lines.items()
-    }
+    prints = {place: simhash(set(map(_word_hash, found))) for place, found in lines.items()}
 
     def similar(one, other):
         return one == other or 5 * edit_distance(one, other) <= max(len(one), len(other))
