@@ -126,7 +126,7 @@ def hamming_components(
     of `segments` changes no result; by default it is the cheapest for about `count` fingerprints.
     """
     segments = segments or min(
-        range(1, max_distance + 2), key=lambda number: _cost(number, max_distance, count)
+        range(1, max_distance // 2 + 2), key=lambda number: _cost(number, max_distance, count)
     )
     probes = [
         f"struct({segment} AS segment, {mask_of(bits)}L AS mask, {mask_of(flipped)}L AS flip)"

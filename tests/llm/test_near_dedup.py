@@ -55,9 +55,9 @@ def test_no_link_is_lost_in_a_dense_cluster(spark, monkeypatch, max_distance, se
 
 def test_segments_widen_as_the_corpus_grows():
     def cheapest(count):
-        return min(range(1, 6), key=lambda segments: near_dedup._cost(segments, 4, count))
+        return min(range(1, 4), key=lambda segments: near_dedup._cost(segments, 4, count))
 
-    assert [cheapest(10**power) for power in (4, 8, 11)] == [5, 3, 2]
+    assert [cheapest(10**power) for power in (4, 8, 11)] == [3, 3, 2]
 
 
 def test_a_hot_bucket_costs_linear_work_and_loses_no_link(spark, monkeypatch):
