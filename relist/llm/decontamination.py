@@ -156,7 +156,7 @@ class BenchmarkIndex:
         self._item_ids = items["item_id"].combine_chunks()
         words = _words(Texts.of(items["text"].combine_chunks()))
         symbols, vocabulary = words.coded()
-        self._symbol_of = {word: code for code, word in enumerate(vocabulary.to_pylist())}
+        self._symbol_of = {word: code for code, word in enumerate(np.asarray(vocabulary))}
         self._searchers = []
         lengths = np.minimum(np.diff(words.bounds), window_words)
         for length in np.unique(lengths[lengths > 0]).tolist():
@@ -173,7 +173,7 @@ class BenchmarkIndex:
         texts = Texts.of(column)
         words = _words(texts)
         codes, vocabulary = words.coded()
-        known = (self._symbol_of.get(word, -1) for word in vocabulary.to_pylist())
+        known = (self._symbol_of.get(word, -1) for word in np.asarray(vocabulary))
         symbols = np.fromiter(known, np.int32)[codes]
 
         is_hit = np.zeros(len(symbols), bool)
