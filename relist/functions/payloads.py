@@ -20,6 +20,7 @@ thousands of calls into the JVM just to be described.
 
 from __future__ import annotations
 
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
@@ -35,16 +36,13 @@ Shape: TypeAlias = "Reader | dict[str, Shape] | list[Shape]"
 
 # Spark builds a VARIANT by recursion, so it is shown no more levels. No shape reaches this far.
 _MAX_DEPTH = 200
+_UNLIMITED = 2**31 - 1
 
 _WRAPPER_MEMBERS = ("struct", "array")
 
 # Spark's parsers stop after the first value and overlook any junk behind it. So a text is parsed
-# in a list that is sealed with its own hash, and counts only if it is all that the seals enclose.
-_SEAL = "_seal"
-
-_STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                       'maxNumLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}',
-                       'columnNameOfCorruptRecord', 'rejected')"""
+# in a list, followed by a word that no text can know, and counts only if that is its neighbour.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 # A stretch of JSON without brackets, other than those inside its strings.
 _BETWEEN_BRACKETS = r'(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++'
@@ -61,16 +59,19 @@ def _from_numeral(text: str, as_type: str) -> str:
     return rf"try_cast(regexp_substr({text}, r'\A-?\d+{wanted}') AS {as_type})"
 
 
-def _sealed(text: str, body: str) -> str:
-    """Bind `source` to the text and `seal` to its hash."""
-    return let("source", text, let("seal", "xxhash64(source)", body))
-
-
 def _parsed(text: str, as_type: str) -> str:
     """SQL for JSON text as `as_type`; null if the text is invalid or holds something else."""
-    is_intact = "try_variant_get(frame, '$[1]', 'bigint') = seal"
-    value = f"if({is_intact}, try_variant_get(frame, '$[0]', '{as_type}'), NULL)"
-    return _sealed(text, let("frame", "try_parse_json(concat('[', source, ',', seal, ']'))", value))
+    frame = f"""try_parse_json(concat('[', {text}, ',"{_SEAL}"]'))"""
+    is_intact = f"try_variant_get(frame, '$[1]', 'string') = '{_SEAL}'"
+    value = f"try_variant_get(frame, '$[0]', '{as_type}')"
+    return let("frame", frame, f"if({is_intact}, {value}, NULL)")
+
+
+def _from_json(text: str, schema: str, max_depth: int = _UNLIMITED) -> str:
+    return f"""from_json({text}, '{schema}', map(
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{max_depth}',
+        'columnNameOfCorruptRecord', 'rejected'))"""
 
 
 def _struct_type(members: Iterable[str]) -> str:
@@ -89,20 +90,15 @@ def _filled(value: str) -> str:
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def _within_depth(text: str) -> str:
-    """The text, but with its levels below `_MAX_DEPTH` emptied; null if those are invalid."""
+def _shallow(text: str) -> str:
+    """A text that is valid but deeper than `_MAX_DEPTH`, with the levels below that emptied."""
     step = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
-    tokens = f"regexp_extract_all(given, r'(?s){_BETWEEN_BRACKETS}|.', 0)"
-    descend = f"(depth, token) -> if(depth > {_MAX_DEPTH}, depth, depth + {step})"
-    is_deep = f"""octet_length(given) > {_MAX_DEPTH}
-        AND octet_length(given) - octet_length(replace(replace(given, '['), '{{')) > {_MAX_DEPTH}
-        AND aggregate({tokens}, 0, {descend}) > {_MAX_DEPTH}"""
-    is_valid = f"""from_json(concat('{{"v":', given, '}}'), 'rejected string', {_STRICT_JSON})
-        .rejected IS NULL"""
     kept = f"if(cut.depth + least({step}, 0) < {_MAX_DEPTH}, concat(cut.text, token), cut.text)"
-    emptied = f"""aggregate({tokens}, struct(0 AS depth, '' AS text),
+    emptied = f"""aggregate(
+        regexp_extract_all({text}, r'(?s){_BETWEEN_BRACKETS}|.', 0), struct(0 AS depth, '' AS text),
         (cut, token) -> struct(cut.depth + {step} AS depth, {kept} AS text)).text"""
-    return let("given", text, f"if({is_deep}, if({is_valid}, {emptied}, NULL), given)")
+    skimmed = _from_json(f"""concat('{{"v":', {text}, '}}')""", "rejected string")
+    return f"if(length({text}) > {_MAX_DEPTH} AND {skimmed}.rejected IS NULL, {emptied}, NULL)"
 
 
 def _whole(text: str, members: Iterable[str] | None = None) -> str:
@@ -111,20 +107,24 @@ def _whole(text: str, members: Iterable[str] | None = None) -> str:
     Skipping the other members is twice as fast.
     """
     as_type = "variant" if members is None else _struct_type([*members, _SEAL])
-    seal = "seal" if members is None else f"""'{{"{_SEAL}":', seal, '}}'"""
-    inside = "" if members is None else f".{_SEAL}"
-    framed = f"""concat('{{"v":[', {seal}, ',', source, ',', {seal}, ']}}')"""
-    frame = f"from_json({framed}, 'v array<{as_type}>, rejected string', {_STRICT_JSON})"
-    seals = (f"try_cast(get(frame.v, {place}){inside} AS bigint) = seal" for place in (0, 2))
-    is_intact = " AND ".join(["frame.rejected IS NULL", *seals])
-    return _sealed(_within_depth(text), let("frame", frame, f"if({is_intact}, frame.v[1], NULL)"))
+    seal = f"get(frame.{_SEAL}, 1)"
+    seal = f"try_variant_get({seal}, '$.{_SEAL}')" if members is None else f"{seal}.{_SEAL}"
+
+    def read(source: str) -> str:
+        framed = f"""concat('{{"{_SEAL}":[', {source}, ',{{"{_SEAL}":0}}]}}')"""
+        frame = _from_json(framed, f"{_SEAL} array<{as_type}>, rejected string", _MAX_DEPTH + 2)
+        is_intact = f"frame.rejected IS NULL AND {seal} IS NOT NULL"
+        return let("frame", frame, f"if({is_intact}, frame.{_SEAL}[0], NULL)")
+
+    return f"coalesce({read(text)}, {read(_shallow(text))})"
 
 
 def _unwrapped(plain: str, as_type: str) -> str:
     """What the struct `root` wraps, or `plain` if it is no wrapper."""
     content = f"if({_filled('root.struct')}, root.struct, root.array)"
-    parsed_string = f"try_cast({_whole('cast(content AS string)')} AS {as_type})"
-    opened = let("content", content, f"coalesce(try_cast(content AS {as_type}), {parsed_string})")
+    text = "cast(content AS string)"
+    held = f"{_parsed(text, as_type)}, {_parsed(_shallow(text), as_type)}"
+    opened = let("content", content, f"coalesce(try_cast(content AS {as_type}), {held})")
     return f"if(root.struct IS NULL AND root.array IS NULL, {plain}, {opened})"
 
 

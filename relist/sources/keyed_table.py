@@ -267,15 +267,17 @@ class KeyedTable:
         return rows.select(*self.key).hint("broadcast" if fits_broadcast(size) else "merge")
 
     def _copy(self, source: Contents, rows: DataFrame) -> Sequence[str]:
-        return [] if source.folders == [] else self._write(source, rows, {})[1]["put"]
+        if source.folders == []:
+            return []
+        return self._write(source, rows, {}, is_seed=source.folders is None)[1]["put"]
 
     def _write(
-        self, base: Contents, rows: DataFrame, metrics: Mapping[str, str]
+        self, base: Contents, rows: DataFrame, metrics: Mapping[str, str], is_seed: bool = False
     ) -> tuple[Written, dict[str, list[str]]]:
         """Write rows to a new folder; return them as stored, and the subfolders of each fate."""
         placed = rows.withColumns({_FATE: F.expr(_fate_of(rows)), _PART: base.partition_of(rows)})
-        if base.buckets > 1:
-            # Otherwise every task would write a file to every bucket.
+        if is_seed or base.buckets > 1:
+            # Otherwise every task would write a file to each of very many partitions.
             placed = placed.hint("rebalance", _PART)
         folder, home = self._switch.new_folder(), Folder(self.spark, self.location)
         written = write_new(placed, f"{self.location}/{folder}", metrics, [_FATE, _PART])

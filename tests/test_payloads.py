@@ -59,7 +59,7 @@ def test_wrappers_and_broken_text(evaluate):
         '{"a":"x"}}]} garbage': None,
         '{"a":"x"}]} garbage': None,
         '{}],"v":[{},{"a":"x"}': None,
-        f'{{"a":"x","_seal":1,"b":{"9" * 5000}}}': "x",
+        f'{{"a":"x","b":{"9" * 5000}}}': "x",
         "": None,
         None: None,
     }
