@@ -21,12 +21,18 @@ ID_BYTES = 4
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False, text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    *,
+    packed: bool = False,
+    and_decode: bool = False,
+    text_col: str = "text",
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens`, with no special tokens added, no truncation and no padding.
 
     The ids are an array of ints or, if `packed`, the bytes of little-endian 32-bit integers.
-    A special token that is spelled out in a text becomes its id.
+    A special token that is spelled out in a text becomes its id. `and_decode` also adds what
+    `decode` would, without a second Python worker for each task.
 
     Null and empty texts have no tokens, and long texts are encoded whole. Each row is encoded by
     itself, so repeated rows stay and an empty table gives an empty result. Other columns pass
@@ -42,11 +48,14 @@ def encode(
             ids = Texts(encoding.ids.tobytes(), ID_BYTES * bounds).to_arrow()
         else:
             ids = lists(encoding.ids, bounds)
-        return {"token_ids": ids, "n_tokens": np.diff(bounds)}
+        decoded = sent.value.decode(encoding.ids, bounds) if and_decode else None
+        return {"token_ids": ids, "n_tokens": np.diff(bounds), "decoded": decoded}
 
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    results = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "long"}
+    results |= {"decoded": "string"} if and_decode else {}
+    schema = ", ".join(f"{name} {kind}" for name, kind in results.items())
     encoded = with_results(corpus.rows, kernel, schema, corpus.text(text_col))
-    return corpus.restore(encoded, "token_ids", "n_tokens")
+    return corpus.restore(encoded, *results)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_col: str = "token_ids") -> DataFrame:

@@ -115,8 +115,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, digests of the ids and of their decoding, and packed `token_ids`."""
-    tokenizer = standard_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer, packed=True), tokenizer).selectExpr(
+    return bpe.encode(docs, standard_tokenizer(), packed=True, and_decode=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
