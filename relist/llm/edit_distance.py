@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
 
+import numpy as np
+
 # How many rows of the table one integer holds. This bounds the memory for very long sequences.
 STRIP_ROWS = 8192
 
 
+def allowed_edits(length: int | np.ndarray, threshold: float) -> float | np.ndarray:
+    """The greatest distance at which sequences of up to this length are similar."""
+    # The small excess keeps a similarity of exactly `threshold` from being lost to rounding.
+    return (1 - threshold) * length + 1e-9
+
+
 def are_similar(one: Sequence[Hashable], other: Sequence[Hashable], threshold: float) -> bool:
     """Whether 1 - distance / (the greater length) is at least `threshold`."""
-    # The small excess keeps a similarity of exactly `threshold` from being lost to rounding.
-    allowed = (1 - threshold) * max(len(one), len(other)) + 1e-9
+    allowed = allowed_edits(max(len(one), len(other)), threshold)
     if abs(len(one) - len(other)) > allowed:
         return False
     for _ in ("front", "back"):

@@ -74,6 +74,11 @@ def _word_hash(word):
     return _split_mix(total % 2**32)
 
 
+def _line_fingerprint(found):
+    masked = ["" if re.match("[0-9]", word) else word for word in found]
+    return simhash(set(map(_word_hash, masked if 5 * masked.count("") <= len(found) else found)))
+
+
 def deduplicated_lines(texts, max_distance=5):
     """By id: the text that is left."""
     lines = {}
@@ -82,7 +87,7 @@ def deduplicated_lines(texts, max_distance=5):
             folded = unicodedata.normalize("NFKC", line).lower()
             if found := regex.findall(r"(?V1)\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", folded):
                 lines[doc_id, number] = found
-    prints = {place: simhash(set(map(_word_hash, found))) for place, found in lines.items()}
+    prints = {place: _line_fingerprint(found) for place, found in lines.items()}
 
     def similar(one, other):
         return one == other or 5 * edit_distance(one, other) <= max(len(one), len(other))
