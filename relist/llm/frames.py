@@ -8,12 +8,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from relist.llm.batches import shared
-from relist.sources.folders import Written, materialize
+from relist.sources.folders import Folder, Written, materialize
 
 # The most rows of a few numbers each that are sent to every executor: some 20 MB.
 BROADCAST_ROWS = 250_000
@@ -24,6 +24,10 @@ SALTS = 4096
 # The size of the filter in `maybe_among`, in 64-bit words.
 FILTER_WORDS = 2**20
 
+# How much Parquet text is worth a task of its own, and how much Spark gives to one task anyway.
+MIN_TASK_BYTES = 1024**2
+MAX_TASK_BYTES = 128 * 1024**2
+
 
 class Corpus:
     """A caller's rows under private column names, so that none clashes with an operator's own."""
@@ -58,6 +62,19 @@ class Corpus:
         return rows.select(*kept, *results)
 
 
+def read_on_all_cores(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """A Parquet table, dealt out by `key` if its files are too few to keep the cores busy.
+
+    Spark never splits a row group, and work on a text costs far more than moving it. A table that
+    is large or has many files is only scanned.
+    """
+    rows, size = spark.read.parquet(path), Folder(spark, path).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size < tasks * MAX_TASK_BYTES and 2 * len(rows.inputFiles()) <= tasks:
+        return rows.repartition(tasks, key)
+    return rows
+
+
 def without_lines(text: str, numbers: str) -> Column:
     """The column `text` without the lines that the array column `numbers` lists, counted from 0."""
     kept = f"array_except(sequence(0, size(lines) - 1), {numbers})"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from relist.llm import bpe
 from relist.llm.decontamination import find_contamination
+from relist.llm.frames import read_on_all_cores
 from relist.llm.line_dedup import dedup_lines
 from relist.llm.near_dedup import near_duplicate_groups
 from relist.llm.pii import RECOGNIZERS, find_personal_data
@@ -21,6 +22,7 @@ from relist.llm.token_counts import count_tokens
 from relist.llm.tokenizer import Tokenizer
 from relist.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from relist.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from relist.queries.rehearsal import path_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -39,7 +41,11 @@ URL_RULES = (
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(path_of(data_dir, table))
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_on_all_cores(spark, path_of(data_dir, "documents"), "doc_id")
 
 
 def standard_tokenizer(folder: str | None = None) -> Tokenizer:
@@ -57,7 +63,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "documents").select("doc_id", "text")
+    return documents(spark, data_dir).select("doc_id", "text")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
