@@ -72,7 +72,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored in the shared folder and reread."""
-    docs = queries.read(spark, sf_dir, "documents")
+    docs = queries.documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_new(stage(spark, docs, sf_dir), new_folder(spark, name)).rows
     return docs
