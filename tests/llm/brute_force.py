@@ -59,44 +59,28 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def _split_mix(value):
-    value = (value + 0x9E3779B97F4A7C15) % 2**64
-    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
-    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
-    return value ^ value >> 31
-
-
-def _word_hash(word):
-    data, total = word.encode(), 0
-    while data:
-        piece = int.from_bytes(data[:8].rjust(8, b"\0"), "little")
-        data, total = data[8:], total + _split_mix(_split_mix(piece) + len(data))
-    return _split_mix(total % 2**32)
-
-
-def _line_fingerprint(found):
-    masked = ["" if re.match("[0-9]", word) else word for word in found]
-    return simhash(set(map(_word_hash, masked if 5 * masked.count("") <= len(found) else found)))
-
-
-def deduplicated_lines(texts, max_distance=5):
-    """By id: the text that is left."""
+def deduplicated_lines(texts):
+    """By id: the text that is left, going by edit similarity alone."""
     lines = {}
     for doc_id, text in texts.items():
         for number, line in enumerate((text or "").split("\n")):
             folded = unicodedata.normalize("NFKC", line).lower()
             if found := regex.findall(r"(?V1)\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", folded):
                 lines[doc_id, number] = found
-    prints = {place: _line_fingerprint(found) for place, found in lines.items()}
+    bags = {
+        place: {(word, nth) for word, count in Counter(found).items() for nth in range(count)}
+        for place, found in lines.items()
+    }
 
-    def similar(one, other):
-        return one == other or 5 * edit_distance(one, other) <= max(len(one), len(other))
+    def similar(a, b):
+        one, other = lines[a], lines[b]
+        longer = max(len(one), len(other))
+        # Each word of the longer line that the other lacks takes an edit.
+        if 5 * (longer - len(bags[a] & bags[b])) > longer:
+            return False
+        return one == other or 5 * edit_distance(one, other) <= longer
 
-    links = (
-        (a, b)
-        for a, b in combinations(lines, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= max_distance and similar(lines[a], lines[b])
-    )
+    links = (pair for pair in combinations(lines, 2) if similar(*pair))
     gone = {place for place, first in smallest_reachable(lines, links).items() if place != first}
     return {
         doc_id: text
