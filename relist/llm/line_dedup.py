@@ -33,18 +33,25 @@ from relist.llm.arrays import (
     scrambled,
     slices,
 )
-from relist.llm.batches import SLICE_BYTES, shared, with_results
+from relist.llm.batches import shared, with_results
 from relist.llm.components import Forest
 from relist.llm.edit_distance import allowed_edits, are_similar
 from relist.llm.frames import BROADCAST_ROWS, Corpus, maybe_among, without_lines
-from relist.llm.line_keys import WORD_SLOTS, circles, key_counts, packed, rarest_grams
+from relist.llm.line_keys import WORD_SLOTS, circles, key_counts, packed, rarest_grams, unpacked
 from relist.llm.tiles import TILE_WEIGHT, connect_in_tiles
+from relist.session import releasing_shuffles
 from relist.sources.folders import Written, materialize
 
-# How many keys a bin gets on average, and the most that are searched in one piece.
+# How many keys a bin should get on average, and the most that are searched in one piece.
 BIN_KEYS = TILE_WEIGHT // 2
 MAX_BIN_KEYS = 16 * TILE_WEIGHT
 
+# How much text is worked on at once. Its arrays should stay in the processor's cache.
+SLICE_BYTES = 256 * 1024
+
+# Into how many bins one shuffle deals the keys of a task, which holds a row for each of them.
+MAX_WAYS = 8192
+
 # From how many texts, and how much of each, common words are learned. This changes no result.
 SAMPLE_TEXTS = 10_000
 SAMPLE_CHARS = 4_000
@@ -64,6 +71,8 @@ _SEPARATORS = regex.compile(r"[^\p{L}\p{M}\p{N}\xC0-\xFF]+|(?=\p{Han})|(?<=\p{Ha
 _SIGNATURES = """n_keys long, lines array<
     struct<line_no: int, digest: long, digest_rest: long, n_words: int, sketch: binary>>"""
 
+_PACKS = "bin long, entries binary"
+
 # What a sketch and a line weigh in a tile.
 _SKETCH_WEIGHT = "(1 + octet_length(sketch) div 128)"
 _LINE_WEIGHT = "(1 + octet_length(line) div 64)"
@@ -99,10 +108,11 @@ def dedup_lines(
     stored = materialize(signed.select("doc", "lines", "n_keys"), totals)
     signed = stored.rows
 
-    wordings = _distinct_wordings(signed)
-    members = _circle_members(texts, stored.count, stored.metrics["keys"], min_similarity)
-    suspects = _suspects(members, wordings, min_similarity)
-    groups = _similar_groups(suspects, texts, min_similarity)
+    with releasing_shuffles(docs.sparkSession):
+        wordings = _distinct_wordings(signed)
+        members = _circle_members(texts, stored.count, stored.metrics["keys"], min_similarity)
+        suspects = _suspects(members, wordings, min_similarity)
+        groups = _similar_groups(suspects, texts, min_similarity)
     linked = groups.rows.join(suspects.select("node", "first"), "node")
     winners = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
     losers = linked.join(winners, "node", "left_anti")
@@ -229,22 +239,44 @@ def _keys(
     return keys, _digests(hashes, words.bounds)[0][lines]
 
 
+def _fan_out(n_keys: int) -> tuple[int, int]:
+    """How many ways each shuffle splits the keys, and how many shuffles bring them to their bins.
+
+    Bins fill up to half of `MAX_BIN_KEYS` before a further shuffle is spent on them.
+    """
+    n_steps = 1
+    while 2 * n_keys > MAX_BIN_KEYS * MAX_WAYS**n_steps:
+        n_steps += 1
+    return min(math.ceil((n_keys / BIN_KEYS + 1) ** (1 / n_steps)), MAX_WAYS), n_steps
+
+
 def _circle_members(
     texts: DataFrame, n_texts: int, n_keys: int, min_similarity: float
 ) -> DataFrame:
     """The `digest` of each line in a `circle` of lines with a common key."""
     commonness = shared(texts.sparkSession, _commonness(texts, n_texts))
-    n_bins, limit = math.ceil(n_keys / BIN_KEYS) + 1, MAX_BIN_KEYS
+    (ways, n_steps), limit = _fan_out(n_keys), MAX_BIN_KEYS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-                yield packed(*_keys(batch["text"][part], commonness.value, min_similarity), n_bins)
+        found = (
+            _keys(batch["text"][part], commonness.value, min_similarity)
+            for batch in batches
+            for part in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES)
+        )
+        yield from packed(found, ways, 0, n_steps)
+
+    def split(packs: DataFrame, step: int) -> DataFrame:
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from packed(map(unpacked, batches), ways, step, n_steps)
+
+        return packs.groupBy("bin").applyInArrow(repack, _PACKS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from circles(batches, limit)
 
-    packs = texts.select("text").dropna().mapInArrow(pack, "bin long, entries binary")
+    packs = texts.select("text").dropna().mapInArrow(pack, _PACKS)
+    for step in range(1, n_steps):
+        packs = split(packs, step)
     return packs.groupBy("bin").applyInArrow(search, "digest long, circle long")
 
 

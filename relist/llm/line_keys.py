@@ -21,9 +21,18 @@ GRAM_WORDS = 3
 # The size of the hashed table that tells how common a word is.
 WORD_SLOTS = 2**18
 
+# How many keys are shuffled as one row, on average.
+PACK_KEYS = 256
+
 # A key is known by its bin and 32 bits. Two keys that are taken for one only add a comparison.
 _ENTRY = np.dtype([("key", "<i4"), ("digest", "<i8")])
 
+# In a bin that will be split again, a key needs all its bits.
+_WHOLE_ENTRY = np.dtype([("key", "<i8"), ("digest", "<i8")])
+
+# Keys, and for each key the digest of its line.
+Keys = tuple[np.ndarray, np.ndarray]
+
 
 def _gram_words(min_similarity: float) -> int:
     """The longest grams that the allowed edits can't all spoil."""
@@ -65,15 +74,48 @@ def rarest_grams(
     return rows[chosen], scrambled(grams[chosen])
 
 
-def packed(keys: np.ndarray, digests: np.ndarray, n_bins: int) -> pa.RecordBatch:
-    """Keys with their lines' digests as one row for each `bin`, which is cheap to shuffle."""
-    bins = keys % n_bins
-    order = np.argsort(bins)
-    entries = np.empty(len(keys), _ENTRY)
-    entries["key"], entries["digest"] = keys[order] >> 32, digests[order]
-    bounds = run_bounds(bins[order])
-    packs = Texts(entries.tobytes(), bounds * _ENTRY.itemsize).to_arrow().cast(pa.binary())
-    return pa.record_batch({"bin": bins[order[bounds[:-1]]], "entries": packs})
+def packed(found: Iterator[Keys], ways: int, step: int, n_steps: int) -> Iterator[pa.RecordBatch]:
+    """Deal keys into `ways` bins, as rows of about `PACK_KEYS` that are cheap to shuffle.
+
+    Step 0 takes any keys, and each later step splits one `bin` of the step before it.
+    """
+    kind, shift = (_ENTRY, 32) if step == n_steps - 1 else (_WHOLE_ENTRY, 0)
+    n_bins = ways ** (step + 1)
+    for keys, digests in _portions(found, ways * PACK_KEYS):
+        # NumPy divides much faster than it takes remainders.
+        bins = keys - keys // n_bins * n_bins
+        order, bounds = _grouped(bins // ways**step)
+        entries = np.empty(len(keys), kind)
+        entries["key"], entries["digest"] = keys >> shift, digests
+        raw = entries.take(order).view(np.uint8).tobytes()
+        packs = Texts(raw, bounds * kind.itemsize).to_arrow().cast(pa.binary())
+        yield pa.record_batch({"bin": bins[order[bounds[:-1]]], "entries": packs})
+
+
+def unpacked(batch: pa.RecordBatch) -> Keys:
+    """The keys that were `packed` in any step but the last."""
+    entries = np.frombuffer(Texts.of(batch["entries"]).raw, _WHOLE_ENTRY)
+    return entries["key"], entries["digest"]
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts numbers of up to 32 bits, and the bounds of equal ones in that order."""
+    with_places = np.sort(values.astype(np.int64) << 32 | np.arange(len(values)))
+    return with_places & 0xFFFFFFFF, run_bounds(with_places >> 32)
+
+
+def _portions(found: Iterator[Keys], size: int) -> Iterator[np.ndarray]:
+    """Keys and digests as arrays of two rows, `size` at a time and then the rest."""
+    held, count = [], 0
+    for keys, digests in found:
+        held.append(np.stack((keys, digests)))
+        count += len(keys)
+        if count >= size:
+            *full, rest = np.hsplit(np.hstack(held), range(size, count + 1, size))
+            held, count = [rest], count % size
+            yield from full
+    if count:
+        yield np.hstack(held)
 
 
 def circles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -90,11 +132,11 @@ def circles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
             yield from map(_unsearched, chain(held, batches))
             return
     entries = np.concatenate([_entries(batch) for batch in held])
-    order = np.argsort(entries["key"])
-    sizes = np.diff(run_bounds(entries["key"][order]))
-    entries = entries[order[np.repeat(sizes > 1, sizes)]]
-    entries = entries[np.lexsort((entries["digest"], entries["key"]))]
-    entries = entries[run_bounds(entries)[:-1]]
+    order, bounds = _grouped(entries["key"])
+    sizes = np.diff(bounds)
+    entries = entries.take(order[np.repeat(sizes > 1, sizes)])
+    entries = entries.take(np.lexsort((entries["digest"], entries["key"])))
+    entries = entries.take(run_bounds(entries)[:-1])
 
     digests, bounds = entries["digest"].copy(), run_bounds(entries["key"])
     names, sizes = np.add.reduceat(scrambled(digests), bounds[:-1]), np.diff(bounds)

@@ -1,7 +1,9 @@
 """Fuzzy line deduplication equals comparing all pairs of lines."""
 
 import random
+import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,8 @@ import pytest
 
 from relist.llm import edit_distance, frames, line_dedup, line_keys, tiles
 from relist.llm.line_dedup import dedup_lines
+from relist.session import releasing_shuffles
+from relist.sources.folders import materialize
 from tests.llm import brute_force
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, edited, noise, numbered, prose
 from tests.support.compare import values
@@ -56,6 +60,57 @@ def test_lines_left_equal_those_of_all_pairs(spark, monkeypatch, variants, as_if
     assert len(distinct_lines(wanted.values())) < len(distinct_lines(texts)) - 20
 
 
+@pytest.fixture
+def shuffled_packs(spark, monkeypatch):
+    """The tables of packed keys that get grouped while a test runs."""
+    seen, frame = [], type(spark.range(0))
+
+    def group_by(rows, *columns, group=frame.groupBy):
+        if "entries" in rows.columns:
+            seen.append(rows)
+        return group(rows, *columns)
+
+    monkeypatch.setattr(frame, "groupBy", group_by)
+    return seen
+
+
+def test_shuffled_rows_grow_in_proportion_to_the_corpus(spark, monkeypatch, shuffled_packs):
+    monkeypatch.setattr(line_dedup, "SLICE_BYTES", 5_000)
+    monkeypatch.setattr(line_dedup, "BIN_KEYS", 2_000)
+    rng = random.Random(6)
+    for n_texts in (200, 1000):
+        dedup_lines(numbered(spark, [prose(rng, 100) for _ in range(n_texts)]))
+    few, many = (packs.count() for packs in shuffled_packs)
+    assert many <= 6 * few
+
+
+def test_keys_dealt_in_several_shuffles_lose_no_link(spark, monkeypatch, variants, shuffled_packs):
+    monkeypatch.setattr(line_dedup, "BIN_KEYS", 100)
+    monkeypatch.setattr(line_dedup, "MAX_BIN_KEYS", 400)
+    monkeypatch.setattr(line_dedup, "MAX_WAYS", 3)
+    monkeypatch.setattr(line_keys, "PACK_KEYS", 7)
+    texts, wanted = variants
+    assert dict(values(dedup_lines(numbered(spark, texts)), "doc_id", "text")) == wanted
+    assert [packs.select("bin").distinct().count() for packs in shuffled_packs] == [3, 9, 27]
+
+
+def test_shuffle_files_leave_the_disk_once_a_step_is_stored(spark):
+    def shuffle_files():
+        env = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+        folders = env.blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    with releasing_shuffles(spark):
+        stored = materialize(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier
+    assert stored.rows.count() == 1000
+    assert spark.conf.getAll == settings
+
+
 def test_boilerplate_goes_whatever_its_numbers_but_figures_stay(spark):
     kept = [f"chapter {n}\n{n} {2 * n} {3 * n} {5 * n} tons" for n in range(1, 41)]
     texts = [f"{text}\n© {1990 + n} Acme, all rights reserved." for n, text in enumerate(kept)]
