@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from relist.llm.arrays import (
@@ -33,7 +35,7 @@ from relist.llm.arrays import (
     scrambled,
     slices,
 )
-from relist.llm.batches import shared, with_results
+from relist.llm.batches import shared
 from relist.llm.components import Forest
 from relist.llm.edit_distance import allowed_edits, are_similar
 from relist.llm.frames import BROADCAST_ROWS, Corpus, maybe_among, without_lines
@@ -52,9 +54,8 @@ SLICE_BYTES = 256 * 1024
 # Into how many bins one shuffle deals the keys of a task, which holds a row for each of them.
 MAX_WAYS = 8192
 
-# From how many texts, and how much of each, common words are learned. This changes no result.
-SAMPLE_TEXTS = 10_000
-SAMPLE_CHARS = 4_000
+# Into how many parts a task cuts its word counts. Each part is added up by itself.
+COUNT_PARTS = 64
 
 # The fewest bits for each word in a line's sketch. More bits spare more edit checks.
 SKETCH_BITS = 3
@@ -71,6 +72,7 @@ _SEPARATORS = regex.compile(r"[^\p{L}\p{M}\p{N}\xC0-\xFF]+|(?=\p{Han})|(?<=\p{Ha
 _SIGNATURES = """n_keys long, lines array<
     struct<line_no: int, digest: long, digest_rest: long, n_words: int, sketch: binary>>"""
 
+_WORD_COUNTS = "word_counts array<binary>"
 _PACKS = "bin long, entries binary"
 
 # What a sketch and a line weigh in a tile.
@@ -102,15 +104,12 @@ def dedup_lines(
     corpus = Corpus(docs)
     rows = corpus.rows.withColumn("doc", corpus.identity(id_col, text_col))
     texts = rows.select("doc", corpus.text(text_col).alias("text"))
-    sign = partial(_signatures, min_similarity=min_similarity)
-    signed = with_results(texts, sign, _SIGNATURES, F.col("text"))
-    totals = {"keys": "coalesce(sum(n_keys), 0)"}
-    stored = materialize(signed.select("doc", "lines", "n_keys"), totals)
-    signed = stored.rows
+    stored = _signed(texts, min_similarity)
+    signed = stored.rows.where("n_keys IS NOT NULL")
 
     with releasing_shuffles(docs.sparkSession):
         wordings = _distinct_wordings(signed)
-        members = _circle_members(texts, stored.count, stored.metrics["keys"], min_similarity)
+        members = _circle_members(texts, stored, min_similarity)
         suspects = _suspects(members, wordings, min_similarity)
         groups = _similar_groups(suspects, texts, min_similarity)
     linked = groups.rows.join(suspects.select("node", "first"), "node")
@@ -180,8 +179,11 @@ def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return Texts(np.packbits(bits).tobytes(), bit_bounds // 8).to_arrow()
 
 
-def _signatures(column: pa.Array, min_similarity: float) -> dict[str, pa.Array | np.ndarray]:
-    """The number, hash, length and sketch of each line with a word, and a text's count of keys."""
+def _signatures(column: pa.Array, min_similarity: float) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The texts' signatures, and the hash of every word in them.
+
+    A signature is the number, hash, length and sketch of each line with a word, and a key count.
+    """
     split = pc.split_pattern(column.fill_null(""), "\n")
     words = _normalised(split.flatten())
     hashes = words.hashes()
@@ -197,10 +199,40 @@ def _signatures(column: pa.Array, min_similarity: float) -> dict[str, pa.Array |
         "sketch": _sketches(hashes, words.bounds).take(worded),
     }
     structs = pa.record_batch(signatures).to_struct_array()
-    return {
-        "lines": lists(structs, np.searchsorted(worded, line_bounds)),
-        "n_keys": np.diff(bounds_of(key_counts(lengths, min_similarity))[line_bounds]),
-    }
+    lines = lists(structs, np.searchsorted(worded, line_bounds))
+    n_keys = np.diff(bounds_of(key_counts(lengths, min_similarity))[line_bounds])
+    return {"lines": lines, "n_keys": pa.array(n_keys)}, hashes
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), SLICE_BYTES):
+            yield batch[part]
+
+
+def _signed(texts: DataFrame, min_similarity: float) -> Written:
+    """Each `doc` with its signature, and from each task a row of nothing but its `word_counts`.
+
+    Counting here spares a further pass over the texts.
+    """
+    results = StructType.fromDDL(f"{_SIGNATURES}, {_WORD_COUNTS}")
+    schema = StructType([texts.schema["doc"], *results]).toNullable()
+    fields = to_arrow_schema(schema)
+
+    def padded(size: int, **columns: pa.Array) -> pa.RecordBatch:
+        arrays = [columns.get(field.name, pa.nulls(size, field.type)) for field in fields]
+        return pa.record_batch(arrays, schema=fields)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(WORD_SLOTS, np.int64)
+        for batch in _in_slices(batches):
+            signatures, hashes = _signatures(batch["text"], min_similarity)
+            np.add.at(counts, hashes & WORD_SLOTS - 1, 1)
+            yield padded(len(batch), doc=batch["doc"], **signatures)
+        parts = [part.tobytes() for part in np.split(counts, COUNT_PARTS)]
+        yield padded(1, word_counts=pa.array([parts]))
+
+    return materialize(texts.mapInArrow(sign, schema), {"keys": "coalesce(sum(n_keys), 0)"})
 
 
 def _distinct_wordings(signed: DataFrame) -> Written:
@@ -214,19 +246,23 @@ def _distinct_wordings(signed: DataFrame) -> Written:
     )
 
 
-def _commonness(texts: DataFrame, n_texts: int) -> np.ndarray:
-    """For each of the `WORD_SLOTS`, the logarithm of how often its words occur in a sample."""
+def _commonness(signed: Written) -> np.ndarray:
+    """For each of the `WORD_SLOTS`, the logarithm of how often its words occur in the corpus."""
 
-    def slots(column: pa.Array) -> dict[str, pa.Array]:
-        words = _normalised(column.fill_null(""))
-        return {"slots": lists(words.hashes() & WORD_SLOTS - 1, words.bounds)}
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            counts = np.frombuffer(Texts.of(batch["counts"]).raw, np.int64)
+            total += counts.reshape(len(batch), -1).sum(axis=0)
+        scores = (2 * np.log2(1 + total)).astype(np.uint8)
+        yield pa.record_batch({"part": batch["part"][:1], "scores": [scores.tobytes()]})
 
-    sample = texts.select("text").sample(SAMPLE_TEXTS / max(n_texts, SAMPLE_TEXTS), seed=0)
-    found = with_results(sample, slots, "slots array<int>", F.substring("text", 1, SAMPLE_CHARS))
-    counts = found.selectExpr("explode(slots) AS slot").groupBy("slot").count().toArrow()
-    commonness = np.zeros(WORD_SLOTS, np.uint8)
-    commonness[counts["slot"].to_numpy()] = 2 * np.log2(1 + counts["count"].to_numpy())
-    return commonness
+    by_task = signed.rows.selectExpr("posexplode(word_counts) AS (part, counts)")
+    parts = by_task.groupBy("part").applyInArrow(add_up, "part int, scores binary")
+    commonness = np.zeros((COUNT_PARTS, WORD_SLOTS // COUNT_PARTS), np.uint8)
+    for part, scores in parts.collect():
+        commonness[part] = np.frombuffer(scores, np.uint8)
+    return commonness.ravel()
 
 
 def _keys(
@@ -250,19 +286,13 @@ def _fan_out(n_keys: int) -> tuple[int, int]:
     return min(math.ceil((n_keys / BIN_KEYS + 1) ** (1 / n_steps)), MAX_WAYS), n_steps
 
 
-def _circle_members(
-    texts: DataFrame, n_texts: int, n_keys: int, min_similarity: float
-) -> DataFrame:
+def _circle_members(texts: DataFrame, signed: Written, min_similarity: float) -> DataFrame:
     """The `digest` of each line in a `circle` of lines with a common key."""
-    commonness = shared(texts.sparkSession, _commonness(texts, n_texts))
-    (ways, n_steps), limit = _fan_out(n_keys), MAX_BIN_KEYS
+    commonness = shared(texts.sparkSession, _commonness(signed))
+    (ways, n_steps), limit = _fan_out(signed.metrics["keys"]), MAX_BIN_KEYS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            _keys(batch["text"][part], commonness.value, min_similarity)
-            for batch in batches
-            for part in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES)
-        )
+        found = (_keys(b["text"], commonness.value, min_similarity) for b in _in_slices(batches))
         yield from packed(found, ways, 0, n_steps)
 
     def split(packs: DataFrame, step: int) -> DataFrame:

@@ -122,9 +122,23 @@ def keys_of(line, min_similarity, commonness):
     return frozenset(line_dedup._keys(pa.array([line]), commonness, min_similarity)[0].tolist())
 
 
+def commonness_in(spark, texts):
+    docs = numbered(spark, texts).toDF("doc", "text")
+    return line_dedup._commonness(line_dedup._signed(docs, 0.8))
+
+
+def test_every_word_of_every_text_is_counted(spark):
+    texts = [None, "", *["often\nOften"] * 30_000, "early " * 1000 + "late " * 100, "once"]
+    counts = {"often": 60_000, "early": 1000, "late": 100, "once": 1}
+    slots = line_dedup._normalised(pa.array(list(counts))).hashes() % line_keys.WORD_SLOTS
+    wanted = np.zeros(line_keys.WORD_SLOTS, np.uint8)
+    wanted[slots] = 2 * np.log2(1 + np.array(list(counts.values())))
+    assert np.array_equal(commonness_in(spark, texts), wanted)
+
+
 def test_rows_of_figures_do_not_share_a_key(spark):
     table = [f"{n} {2 * n} {3 * n} {5 * n} tons" for n in range(1, 501)]
-    commonness = line_dedup._commonness(numbered(spark, table), len(table))
+    commonness = commonness_in(spark, table)
     keys = [key for row in table for key in keys_of(row, 0.8, commonness)]
     assert len(set(keys)) == len(keys) >= 500
 
