@@ -22,7 +22,7 @@ from relist.model import (
     STATE,
     Country,
 )
-from relist.operators.history import SEGMENT_KEY, History, data_of, in_segments
+from relist.operators.history import SEGMENT_KEY, History, data_of, in_segments, part_name
 from relist.operators.keys import listed, not_among, stacked
 from relist.operators.reshape import lookup_rows, source_references
 
@@ -43,6 +43,26 @@ SHAPE_CHECKS = (
     (STATE, "state_type_equals_data_type", "lower(state_type) = lower(members.type)"),
 )
 
+# The SQL aggregates behind `shape_checks`, over catalog rows `with_state_members`.
+SHAPE_TALLIES = {
+    f"{part_name(segment)}_{name}": f"count_if(segment = '{segment}' AND ({condition}))"
+    for segment, name, condition in SHAPE_CHECKS
+}
+
+_SEGMENT_COUNTS = {
+    "source_rows": "sum(if(segment = '{}', source_rows, NULL))",
+    "target_rows": "count(if(segment = '{}', held, NULL))",
+    "expected_pairs": "count(if(segment = '{}', source_rows, NULL))",
+    "present_pairs": "count(if(segment = '{}' AND held, source_rows, NULL))",
+}
+
+# The SQL aggregates behind `segment_counts`, over `pair_keys`.
+PAIR_TALLIES = {
+    f"{part_name(segment)}_{name}": aggregate.format(segment)
+    for segment in CATALOG_SEGMENTS
+    for name, aggregate in _SEGMENT_COUNTS.items()
+}
+
 
 def country_rows(catalog: DataFrame, country: Country) -> DataFrame:
     """A country's catalog rows with the listing_id that each stands for."""
@@ -59,20 +79,23 @@ def pair_keys(history: History, target: DataFrame) -> DataFrame:
     return history.keys(CATALOG_SEGMENTS).join(history.restrict(held), SEGMENT_KEY, "full")
 
 
-def segment_counts(pairs: DataFrame) -> DataFrame:
-    """From `pair_keys`, per catalog segment and in 'TOTAL': rows on each side, and their pairs."""
-    # Rows that count on neither side, so that a segment without any rows shows its zeros.
-    placeholders = listed(pairs.sparkSession, "segment", CATALOG_SEGMENTS)
-    counts = (
-        "coalesce(sum(source_rows), 0) AS source_rows",
-        "count(held) AS target_rows",
-        "count(source_rows) AS expected_pairs",
-        "count_if(held AND source_rows IS NOT NULL) AS present_pairs",
-        "count_if(held IS NULL AND source_rows IS NOT NULL) AS missing_pairs",
-        "count_if(held AND source_rows IS NULL) AS extra_pairs",
+def segment_counts(tallies: DataFrame) -> DataFrame:
+    """From `PAIR_TALLIES`, per segment and in 'TOTAL': rows on each side, and their pairs."""
+
+    def count(name: str) -> str:
+        shares = (
+            f"if(segment IN ('{each}', 'TOTAL'), coalesce({part_name(each)}_{name}, 0), 0)"
+            for each in CATALOG_SEGMENTS
+        )
+        return f"{' + '.join(shares)} AS {name}"
+
+    segments = listed(tallies.sparkSession, "segment", [*CATALOG_SEGMENTS, "TOTAL"])
+    counts = tallies.lateralJoin(segments).selectExpr("segment", *map(count, _SEGMENT_COUNTS))
+    return counts.selectExpr(
+        "*",
+        "expected_pairs - present_pairs AS missing_pairs",
+        "target_rows - present_pairs AS extra_pairs",
     )
-    totalled = stacked([pairs, placeholders]).rollup("segment").agg(*map(F.expr, counts))
-    return totalled.withColumn("segment", F.expr("coalesce(segment, 'TOTAL')"))
 
 
 def missing_keys(history: History, target: DataFrame, country: Country) -> DataFrame:
@@ -82,14 +105,18 @@ def missing_keys(history: History, target: DataFrame, country: Country) -> DataF
     return missing.select(country.prefixed("listing_id").alias("catalog_id"), "segment")
 
 
-def first_keys(keys: DataFrame, size: int) -> DataFrame:
-    """The `size` smallest catalog keys with their `position`, and the number of all of them."""
+def first_keys(keys: DataFrame, size: int, total: int | None = None) -> DataFrame:
+    """The `size` smallest catalog keys with their `position`, and the number of all of them.
+
+    Unless that number is given as `total`, the keys are read a second time to count them.
+    """
+    counted = keys.selectExpr("count(*)").scalar() if total is None else F.lit(total).cast("bigint")
     smallest = keys.orderBy("catalog_id", "segment").limit(size)
     in_order = smallest.selectExpr("sort_array(collect_list(struct(catalog_id, segment))) AS keys")
     return (
         in_order.selectExpr("posexplode(keys) AS (place, key)")
         .selectExpr("key.*", "place + 1 AS position")
-        .withColumn("missing_total", keys.selectExpr("count(*)").scalar())
+        .withColumn("missing_total", counted)
     )
 
 
@@ -147,15 +174,19 @@ def state_mismatches(paired: DataFrame) -> DataFrame:
     return paired.where("NOT matches").drop("matches")
 
 
-def shape_checks(target: DataFrame) -> DataFrame:
-    """segment, check_name and row_count for each of the `SHAPE_CHECKS`, from one pass."""
+def with_state_members(target: DataFrame) -> DataFrame:
+    """Add `members`: what the `SHAPE_CHECKS` need of a STATE payload."""
+    return target.withColumn("members", read_payload(data_of(STATE), {"type": TEXT}))
+
+
+def shape_checks(tallies: DataFrame) -> DataFrame:
+    """From `SHAPE_TALLIES`: segment, check_name and row_count for each of the `SHAPE_CHECKS`."""
     results = ", ".join(
         f"""struct('{segment}' AS segment, '{name}' AS check_name,
-                   count_if(segment = '{segment}' AND ({condition})) AS row_count)"""
-        for segment, name, condition in SHAPE_CHECKS
+                   {part_name(segment)}_{name} AS row_count)"""
+        for segment, name, _ in SHAPE_CHECKS
     )
-    read = target.withColumn("members", read_payload(data_of(STATE), {"type": TEXT}))
-    return read.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+    return tallies.selectExpr(f"inline(array({results}))")
 
 
 def newer_rows(history: History, target: DataFrame) -> DataFrame:

@@ -128,17 +128,25 @@ def _source_fields(history: History, states: StateMap) -> DataFrame:
     )
 
 
-def mismatches_by_field(pairing: DataFrame, fields: Fields) -> DataFrame:
-    """Per field and for 'any': how many compared listings differ, without and with nulls."""
+def field_tallies(fields: Fields) -> dict[str, str]:
+    """The SQL aggregates behind `mismatches_by_field`, over a pairing on these fields."""
     groups = {**{name: {name: pair} for name, pair in fields.items()}, "any": fields}
+    compared = "verdict IN ('ok', 'mismatch')"
+    conditions = {"compared": "true"}
+    for name, group in groups.items():
+        conditions[f"{name}_differing"] = _any_differs(group)
+        conditions[f"{name}_with_nulls"] = _any_differs(group, nulls_count=True)
+    return {name: f"count_if({compared} AND ({sql}))" for name, sql in conditions.items()}
+
+
+def mismatches_by_field(tallies: DataFrame, fields: Fields) -> DataFrame:
+    """From `field_tallies`, per field and for 'any': how many differ, without and with nulls."""
     results = ", ".join(
-        f"""struct('{name}' AS field, count(*) AS compared,
-                   count_if({_any_differs(group)}) AS differing,
-                   count_if({_any_differs(group, nulls_count=True)}) AS differing_with_nulls)"""
-        for name, group in groups.items()
+        f"""struct('{name}' AS field, compared, {name}_differing AS differing,
+                   {name}_with_nulls AS differing_with_nulls)"""
+        for name in (*fields, "any")
     )
-    compared = pairing.where("verdict IN ('ok', 'mismatch')")
-    return compared.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+    return tallies.selectExpr(f"inline(array({results}))")
 
 
 def _with_every_section(rows: DataFrame) -> DataFrame:
@@ -146,13 +154,21 @@ def _with_every_section(rows: DataFrame) -> DataFrame:
     return stacked([rows, listed(rows.sparkSession, "section", SECTIONS)])
 
 
-_PRESENCE_COUNTS = (
-    "count_if(verdict <> 'extra') AS source_records",
-    "count_if(verdict <> 'missing') AS destination_records",
-    "count_if(verdict IN ('ok', 'mismatch')) AS migrated",
-    "count_if(verdict = 'missing') AS missing_count",
-    "sum(document_images) AS images",
-)
+_PRESENCE_COUNTS = {
+    "source_records": "count_if(verdict <> 'extra')",
+    "destination_records": "count_if(verdict <> 'missing')",
+    "migrated": "count_if(verdict IN ('ok', 'mismatch'))",
+    "missing_count": "count_if(verdict = 'missing')",
+    "images": "sum(document_images)",
+}
+_SUMMARY_COUNTS = _PRESENCE_COUNTS | {
+    "field_mismatches": "count_if(verdict = 'mismatch')",
+    "stale_records": "count_if(is_stale)",
+}
+
+# The SQL aggregates behind `summary` and `mismatches_by_field`, over each of the two pairings.
+MEDIA_TALLIES = _SUMMARY_COUNTS | field_tallies(MEDIA_FIELDS)
+CATALOG_TALLIES = _SUMMARY_COUNTS | field_tallies(CATALOG_FIELDS) | {"images": "0"}
 
 
 def _with_presence_rates(counts: DataFrame) -> DataFrame:
@@ -168,19 +184,15 @@ def _with_presence_rates(counts: DataFrame) -> DataFrame:
 
 
 def summary(media: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Counts and rates of both pairings, by `section` and in 'total'.
+    """From the tallies of both pairings: counts and rates, by `section` and in 'total'.
 
     A section's accuracy is that of its migrated listings; the total's is that of all listings.
     """
     sections = [
-        media.selectExpr("'media' AS section", "verdict", "is_stale", "document_images"),
-        catalog.selectExpr("'catalog' AS section", "verdict", "is_stale"),
+        media.selectExpr("'media' AS section", *_SUMMARY_COUNTS),
+        catalog.selectExpr("'catalog' AS section", *_SUMMARY_COUNTS),
     ]
-    aggregates = (
-        *_PRESENCE_COUNTS,
-        "count_if(verdict = 'mismatch') AS field_mismatches",
-        "count_if(is_stale) AS stale_records",
-    )
+    aggregates = (f"sum({name}) AS {name}" for name in _SUMMARY_COUNTS)
     counts = _with_every_section(stacked(sections)).rollup("section").agg(*map(F.expr, aggregates))
     named = counts.withColumn("section", F.expr("coalesce(section, 'total')"))
     accuracy = percentage(
@@ -219,6 +231,7 @@ def presence(
         .where(f"place <= {sample_size:d}")
         .selectExpr("section", "listing_id AS sampled")
     )
-    aggregates = (*_PRESENCE_COUNTS, "sort_array(collect_list(sampled)) AS missing_sample")
+    counts = (f"{aggregate} AS {name}" for name, aggregate in _PRESENCE_COUNTS.items())
+    aggregates = (*counts, "sort_array(collect_list(sampled)) AS missing_sample")
     rows = _with_every_section(stacked([paired, samples]))
     return _with_presence_rates(rows.groupBy("section").agg(*map(F.expr, aggregates)))

@@ -12,7 +12,7 @@ from relist.operators.keys import stacked
 from relist.operators.scopes import EVERYTHING, Scope
 from relist.plans.run import Outcome, Result, Run, job
 from relist.session import concurrently
-from relist.sources.folders import Written, materialize
+from relist.sources.folders import Written, materialize, sift
 from relist.sources.reports import write_reports
 
 # How many examples the catalog report gives for triage. Its counts are always complete.
@@ -41,38 +41,52 @@ def validate_catalog(run: Run, scope: Scope = EVERYTHING) -> Result:
     folder = run.new_report("catalog")
     history = run.select(scope).of(run.history)
     target = catalog_checks.country_rows(run.catalog.read(), run.country)
-    shapes = {"per-segment-shape": catalog_checks.shape_checks(history.restrict(target))}
-    keys, states, _ = concurrently(
+    (by_segment, totals), states = concurrently(
         run.spark,
         lambda: _report_keys(run, scope, history, target, folder),
-        lambda: _report_states(run, history, target, folder),
-        lambda: write_reports(run.spark, folder, shapes),
+        lambda: _report_states(run, history, _report_shapes(run, history, target, folder), folder),
     )
-    counts = keys.metrics | states.metrics
-    return Result(Outcome.VALIDATED, counts, details=keys.rows, report=folder)
+    return Result(Outcome.VALIDATED, totals | states.metrics, details=by_segment, report=folder)
 
 
 def _report_keys(
     run: Run, scope: Scope, history: History, target: DataFrame, folder: str
-) -> Written:
-    totals = {name: f"sum(if(segment = 'TOTAL', {name}, 0))" for name in _ROW_COUNTS + _PAIR_COUNTS}
-    pairs = materialize(catalog_checks.pair_keys(history, target)).rows
-    counts = materialize(catalog_checks.segment_counts(pairs), totals)
+) -> tuple[DataFrame, dict[str, int]]:
+    """Report on the keys; return their counts per segment and in all."""
+    catalog_id = run.country.prefixed("listing_id").alias("catalog_id")
+    pairs = sift(
+        catalog_checks.pair_keys(history, target),
+        catalog_checks.PAIR_TALLIES,
+        keep=lambda rows: rows.where("held IS NULL").select(catalog_id, "segment"),
+    )
+    counts = catalog_checks.segment_counts(pairs.tallies)
+    total = counts.where("segment = 'TOTAL'").drop("segment")
     sections = {
-        "summary": _stamped(run, scope, counts.rows.where("segment = 'TOTAL'").drop("segment")),
-        "counts-by-segment": counts.rows.select("segment", *_ROW_COUNTS),
-        "id-mapping": counts.rows.select("segment", *_PAIR_COUNTS),
+        "summary": _stamped(run, scope, total),
+        "counts-by-segment": counts.select("segment", *_ROW_COUNTS),
+        "id-mapping": counts.select("segment", *_PAIR_COUNTS),
     }
-    if counts.metrics["missing_pairs"]:
-        catalog_id = run.country.prefixed("listing_id").alias("catalog_id")
-        missing = pairs.where("held IS NULL").select(catalog_id, "segment")
-        sections["missing-pairs-sample"] = catalog_checks.first_keys(missing, MISSING_SAMPLE)
+    totals = total.first().asDict()
+    if missing := totals["missing_pairs"]:
+        sample = catalog_checks.first_keys(pairs.kept, MISSING_SAMPLE, missing)
+        sections["missing-pairs-sample"] = sample
     write_reports(run.spark, folder, sections)
-    return counts
+    return counts, totals
+
+
+def _report_shapes(run: Run, history: History, target: DataFrame, folder: str) -> DataFrame:
+    """Report on the shapes; return the `target_states`, which come from the same scan."""
+    checked = sift(
+        catalog_checks.with_state_members(history.restrict(target)),
+        catalog_checks.SHAPE_TALLIES,
+        keep=lambda restricted: catalog_checks.target_states(history.only(None), restricted),
+    )
+    shapes = catalog_checks.shape_checks(checked.tallies)
+    write_reports(run.spark, folder, {"per-segment-shape": shapes})
+    return checked.kept
 
 
-def _report_states(run: Run, history: History, target: DataFrame, folder: str) -> Written:
-    held = catalog_checks.target_states(history, target)
+def _report_states(run: Run, history: History, held: DataFrame, folder: str) -> Written:
     paired = materialize(
         catalog_checks.pair_states(catalog_checks.source_states(history, run.states), held),
         {"state_mismatches": "count_if(NOT matches)"},
@@ -85,6 +99,10 @@ def _report_states(run: Run, history: History, target: DataFrame, folder: str) -
     return paired
 
 
+def _faulty(pairing: DataFrame) -> DataFrame:
+    return pairing.where("verdict IN ('missing', 'mismatch')")
+
+
 @job
 def validate_search(run: Run, scope: Scope = EVERYTHING) -> Result:
     """Report on the media and catalog documents, listing every mismatch and missing listing.
@@ -94,24 +112,27 @@ def validate_search(run: Run, scope: Scope = EVERYTHING) -> Result:
     folder = run.new_report("search")
     history = run.select(scope).of(run.history)
     search = run.search.read()
+    paired_media = search_checks.pair_media(history, search, run.country)
+    paired_catalog = search_checks.pair_catalog(history, search, run.country, run.states)
     media, catalog = concurrently(
         run.spark,
-        lambda: materialize(search_checks.pair_media(history, search, run.country)),
-        lambda: materialize(search_checks.pair_catalog(history, search, run.country, run.states)),
+        lambda: sift(paired_media, search_checks.MEDIA_TALLIES, keep=_faulty),
+        lambda: sift(paired_catalog, search_checks.CATALOG_TALLIES, keep=_faulty),
     )
     pairings = {
-        "media": (media.rows, search_checks.MEDIA_FIELDS),
-        "catalog": (catalog.rows, search_checks.CATALOG_FIELDS),
+        "media": (media, search_checks.MEDIA_FIELDS),
+        "catalog": (catalog, search_checks.CATALOG_FIELDS),
     }
     listings, by_field = [], []
     for section, (pairing, fields) in pairings.items():
         label = f"'{section}' AS section"
-        listings.append(pairing.selectExpr(label, "*"))
-        by_field.append(search_checks.mismatches_by_field(pairing, fields).selectExpr(label, "*"))
+        listings.append(pairing.kept.selectExpr(label, "*"))
+        differing = search_checks.mismatches_by_field(pairing.tallies, fields)
+        by_field.append(differing.selectExpr(label, "*"))
 
     totals = ("source_records", "migrated", "field_mismatches", "stale_records")
     summary = materialize(
-        search_checks.summary(media.rows, catalog.rows),
+        search_checks.summary(media.tallies, catalog.tallies),
         {name: f"sum(if(section = 'total', {name}, 0))" for name in totals},
     )
     sections = {

@@ -39,8 +39,12 @@ def _launch(run: Run, job: str, arguments: Sequence[str]) -> Result:
 
 
 def _row_counts(**tables: KeyedTable) -> DataFrame:
-    rows = stacked(table.read().selectExpr(f"'{name}' AS tally") for name, table in tables.items())
-    return rows.selectExpr(*(f"count_if(tally = '{name}') AS {name}" for name in tables))
+    # Each table has an aggregate of its own, which Spark reuses for all runs that left it alone.
+    counts = stacked(
+        table.read().selectExpr(f"'{name}' AS tally", "count(*) AS held")
+        for name, table in tables.items()
+    )
+    return counts.selectExpr(*(f"sum(if(tally = '{name}', held, 0)) AS {name}" for name in tables))
 
 
 def catalog_job_entry(spark: SparkSession, data_dir: str) -> DataFrame:

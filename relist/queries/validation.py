@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relist.operators import catalog_checks, estimates, search_checks
+from relist.operators.keys import tallied
 from relist.operators.orphans import orphan_rows
 from relist.operators.scopes import EVERYTHING, Scope
 from relist.plans import deliveries, validation
@@ -56,7 +57,8 @@ def state_mapping_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many catalog rows of each segment hold the content that their segment requires."""
-    return catalog_checks.shape_checks(_catalog_rows(spark, data_dir))
+    target = catalog_checks.with_state_members(_catalog_rows(spark, data_dir))
+    return catalog_checks.shape_checks(tallied(target, catalog_checks.SHAPE_TALLIES))
 
 
 def newer_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,8 @@ def compare_catalog_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search mismatches per field, and how many more there are if a one-sided null counts."""
     pairing = _catalog_pairing(spark, data_dir)
-    return search_checks.mismatches_by_field(pairing, search_checks.CATALOG_FIELDS)
+    tallies = tallied(pairing, search_checks.field_tallies(search_checks.CATALOG_FIELDS))
+    return search_checks.mismatches_by_field(tallies, search_checks.CATALOG_FIELDS)
 
 
 def approx_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

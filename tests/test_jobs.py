@@ -311,3 +311,40 @@ def test_the_search_report_lists_every_finding(run):
     assert {("catalog", "price", 1), ("catalog", "state", 0), ("media", "images", 1)} < {*by_field}
     assert ("media", 0, 1) in listed("summary", "section", "images", "oversized")
     assert written(run) == []
+
+
+def test_validation_counts_null_keys_and_repeated_rows_as_they_pair(spark, tables):
+    live = segment("A", "STATE", data={"type": "live"})
+    held = catalog_row("AE#A", "STATE", state_type="LIVE")
+    data_dir = tables(
+        listing_segments=[live, live, segment(None, "METADATA"), segment("A", "METADATA")],
+        catalog_segments=[held, held, catalog_row("AE#B", "STATE"), catalog_row(None, "STATE")],
+        search_documents=[document("A"), document("A"), document(None)],
+    )
+    run = rehearsal.new_run(spark, data_dir)
+    catalog = validation.validate_catalog(run)
+    assert catalog.counts == {
+        **{"source_rows": 6, "target_rows": 3, "expected_pairs": 4, "present_pairs": 2},
+        **{"missing_pairs": 2, "extra_pairs": 1, "state_mismatches": 0},
+    }
+    sample = report_rows(catalog.report, "missing-pairs-sample")
+    assert [(row["catalog_id"], row["missing_total"]) for row in sample] == [(None, 2), ("AE#A", 2)]
+    states = report_rows(catalog.report, "state-mapping-counts")
+    assert sorted(tuple(row.values()) for row in states) == [("(none)", 0, 1), ("live", 2, 2)]
+    search = validation.validate_search(run).details
+    assert values(search, "section", "source_records", "destination_records", "migrated") == [
+        ("catalog", 3, 3, 2),
+        ("media", 0, 0, 0),
+        ("total", 3, 3, 2),
+    ]
+
+
+@pytest.mark.parametrize("seeds", [{}, {"catalog_seed": None, "search_seed": None}])
+def test_validating_empty_tables_reports_zeros(spark, tables, seeds):
+    run = rehearsal.new_run(spark, tables())
+    run = replace(run, locations=replace(run.locations, **seeds))
+    catalog, search = validation.validate_catalog(run), validation.validate_search(run)
+    assert {*catalog.counts.values(), *search.counts.values()} == {0}
+    shapes = report_rows(catalog.report, "per-segment-shape")
+    assert [row["row_count"] for row in shapes] == [0] * 16
+    assert [row["compared"] for row in report_rows(search.report, "mismatches-by-field")] == [0] * 8

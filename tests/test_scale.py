@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,9 +16,11 @@ from relist.operators.scopes import Scope
 from relist.plans.publishing import publish_listings, publish_media
 from relist.plans.run import Locations, Run
 from relist.plans.transfer import migrate
-from relist.plans.validation import validate_catalog
-from relist.queries import listings, payloads, publishing, rehearsal, validation
+from relist.plans.validation import validate_catalog, validate_search
+from relist.queries import commands, listings, payloads, publishing, rehearsal, validation
+from relist.sources import folders
 from relist.tables import EXPORT_LINES
+from tests.support.compare import rows_on_disk
 
 
 def plan_of(frame):
@@ -106,6 +109,40 @@ def test_a_job_does_not_scan_its_source_again(cluster, sample_dir, writes, job,
     assert sum(plan.count("listing_segments.parquet") for plan in writes) == scans
 
 
+def test_validation_scans_the_catalog_for_keys_and_for_contents(cluster, sample_dir, writes):
+    validate_catalog(rehearsal.new_run(cluster, sample_dir))
+    assert sum(plan.count("catalog_segments.parquet") for plan in writes) == 2
+    assert not any("Subquery" in plan for plan in writes)
+
+
+@pytest.fixture
+def scratch(monkeypatch, tmp_path):
+    """The folder of all intermediate tables."""
+    monkeypatch.setattr(folders, "new_folder", lambda *_: f"{tmp_path}/{uuid4().hex}")
+    return tmp_path
+
+
+def test_validation_stores_no_key_that_is_in_order(cluster, sample_dir, scratch):
+    result = validate_catalog(rehearsal.new_run(cluster, sample_dir))
+    states = result.details.where(f"segment = '{STATE}'").first()
+    compared = states.expected_pairs + states.target_rows
+    assert rows_on_disk(scratch) == result.counts["missing_pairs"] + compared
+
+
+def test_validation_stores_no_document_that_is_in_order(cluster, sample_dir, scratch):
+    summary = validate_search(rehearsal.new_run(cluster, sample_dir)).details
+    total = summary.where("section = 'total'").first()
+    assert rows_on_disk(scratch) == total.missing_count + total.field_mismatches + summary.count()
+
+
+def test_a_table_that_several_runs_left_alone_is_counted_once(cluster, sample_dir):
+    counts = commands.search_job_entry(cluster, sample_dir)
+    counts.collect()
+    final = plan_of(counts).partition("== Initial Plan ==")[0]
+    for table in ("catalog_segments", "catalog_references", "search_documents"):
+        assert final.count(f"{table}.parquet") == 1
+
+
 def test_media_documents_are_written_once(cluster, sample_dir, tmp_path, writes):
     source = rehearsal.path_of(sample_dir, "listing_segments")
     run = Run(cluster, Country("AE"), Locations(source, search_table=str(tmp_path)))
