latest_per_segment: shuffle each current row once

Symptom: latest_per_segment shuffled more than three times the size of its input.
Evidence: On 0.04 GB it wrote and read 142 MB of shuffle. To count distinct versions, the payloads went through two exchanges, by block of versions (75 MB) and then by key (68 MB).
Fix: Current rows are reduced by key in one aggregate, which also ticks off versions 0 to 63. All other versions are counted from a scan of the three key columns, still spread by block, so a hot listing never meets in one task. Nothing is joined or broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 252 -> 222 s, shuffle 1.43 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 827 -> 622 s, shuffle 8.54 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.00 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 248 -> 231 s, shuffle 1.43 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relist.functions.times import row_time
 from relist.model import METADATA, segment_name
-from relist.operators.keys import among, last_of
+from relist.operators.keys import among, last_of, stacked
 
 SEGMENT_KEY = ["listing_id", "segment"]
 
@@ -118,20 +118,28 @@ class History:
     def current_with_versions(self, columns: Sequence[str]) -> DataFrame:
         """Like `current`, with the number of distinct `versions` that each row was chosen from.
 
-        Versions are ticked off in masks of 64. A distinct count would shuffle every one of them.
+        Versions are ticked off in masks of 64, so no task holds a set of them. The mask of versions
+        0 to 63 travels with the current row. All others are counted from a scan of the key columns
+        alone, so that `columns` cross only one shuffle.
         """
-        blocks = self._reduced(
-            None,
-            [*SEGMENT_KEY, F.expr("shiftright(version, 6)")],
-            last_of(sorted({*columns, *self.order}), self.order),
-            F.expr("bit_count(bit_or(shiftleft(1L, int(version & 63)))) AS versions"),
-        )
-        return (
-            blocks.selectExpr(*SEGMENT_KEY, "last.*", "versions")
+        is_early, tick = "version BETWEEN 0 AND 63", "shiftleft(1L, int(version & 63))"
+        counted = (
+            self.rows.where(f"NOT ({is_early})")
+            .groupBy(*SEGMENT_KEY, F.expr("shiftright(version, 6)"))
+            .agg(F.expr(f"bit_count(bit_or({tick})) AS others"))
             .groupBy(*SEGMENT_KEY)
-            .agg(last_of(columns, self.order), F.expr("sum(versions) AS versions"))
-            .selectExpr(*SEGMENT_KEY, "last.*", "versions")
+            .agg(F.expr("sum(others) AS others"))
+        )
+        # A count has neither time nor version, so it loses to each row that it stands for.
+        rows = stacked([self.rows, counted])
+        early = f"bit_count(bit_or(if({is_early}, {tick}, NULL)))"
+        reduced = replace(self, rows=rows)._reduced(
+            None,
+            SEGMENT_KEY,
+            last_of(columns, self.order),
+            F.expr(f"coalesce({early} + sum(others), {early}, sum(others)) AS versions"),
         )
+        return reduced.selectExpr(*SEGMENT_KEY, "last.*", "versions")
 
     def current_of(self, segment: str, *columns: str) -> DataFrame:
         """listing_id and `columns` of one segment's current rows, partitioned by listing."""

@@ -47,6 +47,27 @@ def test_copies_count_once_among_versions_of_any_size(history_of):
     ]
 
 
+def test_versions_are_counted_under_null_keys_but_a_null_is_no_version(history_of):
+    history = history_of(
+        segment(None, "STATE", 1, data="first", updated_at=LATE),
+        segment(None, "STATE", 65, data="second"),
+        segment("high", "STATE", 64, data="first"),
+        segment("high", "STATE", 128, data="second"),
+        segment("high", "STATE", 128, data="second"),
+        segment("negative", "STATE", -1, data="first"),
+        segment("negative", "STATE", None, data="second"),
+        segment("no segment", "STATE", 70, data="first") | {"segment": None},
+        segment("no version", "STATE", None, data="first"),
+    )
+    assert values(history.current_with_versions(["data"]), "listing_id", "data", "versions") == [
+        ("high", "second", 2),
+        ("negative", "first", 1),
+        ("no segment", "first", 1),
+        ("no version", "first", None),
+        (None, "first", 2),
+    ]
+
+
 def test_an_older_version_never_fills_a_null(history_of):
     history = history_of(segment("A", "STATE", 1, data="old"), segment("A", "STATE", 2))
     assembled = history.assembled({STATE: ["data"], PRICE: ["data"]})

@@ -192,6 +192,15 @@ def test_a_hot_listing_is_reduced_before_any_shuffle(
     assert current.where("listing_id = 'hot'").first().version == 29_998
 
 
+def test_counting_versions_shuffles_the_current_rows_once(looping):
+    current = History(looping).current_with_versions(["version", "data"])
+    assert plan_of(current).count("partial_max_by") == 1
+    assert "partial_max_by" in plan_of(current).partition("Exchange")[2].splitlines()[1]
+    assert "collect_" not in plan_of(current)
+    hot = current.where("listing_id = 'hot'").first()
+    assert (hot.version, hot.versions) == (29_998, 15_000)
+
+
 def hot_rows_of_busiest_task(found):
     tasks = found.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(tasks) == 30_000
