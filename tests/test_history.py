@@ -1,12 +1,15 @@
 """The rules for a listing's current rows, owner and base fields, each on a case of its own."""
 
+from dataclasses import replace
+
 import pytest
 
 from relist.model import PRICE, STATE
+from relist.operators.keys import listed
 from relist.operators.scopes import resolve_scopes
 from relist.queries import rehearsal
 from relist.tables import RUN_SCOPES
-from tests.support.compare import rows_of, values
+from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.made_up import segment
 
 EARLY, LATE = "2024-03-01T10:00:00Z", "2024-03-01T11:00:00Z"
@@ -87,6 +90,26 @@ def test_times_come_from_the_current_rows_of_any_segment(history_of):
     assert values(history.owners(), "client_id") == ["owner"]
 
 
+def test_expecting_few_old_versions_changes_no_listing(spark, history_of):
+    history = history_of(
+        *[segment("A", "STATE", 2, data="new", updated_at=EARLY, created_at=LATE)] * 2,
+        segment("A", "STATE", 1, data="old", updated_at="superseded", created_at=""),
+        segment("A", "unheard of", 1, updated_at="superseded", created_at=""),
+        segment("A", "unheard of", 2, updated_at=LATE),
+        segment("A", "", 1, updated_at="superseded", created_at="") | {"segment": None},
+        segment("A", "", 2, created_at=EARLY) | {"segment": None},
+        segment("no part", "MEDIA", created_at=EARLY),
+        segment("no times", "PRICE", None),
+        segment(None, "PRICE", data="of nobody", updated_at=LATE),
+    )
+    parts = {STATE: ["data", "updated_at"], PRICE: ["data"]}
+    ids = listed(spark, "listing_id", ["A", "no part"])
+    for each in (history, history.only(ids), history.only(ids, is_short=True)):
+        direct = replace(each, mostly_current=True).assembled_with_times(parts)
+        assert_same_rows(rows_of(direct), rows_of(each.assembled_with_times(parts)))
+        assert ("A", EARLY, LATE) in values(direct, "listing_id", "created_at", "updated_at")
+
+
 def test_a_scope_goes_by_its_listings_else_its_clients_else_covers_all(spark, tables):
     ids = [
         ("both", "listing", " unknown "),

@@ -165,6 +165,17 @@ def test_a_search_put_replaces_its_key_in_any_country(spark, tmp_path):
     assert values(search.read(), "pk", "country") == [("A", "ae"), ("C", "ae"), ("D", "qa")]
 
 
+def test_the_copy_of_a_seed_keeps_its_null_keys_and_repeated_rows(spark, tmp_path):
+    kept = [("A", "ae"), ("B", "sa"), ("A", "ae"), (None, "sa"), ("C", None), ("D", "AE")]
+    rows = spark.createDataFrame([*kept, ("gone", "ae")], "pk string, country string")
+    rows = rows.withColumn("sk", F.lit(CATALOG_DOCUMENT))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/seed")
+    search = KeyedTable(spark, SEARCH, f"{tmp_path}/table", f"{tmp_path}/seed")
+    search.delete(rows.where("pk = 'gone'"))
+    assert values(search.read(), "pk", "country") == sorted(kept, key=repr)
+    assert values(search.contents().only({"ae-catalog-0"}).rows, "pk") == ["A", "A"]
+
+
 def test_a_declared_key_must_fit_the_table(spark, catalog):
     for layout in (KeyLayout("id"), KeyLayout("id", "ID"), KeyLayout("id", "Data")):
         with pytest.raises(BadKeyError):

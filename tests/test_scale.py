@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
@@ -143,6 +144,32 @@ def test_a_table_that_several_runs_left_alone_is_counted_once(cluster, sample_di
         assert final.count(f"{table}.parquet") == 1
 
 
+def test_a_typed_source_shuffles_its_payloads_once(cluster, sample_dir, writes):
+    publish_listings(rehearsal.new_typed_run(cluster, sample_dir))
+    assert len(re.findall(r"(?m)^.*partial_max_by.*\bdata\b", writes[0])) == 1
+
+
+@pytest.mark.parametrize(("buckets", "shuffles", "open_files"), [(1, 0, "100"), (4, 1, "0")])
+def test_a_seed_is_shuffled_only_to_form_buckets(
+    cluster, sample_dir, monkeypatch, buckets, shuffles, open_files
+):
+    saved, save = [], folders.save_parquet
+
+    def noted(rows, *args):
+        saved.append(rows)
+        save(rows, *args)
+
+    monkeypatch.setattr(folders, "save_parquet", noted)
+    search = replace(rehearsal.new_run(cluster, sample_dir), buckets=buckets).search
+    before = search.read().count()
+    search.put(cluster.range(1).selectExpr("'new' AS pk", "'new' AS sk"))
+    copy, writers = saved[-1], "spark.sql.maxConcurrentOutputFileWriters"
+    assert plan_of(copy).count("Exchange hashpartitioning") == shuffles
+    assert (copy.sparkSession.conf.get(writers), cluster.conf.get(writers)) == (open_files, "0")
+    assert copy.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert search.read().count() == before + 1
+
+
 def test_media_documents_are_written_once(cluster, sample_dir, tmp_path, writes):
     source = rehearsal.path_of(sample_dir, "listing_segments")
     run = Run(cluster, Country("AE"), Locations(source, search_table=str(tmp_path)))
